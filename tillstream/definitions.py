@@ -20,5 +20,6 @@ def definition_of(query: Callable) -> str | None:
 
 
 def with_shared_views(select: str) -> str:
-    """A ``SELECT`` with the shared views in scope."""
-    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{select}\n)"
+    """A ``SELECT`` with the shared views in scope. Where it redefines feeds, it can ask for the views anew."""
+    views = _SHARED_VIEWS.read_text(encoding="utf-8")
+    return f"{views}\nSELECT * FROM (\n{select.replace('/* shared views */', views)}\n)"

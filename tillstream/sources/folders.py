@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has_data(self) -> bool:
+        """Whether the folder holds more than markers such as ``_SUCCESS``."""
+        return any(not entry.getPath().getName().startswith("_") for entry in self._files.listStatus(self._path))
+
     def new_draft(self) -> "Folder":
         """An unused place inside this folder that Spark's readers skip."""
         return self / f"_drafts/{uuid.uuid4().hex}"

@@ -163,7 +163,7 @@ class StoredTable:
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         stored = struct_of(f"{self.spec.columns}, {DELETED} boolean, {_VERSION} bigint") if self.spec.key else self.schema
-        if not parts:
+        if not any((self.folder / part.name).has_data() for part in parts):
             return no_rows(self.spark, stored)
         reader = self.spark.read.format(self.spec.file_format).schema(stored).option("basePath", self.folder.path)
         return reader.load(self._paths(parts)).select(*stored.names)

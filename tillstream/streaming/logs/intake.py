@@ -22,12 +22,20 @@ def start_log_intake(job: Job) -> StreamingQuery:
     return job.start("log_intake", job.source.stream("app_log"), _take_in)
 
 
-def app_log_intake(spark: SparkSession, location: str) -> DataFrame:
-    """Run the collector and show, from its topics, the route, day and one-line message of every log."""
-    routed = Job.one_off(spark, location).run(start_log_intake).topics.read_topics(LOG_TOPIC_PREFIX)
+def routed_logs(job: Job) -> DataFrame:
+    """What the collector's topics hold: each log's route, day and, unless it was rejected, one-line message."""
     route = F.substr("topic", F.lit(len(LOG_TOPIC_PREFIX) + 1))
-    message = F.when(route != "REJECTED", F.col("body"))
-    return routed.select("seq", route.alias("route"), utc_day("arrived_at").alias("log_date"), message.alias("message"))
+    return job.topics.read_topics(LOG_TOPIC_PREFIX).select(
+        "seq",
+        route.alias("route"),
+        utc_day("arrived_at").alias("log_date"),
+        F.when(route != "REJECTED", F.col("body")).alias("message"),
+    )
+
+
+def app_log_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Stream all raw logs through the collector and return where each one went."""
+    return routed_logs(Job.one_off(spark, location).run(start_log_intake))
 
 
 def _take_in(batch: MicroBatch, messages: DataFrame) -> None:

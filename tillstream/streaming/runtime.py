@@ -1,5 +1,6 @@
 """What every streaming job needs: its locations, its checkpoint, and repeatable micro-batches."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_LAUNCHING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Job:
@@ -119,10 +122,11 @@ class Job:
         """Start a stream writer with the job's trigger and the stage's checkpoint."""
         trigger = {"processingTime": f"{SLOT_SECONDS} seconds"} if self.follow else {"availableNow": True}
         defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         # A stream copies the session's settings when it starts, so the caller's session ends up unchanged.
-        with session_settings(self.spark, unset):
-            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(stage).path).start()
+        with _LAUNCHING:
+            unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+            with session_settings(self.spark, unset):
+                return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(stage).path).start()
 
     @contextmanager
     def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator["MicroBatch"]:
