@@ -12,13 +12,28 @@ from functools import cache
 
 from tillstream.sources.schemas import SHOP_TABLES
 
-BUSY_MOMENTS = [datetime(2024, month, day, tzinfo=UTC) for month, day in ((2, 19), (2, 26), (2, 29), (3, 1), (3, 2), (3, 4))]
+BUSY_MOMENTS = [
+    datetime(2024, month, day, tzinfo=UTC) for month, day in ((2, 19), (2, 26), (2, 29), (3, 1), (3, 2), (3, 4))
+]
 
 _GAPS = (0, 0, 0, 0.001, 1, 2, 3, 4.999, 5, 40, -1, -40, 100, -100, 100.001, -100.001, 1800, 1800.001, 40_000, -90_000)
 _BAD_TIMES = (None, "", "0000-00-00 00:00:00", "2024-02-30 10:15:00", "2024-3-1 1:00:00", "2024-03-01 10:00:00\n")
-_NAMES = (None, "", "a:b", "Desk Lamp", " 台灯  LAMP ", "Bench Clamp", "🎁 lamp", 'two\n"lines" \\', "手机 金色", "lamp " * 400)
+_NAMES = (
+    None,
+    "",
+    "a:b",
+    "Desk Lamp",
+    " 台灯  LAMP ",
+    "Bench Clamp",
+    "🎁 lamp",
+    'two\n"lines" \\',
+    "手机 金色",
+    "lamp " * 400,
+)
 _BIRTHDAYS = (None, "", "1995-02-30", "2030-01-01", "2004-03-06", "2004-06-01", "1993-03-09", "1993-09-01", "1970-1-1")
-_BROKEN_BODIES = (None, "", "null", "[]", '[{"table":"sku_info"}]', "timed out", '{"table":"sku_info"', '{"start":{}} x', "{'a':1}")
+_BROKEN_BODIES = (
+    None, "", "null", "[]", '[{"table":"sku_info"}]', "timed out", '{"table":"sku_info"', '{"start":{}} x', "{'a':1}"
+)
 
 
 class _Dice(random.Random):
@@ -59,15 +74,23 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
         **{name: dice.numbered(rows) for name, rows in tables.items()},
         "start_log": starts + dice.choices(starts, k=40),
         "app_log": logs + dice.choices(logs, k=40),
-        "cdc_object_feed": dice.numbered([_single_change(dice, name, row) for name, rows in tables.items() for row in rows]),
-        "cdc_array_feed": dice.numbered([_multi_change(dice, name, rows) for name, rows in tables.items() for _ in rows[::2]]),
+        "cdc_object_feed": dice.numbered(
+            [_single_change(dice, name, row) for name, rows in tables.items() for row in rows]
+        ),
+        "cdc_array_feed": dice.numbered(
+            [_multi_change(dice, name, rows) for name, rows in tables.items() for _ in rows[::2]]
+        ),
     }
 
 
 def _dimensions(dice: _Dice) -> dict[str, list[dict]]:
     def versions(count: int, key: str, ids: int, **columns) -> list[dict]:
         return [
-            {"arrived_at": dice.moment(), key: dice.key(ids), **{name: dice.maybe(draw()) for name, draw in columns.items()}}
+            {
+                "arrived_at": dice.moment(),
+                key: dice.key(ids),
+                **{name: dice.maybe(draw()) for name, draw in columns.items()},
+            }
             for _ in range(count)
         ]
 
@@ -90,7 +113,9 @@ def _dimensions(dice: _Dice) -> dict[str, list[dict]]:
             birthday=lambda: dice.choice(_BIRTHDAYS),
             gender=lambda: dice.choice(("M", "M", "F", "m", "")),
         ),
-        "sku_info": versions(130, "id", 22, spu_id=link, price=dice.money, sku_name=name, tm_id=link, category3_id=link),
+        "sku_info": versions(
+            130, "id", 22, spu_id=link, price=dice.money, sku_name=name, tm_id=link, category3_id=link
+        ),
     }
 
 
@@ -130,7 +155,8 @@ def _trade(dice: _Dice) -> dict[str, list[dict]]:
             "create_time": dice.time_text(placed[order_id]),
         }
 
-    return {"order_info": [order(order_id) for order_id in [*range(1, 121), *dice.choices(range(1, 121), k=50)]], "order_detail": lines}
+    orders = [order(order_id) for order_id in [*range(1, 121), *dice.choices(range(1, 121), k=50)]]
+    return {"order_info": orders, "order_detail": lines}
 
 
 def _start(dice: _Dice) -> dict:
@@ -141,12 +167,21 @@ def _start(dice: _Dice) -> dict:
         **{name: dice.maybe(dice.choice(("a", "A", "a "))) for name in ("ar", "ch", "vc")},
     }
     clock = dice.choice((round(moment.timestamp() * 1000),) * 12 + (None, 5, -1))
-    return {"arrived_at": dice.near(moment), "common": dice.maybe(common), "start": {"entry": "icon", "load_ms": 1}, "ts": clock}
+    return {
+        "arrived_at": dice.near(moment),
+        "common": dice.maybe(common),
+        "start": {"entry": "icon", "load_ms": 1},
+        "ts": clock,
+    }
 
 
 def _log(dice: _Dice, start: dict) -> dict:
-    kind = dice.choice(({"start": start["start"]},) * 3 + ({"start": {}}, {"start": None}, {"start": 0}, {"page": {"start": 1}}))
-    record = {"common": start["common"], **kind, "ts": dice.choice((start["ts"],) * 6 + (str(start["ts"]), "soon", 1.5))}
+    view = {"page": {"start": 1, "name": ("home", "cart", "")[start["seq"] % 3]}}
+    odd_starts = ({"start": {}, "err": {"code": 1}}, {"start": None, "err": None, **view}, {"start": 0})
+    kind = dice.choice(({"start": start["start"]},) * 3 + (*odd_starts, view))
+    record = {
+        "common": start["common"], **kind, "ts": dice.choice((start["ts"],) * 6 + (str(start["ts"]), "soon", 1.5))
+    }
     if dice.random() < 0.05:
         record["common"] = dice.choice(({"mid": 7}, "start", []))
     return _raw(dice, dice.near(start["arrived_at"]), record)
@@ -171,9 +206,13 @@ def _single_change(dice: _Dice, name: str, row: dict) -> dict:
     change = {
         "old": dice.choice((None, {"id": 1}, {"data": {"id": 2}})),
         "table": _table_name(dice, name),
-        "type": dice.choice(("insert",) * 20 + ("update", "update", "delete", "DELETE", "bootstrap-insert", "bootstrap-start", None)),
+        "type": dice.choice(
+            ("insert",) * 20 + ("update", "update", "delete", "DELETE", "bootstrap-insert", "bootstrap-start", None)
+        ),
         "ts": dice.maybe(int(dice.near(row["arrived_at"]).timestamp())),
-        "data": dice.choice((_image(dice, row, quote_all=False),) * 40 + ({}, None, [], "{}", {"id": 3, "tags": {"a.b": [1]}})),
+        "data": dice.choice(
+            (_image(dice, row, quote_all=False),) * 40 + ({}, None, [], "{}", {"id": 3, "tags": {"a.b": [1]}})
+        ),
     }
     return _raw(dice, row["arrived_at"], change)
 

@@ -10,10 +10,20 @@ from tests.feed_files import write_feeds
 from tillstream.session import MAX_BROADCAST_KEYS, MAX_GROUP_ROWS, build_session
 
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and describing plans rather than into rows.
+_SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
+
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.sql.ui.retainedExecutions": "10"}
-    session = build_session("tillstream-tests", "local[*]", settings)
+    session = build_session("tillstream-tests", "local[*]", _SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

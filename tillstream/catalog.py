@@ -1,7 +1,6 @@
-"""Everything that can be run by name: streaming jobs, and queries of a session and a feed location."""
-
-from functools import partial
+"""Everything that has a name on the command line: streaming jobs, the tables they keep, and queries."""
 
+from tillstream.model import dimensions, facts, logs, sales
 from tillstream.plans.audits import feeds as feed_audits
 from tillstream.plans.audits import orders as order_audits
 from tillstream.plans.buyers import first_orders, funnel, profiles
@@ -9,12 +8,13 @@ from tillstream.plans.dashboard import headline, ranking, sales_map, search
 from tillstream.plans.devices import activity, households, lifecycle
 from tillstream.plans.learning import forecast, recommendations, repeat_purchase, segments
 from tillstream.plans.products import baskets, skus, trademarks
-from tillstream.plans.raw import changes, log_archive
+from tillstream.plans.raw import app_usage, changes, log_archive
 from tillstream.plans.raw import orders as raw_orders
 from tillstream.plans.upkeep import export
 from tillstream.plans.upkeep import sales as sales_upkeep
 from tillstream.plans.upkeep import skus as sku_upkeep
 from tillstream.plans.upkeep import users as user_upkeep
+from tillstream.streaming import bridges, readers
 from tillstream.streaming.boards import order_totals, trademark_leaders, trademark_report
 from tillstream.streaming.changes import mirrors, routing
 from tillstream.streaming.dimensions import sync
@@ -41,15 +41,44 @@ JOBS = {
     "wide_path": wide.WIDE_PATH,
     "amount_split": (allocation.start_amount_split,),
     "order_alerts": (alerts.start_order_alerts,),
+    "order_alerts_to_end": (alerts.start_order_alerts, alerts.close_order_alerts),
     "trademark_report": (trademark_report.start_trademark_report,),
-    "trademark_report_with_preview": (partial(trademark_report.start_trademark_report, preview=True),),
+    "trademark_report_from_history": (trademark_report.publish_sales_history, trademark_report.start_trademark_report),
     "trademark_leaders": (trademark_leaders.start_trademark_leaders,),
     "buyer_state": (order_totals.start_buyer_state,),
     "order_windows": (order_totals.start_order_windows,),
     "day_totals": (order_totals.start_day_totals,),
     "warehouse": warehouse.WAREHOUSE,
+    "reader": (readers.start_reader,),
+    "replay": (readers.start_replay,),
+    "landing": (bridges.start_landing,),
+    "kafka_forwarding": (bridges.start_kafka_forwarding,),
+    "wide_export": (bridges.start_wide_export,),
 }
 
+_TABLES = (
+    logs.LOG_ARCHIVE,
+    logs.DAILY_ACTIVE,
+    sessions.SESSIONS,
+    mirrors.TABLE_MIRROR,
+    mirrors.LINE_MIRROR,
+    *dimensions.DIMENSIONS.values(),
+    facts.ORDER_FACTS,
+    order_facts.USER_STATE,
+    line_facts.DISTINCT_LINES,
+    sales.ORDER_WIDE,
+    sales.LINE_SHARES,
+    allocation.ORDER_SUMS,
+    alerts.ALERTS,
+    sales.TRADEMARK_REPORT,
+    trademark_leaders.LEADER_BOARD,
+    order_totals.BUYER_STATE,
+    order_totals.ORDER_WINDOWS,
+    order_totals.DAY_TOTALS,
+)
+
+TABLES = {table.name: table for table in _TABLES}
+
 _QUERIES = (
     intake.app_log_intake,
     daily_active.daily_active_stream,
@@ -113,11 +142,16 @@ _QUERIES = (
     baskets.sku_basket_centrality,
     raw_orders.typed_orders_from_changes,
     raw_orders.order_status_milestones,
+    raw_orders.booked_amount_by_status,
     changes.unified_change_log,
     changes.change_feed_comparison,
     changes.change_field_drift,
     log_archive.log_archive_reload,
+    app_usage.app_release_health,
+    app_usage.page_transitions,
     order_audits.join_loss_audit,
+    order_audits.join_window_coverage,
+    order_audits.first_order_flag_audit,
     order_audits.order_total_reconciliation,
     order_audits.split_drift_audit,
     order_audits.missing_dimension_keys,

@@ -34,11 +34,24 @@ def ratio(part: Column, whole: Column) -> Column:
 def proportional_share(part: Column, whole: Column, amount: Column) -> Column:
     """``amount × part / whole`` to the nearest cent, halves upward; 0 if ``whole`` is 0.
 
-    The rounding is done by integer division, so a result just beside a half cent is never misjudged.
+    The rounding is done by integer division, so a result just beside a half cent is never misjudged. It runs on
+    bigint cents, and on the much slower decimals only where those would overflow.
     """
-    dividend = part * amount * 200 + whole
-    divisor = whole * 2
-    truncated = F.call_function("div", dividend, divisor)
-    overshoots = ((dividend < 0) != (divisor < 0)) & (dividend % divisor != 0)
-    cents = F.when(whole != 0, truncated - overshoots.cast("int")).otherwise(0)
-    return (cents * _CENT).cast(MONEY)
+    part_cents, whole_cents, amount_cents = (_cents(value) for value in (part, whole, amount))
+    share_cents = F.coalesce(
+        _nearest_quotient(F.try_multiply(part_cents, amount_cents), whole_cents),
+        _nearest_quotient(part * amount * 100, whole),
+    )
+    return (F.when(whole != 0, share_cents).otherwise(0) * _CENT).cast(MONEY)
+
+
+def _cents(amount: Column) -> Column:
+    return (amount * 100).try_cast("bigint")
+
+
+def _nearest_quotient(dividend: Column, divisor: Column) -> Column:
+    """``floor(dividend / divisor + 1/2)``, exactly; null if a step overflows."""
+    above = F.try_add(F.try_multiply(dividend, F.lit(2)), divisor)
+    below = F.try_multiply(divisor, F.lit(2))
+    overshoots = ((above < 0) != (below < 0)) & (above % below != 0)
+    return F.call_function("div", above, below) - overshoots.cast("int")

@@ -70,6 +70,11 @@ def moment_of_epoch(ticks: Column, ticks_per_second: int) -> Column:
     return F.timestamp_micros(F.try_multiply(ticks, F.lit(MICROS_PER_SECOND // ticks_per_second)))
 
 
+def epoch_day(day: date) -> int:
+    """The number of days from 1970-01-01 to a day."""
+    return (day - date(1970, 1, 1)).days
+
+
 def day_parameter(text: str) -> date:
     """Read a caller's ``yyyy-MM-dd`` day, or raise ``ValueError``."""
     if not re.fullmatch(_DAY, text or ""):

@@ -1,6 +1,6 @@
 """Dimension tables, and the labels and names that are stored with users and skus."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.people import age_band, age_on, gender_label
 from tillstream.functions.times import utc_day
-from tillstream.operators.as_of import as_known_on_arrival
+from tillstream.operators.as_of import as_known_on_arrival, histories_are_short
 from tillstream.operators.joins import attach
 from tillstream.operators.versions import latest_version
 from tillstream.sources.feeds import Feeds
@@ -30,6 +30,8 @@ SKU_NAMES = {
     "tm_name": NameSource("tm_id", "base_trademark", "tm_name"),
 }
 
+SKU_LINKS = tuple(source.link for source in SKU_NAMES.values())
+
 
 def _dimension(name: str, feed: str, *labels: str) -> TableSpec:
     columns = ", ".join([feed_schema(feed), *[f"{label} string" for label in labels]])
@@ -69,14 +71,22 @@ def with_user_labels(users: DataFrame) -> DataFrame:
     return users.withColumns({"age_group": age_band(age), "gender_name": gender_label(F.col("gender"))})
 
 
-def with_names_on_arrival(skus: DataFrame, feeds: Feeds, names: Iterable[str] = SKU_NAMES) -> DataFrame:
+def name_keys(feeds: Feeds, names: Collection[str] = SKU_NAMES) -> list[DataFrame]:
+    """The key column of each name's history, to measure it by."""
+    return [_name_history(feeds, name).select(SKU_NAMES[name].link) for name in names]
+
+
+def with_names_on_arrival(
+    skus: DataFrame, feeds: Feeds, names: Collection[str] = SKU_NAMES, known_short: bool = False
+) -> DataFrame:
     """Add the category, family and trademark names that were known when each sku row arrived."""
+    known_short = known_short or histories_are_short(*name_keys(feeds, names))
     for name in names:
-        skus = as_known_on_arrival(skus, _name_history(feeds, name), SKU_NAMES[name].link)
+        skus = as_known_on_arrival(skus, _name_history(feeds, name), SKU_NAMES[name].link, known_short)
     return skus
 
 
-def with_current_names(rows: DataFrame, feeds: Feeds, names: Iterable[str] = SKU_NAMES) -> DataFrame:
+def with_current_names(rows: DataFrame, feeds: Feeds, names: Collection[str] = SKU_NAMES) -> DataFrame:
     """Add the newest category, family and trademark names for the ids in ``rows``."""
     for name in names:
         link = SKU_NAMES[name].link

@@ -1,18 +1,18 @@
 """Orders and order lines with the dimension values that were known when they arrived."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import parse_time, slot_start, utc_day, utc_hour
-from tillstream.model.dimensions import SKU_NAMES, with_names_on_arrival, with_user_labels
+from tillstream.model.dimensions import SKU_LINKS, SKU_NAMES, name_keys, with_names_on_arrival, with_user_labels
 from tillstream.model.sales import SLOT_SECONDS
-from tillstream.operators.as_of import as_known_on_arrival
+from tillstream.operators.as_of import as_known_on_arrival, histories_are_short
 from tillstream.operators.joins import matching
 from tillstream.session import max_broadcast_keys
 from tillstream.sources.feeds import Feeds
-from tillstream.sources.schemas import ENVELOPE, SHOP_TABLES
+from tillstream.sources.schemas import ENVELOPE, SHOP_TABLES, struct_of
 from tillstream.sources.tables import TableSpec
 
 ORDER_TOPIC = "DWD_ORDER_INFO"
@@ -54,7 +54,7 @@ def first_order_claim() -> Column:
 
 def province_history(feeds: Feeds) -> DataFrame:
     """Every version of the province columns that an order carries."""
-    described = [F.col(name).alias(f"province_{name}") for name in ("id", "name", "area_code", "iso_code", "iso_3166_2")]
+    described = [F.col(name).alias(f"province_{name}") for name in struct_of(SHOP_TABLES["base_province"]).names]
     return feeds.read("base_province").select("seq", "arrived_at", *described)
 
 
@@ -70,19 +70,21 @@ def enrich_orders(orders: DataFrame, feeds: Feeds, row_count: int | None = None)
     Given a small ``row_count``, only the history of the users concerned is worked through.
     """
     created_at = parse_time(F.col("create_time"))
-    buyers = _narrowed(buyer_history(feeds), orders, "user_id", row_count)
     dated = orders.withColumns({"create_date": utc_day(created_at), "create_hour": utc_hour(created_at)})
-    return as_known_on_arrival(as_known_on_arrival(dated, province_history(feeds), "province_id"), buyers, "user_id")
+    provinces, buyers = province_history(feeds), _narrowed(buyer_history(feeds), orders, "user_id", row_count)
+    are_short = histories_are_short(provinces.select("province_id"), buyers.select("user_id"))
+    located = as_known_on_arrival(dated, provinces, "province_id", are_short)
+    return as_known_on_arrival(located, buyers, "user_id", are_short)
 
 
 def enrich_lines(
-    lines: DataFrame, feeds: Feeds, row_count: int | None = None, names: Iterable[str] = SKU_NAMES
+    lines: DataFrame, feeds: Feeds, row_count: int | None = None, names: Collection[str] = SKU_NAMES
 ) -> DataFrame:
     """Add the family, trademark and category of each line's sku, with the ``names`` stored with that sku version."""
-    links = [source.link for source in SKU_NAMES.values()]
-    skus = feeds.read("sku_info").select("seq", "arrived_at", F.col("id").alias("sku_id"), *links)
+    skus = feeds.read("sku_info").select("seq", "arrived_at", F.col("id").alias("sku_id"), *SKU_LINKS)
     skus = _narrowed(skus, lines, "sku_id", row_count)
-    return as_known_on_arrival(lines, with_names_on_arrival(skus, feeds, names), "sku_id", sized_by=skus)
+    are_short = histories_are_short(skus.select("sku_id"), *name_keys(feeds, names))
+    return as_known_on_arrival(lines, with_names_on_arrival(skus, feeds, names, are_short), "sku_id", are_short)
 
 
 def _narrowed(history: DataFrame, rows: DataFrame, on: str, row_count: int | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """App logs: how they are routed, and what makes a device active."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_values
@@ -10,38 +10,52 @@ from tillstream.operators.versions import first_copy
 from tillstream.sources.schemas import APP_START, struct_of
 from tillstream.sources.tables import TableSpec
 
-# A log's topic is this prefix plus its route: LOG_START, LOG_EVENT or LOG_REJECTED.
+START, EVENT, REJECTED = "START", "EVENT", "REJECTED"
+
+# A log's topic is this prefix plus its route.
 LOG_TOPIC_PREFIX = "LOG_"
-START_TOPIC = f"{LOG_TOPIC_PREFIX}START"
+START_TOPIC = LOG_TOPIC_PREFIX + START
+
+# A longer pause between two logs of a device begins its next session.
+SESSION_GAP_MILLIS = 30 * 60 * 1000
 
 LOG_ARCHIVE = TableSpec("log_archive", "message string, log_date date", partition_by="log_date", file_format="text")
 
 DAILY_ACTIVE = TableSpec(
     "daily_active",
-    "mid string, uid string, ar string, ch string, vc string, dt date, hr string, mi string, ts bigint",
+    "mid string, uid string, ar string, ch string, vc string, dt date, hr string, mi string, ts bigint, seq bigint",
     key=("dt", "mid"),
     partition_by="dt",
 )
 
 
+def is_start(document: Column) -> Column:
+    """Whether a parsed log is an app start: one with a non-null top-level ``start``."""
+    return json_values.text(document, "start").isNotNull()
+
+
 def route_logs(app_log: DataFrame) -> DataFrame:
-    """Each distinct raw log with its ``route``, ``log_date``, device ``mid`` and one-line ``message``.
+    """Each distinct raw log with its ``route``, ``log_date`` and device ``mid``.
 
-    A body that is no JSON object is REJECTED and has no message. An object is a START if it has a non-null
-    top-level ``start``, and an EVENT otherwise.
+    A body that is no JSON object is rejected and stays as it is. An object is put on one line.
     """
     document = F.col("document")
-    is_start = json_values.text(document, "start").isNotNull()
+    # In well-formed JSON a raw line break can only stand between tokens, so this changes no value.
+    one_line = F.regexp_replace("body", r"[\r\n]+", " ")
     return with_document(app_log.dropDuplicates(["seq"])).select(
-        *app_log.columns,
-        F.when(document.isNull(), "REJECTED").when(is_start, "START").otherwise("EVENT").alias("route"),
+        *app_log.drop("body").columns,
+        F.when(document.isNull(), F.col("body")).otherwise(one_line).alias("body"),
+        F.when(document.isNull(), REJECTED).when(is_start(document), START).otherwise(EVENT).alias("route"),
         utc_day("arrived_at").alias("log_date"),
         json_values.text(document, "common.mid").alias("mid"),
-        # In well-formed JSON a raw line break can only stand between tokens, so this changes no value.
-        F.when(document.isNotNull(), F.regexp_replace("body", r"[\r\n]+", " ")).alias("message"),
     )
 
 
+def archive_lines(routed: DataFrame) -> DataFrame:
+    """The accepted ones among routed logs, as rows of the archive."""
+    return routed.where(F.col("route") != REJECTED).select(F.col("body").alias("message"), "log_date")
+
+
 def parse_starts(messages: DataFrame) -> DataFrame:
     """Messages of the start topic as typed start records. Those whose device id is no string are left out."""
     document = F.col("document")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import line_gross, money_sum
+from tillstream.functions.money import MONEY_TOTAL, line_gross
 from tillstream.functions.times import MICROS_PER_SECOND, slot_start, utc_day
+from tillstream.operators.amount_split import SplitRule, split_payment
+from tillstream.operators.group_sizes import GroupSizes, group_sizes
 from tillstream.operators.joins import attach
 from tillstream.operators.scan import with_place
 from tillstream.sources.feeds import json_body
@@ -26,7 +28,17 @@ WIDE_ROW = """order_detail_id bigint, order_id bigint, order_status string, crea
 
 # Beside the wide row, the table keeps the line's seq and the moment when both line and order were there.
 ORDER_WIDE = TableSpec(
-    "order_wide", f"{WIDE_ROW}, seq bigint, known_at timestamp", key=("dt", "order_id", "order_detail_id"), partition_by="dt"
+    "order_wide",
+    f"{WIDE_ROW}, seq bigint, known_at timestamp",
+    key=("dt", "order_id", "order_detail_id"),
+    partition_by="dt",
+)
+
+LINE_SHARES = TableSpec(
+    "line_shares",
+    """order_detail_id bigint, order_id bigint, gross decimal(38,2), running_gross decimal(38,2),
+    final_detail_amount decimal(18,2), took_remainder boolean""",
+    key=("order_id", "order_detail_id"),
 )
 
 TRADEMARK_REPORT = TableSpec(
@@ -49,12 +61,33 @@ def as_lines(order_detail: DataFrame) -> DataFrame:
     return renamed.withColumn("gross", line_gross())
 
 
-def pair(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line that has an order, with the order's columns and ``known_at``, the later of their arrivals."""
-    sales = attach(lines.where(F.col("order_id").isNotNull()), orders, "order_id", "inner")
+def pair(lines: DataFrame, orders: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+    """Each line that has an order, with the order's columns and ``known_at``, the later of their arrivals.
+
+    If ``sizes`` shows that no order is huge, a plain join is used. That leaves the sales partitioned by order, so
+    later steps by order need no shuffle of their own.
+    """
+    lines = lines.where(F.col("order_id").isNotNull())
+    if sizes and not sizes.has_hot_group:
+        sales = lines.join(orders, "order_id")
+    else:
+        sales = attach(lines, orders, "order_id", "inner")
     return sales.withColumn("known_at", F.greatest("arrived_at", "order_arrived_at"))
 
 
+def order_sizes(lines: DataFrame) -> GroupSizes:
+    """Count the lines of each order."""
+    return group_sizes(lines.where(F.col("order_id").isNotNull()), ["order_id"])
+
+
+def split_sales(
+    lines: DataFrame, orders: DataFrame, rule: SplitRule, sizes: GroupSizes, window: int | None = None
+) -> DataFrame:
+    """Lines paired with their orders, at most ``window`` seconds apart if given, with their shares of the payment."""
+    sales = pair(lines, orders, sizes)
+    return split_payment(sales.where(arrived_together(window)) if window else sales, rule, sizes)
+
+
 def gap_micros() -> Column:
     """By how much a sale's line arrived after its order; negative if before."""
     return F.unix_micros("arrived_at") - F.unix_micros("order_arrived_at")
@@ -78,25 +111,30 @@ def sale_messages(sales: DataFrame, action: str = ADD) -> DataFrame:
 
 
 def trademark_slots(sales: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """Each wide row as its contribution to the trademark report. A ``sign`` of -1 takes it back."""
+    """Each sale as its contribution to the trademark report. A ``sign`` of -1 takes it back.
+
+    A sale that comes without the first-order flag leaves ``first_order_amount`` null.
+    """
     amount = F.col("final_detail_amount") * sign
+    is_first = F.col("if_first_order") == "1" if "if_first_order" in sales.columns else F.lit(None)
     return sales.select(
         slot_start("known_at", SLOT_SECONDS).alias("stat_time"),
         "tm_id",
         "tm_name",
         F.lit(sign).alias("line_count"),
         amount.alias("amount"),
-        F.when(F.col("if_first_order") == "1", amount).otherwise(0).alias("first_order_amount"),
+        (amount * is_first.cast("tinyint")).alias("first_order_amount"),
         utc_day("known_at").alias("stat_date"),
     )
 
 
 def report_sums() -> list[Column]:
     """Aggregates that add up rows of the trademark report."""
-    amounts = [money_sum(name).alias(name) for name in ("amount", "first_order_amount")]
+    amounts = [F.sum(name).cast(MONEY_TOTAL).alias(name) for name in ("amount", "first_order_amount")]
     return [F.sum("line_count").alias("line_count"), *amounts]
 
 
 def rank_trademarks(report: DataFrame) -> DataFrame:
     """The totals of each trademark and name in rows of the report, with its ``place`` by amount."""
-    return with_place(report.groupBy("tm_id", "tm_name").agg(*report_sums()), "amount").orderBy("place", "tm_id", "tm_name")
+    totals = report.groupBy("tm_id", "tm_name").agg(*report_sums())
+    return with_place(totals, "amount").orderBy("place", "tm_id", "tm_name")

@@ -1,14 +1,25 @@
 """The shop's whole history as batch jobs see it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import parse_time, utc_day
-from tillstream.model.facts import enrich_lines, first_order_claim, flag
-from tillstream.model.sales import arrived_together, as_lines, as_orders, pair
-from tillstream.operators.amount_split import SPLIT_INPUTS, SplitRule, split_payment
+from tillstream.model.facts import enrich_lines
+from tillstream.model.sales import (
+    JOIN_WINDOW_SECONDS,
+    arrived_together,
+    as_lines,
+    as_orders,
+    order_sizes,
+    pair,
+    split_sales,
+)
+from tillstream.operators.amount_split import SplitRule
+from tillstream.operators.group_sizes import GroupSizes
 from tillstream.operators.joins import attach
-from tillstream.operators.versions import first_copy, latest_version
+from tillstream.operators.versions import first_copies_where, first_copy, latest_version
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.schemas import key_of
 
@@ -25,8 +36,7 @@ class Shop:
 
     def orders(self) -> DataFrame:
         """Orders by ``order_id``, with ``created_at`` and its day ``dt``, both null for an invalid time."""
-        messages = self.feeds.read("order_info").withColumn("created_at", parse_time(F.col("create_time")))
-        return as_orders(first_copy(messages, ["id"])).withColumn("dt", utc_day("created_at"))
+        return _as_dated_orders(first_copy(self._order_messages(), ["id"]))
 
     def dated_orders(self) -> DataFrame:
         """The orders with a valid time."""
@@ -36,10 +46,21 @@ class Shop:
         """The orders with a valid time and a user."""
         return self.dated_orders().where(F.col("user_id").isNotNull())
 
+    def orders_of_days(self, first: date, last: date) -> DataFrame:
+        """The orders created on a few days. Time texts sort like times, so the scan can skip other days."""
+        text = F.col("create_time")
+        on_these_days = (text >= first.isoformat()) & (text < (last + timedelta(days=1)).isoformat())
+        wanted = on_these_days & F.col("created_at").isNotNull()
+        return _as_dated_orders(first_copies_where(self._order_messages(), ["id"], wanted))
+
     def lines(self) -> DataFrame:
         """Order lines by ``order_detail_id``, with their ``gross``."""
         return as_lines(first_copy(self.feeds.read("order_detail"), ["id"]))
 
+    def lines_where(self, condition: Column) -> DataFrame:
+        """The lines that meet a selective condition on the columns of their feed."""
+        return as_lines(first_copies_where(self.feeds.read("order_detail"), ["id"], condition))
+
     def sales(self) -> DataFrame:
         """Every line that has an order, with that order."""
         return pair(self.lines(), self.orders())
@@ -48,37 +69,47 @@ class Shop:
         """The sales that the live join catches."""
         return self.sales().where(arrived_together())
 
-    def split(self, sales: DataFrame, rule: SplitRule) -> DataFrame:
-        """Some of this shop's sales with their shares of the payment."""
-        line_messages = self.feeds.read("order_detail").where(F.col("order_id").isNotNull())
-        return split_payment(sales, rule, sized_by=line_messages)
+    def order_sizes(self) -> GroupSizes:
+        """Bounds on the number of lines per order, from one column of the raw feed."""
+        return order_sizes(self.feeds.read("order_detail"))
+
+    def shares(self, rule: SplitRule, window: int | None = None) -> DataFrame:
+        """Each sale's share of its order's payment. With a ``window``, only lines that came that close count."""
+        lines = self.lines().select("order_detail_id", "order_id", "sku_id", "seq", "arrived_at", "gross")
+        orders = self.orders().select("order_id", "order_arrived_at", "original_total_amount", "final_total_amount")
+        return split_sales(lines, orders, rule, self.order_sizes(), window)
 
     def branded_live_sales(self) -> DataFrame:
-        """The live sales with the share, first-order flag and trademark that the streaming jobs give them."""
-        claims = first_copy(self.feeds.read("order_info"), ["id"]).where(F.col("user_id").isNotNull())
-        first_orders = claims.groupBy("user_id").agg(F.min(first_order_claim())["id"].alias("first_order_id"))
-        orders = attach(self.orders(), first_orders, "user_id")
-        flagged = orders.withColumn("if_first_order", flag(F.col("order_id") == F.col("first_order_id")))
-        sales = pair(self.lines(), flagged).where(arrived_together())
-        needed = ["order_detail_id", "sku_id", "arrived_at", "known_at", "if_first_order", *SPLIT_INPUTS]
-        return enrich_lines(self.split(sales.select(*needed), SplitRule.LIVE), self.feeds, names=["tm_name"])
+        """The live sales with the share and the trademark that the streaming jobs give them."""
+        return enrich_lines(self.shares(SplitRule.LIVE, JOIN_WINDOW_SECONDS), self.feeds, names=["tm_name"])
 
     def users(self) -> DataFrame:
+        """The current users by ``user_id``."""
         return self._current("user_info", "user_id")
 
     def skus(self) -> DataFrame:
+        """The current skus by ``sku_id``."""
         return self._current("sku_info", "sku_id")
 
     def categories(self) -> DataFrame:
+        """The current leaf categories by ``category3_id``."""
         return self._current("base_category3", "category3_id").withColumnRenamed("name", "category3_name")
 
     def provinces(self) -> DataFrame:
+        """The current provinces by ``province_id``."""
         return self._current("base_province", "province_id").withColumnRenamed("name", "province_name")
 
     def with_trademark(self, rows: DataFrame) -> DataFrame:
         """Add the current ``tm_id`` of each row's sku, null if unknown."""
         return attach(rows, self.skus().select("sku_id", "tm_id"), "sku_id")
 
+    def _order_messages(self) -> DataFrame:
+        return self.feeds.read("order_info").withColumn("created_at", parse_time(F.col("create_time")))
+
     def _current(self, feed: str, key: str) -> DataFrame:
         versions = self.feeds.read(feed).withColumnRenamed(key_of(feed), key)
         return latest_version(versions, [key]).drop("seq", "arrived_at")
+
+
+def _as_dated_orders(first_copies: DataFrame) -> DataFrame:
+    return as_orders(first_copies).withColumn("dt", utc_day("created_at"))

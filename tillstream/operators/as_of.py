@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import or_zero
+from tillstream.operators.group_sizes import GroupSizes, group_sizes
+from tillstream.operators.joins import union_all
 from tillstream.operators.scan import GroupScan, highest
-from tillstream.session import max_group_rows
 
+# A join compares each row with every version of its key, which is the cheapest way up to about this many.
 MAX_PROBED_VERSIONS = 256
 
 
-def as_known_on_arrival(rows: DataFrame, history: DataFrame, on: str, sized_by: DataFrame | None = None) -> DataFrame:
+def histories_are_short(*keys: DataFrame) -> bool:
+    """Whether no key has many versions, given the key column of each of several histories. One job measures all."""
+    tagged = [history.toDF("key").dropna().withColumn("history", F.lit(index)) for index, history in enumerate(keys)]
+    sizes = group_sizes(union_all(*tagged), ["history", "key"])
+    return sizes.largest <= min(MAX_PROBED_VERSIONS, sizes.limit)
+
+
+def as_known_on_arrival(rows: DataFrame, history: DataFrame, on: str, known_short: bool = False) -> DataFrame:
     """Add the columns of the highest-``seq`` version of ``on`` that arrived no later than each row.
 
     Both frames have ``on``, ``seq`` and ``arrived_at``; the other columns of ``history`` are added, as nulls
-    if no version was known yet. Histories are measured first. Short ones become validity intervals for a
-    plain join, which needs no sort of ``rows``. A long one would be probed whole for every row of its key,
-    so then rows and versions are merged along time instead. ``sized_by`` may name a cheaper frame to measure.
+    if no version was known yet. The history is measured first, unless it is ``known_short``. A short one becomes
+    validity intervals for a plain join, which needs no sort of ``rows``. A long one would be probed whole for
+    every row of its key, so then rows and versions are merged along time instead.
     """
     added = [name for name in history.columns if name not in (on, "seq", "arrived_at")]
     versions = history.where(F.col(on).isNotNull()).select(on, "arrived_at", F.struct("seq", *added).alias("version"))
-    lengths = (versions if sized_by is None else sized_by).groupBy(on).count()
-    longest = lengths.agg(or_zero(F.max("count"))).first()[0]
-    if longest <= min(MAX_PROBED_VERSIONS, max_group_rows(rows.sparkSession)):
+    if known_short or histories_are_short(history.select(on)):
         joined = _join_intervals(rows, versions, on, "arrived_at")
     else:
         joined = merge_along_time(rows, versions, on, "arrived_at", row_id="seq")
@@ -30,17 +36,17 @@ def as_known_on_arrival(rows: DataFrame, history: DataFrame, on: str, sized_by:
 
 
 def merge_along_time(
-    rows: DataFrame, versions: DataFrame, on: str, time: str, row_id: str, sized_by: DataFrame | None = None
+    rows: DataFrame, versions: DataFrame, on: str, time: str, row_id: str, sizes: GroupSizes | None = None
 ) -> DataFrame:
     """Add ``version``: the largest such struct among the key's ``versions`` whose ``time`` is not later.
 
     The work is linear in both inputs, whatever they hold under one key. ``version`` has a ``seq`` field,
-    and ``row_id`` names a column that tells rows apart.
+    and ``row_id`` names a column that tells rows apart. ``sizes`` may bound the keys' rows and versions together.
     """
     timeline = rows.withColumns({"_is_row": F.lit(True), "_tie": F.col(row_id)}).unionByName(
         versions.withColumns({"_is_row": F.lit(False), "_tie": F.col("version.seq")}), allowMissingColumns=True
     )
-    scan = GroupScan(timeline, [on], [time, "_is_row", "_tie"], sized_by)
+    scan = GroupScan(timeline, [on], [time, "_is_row", "_tie"], sizes)
     merged = scan.earlier(scan.rows, _in_force=highest("version"))
     return merged.where("_is_row").select(*rows.columns, F.col("_in_force").alias("version"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero
-from tillstream.operators.joins import attach, matching, union_all
-from tillstream.session import checkpoint
+from tillstream.operators.joins import attach, union_all
+from tillstream.session import checkpoint, materialize
 
 # A basket's items are matched against its other content in slices of about this many.
 _SLICE_ITEMS = 256
@@ -26,23 +26,14 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     are then only probed for the pairs that were found.
     """
     sized = _with_size(contents)
-    aside = checkpoint(_largest_baskets(sized, min_baskets - 1).groupBy("item").agg(F.collect_list("rank").alias("aside")))
+    largest = _largest_baskets(sized, min_baskets - 1)
+    aside = materialize(largest.groupBy("item").agg(F.collect_list("rank").alias("aside")))
     is_kept = F.coalesce(F.col("rank") < F.array_min("aside"), F.lit(True))
-    prefixes = checkpoint(attach(sized, aside, "item").where(is_kept).select("basket", "size", "item"))
-    met = _match_within_baskets(prefixes, prefixes.withColumnRenamed("item", "item_b")).withColumnRenamed("item", "item_a")
-    found = met.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+    kept = materialize(attach(sized, aside, "item").where(is_kept).select("basket", "size", "item"))
 
-    # All common baskets not counted yet were set aside by the item whose smallest such basket is the smaller one.
-    both = attach(attach(found, aside.toDF("item_a", "aside_a"), "item_a"), aside.toDF("item_b", "aside_b"), "item_b")
-    a_decides = F.array_min("aside_a") <= F.array_min("aside_b")
-    probes = both.select(
-        *found.columns,
-        F.when(a_decides, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        F.explode_outer(F.when(a_decides, F.col("aside_a.basket")).otherwise(F.col("aside_b.basket"))).alias("basket"),
-    )
-    probed = attach(probes, contents.withColumn("holds", F.lit(True)), ["basket", "item"])
-    counted = probed.groupBy("item_a", "item_b").agg((F.max("together") + F.count("holds")).alias("together"))
-    return counted.where(F.col("together") >= min_baskets)
+    met = _match_within_baskets(kept, kept.withColumnRenamed("item", "item_b")).withColumnRenamed("item", "item_a")
+    found = met.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+    return _add_baskets_set_aside(found, aside, contents).where(F.col("together") >= min_baskets)
 
 
 def neighbour_counts(contents: DataFrame) -> DataFrame:
@@ -51,18 +42,19 @@ def neighbour_counts(contents: DataFrame) -> DataFrame:
     An item's largest basket counts by its size alone. Its other baskets are united as bitmaps of 64 items a word,
     less the bits of the largest.
     """
-    sized = checkpoint(_with_size(contents))
-    bit = F.expr("shiftleft(1L, cast(item & 63 as int))")
-    bitmaps = sized.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    largest = _largest_baskets(sized, 1).select("item", F.col("basket").alias("largest"), F.col("size").alias("largest_size"))
-
-    others = attach(sized, largest, "item", "inner").where(F.col("basket") != F.col("largest"))
-    united = _match_within_baskets(others, bitmaps).groupBy("item", "largest", "word").agg(F.bit_or("bits").alias("bits"))
-    known = bitmaps.select(F.col("basket").alias("largest"), "word", F.col("bits").alias("known"))
+    sized = materialize(_with_size(contents))
+    word, bit = F.shiftright("item", 6).alias("word"), F.expr("shiftleft(1L, cast(item & 63 as int))")
+    bitmaps = sized.groupBy("basket", word).agg(F.bit_or(bit).alias("bits"))
+    largest = _largest_baskets(sized, 1).withColumnRenamed("basket", "largest")
+    in_largest = largest.select("item", (F.col("size") - 1).alias("neighbours"))
+
+    others = attach(sized, largest.select("item", "largest"), "item", "inner").where("basket != largest")
+    words = _match_within_baskets(others, bitmaps)
+    united = words.groupBy("item", "largest", "word").agg(F.bit_or("bits").alias("bits"))
+    known = bitmaps.withColumnsRenamed({"basket": "largest", "bits": "known"})
     new_bits = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero("known"))))
-    extra = attach(united, known, ["largest", "word"]).select("item", new_bits.alias("neighbours"))
-    parts = union_all(largest.select("item", (F.col("largest_size") - 1).alias("neighbours")), extra)
-    return parts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    elsewhere = attach(united, known, ["largest", "word"]).select("item", new_bits.alias("neighbours"))
+    return union_all(in_largest, elsewhere).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def page_rank(contents: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -71,26 +63,50 @@ def page_rank(contents: DataFrame, iterations: int, damping: float = 0.85) -> Da
     The edges are never built. Each item puts its score per unit of weight into its baskets, and takes from them
     everything but what it put in itself, so an iteration costs as much as the baskets' total size.
     """
-    shared = checkpoint(_with_size(contents).where(F.col("size") > 1).select("basket", "item", "size"))
-    items = shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
+    flows = materialize(_flows(contents))
+    items = flows.where("private").select("item")
     item_count = max(items.count(), 1)
-    # A private basket for each item, from which it takes a negative amount, cancels its own part in the real ones.
-    flows = checkpoint(
-        union_all(
-            attach(shared, items, "item").select("item", "basket", F.lit(False).alias("private"), "weight", F.lit(1).alias("takes")),
-            items.select("item", F.col("item").alias("basket"), F.lit(True).alias("private"), "weight", (-F.col("baskets")).alias("takes")),
-        )
-    )
-    scores = items.select("item", F.lit(1 / item_count).alias("score"))
+    put_in = F.sum(F.col("score") / F.col("weight")).alias("pot")
+    new_score = (1 - damping) / item_count + damping * F.sum(F.col("pot") * F.col("takes"))
+
+    scores = items.withColumn("score", F.lit(1 / item_count))
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        put_in = attach(flows, scores, "item").groupBy("basket", "private").agg(F.sum(F.col("score") / F.col("weight")).alias("pot"))
-        taken = F.sum(F.col("pot") * F.col("takes"))
-        scores = attach(flows, put_in, ["basket", "private"]).groupBy("item").agg(((1 - damping) / item_count + damping * taken).alias("score"))
+        pots = attach(flows, scores, "item").groupBy("basket", "private").agg(put_in)
+        scores = attach(flows, pots, ["basket", "private"]).groupBy("item").agg(new_score.alias("score"))
     return scores
 
 
+def _flows(contents: DataFrame) -> DataFrame:
+    """Each item's shared baskets, with the item's total edge ``weight`` and the multiple of the pot that it ``takes``.
+
+    An item takes each pot whole. A ``private`` basket, whose pot it gives back once per real one, cancels its own part.
+    """
+    shared = _with_size(contents).where(F.col("size") > 1)
+    items = shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
+    real = attach(shared, items, "item").withColumns({"private": F.lit(False), "takes": F.lit(1)})
+    private = items.withColumns({"basket": F.col("item"), "private": F.lit(True), "takes": -F.col("baskets")})
+    return union_all(*[part.select("item", "basket", "private", "weight", "takes") for part in (real, private)])
+
+
+def _add_baskets_set_aside(found: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
+    """Complete the pairs' counts.
+
+    All common baskets not counted yet were set aside by the item whose smallest such basket is the smaller one,
+    so it is enough to look for the other item in those.
+    """
+    pairs = found
+    for side in "ab":
+        pairs = attach(pairs, aside.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}")
+    a_decides = F.array_min("aside_a") <= F.array_min("aside_b")
+    other_item = F.when(a_decides, F.col("item_b")).otherwise(F.col("item_a"))
+    baskets = F.when(a_decides, F.col("aside_a.basket")).otherwise(F.col("aside_b.basket"))
+    probes = pairs.select(*found.columns, other_item.alias("item"), F.explode_outer(baskets).alias("basket"))
+    probed = attach(probes, contents.withColumn("holds", F.lit(True)), ["basket", "item"])
+    return probed.groupBy("item_a", "item_b").agg((F.max("together") + F.count("holds")).alias("together"))
+
+
 def _with_size(contents: DataFrame) -> DataFrame:
     """Add each basket's ``size``, and ``rank``, which orders all baskets from small to large."""
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))

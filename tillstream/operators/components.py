@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out.
     """
     one, other = edges.columns
-    links = edges.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.distinct())
+    links = edges.dropna().select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links

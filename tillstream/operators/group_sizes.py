@@ -1,0 +1,30 @@
+"""Measuring of groups, so that an operator can choose a plan that suits the largest one."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions.money import or_zero
+from tillstream.session import max_group_rows
+
+
+class GroupSizes(NamedTuple):
+    """The rows of a frame's ``largest`` group and of all groups, and the most that one task should sort."""
+
+    largest: int
+    row_count: int
+    limit: int
+
+    @property
+    def has_hot_group(self) -> bool:
+        """Whether some group is too large for a single task."""
+        return self.largest > self.limit
+
+
+def group_sizes(rows: DataFrame, by: Sequence[str]) -> GroupSizes:
+    """Count the groups of ``rows``. This runs a job, which reads the key columns only and returns two numbers."""
+    counts = rows.groupBy(*by).count()
+    largest, row_count = counts.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    return GroupSizes(largest, row_count, max_group_rows(rows.sparkSession))

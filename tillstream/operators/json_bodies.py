@@ -9,7 +9,8 @@ def with_document(messages: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and would accept ``{} junk``. The body is therefore parsed
     as the first element of an array whose second element, the body's own hash, must come back intact.
-    A member name may repeat, as JSON allows; the last value counts.
+    A member name may repeat, as JSON allows, and the last value counts. Spark offers that only as a setting of
+    the session, which is therefore turned on.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, seal = F.col("body"), F.xxhash64("body")

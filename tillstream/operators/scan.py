@@ -4,17 +4,20 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero
+from tillstream.operators.group_sizes import GroupSizes, group_sizes
 from tillstream.operators.joins import attach
-from tillstream.session import checkpoint, max_group_rows
+from tillstream.session import checkpoint
 
 MAX_SEGMENTS = 20_000
 
 _SEGMENT = "_segment"
 
+_Direction = Callable[[str], Column]
+
 
 class Running(NamedTuple):
     """An aggregate that can be computed in pieces: ``combine`` joins the results of two pieces."""
@@ -47,21 +50,20 @@ class GroupScan:
     segments along (group, order). Each segment is scanned by itself, and a group that spans several gets
     the totals of its other segments added.
 
-    ``order`` is ascending and should tell a group's rows apart, since ties can't be cut. ``sized_by`` may
-    name a cheaper frame whose groups are at least as large as those of ``rows``. Pass :attr:`rows`, or a
-    frame derived from it, to the methods, and the final frame to :meth:`finish`.
+    ``order`` is ascending and should tell a group's rows apart, since ties can't be cut. ``sizes`` may come
+    from a cheaper frame whose groups are at least as large as those of ``rows``. Pass :attr:`rows`, or a frame
+    derived from it, to the methods, and select the wanted columns at the end.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], sizes: GroupSizes | None = None):
         self._by, self._order = list(by), list(order)
-        limit = max_group_rows(rows.sparkSession)
-        sizes = (rows if sized_by is None else sized_by).groupBy(*by).count()
-        largest, row_count = sizes.agg(or_zero(F.max("count")), F.sum("count")).first()
-        self.is_segmented = largest > limit
+        sizes = sizes or group_sizes(rows, by)
+        self.is_segmented = sizes.has_hot_group
         if self.is_segmented:
-            segments = min(math.ceil(row_count / limit), MAX_SEGMENTS)
+            segment_count = min(math.ceil(sizes.row_count / sizes.limit), MAX_SEGMENTS)
+            segments = rows.repartitionByRange(segment_count, *by, *order)
             # The cuts come from a sample; the checkpoint makes every later step see the same ones.
-            rows = checkpoint(rows.repartitionByRange(segments, *by, *order).withColumn(_SEGMENT, F.spark_partition_id()))
+            rows = checkpoint(segments.withColumn(_SEGMENT, F.spark_partition_id()))
         self.rows = rows
 
     def earlier(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -72,12 +74,7 @@ class GroupScan:
         """Add columns that aggregate the rows after each row in its group."""
         return self._scan(rows, columns, F.desc)
 
-    @staticmethod
-    def finish(rows: DataFrame) -> DataFrame:
-        """Drop the scan's working column."""
-        return rows.drop(_SEGMENT)
-
-    def _scan(self, rows: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
+    def _scan(self, rows: DataFrame, columns: dict[str, Running], direction: _Direction) -> DataFrame:
         kept, piece = rows.columns, self._by
         carried = dict.fromkeys(columns, F.lit(None))
         if self.is_segmented:
@@ -92,7 +89,7 @@ class GroupScan:
         ]
         return rows.select(*kept, *scanned)
 
-    def _carried_in(self, rows: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
+    def _carried_in(self, rows: DataFrame, columns: dict[str, Running], direction: _Direction) -> DataFrame:
         """For each group that continues in a segment, the aggregates of its segments so far."""
         pieces = rows.groupBy(*self._by, _SEGMENT).agg(
             *[column.aggregate(column.value).alias(name) for name, column in columns.items()]
@@ -103,14 +100,17 @@ class GroupScan:
         return pieces.select(*self._by, _SEGMENT, continues, *so_far).where("_continues").drop("_continues")
 
 
-def with_place(rows: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``: 1 plus the number of rows of the same group with a larger ``amount``."""
+def with_place(rows: DataFrame, amount: str) -> DataFrame:
+    """Add ``place``: 1 plus the number of rows with a larger ``amount``."""
     rows = checkpoint(rows)
-    levels = rows.groupBy(*by, amount).agg(F.count("*").alias("ties")).withColumn("falling", -F.col(amount))
-    scan = GroupScan(levels, by, ["falling"], sized_by=rows)
+    sizes = group_sizes(rows, by=[])
+    if not sizes.has_hot_group:
+        return rows.withColumn("place", F.rank().over(Window.orderBy(F.desc(amount))))
+    levels = rows.groupBy(amount).agg(F.count("*").alias("ties")).withColumn("falling", -F.col(amount))
+    scan = GroupScan(levels, [], ["falling"], sizes)
     places = scan.earlier(scan.rows, larger=total("ties"))
-    return attach(rows, places.select(*by, amount, (F.col("larger") + 1).cast("int").alias("place")), [*by, amount])
+    return attach(rows, places.select(amount, (F.col("larger") + 1).cast("int").alias("place")), amount)
 
 
-def _preceding(by: Sequence[str], order: Sequence[Column]):
+def _preceding(by: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

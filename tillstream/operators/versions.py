@@ -1,6 +1,6 @@
 """One row per key out of a feed that repeats keys.
 
-Both operators are aggregations, so each task reduces its own rows before the shuffle and a key with
+The operators are aggregations, so each task reduces its own rows before the shuffle and a key with
 millions of copies costs no more than any other. Every column has an aggregate of its own, which lets
 Spark drop unused columns all the way down to the scan.
 """
@@ -16,6 +16,16 @@ def first_copy(rows: DataFrame, key: Sequence[str], order: Column | str = "seq")
     return _pick(rows, key, order, F.min_by)
 
 
+def first_copies_where(rows: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
+    """The first copies that meet a selective ``condition``, in a feed whose ``seq`` is unique.
+
+    The condition reaches the scan, so whole rows are read and shuffled only where it holds. Of all other rows only
+    key and ``seq`` are needed, to rule out a match that is a later copy.
+    """
+    firsts = rows.groupBy(*key).agg(F.min("seq").alias("seq")).select("seq")
+    return rows.where(condition).join(firsts, "seq").select(*rows.columns)
+
+
 def latest_version(rows: DataFrame, key: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Each key's row with the highest ``order``, taken whole. Rows that tie must be equal."""
     return _pick(rows, key, order, F.max_by)

@@ -15,7 +15,11 @@ AUDITED_FEEDS = ("order_info", "order_detail", "user_info", "sku_info")
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # For each kind of key, the feed and the column that hold it.
-KEY_KINDS = {"device": ("start_log", "common.mid"), "user": ("order_info", "user_id"), "sku": ("order_detail", "sku_id")}
+KEY_KINDS = {
+    "device": ("start_log", "common.mid"),
+    "user": ("order_info", "user_id"),
+    "sku": ("order_detail", "sku_id"),
+}
 
 
 def feed_redelivery_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -27,14 +31,21 @@ def feed_redelivery_audit(spark: SparkSession, location: str) -> DataFrame:
     for name in AUDITED_FEEDS:
         messages = feeds.read(name)
         content = messages.drop("seq", "arrived_at").columns
-        kinds = {"message": messages, "new_content": first_copy(messages, content), "new_id": first_copy(messages, ["id"])}
+        kinds = {
+            "message": messages,
+            "new_content": first_copy(messages, content),
+            "new_id": first_copy(messages, ["id"]),
+        }
         counted += [
             rows.select(F.lit(name).alias("feed"), utc_day("arrived_at").alias("dt"), F.lit(kind).alias("kind"))
             for kind, rows in kinds.items()
         ]
     messages, contents, ids = (F.count_if(F.col("kind") == kind) for kind in ("message", "new_content", "new_id"))
     return union_all(*counted).groupBy("feed", "dt").agg(
-        messages.alias("messages"), ids.alias("firsts"), (messages - contents).alias("repeats"), (contents - ids).alias("changes")
+        messages.alias("messages"),
+        ids.alias("firsts"),
+        (messages - contents).alias("repeats"),
+        (contents - ids).alias("changes"),
     )
 
 
@@ -43,7 +54,8 @@ def late_log_filing(spark: SparkSession, location: str) -> DataFrame:
     actives = daily_active(Feeds(spark, location).read("start_log"))
     filed = actives.groupBy("dt", utc_day("arrived_at").alias("arrival_dt")).agg(F.count("*").alias("devices"))
     day = Window.partitionBy("dt")
-    return filed.withColumn("complete_share", F.sum("devices").over(day.orderBy("arrival_dt")) / F.sum("devices").over(day))
+    so_far = F.sum("devices").over(day.orderBy("arrival_dt"))
+    return filed.withColumn("complete_share", so_far / F.sum("devices").over(day))
 
 
 def arrival_delay_quantiles(spark: SparkSession, location: str) -> DataFrame:
@@ -70,7 +82,9 @@ def dominant_key_estimates(spark: SparkSession, location: str, share: float = 0.
     feeds = Feeds(spark, location)
     found = [
         heavy_hitters(feeds.read(feed).select(column), share).select(
-            F.lit(kind).alias("kind"), F.col("value").cast("string").alias("key_value"), F.col("count").alias("row_estimate")
+            F.lit(kind).alias("kind"),
+            F.col("value").cast("string").alias("key_value"),
+            F.col("count").alias("row_estimate"),
         )
         for kind, (feed, column) in KEY_KINDS.items()
     ]

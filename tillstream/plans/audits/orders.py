@@ -1,16 +1,24 @@
 """Checks that orders, lines and dimensions fit together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import MONEY_TOTAL, money_sum, or_zero
+from tillstream.functions.money import MONEY_TOTAL, money_sum, or_zero, ratio
 from tillstream.functions.times import MICROS_PER_SECOND
+from tillstream.model.facts import first_order_claim
 from tillstream.model.sales import arrived_together, gap_micros
 from tillstream.model.shop import Shop
-from tillstream.operators.amount_split import SPLIT_INPUTS, SplitRule
+from tillstream.operators.amount_split import SplitRule
 from tillstream.operators.joins import attach, union_all, without
+from tillstream.operators.versions import first_copy
+from tillstream.sources.feeds import Feeds
 from tillstream.sources.schemas import key_of
 
+# Join windows to compare, in seconds: from one slot to one day.
+CANDIDATE_WINDOWS = (5, 30, 100, 600, 3600, 86_400)
+
 
 def join_loss_audit(spark: SparkSession, location: str) -> DataFrame:
     """The lines and orders that the live join loses, with the reason and the amount at stake."""
@@ -18,7 +26,8 @@ def join_loss_audit(spark: SparkSession, location: str) -> DataFrame:
     lines, orders = shop.lines(), shop.orders()
     has_no_order = F.col("order_arrived_at").isNull()
     reason = F.when(has_no_order, "no_order").when(gap_micros() > 0, "line_late").otherwise("order_late")
-    lost_lines = attach(lines, orders, "order_id").where(has_no_order | ~arrived_together()).select(
+    lost = attach(lines, orders, "order_id").where(has_no_order | ~arrived_together())
+    lost_lines = lost.select(
         reason.alias("reason"),
         F.col("order_detail_id").alias("id"),
         "order_id",
@@ -26,11 +35,43 @@ def join_loss_audit(spark: SparkSession, location: str) -> DataFrame:
         (gap_micros() / MICROS_PER_SECOND).alias("gap_seconds"),
     )
     empty_orders = without(orders, lines, "order_id").select(
-        F.lit("no_lines").alias("reason"), F.col("order_id").alias("id"), "order_id", or_zero("final_total_amount").alias("amount")
+        F.lit("no_lines").alias("reason"),
+        F.col("order_id").alias("id"),
+        "order_id",
+        or_zero("final_total_amount").alias("amount"),
     )
     return lost_lines.unionByName(empty_orders, allowMissingColumns=True)
 
 
+def join_window_coverage(spark: SparkSession, location: str, windows: Sequence[int] = CANDIDATE_WINDOWS) -> DataFrame:
+    """How many sold lines, and how much gross, the live join would catch with each of several windows."""
+    outcomes = []
+    for seconds in windows:
+        caught = arrived_together(seconds)
+        lines, gross = F.count_if(caught), money_sum(F.when(caught, F.col("gross")))
+        outcomes.append(
+            F.struct(
+                F.lit(seconds).alias("window_seconds"),
+                lines.alias("line_count"),
+                gross.alias("gross"),
+                ratio(lines, F.count("*")).alias("line_share"),
+                ratio(gross, F.sum("gross")).alias("gross_share"),
+            )
+        )
+    return Shop(spark, location).sales().agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def first_order_flag_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The users whose live first-order flag went to another order than their earliest, because that one came late."""
+    messages = Feeds(spark, location).read("order_info")
+    orders = first_copy(messages, ["id"]).where(F.col("user_id").isNotNull()).withColumn("claim", first_order_claim())
+    users = orders.groupBy("user_id").agg(
+        F.min("claim")["id"].alias("flagged_order_id"),
+        F.min(F.struct("claim.created", "id"))["id"].alias("earliest_order_id"),
+    )
+    return users.where(F.col("flagged_order_id") != F.col("earliest_order_id"))
+
+
 def order_total_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The orders whose lines don't add up to their total, or whose payment doesn't follow from discount and freight."""
     shop = Shop(spark, location)
@@ -48,8 +89,7 @@ def order_total_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 def split_drift_audit(spark: SparkSession, location: str) -> DataFrame:
     """The orders for which the live split rule, given all their lines, hands out more or less than was paid."""
-    shop = Shop(spark, location)
-    shares = shop.split(shop.sales().select(*SPLIT_INPUTS), SplitRule.LIVE)
+    shares = Shop(spark, location).shares(SplitRule.LIVE)
     allocated = money_sum("final_detail_amount")
     orders = shares.groupBy("order_id").agg(
         allocated.alias("allocated"),

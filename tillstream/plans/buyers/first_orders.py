@@ -29,7 +29,8 @@ def first_order_backfill(spark: SparkSession, location: str, output: str | None
     buyers = orders.select("user_id").dropna().distinct().withColumn("if_consumed", F.lit("1"))
     CONSUMED_USERS.at(spark, output or new_workspace(spark, "first-orders")).replace(buyers)
 
-    scan = GroupScan(orders.withColumn("created", creation_rank(F.col("created_at"))), ["user_id"], ["created", "order_id"])
+    sortable = orders.withColumn("created", creation_rank(F.col("created_at")))
+    scan = GroupScan(sortable, ["user_id"], ["created", "order_id"])
     number = F.when(F.col("user_id").isNotNull(), F.col("orders_before") + 1)
     return scan.earlier(scan.rows, orders_before=total(F.lit(1))).select(
         F.col("order_id").alias("id"),
@@ -44,7 +45,8 @@ def first_order_backfill(spark: SparkSession, location: str, output: str | None
 def new_vs_returning_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each day's orders, buyers, amount and discount for first, repeat and anonymous orders."""
     orders = with_first_order_flag(Shop(spark, location).dated_orders())
-    kind = F.when(F.col("user_id").isNull(), "anonymous").when(F.col("if_first_order") == "1", "first").otherwise("repeat")
+    is_first = F.col("if_first_order") == "1"
+    kind = F.when(F.col("user_id").isNull(), "anonymous").when(is_first, "first").otherwise("repeat")
     return orders.groupBy("dt", kind.alias("kind")).agg(
         F.count("*").alias("order_count"),
         F.count_distinct("user_id").alias("buyers"),
@@ -55,13 +57,15 @@ def new_vs_returning_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def first_order_cohort_value(spark: SparkSession, location: str) -> DataFrame:
     """For buyers grouped by the week of their first order: what they spend in each week, and per head so far."""
-    orders = Shop(spark, location).buyer_orders()
-    weeks = orders.groupBy("user_id", F.trunc("dt", "week").alias("week")).agg(F.sum("final_total_amount").alias("amount"))
+    orders = Shop(spark, location).buyer_orders().withColumn("week", F.trunc("dt", "week"))
+    weeks = orders.groupBy("user_id", "week").agg(F.sum("final_total_amount").alias("amount"))
     cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
-    spending = cohorts.groupBy("cohort_week", weeks_later).agg(F.count("*").alias("buyers"), money_sum("amount").alias("amount"))
+    spending = cohorts.groupBy("cohort_week", weeks_later).agg(
+        F.count("*").alias("buyers"), money_sum("amount").alias("amount")
+    )
 
     so_far = Window.partitionBy("cohort_week").orderBy("weeks_later")
     size = F.first("buyers").over(so_far)
-    value = ratio(F.sum("amount").over(so_far), size)
-    return spending.select("cohort_week", "weeks_later", size.alias("cohort_size"), "buyers", "amount", value.alias("value_per_user"))
+    value = ratio(F.sum("amount").over(so_far), size).alias("value_per_user")
+    return spending.select("cohort_week", "weeks_later", size.alias("cohort_size"), "buyers", "amount", value)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import MILLIS_PER_DAY, day_of_millis
 from tillstream.model.shop import Shop
 from tillstream.operators.as_of import merge_along_time
+from tillstream.operators.group_sizes import group_sizes
 from tillstream.operators.joins import union_all
 
 
@@ -16,7 +17,9 @@ def active_to_buyer_conversion(spark: SparkSession, location: str) -> DataFrame:
     ordering = shop.buyer_orders().select(F.col("user_id").cast("string").alias("uid"), "dt").distinct()
     order_days = ordering.withColumn("is_first", F.col("dt") == F.min("dt").over(Window.partitionBy("uid")))
     days = active.join(order_days, ["uid", "dt"], "left").groupBy("dt").agg(
-        F.count("*").alias("active_users"), F.count("is_first").alias("buyers"), F.count_if("is_first").alias("first_buyers")
+        F.count("*").alias("active_users"),
+        F.count("is_first").alias("buyers"),
+        F.count_if("is_first").alias("first_buyers"),
     )
     return days.withColumn("conversion", F.col("buyers") / F.col("active_users"))
 
@@ -26,11 +29,15 @@ def order_channel_attribution(spark: SparkSession, location: str) -> DataFrame:
     shop, uid = Shop(spark, location), F.col("user_id").cast("string").alias("uid")
     orders = shop.orders().select("order_id", "final_total_amount", uid, F.unix_millis("created_at").alias("ts"))
     starts = _signed_in_starts(shop).select("uid", "ts", F.struct("ts", "seq", "mid", "ch").alias("version"))
-    all_messages = union_all(shop.feeds.read("order_info").select(uid), starts.select("uid"))
-    credited = merge_along_time(orders, starts.distinct(), "uid", "ts", row_id="order_id", sized_by=all_messages)
+    sizes = group_sizes(union_all(shop.feeds.read("order_info").select(uid), starts.select("uid")), ["uid"])
+    credited = merge_along_time(orders, starts.distinct(), "uid", "ts", row_id="order_id", sizes=sizes)
     start = F.when(F.col("version.ts") >= F.col("ts") - MILLIS_PER_DAY, F.col("version"))
     return credited.select(
-        "order_id", "final_total_amount", start["ts"].alias("start_ts"), start["mid"].alias("mid"), start["ch"].alias("ch")
+        "order_id",
+        "final_total_amount",
+        start["ts"].alias("start_ts"),
+        start["mid"].alias("mid"),
+        start["ch"].alias("ch"),
     )
 
 

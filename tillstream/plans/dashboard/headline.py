@@ -6,15 +6,17 @@ is kept, and the true one, with each order once, is offered beside it.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import MONEY_TOTAL, money_sum, or_zero
-from tillstream.functions.times import day_parameter, hour_label, parse_time, utc_hour
+from tillstream.functions.times import MILLIS_PER_DAY, day_parameter, epoch_day, hour_label, parse_time, utc_hour
 from tillstream.model import logs
+from tillstream.model.sales import arrived_together, pair
 from tillstream.model.shop import Shop
 from tillstream.operators.joins import union_all
 from tillstream.session import new_workspace
+from tillstream.sources.feeds import Feeds
 from tillstream.sources.tables import store
 
 # The headline figures' ids and the captions that the page shows for them.
@@ -24,8 +26,9 @@ CAPTIONS = {"dau": "新增日活", "new_mid": "新增设备", "order_amount": "
 def day_totals(daily_active: DataFrame, wide: DataFrame, day: str) -> DataFrame:
     """Three rows for a day: active devices, devices never seen before, and order amount."""
     today = day_parameter(day)
-    devices = daily_active.where(F.col("dt") <= today).groupBy("mid").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
-    counts = devices.agg(F.count_if(F.col("last") == today).alias("dau"), F.count_if(F.col("first") == today).alias("new_mid"))
+    so_far = daily_active.where(F.col("dt") <= today)
+    devices = so_far.groupBy("mid").agg((F.max("dt") == today).alias("active"), (F.min("dt") == today).alias("new"))
+    counts = devices.agg(F.count_if("active").alias("dau"), F.count_if("new").alias("new_mid"))
     amount = wide.where(F.col("dt") == today).agg(money_sum("final_total_amount").alias("order_amount"))
     figures = union_all(*[row.unpivot([], row.columns, "id", "value") for row in (counts, amount)])
     captions = F.create_map(*[F.lit(text) for entry in CAPTIONS.items() for text in entry])
@@ -35,7 +38,8 @@ def day_totals(daily_active: DataFrame, wide: DataFrame, day: str) -> DataFrame:
 def actives_by_hour(daily_active: DataFrame, day: str) -> DataFrame:
     """For all 24 hours, the devices whose first start fell in it on the day and on the day before."""
     both_days, is_today = _with_day_before(daily_active, day)
-    return _on_all_hours(both_days.groupBy("hr").agg(F.count_if(is_today).alias("today"), F.count_if(~is_today).alias("yesterday")))
+    hours = both_days.groupBy("hr").agg(F.count_if(is_today).alias("today"), F.count_if(~is_today).alias("yesterday"))
+    return _on_all_hours(hours)
 
 
 def amount_by_hour(wide: DataFrame, day: str) -> DataFrame:
@@ -65,29 +69,36 @@ def dashboard_totals(spark: SparkSession, location: str, day: str = "2024-03-01"
 
 def hourly_actives_vs_yesterday(spark: SparkSession, location: str, day: str = "2024-03-01") -> DataFrame:
     """Active devices by hour of first start, for a day and the day before, straight from the start records."""
-    return actives_by_hour(logs.daily_active(Shop(spark, location).feeds.read("start_log")), day)
+    midnight = epoch_day(day_parameter(day)) * MILLIS_PER_DAY
+    on_both_days = F.col("ts").between(midnight - MILLIS_PER_DAY, midnight + MILLIS_PER_DAY - 1)
+    return actives_by_hour(logs.daily_active(Feeds(spark, location).read("start_log").where(on_both_days)), day)
 
 
 def hourly_amount_vs_yesterday(spark: SparkSession, location: str, day: str = "2024-03-01") -> DataFrame:
     """The live sales' order amount by hour, for a day and the day before, straight from the order feeds."""
-    return amount_by_hour(Shop(spark, location).live_sales(), day)
+    shop, today = Shop(spark, location), day_parameter(day)
+    sales = pair(shop.lines(), shop.orders_of_days(today - timedelta(days=1), today))
+    return amount_by_hour(sales.where(arrived_together()), day)
 
 
 def order_amount_per_day(spark: SparkSession, location: str) -> DataFrame:
     """Each day's true order amount, the part of it that the live join catches, and what the dashboard shows."""
     shop = Shop(spark, location)
-    placed = shop.orders().groupBy("dt").agg(F.count("*").alias("order_count"), money_sum("final_total_amount").alias("amount"))
-    joined_orders = shop.live_sales().groupBy("dt", "order_id", "final_total_amount").agg(F.count("*").alias("lines"))
-    joined = joined_orders.groupBy("dt").agg(
-        F.sum("lines").alias("joined_lines"),
-        money_sum("final_total_amount").alias("joined_amount"),
-        money_sum(F.col("final_total_amount") * F.col("lines")).alias("dashboard_amount"),
+    orders = shop.orders().select("order_id", "order_arrived_at", "dt", "final_total_amount")
+    joined = pair(shop.lines(), orders.select("order_id", "order_arrived_at")).where(arrived_together())
+    counted = orders.join(joined.groupBy("order_id").agg(F.count("*").alias("lines")), "order_id", "left")
+    payment, lines = F.col("final_total_amount"), F.col("lines")
+    return counted.groupBy("dt").agg(
+        F.count("*").alias("order_count"),
+        money_sum(payment).alias("amount"),
+        or_zero(F.sum(lines)).alias("joined_lines"),
+        money_sum(F.when(lines > 0, payment)).alias("joined_amount"),
+        money_sum(payment * lines).alias("dashboard_amount"),
     )
-    both = placed.unionByName(joined, allowMissingColumns=True)
-    return both.groupBy("dt").agg(*[or_zero(F.sum(name)).alias(name) for name in both.columns[1:]])
 
 
-def _with_day_before(rows: DataFrame, day: str):
+def _with_day_before(rows: DataFrame, day: str) -> tuple[DataFrame, Column]:
+    """The rows of a day and of the day before, and the condition that holds for the former."""
     today = day_parameter(day)
     return rows.where(F.col("dt").isin(today, today - timedelta(days=1))), F.col("dt") == today
 

@@ -27,4 +27,5 @@ def trademark_range_ranking(
 
 def _in_range(start: str, end: str) -> Column:
     first, last = time_parameter(start), time_parameter(end)
-    return F.col("stat_date").between(first.date(), last.date()) & (F.col("stat_time") >= first) & (F.col("stat_time") < last)
+    on_these_days = F.col("stat_date").between(first.date(), last.date())
+    return on_these_days & (F.col("stat_time") >= first) & (F.col("stat_time") < last)

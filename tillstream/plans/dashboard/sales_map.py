@@ -29,4 +29,5 @@ def province_top_trademarks(spark: SparkSession, location: str, places: int = 3)
     units = sales.groupBy("province_id", "tm_id").agg(or_zero(F.sum("sku_num")).alias("units"))
     place = F.row_number().over(Window.partitionBy("province_id").orderBy(F.desc("units"), "tm_id"))
     leaders = units.withColumn("place", place).where(F.col("place") <= places)
-    return with_current_names(leaders, shop.feeds, ["tm_name"]).select("province_id", "place", "tm_id", "tm_name", "units")
+    named = with_current_names(leaders, shop.feeds, ["tm_name"])
+    return named.select("province_id", "place", "tm_id", "tm_name", "units")

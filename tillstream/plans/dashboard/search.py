@@ -1,36 +1,35 @@
 """Search in sold lines by product name."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.people import SEARCH_PAGE_AGE_BANDS, age_band, age_on, gender_label
-from tillstream.functions.search_terms import contains_keyword, split_terms, term_count, token_count
+from tillstream.functions.search_terms import contains_keyword
 from tillstream.functions.times import day_parameter
 from tillstream.model.sales import pair
 from tillstream.model.shop import Shop
 from tillstream.operators.joins import attach, matching
+from tillstream.operators.paging import page_of
+from tillstream.operators.relevance import score_by_relevance
 from tillstream.session import checkpoint
 
 # Chinese words that a search keeps whole: one catchphrase, and the shop's common product and colour words.
 WORD_LIST = ("蓝瘦香菇", "手机", "台灯", "水壶", "金色", "蓝色")
 
-# The usual BM25 constants: how fast repeats of a term stop counting, and how much a long name is held back.
-_SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-
 
 def sale_search_page(
     spark: SparkSession, location: str, day: str = "2024-03-01", keyword: str = "lamp", page: int = 2, size: int = 10
 ) -> DataFrame:
-    """One page, counted from 1, of a day's sold lines whose name holds the keyword, by line id, with the hit count."""
-    if page < 1 or size < 1:
-        raise ValueError(f"page and size must be at least 1, got {page} and {size}")
-    shop = Shop(spark, location)
-    found = _hits(shop, keyword).where(F.col("dt") == day_parameter(day))
+    """One page, counted from 1, of a day's sold lines whose name holds the keyword, by line id, with the hit count.
+
+    Buyers and skus are looked up for the lines of that page only.
+    """
+    shop, today = Shop(spark, location), day_parameter(day)
+    found = pair(_lines_with(shop, keyword), shop.orders_of_days(today, today))
     hits = checkpoint(found.select("order_detail_id", "order_id", "user_id", "sku_id", "order_price", "sku_name", "dt"))
-    shown = hits.orderBy("order_detail_id").offset((page - 1) * size).limit(size)
+    shown = page_of(hits, "order_detail_id", page, size)
     users = matching(shop.users(), shown, "user_id", key_count=size)
     skus = matching(shop.skus().select("sku_id", "tm_id"), shown, "sku_id", key_count=size)
     described = attach(attach(shown, users, "user_id"), skus, "sku_id").select(
@@ -45,7 +44,7 @@ def sale_search_page(
         "sku_name",
         F.col("tm_id").alias("sku_tm_id"),
         "dt",
-        F.lit(hits.count()).cast("bigint").alias("total"),
+        "total",
     )
     return described.orderBy("order_detail_id")
 
@@ -54,9 +53,10 @@ def sale_search_buyer_shares(spark: SparkSession, location: str, keyword: str =
     """For each day, how the sold lines that hold the keyword divide by their buyers' gender and age band."""
     shop = Shop(spark, location)
     users = shop.users().select("user_id", "birthday", gender_label(F.col("gender")).alias("gender"))
-    hits = attach(_hits(shop, keyword), users, "user_id")
-    faceted = hits.withColumn("age", age_band(age_on(F.col("birthday"), F.col("dt")), SEARCH_PAGE_AGE_BANDS))
-    counts = faceted.unpivot("dt", ["gender", "age"], "facet", "name").groupBy("dt", "facet", "name").agg(F.count("*").alias("value"))
+    hits = attach(pair(_lines_with(shop, keyword), shop.dated_orders()), users, "user_id")
+    banded = hits.withColumn("age", age_band(age_on(F.col("birthday"), F.col("dt")), SEARCH_PAGE_AGE_BANDS))
+    facets = banded.unpivot("dt", ["gender", "age"], "facet", "name")
+    counts = facets.groupBy("dt", "facet", "name").agg(F.count("*").alias("value"))
     return counts.withColumn("share", F.col("value") / F.sum("value").over(Window.partitionBy("dt", "facet")))
 
 
@@ -68,31 +68,5 @@ def sale_search_by_relevance(
     return score_by_relevance(sold, "sku_name", words, word_list).orderBy(F.desc("score"), "order_detail_id")
 
 
-def score_by_relevance(rows: DataFrame, text: str, words: str, word_list: Sequence[str] = WORD_LIST) -> DataFrame:
-    """The rows whose column ``text`` holds a term of ``words``, with their ``matched_terms`` and BM25 ``score``.
-
-    Rare terms weigh more than common ones, and a short text more than a long one. A word of ``word_list`` is one
-    term, so that it is not found in texts that merely share one of its characters.
-    """
-    terms = rows.sparkSession.range(1).select(F.array_distinct(split_terms(F.lit(words), word_list))).first()[0]
-    if not terms:
-        raise ValueError(f"nothing to search for in {words!r}")
-    counts = F.array(*[term_count(F.lower(text), term) for term in terms])
-    measured = checkpoint(rows.dropna(subset=[text]).withColumns({"counts": counts, "length": token_count(F.col(text))}))
-
-    occurs = [F.col("counts")[index] > 0 for index in range(len(terms))]
-    texts, mean_length, *holders = measured.agg(F.count("*"), F.avg("length"), *map(F.count_if, occurs)).first()
-    relative_length = F.col("length") / (mean_length or 1)
-    score = sum(_bm25(F.col("counts")[index], holding, texts, relative_length) for index, holding in enumerate(holders))
-    matched = F.concat_ws(" ", *[F.when(found, term) for found, term in zip(occurs, terms, strict=True)])
-    return measured.where(F.array_max("counts") > 0).select(*rows.columns, matched.alias("matched_terms"), score.alias("score"))
-
-
-def _bm25(count: Column, holding: int, texts: int, relative_length: Column) -> Column:
-    rarity = math.log(1 + (texts - holding + 0.5) / (holding + 0.5))
-    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_length)
-    return rarity * count * (_SATURATION + 1) / (count + damping)
-
-
-def _hits(shop: Shop, keyword: str) -> DataFrame:
-    return pair(shop.lines().where(contains_keyword(F.col("sku_name"), keyword)), shop.dated_orders())
+def _lines_with(shop: Shop, keyword: str) -> DataFrame:
+    return shop.lines_where(contains_keyword(F.col("sku_name"), keyword))

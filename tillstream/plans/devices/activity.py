@@ -55,7 +55,8 @@ def rolling_active_devices(spark: SparkSession, location: str) -> DataFrame:
     stays = days.withColumn("next_dt", next_day).groupBy("dt", "next_dt").count()
     enter = F.struct("dt", F.col("count").alias("change"))
     leave = F.struct(F.least("next_dt", F.date_add("dt", F.col("span"))).alias("dt"), (-F.col("count")).alias("change"))
-    moves = stays.withColumn("span", F.explode(F.lit(list(ROLLING_SPANS)))).select("span", F.inline(F.array(enter, leave)))
+    spans = stays.withColumn("span", F.explode(F.lit(list(ROLLING_SPANS))))
+    moves = spans.select("span", F.inline(F.array(enter, leave)))
 
     names = {span: f"active_{span}d" for span in ROLLING_SPANS}
     changes = moves.groupBy("dt").agg(
@@ -74,7 +75,8 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Estimated distinct devices per day, week and month, by merging daily sketches."""
     starts = sketches.withColumns({"day": F.col("dt"), "week": F.trunc("dt", "week"), "month": F.trunc("dt", "month")})
     periods = starts.unpivot("sketch", ["day", "week", "month"], "grain", "period_start")
-    return periods.groupBy("grain", "period_start").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"))
+    devices = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices")
+    return periods.groupBy("grain", "period_start").agg(devices)
 
 
 def active_device_estimates(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

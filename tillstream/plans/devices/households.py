@@ -18,8 +18,10 @@ def shared_device_user_groups(spark: SparkSession, location: str) -> DataFrame:
     links = logins.where((F.col("mid") != "") & (F.col("uid") != "")).distinct()
     devices = links.groupBy("mid").agg(F.count("*").alias("accounts"), F.min("uid").alias("first_uid"))
     shared = devices.where(F.col("accounts").between(2, MAX_ACCOUNTS_PER_DEVICE))
-    members = connected_components(attach(links, shared, "mid", "inner").select("uid", "first_uid")).toDF("uid", "group_id")
+    edges = attach(links, shared, "mid", "inner").select("uid", "first_uid")
+    members = connected_components(edges).toDF("uid", "group_id")
 
-    accounts = links.select("uid").distinct().join(members, "uid", "left").withColumn("group_id", F.coalesce("group_id", "uid"))
-    sized = attach(accounts, members.groupBy("group_id").count(), "group_id")
+    accounts = links.select("uid").distinct().join(members, "uid", "left")
+    grouped = accounts.withColumn("group_id", F.coalesce("group_id", "uid"))
+    sized = attach(grouped, members.groupBy("group_id").count(), "group_id")
     return sized.select("uid", "group_id", (or_zero("count") + 1).alias("group_size"))

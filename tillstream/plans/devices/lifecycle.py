@@ -11,9 +11,11 @@ def device_retention_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Of the devices first seen on each day, how many are active a given number of days later."""
     days = active_days(Feeds(spark, location).read("start_log"))
     cohorts = days.withColumn("cohort_dt", F.min("dt").over(Window.partitionBy("mid")))
-    counts = cohorts.groupBy("cohort_dt", F.datediff("dt", "cohort_dt").alias("days_later")).agg(F.count("*").alias("retained"))
+    days_later = F.datediff("dt", "cohort_dt").alias("days_later")
+    counts = cohorts.groupBy("cohort_dt", days_later).agg(F.count("*").alias("retained"))
     size = F.max("retained").over(Window.partitionBy("cohort_dt"))
-    return counts.select("cohort_dt", "days_later", size.alias("cohort_size"), "retained", (F.col("retained") / size).alias("rate"))
+    rate = (F.col("retained") / size).alias("rate")
+    return counts.select("cohort_dt", "days_later", size.alias("cohort_size"), "retained", rate)
 
 
 def device_activity_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Next week's hourly orders per province."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero
-from tillstream.functions.times import day_parameter, floor_div
+from tillstream.functions.times import day_parameter, epoch_day, floor_div
 from tillstream.model.shop import Shop
 from tillstream.operators.joins import attach
-from tillstream.session import checkpoint
+from tillstream.session import materialize
 
 WEEK_HOURS = 7 * 24
 
@@ -28,14 +26,15 @@ def hourly_order_forecast(spark: SparkSession, location: str, cut: str = "2024-0
 
     The forecast is the shop's expected orders in that hour times the province's share of all orders so far.
     """
-    first_hour = (day_parameter(cut) - date(1970, 1, 1)).days * 24
+    first_hour = epoch_day(day_parameter(cut)) * 24
     hour = (floor_div(F.unix_seconds("created_at"), 3600) - first_hour).alias("hour")
     orders = Shop(spark, location).dated_orders().where(F.col("province_id").isNotNull())
-    counts = checkpoint(orders.groupBy("province_id", hour).agg(F.count("*").alias("orders")))
+    counts = materialize(orders.groupBy("province_id", hour).agg(F.count("*").alias("orders")))
     past = counts.where(F.col("hour") < 0)
 
     provinces = past.groupBy("province_id").agg(F.sum("orders").alias("past_orders"))
-    week = attach(provinces.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))), expected_orders(past), "hour")
+    grid = provinces.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+    week = attach(grid, expected_orders(past), "hour")
     for name, shift in (("actual", 0), ("week_before", WEEK_HOURS)):
         seen = counts.select("province_id", (F.col("hour") + shift).alias("hour"), F.col("orders").alias(name))
         week = attach(week, seen.where(F.col("hour").between(0, WEEK_HOURS - 1)), ["province_id", "hour"])
@@ -51,19 +50,33 @@ def hourly_order_forecast(spark: SparkSession, location: str, cut: str = "2024-0
 def expected_orders(past: DataFrame) -> DataFrame:
     """The whole shop's ``expected`` orders for each ``hour`` from 0 to 167, from its ``orders`` in negative hours.
 
-    A day's level is the median of the same weekday in earlier weeks, carried forward by the median weekly growth.
-    It is spread over the hours as on ordinary days. Medians keep one sale day from leaking into the next week.
+    Each weekday's level is spread over the hours as orders are on ordinary days.
     """
-    hours = past.where(F.col("hour") >= -_RECENT_WEEKS * WEEK_HOURS).withColumn("day", floor_div(F.col("hour"), 24))
-    days = hours.groupBy("day").agg(F.sum("orders").alias("total")).withColumn("weekday", F.pmod("day", F.lit(7)))
-    week_earlier = F.max("total").over(Window.orderBy("day").rangeBetween(-7, -7))
-    days = days.withColumn("ratio", (F.col("total") + _GROWTH_DAMPING) / (week_earlier + _GROWTH_DAMPING))
-    growth = F.coalesce(F.median("ratio").over(Window.partitionBy()), F.lit(1.0))
-    days = days.withColumn("projected", F.col("total") * F.pow(growth, -floor_div(F.col("day"), 7)))
-    days = days.withColumn("level", F.median("projected").over(Window.partitionBy("weekday")))
+    recent = past.where(F.col("hour") >= -_RECENT_WEEKS * WEEK_HOURS).withColumn("day", floor_div(F.col("hour"), 24))
+    days = _with_weekday_level(recent.groupBy("day").agg(F.sum("orders").alias("total")))
+    ordinary = recent.join(days.where(F.col("projected") <= _CAMPAIGN_FACTOR * F.col("level")), "day", "left_semi")
 
-    ordinary = hours.join(days.where(F.col("projected") <= _CAMPAIGN_FACTOR * F.col("level")), "day", "left_semi")
-    shares = [or_zero(F.sum(F.when(F.pmod("hour", F.lit(24)) == hour, F.col("orders")))) / F.sum("orders") for hour in range(24)]
+    hour_of_day = F.pmod("hour", F.lit(24))
+    shares = [or_zero(F.sum(F.when(hour_of_day == hour, F.col("orders")))) / F.sum("orders") for hour in range(24)]
     levels = days.select("weekday", "level").distinct().withColumn("shape", ordinary.agg(F.array(*shares)).scalar())
-    spread = levels.select("weekday", "level", F.posexplode("shape").alias("hour_of_day", "share"))
-    return spread.select((F.col("weekday") * 24 + F.col("hour_of_day")).alias("hour"), (F.col("level") * F.col("share")).alias("expected"))
+    hours = levels.select("weekday", "level", F.posexplode("shape").alias("hour_of_day", "share"))
+    return hours.select(
+        (F.col("weekday") * 24 + F.col("hour_of_day")).alias("hour"),
+        (F.col("level") * F.col("share")).alias("expected"),
+    )
+
+
+def _with_weekday_level(days: DataFrame) -> DataFrame:
+    """Add each day's total as ``projected`` into next week by the median weekly growth, and its weekday's ``level``.
+
+    The level is the median projection, which keeps one sale day from leaking into next week. The windows see one
+    row per recent day.
+    """
+    week_earlier = F.max("total").over(Window.orderBy("day").rangeBetween(-7, -7))
+    growth = F.coalesce(F.median("ratio").over(Window.partitionBy()), F.lit(1.0))
+    return (
+        days.withColumn("ratio", (F.col("total") + _GROWTH_DAMPING) / (week_earlier + _GROWTH_DAMPING))
+        .withColumn("projected", F.col("total") * F.pow(growth, -floor_div(F.col("day"), 7)))
+        .withColumn("weekday", F.pmod("day", F.lit(7)))
+        .withColumn("level", F.median("projected").over(Window.partitionBy("weekday")))
+    )

@@ -4,7 +4,7 @@ Buyers are grouped by label propagation over who bought what, and each is offere
 Every step is linear in the number of purchases: no buyer is compared with another, nor with the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_parameter
@@ -12,7 +12,7 @@ from tillstream.model.sales import pair
 from tillstream.model.shop import Shop
 from tillstream.operators.joins import attach, union_all, without
 from tillstream.operators.scan import GroupScan, total
-from tillstream.session import checkpoint, new_workspace
+from tillstream.session import materialize, new_workspace
 from tillstream.sources.tables import TableSpec
 
 RECOMMENDATIONS = TableSpec("recommendations", "user_id bigint, place int, sku_id bigint, score double")
@@ -20,15 +20,19 @@ RECOMMENDATIONS = TableSpec("recommendations", "user_id bigint, place int, sku_i
 # Each group is topped up with this many average buyers, so a small group leans on what everybody buys.
 _AVERAGE_BUYERS = 10
 
+# A wholesale buyer looks far down the lists. That work is spread over tasks in blocks of this many ranks.
+_RANK_BLOCK = 4096
+
 
 def sku_recommendations(
     spark: SparkSession, location: str, cut: str = "2024-03-04", places: int = 10, output: str | None = None
 ) -> DataFrame:
     """Learn from the purchases before ``cut``, and store for each buyer the best skus that they haven't bought."""
-    shop = Shop(spark, location)
-    sales = pair(shop.lines().where(F.col("sku_id").isNotNull()), shop.buyer_orders().where(F.col("dt") < day_parameter(cut)))
+    shop, table = Shop(spark, location), RECOMMENDATIONS.at(spark, output or new_workspace(spark, "recommendations"))
+    past_orders = shop.buyer_orders().where(F.col("dt") < day_parameter(cut))
+    sales = pair(shop.lines().where(F.col("sku_id").isNotNull()), past_orders)
     purchases = sales.groupBy("user_id", "sku_id").agg(F.count_distinct("order_id").alias("orders"))
-    return RECOMMENDATIONS.at(spark, output or new_workspace(spark, "recommendations")).replace(recommend(purchases, places)).read()
+    return table.replace(recommend(purchases, places)).read()
 
 
 def recommend(purchases: DataFrame, places: int, passes: int = 4) -> DataFrame:
@@ -37,25 +41,26 @@ def recommend(purchases: DataFrame, places: int, passes: int = 4) -> DataFrame:
     ``score`` estimates the share of the user's group that buys the sku. A user who has bought n skus finds their best
     new ones among the first n + ``places`` of their group's list and of the general one, so the choice is exact.
     """
-    purchases = checkpoint(purchases)
-    users = checkpoint(purchases.groupBy("user_id").agg(F.count("*").alias("skus_bought")))
-    user_count = users.count()
-    skus = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers")).withColumn("reach", F.col("buyers") / user_count)
-    edges = checkpoint(attach(attach(purchases, users, "user_id"), skus, "sku_id"))
-    members = checkpoint(_taste_groups(edges, passes))
+    edges = materialize(_with_degrees(materialize(purchases)))
+    members = materialize(_taste_groups(edges, passes))
+    users = edges.select("user_id", "skus_bought").distinct().join(members, "user_id")
+    sized = attach(users, members.groupBy("taste").agg(F.count("*").alias("group_size")), "taste")
+
+    ranks = _with_each_rank(sized, below=F.col("skus_bought") + places)
+    in_both_lists = ranks.withColumn("taste", F.explode(F.array("taste", F.lit(None))))
+    listed = attach(in_both_lists, _ranked_lists(edges, members), ["taste", "rank"], "inner")
+    score = F.max(F.col("votes") / (F.col("group_size") + _AVERAGE_BUYERS)).alias("score")
+    offers = without(listed, edges, ["user_id", "sku_id"]).groupBy("user_id", "sku_id").agg(score)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id"))
+    return offers.withColumn("place", place).where(F.col("place") <= places)
 
-    in_groups = attach(edges, members, "user_id").groupBy("taste", "sku_id", "reach").agg(F.count("*").alias("fans"))
-    in_general = skus.select(F.lit(None).alias("taste"), "sku_id", "reach", F.lit(0).alias("fans"))
-    lists = _ranked(union_all(in_groups, in_general).withColumn("votes", F.col("fans") + _AVERAGE_BUYERS * F.col("reach")))
 
-    sized = attach(users.join(members, "user_id"), members.groupBy("taste").agg(F.count("*").alias("group_size")), "taste")
-    wanted = sized.withColumn("taste", F.explode(F.array("taste", F.lit(None)))).withColumn(
-        "rank", F.explode(F.sequence(F.lit(0), F.col("skus_bought") + places - 1))
-    )
-    offers = without(attach(wanted, lists, ["taste", "rank"], "inner"), purchases, ["user_id", "sku_id"])
-    scored = offers.groupBy("user_id", "sku_id").agg(F.max(F.col("votes") / (F.col("group_size") + _AVERAGE_BUYERS)).alias("score"))
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id"))
-    return scored.withColumn("place", place).where(F.col("place") <= places)
+def _with_degrees(purchases: DataFrame) -> DataFrame:
+    """Add the user's ``skus_bought``, and the sku's ``buyers`` and their share of all buyers, its ``reach``."""
+    users = purchases.groupBy("user_id").agg(F.count("*").alias("skus_bought"))
+    skus = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"))
+    edges = attach(attach(purchases, users, "user_id"), skus, "sku_id")
+    return edges.withColumn("reach", F.col("buyers") / users.count())
 
 
 def _taste_groups(edges: DataFrame, passes: int) -> DataFrame:
@@ -68,17 +73,31 @@ def _taste_groups(edges: DataFrame, passes: int) -> DataFrame:
     members = edges.groupBy("user_id").agg(F.max_by("sku_id", F.struct(telling, "sku_id")).alias("taste"))
     for _ in range(passes):
         sku_tastes = _majority(attach(edges, members, "user_id"), "sku_id", F.col("orders") / F.col("skus_bought"))
-        members = _majority(attach(edges, sku_tastes, "sku_id"), "user_id", F.col("orders") * F.col("purity")).drop("purity")
+        user_tastes = _majority(attach(edges, sku_tastes, "sku_id"), "user_id", F.col("orders") * F.col("purity"))
+        members = user_tastes.drop("purity")
     return members
 
 
-def _majority(ballots: DataFrame, by: str, weight) -> DataFrame:
+def _majority(ballots: DataFrame, by: str, weight: Column) -> DataFrame:
     """The ``taste`` with the most weight, and its share of it. Rounding keeps ties clear of summation noise."""
     votes = ballots.groupBy(by, "taste").agg(F.sum(F.ceil(weight * 1e6)).alias("votes"))
-    return votes.groupBy(by).agg(F.max_by("taste", F.struct("votes", "taste")).alias("taste"), (F.max("votes") / F.sum("votes")).alias("purity"))
+    return votes.groupBy(by).agg(
+        F.max_by("taste", F.struct("votes", "taste")).alias("taste"),
+        (F.max("votes") / F.sum("votes")).alias("purity"),
+    )
 
 
-def _ranked(lists: DataFrame) -> DataFrame:
-    """Each taste's skus with their ``rank`` by votes, from 0."""
-    scan = GroupScan(checkpoint(lists.withColumn("falling", -F.col("votes"))), ["taste"], ["falling", "sku_id"])
+def _ranked_lists(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Each taste's skus with their ``rank`` by ``votes``, from 0. The general list has a null taste."""
+    in_groups = attach(edges, members, "user_id").groupBy("taste", "sku_id", "reach").agg(F.count("*").alias("fans"))
+    in_general = edges.select("sku_id", "reach").distinct().withColumns({"taste": F.lit(None), "fans": F.lit(0)})
+    lists = union_all(in_groups, in_general).withColumn("votes", F.col("fans") + _AVERAGE_BUYERS * F.col("reach"))
+    scan = GroupScan(materialize(lists).withColumn("falling", -F.col("votes")), ["taste"], ["falling", "sku_id"])
     return scan.earlier(scan.rows, rank=total(F.lit(1))).select("taste", "rank", "sku_id", "votes")
+
+
+def _with_each_rank(users: DataFrame, below: Column) -> DataFrame:
+    """One row per user and ``rank`` from 0 to just under ``below``."""
+    blocks = users.withColumn("block", F.explode(F.sequence(F.lit(0), below - 1, F.lit(_RANK_BLOCK))))
+    last = F.least(F.col("block") + _RANK_BLOCK, below) - 1
+    return blocks.repartition("user_id", "block").withColumn("rank", F.explode(F.sequence("block", last)))

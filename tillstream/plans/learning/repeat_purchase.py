@@ -1,10 +1,11 @@
 """Each buyer's chance of ordering again within a week."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_parameter
@@ -14,14 +15,17 @@ from tillstream.session import checkpoint, new_workspace
 HORIZON = timedelta(days=7)
 
 
-def repeat_purchase_score(spark: SparkSession, location: str, cut: str = "2024-03-04", output: str | None = None) -> DataFrame:
+def repeat_purchase_score(
+    spark: SparkSession, location: str, cut: str = "2024-03-04", output: str | None = None
+) -> DataFrame:
     """Train on the orders before ``cut``, save the model, and score every earlier buyer with the saved one.
 
-    ``bought`` tells what really happened in the week from ``cut`` on, for judging the scores.
+    ``bought`` tells what really happened in the week from ``cut`` on, for judging the scores. Every run saves its
+    model under a new name, so earlier ones stay usable.
     """
-    day = day_parameter(cut)
-    order_days = checkpoint(Shop(spark, location).buyer_orders().groupBy("user_id", "dt").agg(F.count("*").alias("orders")))
-    path = f"{output or new_workspace(spark, 'repeat-purchase')}/repeat_purchase_model_{day}"
+    day, orders = day_parameter(cut), Shop(spark, location).buyer_orders()
+    order_days = checkpoint(orders.groupBy("user_id", "dt").agg(F.count("*").alias("orders")))
+    path = f"{output or new_workspace(spark, 'models')}/repeat_purchase_models/{day}-{uuid.uuid4().hex}"
     train(order_days.where(F.col("dt") < day), day).save(path)
     scored = LogisticRegressionModel.load(path).transform(buyers_as_of(order_days, day))
     return scored.select("user_id", "prior_orders", "bought", vector_to_array("probability")[1].alias("score"))
@@ -32,12 +36,13 @@ def train(order_days: DataFrame, day: date) -> LogisticRegressionModel:
     examples = buyers_as_of(order_days, day - HORIZON).select("features", F.col("bought").cast("double").alias("label"))
     # One imagined buyer of each outcome keeps the model defined when history is too short to show both.
     neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_features(day))))
-    prior = order_days.sparkSession.range(0, 2, numPartitions=1).select(neutral.alias("features"), F.col("id").cast("double").alias("label"))
+    outcomes = order_days.sparkSession.range(0, 2, numPartitions=1)
+    prior = outcomes.select(neutral.alias("features"), F.col("id").cast("double").alias("label"))
     return LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(checkpoint(examples.unionByName(prior)))
 
 
 def buyers_as_of(order_days: DataFrame, day: date) -> DataFrame:
-    """The users who ordered before ``day``: their ``features`` until then, and whether they ``bought`` in the next week."""
+    """The users who ordered before ``day``: their ``features`` until then, and whether they ``bought`` next week."""
     before, dt = F.col("dt") < day, F.col("dt")
     buyers = order_days.groupBy("user_id").agg(
         F.sum(F.when(before, F.col("orders"))).alias("prior_orders"),
@@ -49,7 +54,7 @@ def buyers_as_of(order_days: DataFrame, day: date) -> DataFrame:
     return known.withColumn("features", array_to_vector(F.array(*_features(day))))
 
 
-def _features(day: date) -> list:
+def _features(day: date) -> list[Column]:
     """Rates and fractions rather than counts, so they mean the same when history is a week longer than in training."""
     observed, tenure, recency = (F.datediff(F.lit(day), name) for name in ("shop_first_dt", "first_dt", "last_dt"))
     return [F.log(F.col("prior_orders") * HORIZON.days / observed), tenure / observed, recency / observed]

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import money_sum
@@ -13,7 +13,12 @@ from tillstream.sources.tables import TableSpec
 MEASURES = ("recency_days", "order_count", "amount")
 
 # A centre is given in standard units; ``mean`` and ``spread`` lead back to ln(1 + measure).
-SEGMENT_CENTRES = TableSpec("segment_centres", "segment int, centre array<double>, mean array<double>, spread array<double>")
+SEGMENT_CENTRES = TableSpec(
+    "segment_centres", "segment int, centre array<double>, mean array<double>, spread array<double>"
+)
+
+# A measure that varies by less than this is constant but for rounding.
+_NO_SPREAD = 1e-12
 
 
 def buyer_segments(spark: SparkSession, location: str, segments: int = 5, output: str | None = None) -> DataFrame:
@@ -21,24 +26,29 @@ def buyer_segments(spark: SparkSession, location: str, segments: int = 5, output
 
     The measures are taken as standardised logarithms, so a wholesale account doesn't claim a segment for itself.
     """
-    totals = checkpoint(
-        Shop(spark, location)
-        .buyer_orders()
-        .groupBy("user_id")
-        .agg(F.max("dt").alias("last_dt"), F.count("*").alias("order_count"), money_sum("final_total_amount").alias("amount"))
-    )
-    last_day = totals.agg(F.max("last_dt")).first()[0]
-    buyers = totals.withColumn("recency_days", F.datediff(F.lit(last_day), "last_dt")).select("user_id", *MEASURES)
-    if last_day is None:
+    buyers = checkpoint(_buyer_measures(Shop(spark, location).buyer_orders()))
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    moments = [F.array(*map(aggregate, logs)) for aggregate in (F.avg, F.stddev_pop)]
+    buyer_count, means, spreads = buyers.agg(F.count("*"), *moments).first()
+    if not buyer_count:
         return buyers.withColumn("segment", F.lit(0))
 
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    means, spreads = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    standard = [(log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
-    points = buyers.withColumn("features", array_to_vector(F.array(*standard)))
+    points = buyers.withColumn("features", array_to_vector(F.array(*map(_standardised, logs, means, spreads))))
     model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1).fit(points)
 
-    centres = F.array(*[F.lit(centre.tolist()) for centre in model.clusterCenters()])
-    described = spark.range(1).select(F.posexplode(centres).alias("segment", "centre"), F.lit(means).alias("mean"), F.lit(spreads).alias("spread"))
+    centres = F.posexplode(F.array(*[F.lit(centre.tolist()) for centre in model.clusterCenters()]))
+    described = spark.range(1).select(centres, F.lit(means), F.lit(spreads)).toDF(*SEGMENT_CENTRES.column_names)
     SEGMENT_CENTRES.at(spark, output or new_workspace(spark, "segments")).replace(described)
     return model.transform(points).drop("features")
+
+
+def _buyer_measures(orders: DataFrame) -> DataFrame:
+    totals = orders.groupBy("user_id").agg(
+        F.max("dt").alias("last_dt"), F.count("*").alias("order_count"), money_sum("final_total_amount").alias("amount")
+    )
+    last_day = orders.agg(F.max("dt")).scalar()
+    return totals.withColumn("recency_days", F.datediff(last_day, "last_dt")).select("user_id", *MEASURES)
+
+
+def _standardised(value: Column, mean: float, spread: float) -> Column:
+    return (value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.model.shop import Shop
 from tillstream.operators.baskets import frequent_pairs, neighbour_counts, page_rank
 from tillstream.operators.joins import attach
-from tillstream.session import checkpoint
+from tillstream.session import materialize
 
 
 def sku_bought_together(spark: SparkSession, location: str, min_orders: int = 3) -> DataFrame:
@@ -17,7 +17,8 @@ def sku_bought_together(spark: SparkSession, location: str, min_orders: int = 3)
     for side in "ab":
         pairs = attach(pairs, popularity.toDF(f"sku_{side}", f"baskets_{side}"), f"sku_{side}")
     all_baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()
-    return pairs.withColumn("lift", F.col("together") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return pairs.withColumn("lift", F.col("together") * all_baskets / by_chance)
 
 
 def sku_basket_centrality(spark: SparkSession, location: str, iterations: int = 10) -> DataFrame:
@@ -27,4 +28,5 @@ def sku_basket_centrality(spark: SparkSession, location: str, iterations: int =
 
 
 def _basket_contents(shop: Shop) -> DataFrame:
-    return checkpoint(shop.lines().select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item")).dropna().distinct())
+    contents = shop.lines().select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item"))
+    return materialize(contents.dropna().distinct())

@@ -39,7 +39,9 @@ def trademark_repurchase_rate(spark: SparkSession, location: str) -> DataFrame:
     buyers = sales.groupBy(F.trunc("dt", "month").alias("month_start"), "tm_id", "user_id").agg(
         (F.min("order_id") != F.max("order_id")).alias("repeats")
     )
-    counts = buyers.groupBy("month_start", "tm_id").agg(F.count("*").alias("buyers"), F.count_if("repeats").alias("repeat_buyers"))
+    counts = buyers.groupBy("month_start", "tm_id").agg(
+        F.count("*").alias("buyers"), F.count_if("repeats").alias("repeat_buyers")
+    )
     return counts.withColumn("rate", F.col("repeat_buyers") / F.col("buyers"))
 
 

@@ -21,17 +21,9 @@ CHANGE_LOG = TableSpec(
 
 def all_changes(feeds: Feeds) -> DataFrame:
     """The row changes of both feeds in one schema. One tool counts time in seconds, the other in milliseconds."""
-    captured = (
-        ("object", object_images(feeds.read("cdc_object_feed")), 1),
-        ("array", array_images(feeds.read("cdc_array_feed")), 1000),
-    )
-    changes = [
-        row_changes(images).withColumns({"feed": F.lit(feed), "changed_at": moment_of_epoch(F.col("ts"), ticks_per_second)})
-        for feed, images, ticks_per_second in captured
-    ]
-    return union_all(*changes).select(
-        "feed", "seq", "pos", "table_name", "op", "row_id", "changed_at", F.col("image_json").alias("image")
-    )
+    singles = _logged(object_images(feeds.read("cdc_object_feed")), "object", ticks_per_second=1)
+    multiples = _logged(array_images(feeds.read("cdc_array_feed")), "array", ticks_per_second=1000)
+    return union_all(singles, multiples)
 
 
 def unified_change_log(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -46,7 +38,9 @@ def change_feed_comparison(spark: SparkSession, location: str) -> DataFrame:
     changes = all_changes(Feeds(spark, location)).where(F.col("row_id").isNotNull())
     in_object_feed = F.col("feed") == "object"
     seen = changes.groupBy("table_name", "op", "row_id").agg(
-        F.bool_or(in_object_feed).alias("object"), F.bool_or(~in_object_feed).alias("array"), F.min("seq").alias("first_seq")
+        F.bool_or(in_object_feed).alias("object"),
+        F.bool_or(~in_object_feed).alias("array"),
+        F.min("seq").alias("first_seq"),
     )
     only_in = F.when(F.col("object"), "object").otherwise("array").alias("only_in")
     return seen.where(F.col("object") != F.col("array")).select("table_name", "op", "row_id", only_in, "first_seq")
@@ -75,3 +69,16 @@ def change_field_drift(spark: SparkSession, location: str) -> DataFrame:
     messages = fields.groupBy("table_name").agg(F.sum("leading").alias("messages"))
     profile = attach(fields, messages, "table_name").withColumn("leading", F.col("messages") - F.col("present"))
     return profile.withColumnRenamed("leading", "absent").drop("messages")
+
+
+def _logged(images: DataFrame, feed: str, ticks_per_second: int) -> DataFrame:
+    return row_changes(images).select(
+        F.lit(feed).alias("feed"),
+        "seq",
+        "pos",
+        "table_name",
+        "op",
+        "row_id",
+        moment_of_epoch(F.col("ts"), ticks_per_second).alias("changed_at"),
+        F.col("image_json").alias("image"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_of_millis, hour_of_millis
-from tillstream.model.logs import LOG_ARCHIVE, route_logs
+from tillstream.model.logs import LOG_ARCHIVE, archive_lines, route_logs
 from tillstream.session import new_workspace
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.records import typed_bodies
@@ -16,7 +16,8 @@ ARCHIVED_LOG = f"common {DEVICE}, start string, ts bigint"
 
 FLAT_LOGS = TableSpec(
     "flat_logs",
-    "log_date date, is_start boolean, mid string, uid string, ar string, ch string, vc string, ts bigint, dt date, hr string",
+    """log_date date, is_start boolean, mid string, uid string, ar string, ch string, vc string, ts bigint,
+    dt date, hr string""",
     partition_by="dt",
 )
 
@@ -37,6 +38,6 @@ def reload_archive(archive: StoredTable) -> DataFrame:
 def log_archive_reload(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Archive all well-formed logs as JSON lines by arrival day, then load those files into a table by device day."""
     output = output or new_workspace(spark, "log-archive")
-    accepted = route_logs(Feeds(spark, location).read("app_log")).where(F.col("route") != "REJECTED")
+    accepted = archive_lines(route_logs(Feeds(spark, location).read("app_log")))
     archive = LOG_ARCHIVE.at(spark, output).replace(accepted)
     return FLAT_LOGS.at(spark, output).replace(reload_archive(archive)).read()

@@ -1,10 +1,11 @@
 """Orders read from the raw single-row change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_values
-from tillstream.functions.times import moment_of_epoch
+from tillstream.functions.money import money_sum
+from tillstream.functions.times import moment_of_epoch, utc_day
 from tillstream.model.changes import object_images, warehouse_changes
 from tillstream.operators.joins import union_all
 from tillstream.session import checkpoint, new_workspace
@@ -28,7 +29,9 @@ def validate_orders(changes: DataFrame) -> DataFrame:
     image, schema = F.col("image"), struct_of(TYPED_ORDER)
     inserts = warehouse_changes(object_images(changes)).where(F.col("table") == "order_info")
     typed = inserts.select("seq", *json_values.typed_columns(image, schema), "body", "image")
-    unreadable = [F.when(F.col(name).isNull() & json_values.text(image, name).isNotNull(), name) for name in sorted(schema.names)]
+    unreadable = [
+        F.when(F.col(name).isNull() & json_values.text(image, name).isNotNull(), name) for name in sorted(schema.names)
+    ]
     judged = typed.withColumn("bad_fields", F.concat_ws(",", *unreadable)).drop("image")
     return judged.withColumn("accepted", F.col("id").isNotNull() & (F.col("bad_fields") == ""))
 
@@ -48,19 +51,49 @@ def typed_orders_from_changes(spark: SparkSession, location: str, output: str |
 
 def order_status_milestones(spark: SparkSession, location: str) -> DataFrame:
     """Each order's current status, when it reached each milestone, and its seconds to payment and to shipping."""
-    images = object_images(Feeds(spark, location).read("cdc_object_feed"))
-    updates = images.where((F.col("table") == "order_info") & F.col("type").isin("insert", "update")).select(
-        json_values.whole_number(json_values.text(F.col("image"), "id")).alias("order_id"),
-        json_values.text(F.col("image"), "order_status").alias("status"),
-        "type",
-        "ts",
-        "seq",
-    )
-    marks = {"created_at": F.col("type") == "insert", **{name: F.col("status") == status for name, status in MILESTONES.items()}}
-    reached = {name: F.min(F.when(mark, F.col("ts"))) for name, mark in marks.items()}
-    return updates.dropna(subset=["order_id", "ts"]).groupBy("order_id").agg(
+    reached = {
+        "created_at": _earliest(F.col("type") == "insert"),
+        **{name: _earliest(F.col("status") == status) for name, status in MILESTONES.items()},
+    }
+    orders = _status_updates(Feeds(spark, location)).groupBy("order_id")
+    return orders.agg(
         F.max_by("status", F.struct("ts", "seq")).alias("order_status"),
         *[moment_of_epoch(seconds, ticks_per_second=1).alias(name) for name, seconds in reached.items()],
         F.try_subtract(reached["paid_at"], reached["created_at"]).alias("seconds_to_pay"),
         F.try_subtract(reached["shipped_at"], reached["paid_at"]).alias("seconds_to_ship"),
     )
+
+
+def booked_amount_by_status(spark: SparkSession, location: str) -> DataFrame:
+    """What became of each day's booked amount: its orders and payments by the status that they have now.
+
+    The warehouse takes only new orders, so the dashboard also counts those that were later closed or refunded.
+    """
+    first_insert = F.when(F.col("type") == "insert", F.col("seq"))
+    updates = _status_updates(Feeds(spark, location))
+    orders = updates.groupBy("order_id").agg(
+        F.min(first_insert).alias("booked_by"),
+        F.min_by(utc_day("create_time"), first_insert).alias("dt"),
+        F.min_by("final_total_amount", first_insert).alias("amount"),
+        F.max_by("status", F.struct("ts", "seq")).alias("order_status"),
+    )
+    booked = orders.where(F.col("booked_by").isNotNull()).groupBy("dt", "order_status")
+    return booked.agg(F.count("*").alias("order_count"), money_sum("amount").alias("amount"))
+
+
+def _status_updates(feeds: Feeds) -> DataFrame:
+    """The inserts and updates of orders that have a readable id and time."""
+    image, images = F.col("image"), object_images(feeds.read("cdc_object_feed"))
+    updates = images.where((F.col("table") == "order_info") & F.col("type").isin("insert", "update")).select(
+        json_values.whole_number(json_values.text(image, "id")).alias("order_id"),
+        json_values.text(image, "order_status").alias("status"),
+        *json_values.typed_columns(image, struct_of("create_time timestamp, final_total_amount decimal(18,2)")),
+        "type",
+        "ts",
+        "seq",
+    )
+    return updates.dropna(subset=["order_id", "ts"])
+
+
+def _earliest(mark: Column) -> Column:
+    return F.min(F.when(mark, F.col("ts")))

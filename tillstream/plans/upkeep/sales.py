@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import money_sum, or_zero
 from tillstream.functions.times import time_parameter
-from tillstream.model.dimensions import SKU_NAMES, with_current_names
+from tillstream.model.dimensions import SKU_LINKS, with_current_names
 from tillstream.model.facts import buyer_history, province_history
-from tillstream.model.sales import ORDER_WIDE, pair
+from tillstream.model.sales import LINE_SHARES, ORDER_WIDE, pair, split_sales
 from tillstream.model.shop import Shop
-from tillstream.operators.amount_split import SPLIT_INPUTS, SplitRule
+from tillstream.operators.amount_split import SplitRule
 from tillstream.operators.joins import attach, without
 from tillstream.operators.versions import latest_version
 from tillstream.plans.buyers.first_orders import with_first_order_flag
@@ -17,15 +17,15 @@ from tillstream.session import checkpoint, new_workspace
 from tillstream.sources.tables import StoredTable, TableSpec
 
 DAILY_SALES = TableSpec(
-    "daily_sales", "order_detail_id bigint, order_id bigint, sku_id bigint, gross decimal(38,2), dt date", partition_by="dt"
+    "daily_sales",
+    "order_detail_id bigint, order_id bigint, sku_id bigint, gross decimal(38,2), dt date",
+    partition_by="dt",
 )
 
 
 def amount_split_balanced(spark: SparkSession, location: str) -> DataFrame:
     """Each sold line's share of its order's payment. A complete order's shares add up to the cent."""
-    shop = Shop(spark, location)
-    shares = shop.split(shop.sales().select("order_detail_id", *SPLIT_INPUTS), SplitRule.BALANCED)
-    return shares.select("order_detail_id", "order_id", "gross", "running_gross", "final_detail_amount", "took_remainder")
+    return Shop(spark, location).shares(SplitRule.BALANCED).select(*LINE_SHARES.column_names)
 
 
 def order_wide_backfill(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -34,8 +34,9 @@ def order_wide_backfill(spark: SparkSession, location: str, output: str | None =
     orders = with_first_order_flag(shop.orders().drop("expire_time", "operate_time"))
     for history, key in ((province_history(shop.feeds), "province_id"), (buyer_history(shop.feeds), "user_id")):
         orders = attach(orders, latest_version(history, [key]).drop("seq", "arrived_at"), key)
-    skus = with_current_names(shop.skus().select("sku_id", *[source.link for source in SKU_NAMES.values()]), shop.feeds)
-    sales = shop.split(pair(shop.lines().withColumnRenamed("order_price", "sku_price"), orders), SplitRule.BALANCED)
+    skus = with_current_names(shop.skus().select("sku_id", *SKU_LINKS), shop.feeds)
+    lines = shop.lines().withColumnRenamed("order_price", "sku_price").drop("line_create_time")
+    sales = split_sales(lines, orders, SplitRule.BALANCED, shop.order_sizes())
     wide = ORDER_WIDE.at(spark, output or new_workspace(spark, "wide")).replace(attach(sales, skus, "sku_id"))
     return wide.read().drop("seq", "known_at")
 
@@ -46,7 +47,9 @@ def load_sales(table: StoredTable, sales: DataFrame) -> StoredTable:
     return table if missing.isEmpty() else table.append(missing)
 
 
-def late_day_rebuild(spark: SparkSession, location: str, cut: str = "2024-03-04", output: str | None = None) -> DataFrame:
+def late_day_rebuild(
+    spark: SparkSession, location: str, cut: str = "2024-03-04", output: str | None = None
+) -> DataFrame:
     """Load the sales known before ``cut`` into a table by day, then the rest, and show which days that touched."""
     shop, table = Shop(spark, location), DAILY_SALES.at(spark, output or new_workspace(spark, "daily-sales"))
     sales = checkpoint(pair(shop.lines(), shop.dated_orders()).select(*table.schema.names, "known_at"))
@@ -57,5 +60,9 @@ def late_day_rebuild(spark: SparkSession, location: str, cut: str = "2024-03-04"
     after = second_load.groupBy("dt").agg(F.count("*").alias("lines_after"), money_sum("gross").alias("gross"))
     lines_before = or_zero("count")
     return after.join(first_load.groupBy("dt").count(), "dt", "left").select(
-        "dt", lines_before.alias("lines_before"), "lines_after", "gross", (F.col("lines_after") > lines_before).alias("touched")
+        "dt",
+        lines_before.alias("lines_before"),
+        "lines_after",
+        "gross",
+        (F.col("lines_after") > lines_before).alias("touched"),
     )

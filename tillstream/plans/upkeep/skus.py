@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import time_parameter
-from tillstream.model.dimensions import SKU_NAMES, loaded_dimension, with_current_names
+from tillstream.model.dimensions import SKU_LINKS, SKU_NAMES, loaded_dimension, with_current_names
 from tillstream.model.shop import Shop
 from tillstream.operators.as_of import as_known_on_arrival
 from tillstream.operators.joins import attach, union_all
 from tillstream.operators.versions import first_copy, latest_version
-from tillstream.session import checkpoint, new_workspace
+from tillstream.session import checkpoint, materialize, new_workspace
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.schemas import feed_schema
 from tillstream.sources.tables import StoredTable, TableSpec
@@ -18,7 +18,9 @@ SKU_LOG = TableSpec("sku_log", feed_schema("sku_info"))
 
 _LINE = "order_detail_id bigint, order_id bigint, sku_id bigint, order_price decimal(18,2), sku_num bigint"
 
-PRODUCT_LINES = TableSpec("product_lines", f"{_LINE}, spu_id bigint, tm_id bigint, category3_id bigint", key=("order_detail_id",))
+PRODUCT_LINES = TableSpec(
+    "product_lines", f"{_LINE}, spu_id bigint, tm_id bigint, category3_id bigint", key=("order_detail_id",)
+)
 PENDING_LINES = TableSpec("pending_lines", _LINE)
 
 
@@ -28,7 +30,9 @@ def compact_change_log(log: StoredTable, cut: str) -> StoredTable:
     return log.replace(union_all(latest_version(rows.where(is_old), ["id"]), rows.where(~is_old)))
 
 
-def sku_log_compaction(spark: SparkSession, location: str, cut: str = "2024-03-01", output: str | None = None) -> DataFrame:
+def sku_log_compaction(
+    spark: SparkSession, location: str, cut: str = "2024-03-01", output: str | None = None
+) -> DataFrame:
     """Compact the sku change log at ``output``, which is first loaded if it is not there, and return what it keeps."""
     log = SKU_LOG.at(spark, output or new_workspace(spark, "sku-log"))
     if not log.last_version():
@@ -40,7 +44,9 @@ def refresh_sku_names(skus: StoredTable, feeds: Feeds) -> DataFrame:
     """Give stored skus their current category, family and trademark names, and return each name that changed."""
     stored = skus.read().withColumnsRenamed({name: f"stored_{name}" for name in SKU_NAMES})
     compared = [
-        F.struct(F.lit(name).alias("field"), F.col(f"stored_{name}").alias("stored_name"), F.col(name).alias("current_name"))
+        F.struct(
+            F.lit(name).alias("field"), F.col(f"stored_{name}").alias("stored_name"), F.col(name).alias("current_name")
+        )
         for name in SKU_NAMES
     ]
     stale = F.filter(F.array(*compared), lambda names: ~names.stored_name.eqNullSafe(names.current_name))
@@ -69,16 +75,17 @@ def repair_pending_lines(lines: StoredTable, pending: StoredTable, feeds: Feeds)
 
 
 def late_sku_repair(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Repair the lines at ``output`` that arrived before their sku. They are first stored as they came, if not there."""
+    """Repair the lines at ``output`` that arrived before their sku. All lines are first loaded if none are there."""
     shop, output = Shop(spark, location), output or new_workspace(spark, "lines")
     lines, pending = PRODUCT_LINES.at(spark, output), PENDING_LINES.at(spark, output)
     if not pending.last_version():
         arrived = shop.lines().select("seq", "arrived_at", *pending.schema.names)
-        known = checkpoint(as_known_on_arrival(arrived, _product_history(shop.feeds).withColumn("known", F.lit(True)), "sku_id"))
+        products = _product_history(shop.feeds).withColumn("known", F.lit(True))
+        known = materialize(as_known_on_arrival(arrived, products, "sku_id"))
         lines.replace(known)
         pending.replace(known.where(F.col("sku_id").isNotNull() & F.col("known").isNull()))
     return repair_pending_lines(lines, pending, shop.feeds)
 
 
 def _product_history(feeds: Feeds) -> DataFrame:
-    return feeds.read("sku_info").select("seq", "arrived_at", F.col("id").alias("sku_id"), "spu_id", "tm_id", "category3_id")
+    return feeds.read("sku_info").select("seq", "arrived_at", F.col("id").alias("sku_id"), *SKU_LINKS)

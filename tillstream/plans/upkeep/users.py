@@ -13,7 +13,8 @@ from tillstream.sources.tables import StoredTable, TableSpec
 
 USER_HISTORY = TableSpec(
     "user_history",
-    "id bigint, version int, user_level string, birthday string, gender string, valid_from timestamp, valid_to timestamp",
+    """id bigint, version int, user_level string, birthday string, gender string,
+    valid_from timestamp, valid_to timestamp""",
 )
 
 
@@ -21,10 +22,15 @@ def user_history_versions(spark: SparkSession, location: str, output: str | None
     """Store every state that each user has been in, with the interval in which it held. A repeat opens no new one."""
     state = F.struct("user_level", "birthday", "gender").alias("state")
     scan = GroupScan(Feeds(spark, location).read("user_info"), ["id"], ["seq"])
-    changes = scan.earlier(scan.rows, previous=highest(F.struct("seq", state))).where(~state.eqNullSafe(F.col("previous.state")))
+    compared = scan.earlier(scan.rows, previous=highest(F.struct("seq", state)))
+    changes = compared.where(~state.eqNullSafe(F.col("previous.state")))
     numbered = scan.earlier(changes, versions_before=total(F.lit(1)))
     versions = scan.later(numbered, following=lowest(F.struct("seq", "arrived_at"))).withColumns(
-        {"version": F.col("versions_before") + 1, "valid_from": F.col("arrived_at"), "valid_to": F.col("following.arrived_at")}
+        {
+            "version": F.col("versions_before") + 1,
+            "valid_from": F.col("arrived_at"),
+            "valid_to": F.col("following.arrived_at"),
+        }
     )
     return USER_HISTORY.at(spark, output or new_workspace(spark, "user-history")).replace(versions).read()
 
@@ -38,7 +44,9 @@ def refresh_age_bands(users: StoredTable, day: str) -> DataFrame:
     return moved.select("id", "stored_group", "age", "age_group")
 
 
-def user_age_band_refresh(spark: SparkSession, location: str, day: str = "2024-12-31", output: str | None = None) -> DataFrame:
+def user_age_band_refresh(
+    spark: SparkSession, location: str, day: str = "2024-12-31", output: str | None = None
+) -> DataFrame:
     """Refresh the age bands of the user table at ``output``, which is first loaded if it is not there."""
     users = loaded_dimension("user_info", Feeds(spark, location), output or new_workspace(spark, "users"))
     return refresh_age_bands(users, day)

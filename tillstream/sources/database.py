@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import without
@@ -40,19 +40,22 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table's rows, read in parallel. Filters and the choice of columns are passed to the database."""
-        low, high = self._reader().load().agg(F.min(self.key), F.max(self.key)).first()
+        low, high = self._reader(query=self._key_range_query()).load().first()
         return self._scan(low or 0, high or 0).dropDuplicates([self.key])
 
-    def _reader(self):
-        return self.spark.read.format("jdbc").options(**self._connection(), fetchsize=10_000)
+    def _key_range_query(self) -> str:
+        """SQL that has the database find the lowest and highest key. Spark would fetch every key into one task."""
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        key = f"{quote}{self.key}{quote}"
+        return f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self.name}"
+
+    def _reader(self, **options: str | int) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **options).options(**self.options)
 
     def _scan(self, low: int, high: int) -> DataFrame:
         ranges = {"partitionColumn": self.key, "lowerBound": low, "upperBound": high, "numPartitions": MAX_CONNECTIONS}
-        return self._reader().options(**ranges).load()
+        return self._reader(dbtable=self.name, **ranges).load()
 
     def _insert(self, rows: DataFrame) -> None:
-        limits = {"batchsize": BATCH_ROWS, "numPartitions": MAX_CONNECTIONS}
-        rows.write.format("jdbc").options(**self._connection(), **limits).mode("append").save()
-
-    def _connection(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.name, **self.options}
+        target = {"url": self.url, "dbtable": self.name, "batchsize": BATCH_ROWS, "numPartitions": MAX_CONNECTIONS}
+        rows.write.format("jdbc").options(**target).options(**self.options).mode("append").save()

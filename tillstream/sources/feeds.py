@@ -6,7 +6,7 @@ adding one subfolder per micro-batch, so a feed is never seen half written and a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources.folders import Folder
@@ -57,19 +57,19 @@ class Feeds:
 
         Envelope columns that ``messages`` lacks stay null. Topics listed ``in_order`` appear in that order.
         """
-        defaults = {"action": F.lit(ADD), "revision": F.lit(revision)}
-        missing = {name: defaults.get(name, F.lit(None)) for name in struct_of(MESSAGE).names if name not in messages.columns}
-        draft = self.root.new_draft()
-        complete = messages.withColumns(missing).to(struct_of(MESSAGE))
-        complete.withColumn("feed", folder_name(F.col("topic"))).write.partitionBy("feed").parquet(draft.path)
-        written = [name.removeprefix("feed=") for name in draft.names() if name.startswith("feed=")]
-        for name in sorted(written, key=lambda topic: in_order.index(topic) if topic in in_order else -1):
-            self._folder(name).adopt(draft / f"feed={name}", _entry(revision))
+        envelope, defaults = struct_of(MESSAGE), {"action": ADD, "revision": revision}
+        missing = {name: F.lit(defaults.get(name)) for name in envelope.names if name not in messages.columns}
+        addressed = messages.withColumns(missing).to(envelope).withColumn("feed", folder_name(F.col("topic")))
+        with self.root.draft() as draft:
+            addressed.write.partitionBy("feed").parquet(draft.path)
+            written = [name.removeprefix("feed=") for name in draft.names() if name.startswith("feed=")]
+            for name in sorted(written, key=lambda topic: in_order.index(topic) if topic in in_order else -1):
+                self._folder(name).adopt(draft / f"feed={name}", _entry(revision))
 
     def _folder(self, name: str) -> Folder:
         return self.root / f"{name}{_SUFFIX}"
 
-    def _reader(self, schema: str):
+    def _reader(self, schema: str) -> DataFrameReader:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True)
 
 

@@ -1,7 +1,8 @@
 """Folders on any Hadoop file system, and writes that become visible all at once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +12,22 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        """Whether the path is on a mounted disk rather than in HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
     def create(self) -> None:
+        """Make the folder if it is not there."""
         if not self.exists():
             self._files.mkdirs(self._path)
 
@@ -34,9 +41,14 @@ class Folder:
         """Whether the folder holds more than markers such as ``_SUCCESS``."""
         return any(not entry.getPath().getName().startswith("_") for entry in self._files.listStatus(self._path))
 
-    def new_draft(self) -> "Folder":
-        """An unused place inside this folder that Spark's readers skip."""
-        return self / f"_drafts/{uuid.uuid4().hex}"
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """A new place inside this folder that Spark's readers skip. What is not adopted from it is removed."""
+        draft = self / f"_drafts/{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._files.delete(draft._path, True)
 
     def adopt(self, draft: "Folder", name: str) -> None:
         """Make a finished draft the entry ``name`` with one rename, unless that entry exists."""
@@ -50,6 +62,6 @@ class Folder:
     def write_once(self, name: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill the entry ``name``. It appears whole or not at all, and never twice."""
         if not (self / name).exists():
-            draft = self.new_draft()
-            write(draft.path)
-            self.adopt(draft, name)
+            with self.draft() as draft:
+                write(draft.path)
+                self.adopt(draft, name)

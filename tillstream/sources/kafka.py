@@ -1,7 +1,6 @@
 """Kafka topics as inputs, and Kafka records for outputs. Needs Spark's Kafka connector on the class path."""
 
-import json
-from collections.abc import Mapping
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,9 @@ _HEADERS = ("seq", "action", "revision")
 class KafkaFeeds:
     """The topics of the cluster ``kafka://host:port,...``, each named like the feed it carries.
 
-    ``batch_limit`` is the most records a stream takes per micro-batch. Topics should be keyed by row id or
-    device, because only the order within a partition is defined.
+    Options of Spark's Kafka source may follow as a query string, such as ``?startingOffsets=latest`` or
+    ``?groupIdPrefix=orders``. ``batch_limit`` is the most records a stream takes per micro-batch. Topics should
+    be keyed by row id or device, because only the order within a partition is defined.
     """
 
     def __init__(self, spark: SparkSession, location: str, batch_limit: int | None = None):
@@ -29,25 +29,23 @@ class KafkaFeeds:
 
     def read(self, name: str) -> DataFrame:
         """All messages that a topic holds now."""
-        return from_records(self.spark.read.format("kafka").options(**self.options(name)).load(), name)
-
-    def stream(self, name: str, start: str | Mapping[int, int] = "earliest") -> DataFrame:
-        """A topic as a stream. ``start`` counts on the first run only; later the checkpoint decides."""
-        return from_records(self.spark.readStream.format("kafka").options(**self.options(name, start)).load(), name)
-
-    def options(self, name: str, start: str | Mapping[int, int] = "earliest") -> dict[str, str]:
-        """Source options. ``start`` is ``'earliest'``, ``'latest'`` or each partition's first offset to read."""
-        if isinstance(start, Mapping):
-            start = json.dumps({name: {str(partition): offset for partition, offset in start.items()}})
-        elif start not in ("earliest", "latest"):
-            raise ValueError(f"unknown start policy {start!r}")
+        options = {**connection(self.location), "subscribe": name, "startingOffsets": "earliest"}
+        return from_records(self.spark.read.format("kafka").options(**options).load(), name)
+
+    def stream(self, name: str) -> DataFrame:
+        """A topic as a stream."""
+        return from_records(self.spark.readStream.format("kafka").options(**self.stream_options(name)).load(), name)
+
+    def stream_options(self, name: str) -> dict[str, str]:
+        """The options of a topic's stream. Starting offsets count on the first run only; then the checkpoint does."""
         limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
-        return {**connection(self.location), "subscribe": name, "startingOffsets": start, **limit}
+        return {"startingOffsets": "earliest", **connection(self.location), "subscribe": name, **limit}
 
 
 def connection(location: str) -> dict[str, str]:
-    """The options that name the cluster ``kafka://host:port,...``."""
-    return {"kafka.bootstrap.servers": location.removeprefix(SCHEME)}
+    """The connector options that ``kafka://host:port,...?option=value&...`` stands for."""
+    servers, _, options = location.removeprefix(SCHEME).partition("?")
+    return {"kafka.bootstrap.servers": servers, **dict(parse_qsl(options))}
 
 
 def from_records(records: DataFrame, name: str) -> DataFrame:
@@ -67,6 +65,7 @@ def from_records(records: DataFrame, name: str) -> DataFrame:
 def to_records(messages: DataFrame) -> DataFrame:
     """Published messages as Kafka records. The headers let a consumer recognise a repeated delivery."""
     headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in _HEADERS
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _HEADERS
     ]
     return messages.select("topic", "key", F.col("body").alias("value"), F.array(*headers).alias("headers"))

@@ -1,25 +1,25 @@
-"""Parquet tables that take appends, upserts and deletes without ever changing a written file.
+"""Upserts and exactly-once writes on plain Parquet: a log of changes, read as the newest row of each key.
 
 Every write adds one folder, ``part=<first>_<last>``, named for the versions it holds, and makes it visible
 with a single rename. Readers thus see whole writes only. A micro-batch writes under a version that follows
-from its number, so repeating it after a failure adds nothing. A keyed table is read as the newest row of
-each key. A part that covers other parts' versions takes their place; those are left on disk, for readers
-that are still using them, and :meth:`StoredTable.superseded` lists them for a retention policy.
+from its number, so repeating it after a failure adds nothing. A part that covers other parts' versions takes
+their place; those are left on disk, for readers that are still using them, and :meth:`StoredTable.superseded`
+lists them for a retention policy.
 
 A table has one writer at a time and needs a file system with atomic renames, as Spark's checkpoints do.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampType
 
 from tillstream.operators.joins import matching, without
+from tillstream.operators.key_bounds import key_bounds
 from tillstream.operators.versions import latest_version
 from tillstream.sources.folders import Folder
 from tillstream.sources.schemas import no_rows, struct_of
@@ -59,9 +59,14 @@ class TableSpec:
         if self.key and self.partition_by and self.partition_by not in self.key:
             raise ValueError(f"the key of {self.name} must include {self.partition_by}")
 
-    def at(self, spark: SparkSession, location: str, version: int | None = None) -> "StoredTable":
+    @property
+    def column_names(self) -> list[str]:
+        """The names of the table's columns."""
+        return struct_of(self.columns).names
+
+    def at(self, spark: SparkSession, location: str) -> "StoredTable":
         """The table of this layout in the folder ``location``."""
-        return StoredTable(self, Folder(spark, f"{location}/{self.name}"), version)
+        return StoredTable(self, spark, location)
 
 
 class _Part(NamedTuple):
@@ -77,13 +82,20 @@ class StoredTable:
     """A table at a location.
 
     Opened with a ``version``, it writes under that version and, until then, reads only what came before.
-    That gives a repeated micro-batch the same view as its first attempt.
+    That gives a repeated micro-batch the same view as its first attempt. ``keep`` may cache what lookups find.
     """
 
-    def __init__(self, spec: TableSpec, folder: Folder, version: int | None = None):
-        self.spec, self.folder, self.spark = spec, folder, folder.spark
+    def __init__(
+        self,
+        spec: TableSpec,
+        spark: SparkSession,
+        location: str,
+        version: int | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spec, self.spark, self.folder = spec, spark, Folder(spark, f"{location}/{spec.name}")
         self.schema = struct_of(spec.columns)
-        self._version = version
+        self._version, self._keep = version, keep
         self._visible_up_to = None if version is None else version - 1
 
     def read(self) -> DataFrame:
@@ -98,11 +110,11 @@ class StoredTable:
         ``where`` narrows the scan further. Both may use only columns that never change under one key.
         """
         on, parts = on or self.spec.key, self._live_parts()
-        key_count, bounds = _bounds(keys.select(*on)) if parts else (0, None)
+        key_count, bounds = key_bounds(keys.select(*on)) if parts else (0, None)
         if not key_count:
             return no_rows(self.spark, self.schema)
         candidates = self._scan(parts).where(bounds if where is None else bounds & where)
-        return self._current(matching(candidates, keys, on, key_count), parts)
+        return self._keep(self._current(matching(candidates, keys, on, key_count), parts))
 
     def append(self, rows: DataFrame) -> "StoredTable":
         """Add rows to a table without a key."""
@@ -162,7 +174,8 @@ class StoredTable:
         return [f"{self.folder.path}/{part.name}" for part in parts]
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        stored = struct_of(f"{self.spec.columns}, {DELETED} boolean, {_VERSION} bigint") if self.spec.key else self.schema
+        markers = f", {DELETED} boolean, {_VERSION} bigint" if self.spec.key else ""
+        stored = struct_of(self.spec.columns + markers)
         if not any((self.folder / part.name).has_data() for part in parts):
             return no_rows(self.spark, stored)
         reader = self.spark.read.format(self.spec.file_format).schema(stored).option("basePath", self.folder.path)
@@ -191,8 +204,9 @@ class StoredTable:
 
     def _add_part(self, rows: DataFrame, part: _Part) -> None:
         partition = [self.spec.partition_by] if self.spec.partition_by else []
-        # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *partition)
+        if partition:
+            # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *partition)
         if self.spec.key:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*partition, *self.spec.key]))
         self.folder.write_once(part.name, rows.write.format(self.spec.file_format).partitionBy(*partition).save)
@@ -220,26 +234,3 @@ def store(rows: DataFrame, location: str, name: str, partition_by: str | None =
     """Replace the table ``name`` at ``location`` with ``rows`` and return it as read back."""
     spec = TableSpec(name, columns_of(rows), partition_by=partition_by)
     return spec.at(rows.sparkSession, location).replace(rows).read()
-
-
-def _bounds(keys: DataFrame) -> tuple[int, Column]:
-    """The number of rows of ``keys``, and a condition that all of them meet and that Parquet can use."""
-    days = [field.name for field in keys.schema if isinstance(field.dataType, DateType)]
-    moments = [field.name for field in keys.schema if isinstance(field.dataType, TimestampType)]
-    numbers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
-    found = keys.agg(
-        F.count("*").alias("_rows"),
-        *[F.bool_or(F.isnull(name)).alias(f"_null_{name}") for name in [*days, *moments, *numbers]],
-        *[F.collect_set(F.unix_date(name)).alias(name) for name in days],
-        *[F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).alias(name) for name in moments],
-        *[F.array(F.min(name), F.max(name)).alias(name) for name in numbers],
-    ).first()
-    tests = {
-        **{name: F.unix_date(name).isin(found[name]) for name in days},
-        **{name: F.col(name).between(*[F.timestamp_micros(F.lit(end)) for end in found[name]]) for name in moments},
-        **{name: F.col(name).between(*found[name]) for name in numbers},
-    }
-    condition = F.lit(True)
-    for name, test in tests.items():
-        condition &= (test | F.isnull(name)) if found[f"_null_{name}"] else test
-    return found["_rows"], condition

@@ -9,8 +9,7 @@ from tillstream.functions.times import parse_time, slot_start, utc_day
 from tillstream.model.sales import JOIN_WINDOW_SECONDS, SLOT_SECONDS
 from tillstream.operators.joins import attach
 from tillstream.sources.tables import TableSpec
-from tillstream.streaming.first_copies import FirstCopies, start_first_copies
-from tillstream.streaming.rollup import Rollup
+from tillstream.streaming.rollup import Additions, Rollup, start_additions
 from tillstream.streaming.runtime import Job, MicroBatch
 
 BUYER_STATE = TableSpec(
@@ -36,7 +35,9 @@ DAY_TOTALS = TableSpec(
 )
 
 _MINUTE_SUMS = TableSpec(
-    "minute_sums", "dt date, minute_start timestamp, order_count bigint, amount decimal(38,2)", key=("dt", "minute_start")
+    "minute_sums",
+    "dt date, minute_start timestamp, order_count bigint, amount decimal(38,2)",
+    key=("dt", "minute_start"),
 )
 
 _FIRST_MINUTES = TableSpec(
@@ -60,7 +61,7 @@ def start_day_totals(job: Job) -> StreamingQuery:
     orders = job.source.stream("order_info").select(
         "id", "seq", "user_id", minute.alias("minute_start"), F.col("final_total_amount").alias("amount")
     )
-    return start_first_copies(job, DAY_TOTALS.name, orders, ["id"], _update_day_totals)
+    return start_additions(job, DAY_TOTALS.name, orders, _update_day_totals)
 
 
 def buyer_state_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -79,12 +80,12 @@ def running_day_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _start_rollup(job: Job, rollup: Rollup, *columns: str) -> StreamingQuery:
-    def update(batch: MicroBatch, orders: FirstCopies) -> None:
+    def update(batch: MicroBatch, orders: Additions) -> None:
         rollup.update(batch, batch.table(rollup.spec), orders)
 
     amount = F.col("final_total_amount").alias("amount")
     messages = job.source.stream("order_info").select("id", "seq", "arrived_at", amount, *columns)
-    return start_first_copies(job, rollup.spec.name, messages, ["id"], update)
+    return start_additions(job, rollup.spec.name, messages, update)
 
 
 def _order_sums() -> list[Column]:
@@ -132,7 +133,7 @@ def _first_minute() -> list[Column]:
     return [F.min("minute_start").alias("minute_start")]
 
 
-def _update_day_totals(batch: MicroBatch, orders: FirstCopies) -> None:
+def _update_day_totals(batch: MicroBatch, orders: Additions) -> None:
     """A buyer counts from their first minute of the day on, which makes the distinct count a running sum."""
     minute_sums, first_minutes = batch.state(_MINUTE_SUMS), batch.state(_FIRST_MINUTES)
     days = Rollup(_MINUTE_SUMS, _minute_rows, _order_sums).update(batch, minute_sums, orders)

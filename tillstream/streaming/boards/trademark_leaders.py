@@ -10,8 +10,7 @@ from tillstream.model.dimensions import with_current_names
 from tillstream.operators.joins import attach, union_all, without
 from tillstream.operators.versions import latest_version
 from tillstream.sources.tables import TableSpec
-from tillstream.streaming.first_copies import FirstCopies, start_first_copies
-from tillstream.streaming.rollup import Rollup
+from tillstream.streaming.rollup import Additions, Rollup, start_additions
 from tillstream.streaming.runtime import Job, MicroBatch
 
 BOARD_PLACES = 5
@@ -40,7 +39,7 @@ def start_trademark_leaders(job: Job) -> StreamingQuery:
     lines = job.source.stream("order_detail").select(
         "id", "seq", "sku_id", hour.alias("hour_start"), line_gross().alias("gross")
     )
-    return start_first_copies(job, LEADER_BOARD.name, lines, ["id"], _refresh_board)
+    return start_additions(job, LEADER_BOARD.name, lines, _refresh_board)
 
 
 def hourly_trademark_leaders(spark: SparkSession, location: str) -> DataFrame:
@@ -56,7 +55,7 @@ def _gross_sum() -> list[Column]:
     return [money_sum("gross").alias("gross")]
 
 
-def _refresh_board(batch: MicroBatch, lines: FirstCopies) -> None:
+def _refresh_board(batch: MicroBatch, lines: Additions) -> None:
     sku_hours, brands_used = batch.state(_SKU_HOURS), batch.state(_SKU_BRANDS)
     skus = latest_version(batch.source.read("sku_info"), ["id"])
     brands = batch.keep(skus.select(F.col("id").alias("sku_id"), "tm_id"))

@@ -1,51 +1,36 @@
 """Streaming deduplication that keeps each key's first copy, however late or shuffled the others come.
 
-``dropDuplicates`` keeps an arbitrary copy of those in one micro-batch, and sends them all to one task. A
-streaming ``min`` does neither: tasks reduce their own rows first, and the state store remembers the lowest
-position of each key, so a batch costs in proportion to its own size. Keys are never forgotten.
+``dropDuplicates`` keeps an arbitrary copy of those in one micro-batch and sends them all to one task, and with a
+watermark it forgets keys. The two ways here do none of that, as tasks reduce their own rows before any shuffle.
+
+Ids can come again at any time, so :func:`start_first_copies` keeps them in Spark's state store, where a batch
+costs in proportion to its own size. Keys that belong to a day need no such ever-growing state:
+:func:`store_first_copies` checks them against those days of a stored table.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.joins import matching, without
+from tillstream.operators.joins import attach, matching, without
+from tillstream.operators.versions import first_copy
+from tillstream.sources.tables import StoredTable
 from tillstream.streaming.runtime import Job, MicroBatch
 
+# True for a row that beats a copy from an earlier batch, as when a feed is read out of order. The job must then
+# undo what that copy did.
 REPLACES = "replaces"
 
 
-@dataclass(frozen=True)
-class FirstCopies:
-    """The first copies that one micro-batch brought.
-
-    ``rows`` has the stream's columns and ``REPLACES``. That is true for a row that beats one from an earlier
-    batch, which happens only if a feed is read out of order; the job must then undo what that copy did.
-    """
+class FirstCopies(NamedTuple):
+    """The first copies that one micro-batch brought. ``rows`` has the stream's columns and ``REPLACES``."""
 
     rows: DataFrame
-    count: int
+    row_count: int
     replacements: int
-    key: Sequence[str]
-    checkpoint: str
-    batch_id: int
-
-    def displaced(self) -> DataFrame:
-        """The earlier copies that this batch replaces, without payload. Reads the whole state."""
-        return matching(self._before(), self.rows.where(REPLACES), self.key, self.replacements)
-
-    def history(self) -> DataFrame:
-        """Every first copy up to and including this batch, without payload. Reads the whole state."""
-        kept = without(self._before(), self.rows, self.key)
-        return kept.unionByName(self.rows.select(*kept.columns))
-
-    def _before(self) -> DataFrame:
-        reader = self.rows.sparkSession.read.format("statestore").option("batchId", self.batch_id - 1)
-        state = reader.load(self.checkpoint).select("key.*", "value.*").toDF(*self.key, "first", "earliest", "latest")
-        return state.select(*self.key, "first.*").drop("_batch_time")
 
 
 def start_first_copies(
@@ -55,43 +40,46 @@ def start_first_copies(
     key: Sequence[str],
     handle: Callable[[MicroBatch, FirstCopies], None],
     order: str = "seq",
-    payload: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a stage that passes ``handle`` each key's row with the lowest ``order``, once.
 
-    ``payload`` columns travel around the state store, which keeps the state small for wide rows.
+    ``order`` tells a key's rows apart. Only key and ``order`` go through the state store; the rows travel around it.
     """
-    verdicts = _verdicts(stream.drop(*payload), key, order)
-    if payload:
-        verdicts = verdicts.select(*key, REPLACES).unionByName(stream, allowMissingColumns=True)
 
-    def handle_first_copies(batch: MicroBatch, rows: DataFrame) -> None:
-        # Either way the rows leave the state store's many partitions for as few as their number calls for.
-        rows = batch.keep(_with_payload(rows, key, order) if payload else rows.hint("rebalance"))
-        count, replacements = rows.agg(F.count("*"), F.count_if(REPLACES)).first()
-        if count:
-            handle(batch, FirstCopies(rows, count, replacements, key, job.checkpoint(stage).path, batch.id))
+    def handle_first_copies(batch: MicroBatch, rows_and_verdicts: DataFrame) -> None:
+        rows = batch.keep(_judged_rows(rows_and_verdicts, key, order))
+        row_count, replacements = rows.agg(F.count("*"), F.count_if(REPLACES)).first()
+        if row_count:
+            handle(batch, FirstCopies(rows, row_count, replacements))
 
-    return job.start(stage, verdicts, handle_first_copies, output_mode="update")
+    rows_and_verdicts = _verdicts(stream, key, order).unionByName(stream, allowMissingColumns=True)
+    return job.start(stage, rows_and_verdicts, handle_first_copies, output_mode="update")
+
+
+def store_first_copies(batch: MicroBatch, table: StoredTable, rows: DataFrame, order: str = "seq") -> DataFrame:
+    """Keep each key's row with the lowest ``order`` in a table stored by day.
+
+    Returns the rows that the table lacked or that beat the stored one, with ``REPLACES``.
+    """
+    key = table.spec.key
+    candidates = batch.keep(first_copy(rows, key, order))
+    stored = table.lookup(candidates).select(*key, F.col(order).alias("_stored"))
+    compared = attach(candidates, stored, key).withColumn(REPLACES, F.col("_stored").isNotNull())
+    firsts = compared.where(~F.col(REPLACES) | (F.col(order) < F.col("_stored"))).drop("_stored")
+    table.upsert(firsts)
+    return firsts
 
 
 def _verdicts(stream: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The keys whose first copy so far is in the current micro-batch, with that copy."""
+    """The keys whose first copy so far is in the current micro-batch, with ``REPLACES``."""
     # In a stream this is the batch's own time, which is checkpointed and stays the same in a repeated batch.
-    batch_time = F.current_timestamp()
-    others = [name for name in stream.columns if name not in (*key, order)]
-    seen = (
-        stream.withColumn("_batch_time", batch_time)
-        .groupBy(*key)
-        .agg(
-            F.min(F.struct(order, "_batch_time", *others)).alias("first"),
-            (F.min("_batch_time") != F.max("_batch_time")).alias(REPLACES),
-        )
-    )
-    return seen.where(F.col("first._batch_time") == batch_time).select(*key, "first.*", REPLACES).drop("_batch_time")
-
-
-def _with_payload(rows_and_verdicts: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    this_batch = F.current_timestamp()
+    sightings = stream.select(*key, order, this_batch.alias("batch")).groupBy(*key)
+    seen = sightings.agg(F.min_by("batch", order).alias("winner"), (F.min("batch") != F.max("batch")).alias(REPLACES))
+    return seen.where(F.col("winner") == this_batch).drop("winner")
+
+
+def _judged_rows(rows_and_verdicts: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The batch's first row of each key that has a verdict. Verdicts have no ``order``, so they never win."""
     values = [F.min_by(name, order).alias(name) for name in rows_and_verdicts.columns if name not in (*key, REPLACES)]
     judged = rows_and_verdicts.groupBy(*key).agg(*values, F.max(REPLACES).alias(REPLACES))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.model.logs import DAILY_ACTIVE, START_TOPIC, device_starts, parse_starts
-from tillstream.streaming.first_copies import FirstCopies, start_first_copies
+from tillstream.streaming.first_copies import store_first_copies
 from tillstream.streaming.logs.intake import start_log_intake
 from tillstream.streaming.runtime import Job, MicroBatch
 
@@ -31,7 +31,7 @@ def hourly_actives(daily_active: DataFrame) -> DataFrame:
 
 def daily_active_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream all start records and return the daily-active table."""
-    return Job.one_off(spark, location).run(start_daily_active).table(DAILY_ACTIVE).read()
+    return Job.one_off(spark, location).run(start_daily_active).table(DAILY_ACTIVE).read().drop("seq")
 
 
 def logs_to_hourly_actives(spark: SparkSession, location: str) -> DataFrame:
@@ -40,8 +40,7 @@ def logs_to_hourly_actives(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _keep_daily_active(job: Job, start_log: DataFrame) -> StreamingQuery:
-    def store(batch: MicroBatch, starts: FirstCopies) -> None:
-        batch.table(DAILY_ACTIVE).upsert(starts.rows)
+    def store(batch: MicroBatch, starts: DataFrame) -> None:
+        store_first_copies(batch, batch.table(DAILY_ACTIVE), starts)
 
-    starts = device_starts(start_log).drop("arrived_at")
-    return start_first_copies(job, "daily_active", starts, DAILY_ACTIVE.key, store)
+    return job.start("daily_active", device_starts(start_log).drop("arrived_at"), store)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import utc_day
-from tillstream.model.logs import LOG_ARCHIVE, LOG_TOPIC_PREFIX, route_logs
+from tillstream.model.logs import LOG_ARCHIVE, LOG_TOPIC_PREFIX, REJECTED, archive_lines, route_logs
 from tillstream.operators.joins import without
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.runtime import Job, MicroBatch
@@ -29,7 +29,7 @@ def routed_logs(job: Job) -> DataFrame:
         "seq",
         route.alias("route"),
         utc_day("arrived_at").alias("log_date"),
-        F.when(route != "REJECTED", F.col("body")).alias("message"),
+        F.when(route != REJECTED, F.col("body")).alias("message"),
     )
 
 
@@ -42,7 +42,7 @@ def _take_in(batch: MicroBatch, messages: DataFrame) -> None:
     receipts = batch.state(_RECEIPTS)
     repeated = receipts.lookup(messages.withColumn("log_date", utc_day("arrived_at")), on=["log_date", "seq"])
     logs = batch.keep(route_logs(without(messages, repeated, "seq")))
-    batch.table(LOG_ARCHIVE).append(logs.where(F.col("message").isNotNull()))
+    batch.table(LOG_ARCHIVE).append(archive_lines(logs))
     batch.publish(
         logs.select(
             "seq",
@@ -50,7 +50,7 @@ def _take_in(batch: MicroBatch, messages: DataFrame) -> None:
             "shard",
             F.concat(F.lit(LOG_TOPIC_PREFIX), "route").alias("topic"),
             F.col("mid").alias("key"),
-            F.coalesce("message", "body").alias("body"),
+            "body",
         )
     )
     receipts.append(logs)

@@ -6,14 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions import json_values
 from tillstream.functions.times import day_of_millis
+from tillstream.model.logs import SESSION_GAP_MILLIS, is_start
 from tillstream.operators.json_bodies import with_document
 from tillstream.operators.sessions import merge_sessions
 from tillstream.sources.tables import TableSpec
-from tillstream.streaming.first_copies import REPLACES, FirstCopies, start_first_copies
+from tillstream.streaming.first_copies import REPLACES, store_first_copies
 from tillstream.streaming.runtime import Job, MicroBatch
 
-SESSION_GAP_MILLIS = 30 * 60 * 1000
-
 SESSIONS = TableSpec(
     "device_sessions",
     "mid string, first_ts bigint, last_ts bigint, event_count bigint, start_count bigint, last_dt date",
@@ -21,6 +20,11 @@ SESSIONS = TableSpec(
     partition_by="last_dt",
 )
 
+# The events that have been counted, so that a log sent again adds nothing.
+_EVENTS = TableSpec(
+    "events", "dt date, ts bigint, mid string, is_view boolean", key=("dt", "ts", "mid"), partition_by="dt"
+)
+
 _MAX_PUSHED_DAYS = 64
 
 
@@ -33,9 +37,9 @@ def start_device_sessions(job: Job) -> StreamingQuery:
     logs = with_document(job.source.stream("app_log")).select(
         json_values.string(document, "common.mid").alias("mid"),
         json_values.whole_number(json_values.text(document, "ts")).alias("ts"),
-        json_values.text(document, "start").isNull().alias("is_view"),
+        (~is_start(document)).alias("is_view"),
     )
-    return start_first_copies(job, "device_sessions", logs.dropna(), ["mid", "ts"], _extend_sessions, order="is_view")
+    return job.start("device_sessions", logs.dropna().withColumn("dt", day_of_millis(F.col("ts"))), _extend_sessions)
 
 
 def device_sessions_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -43,9 +47,10 @@ def device_sessions_stream(spark: SparkSession, location: str) -> DataFrame:
     return Job.one_off(spark, location).run(start_device_sessions).table(SESSIONS).read().drop("last_dt")
 
 
-def _extend_sessions(batch: MicroBatch, events: FirstCopies) -> None:
+def _extend_sessions(batch: MicroBatch, logs: DataFrame) -> None:
+    events = store_first_copies(batch, batch.state(_EVENTS), logs, order="is_view")
     # A replacement is a known event that has now turned out to be a start.
-    spans = events.rows.select(
+    spans = events.select(
         "mid",
         F.col("ts").alias("first_ts"),
         F.col("ts").alias("last_ts"),
@@ -53,7 +58,7 @@ def _extend_sessions(batch: MicroBatch, events: FirstCopies) -> None:
         (~F.col("is_view")).cast("bigint").alias("start_count"),
     )
     table = batch.table(SESSIONS)
-    nearby = table.lookup(events.rows, on=["mid"], where=_within_reach(events.rows))
+    nearby = table.lookup(events, on=["mid"], where=_within_reach(events))
     merged = merge_sessions(spans.unionByName(nearby.drop("last_dt")), "mid", SESSION_GAP_MILLIS)
     table.revise(nearby, batch.keep(merged.withColumn("last_dt", day_of_millis(F.col("last_ts")))))
 

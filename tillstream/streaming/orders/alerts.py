@@ -38,19 +38,20 @@ def start_order_alerts(job: Job) -> StreamingQuery:
     return start_order_amounts(job, _STAGE, _judge_due_orders)
 
 
-def close_order_alerts(job: Job) -> Job:
-    """At the end of input, judge the orders that are still waiting. Call it after the stage has caught up."""
+def close_order_alerts(job: Job) -> None:
+    """At the end of input, judge the orders that are still waiting. Run it after the stage has caught up."""
+    if job.follow:
+        raise ValueError("a feed that is being followed has no end")
     progress = job.state_table(_STAGE, _PROGRESS).read().first()
     if progress:
         with job.micro_batch(_STAGE, progress.batch_id, job.spark, step=1) as batch:
             orders, lines = no_order_amounts(batch)
             _raise_alerts(batch, orders.earlier_during((progress.judged_until + 1, _DISTANT)), orders.displaced, lines)
-    return job
 
 
 def incomplete_order_alerts(spark: SparkSession, location: str) -> DataFrame:
     """Stream all orders and lines, let the last deadlines pass, and return the alerts."""
-    return close_order_alerts(Job.one_off(spark, location).run(start_order_alerts)).table(ALERTS).read()
+    return Job.one_off(spark, location).run(start_order_alerts, close_order_alerts).table(ALERTS).read()
 
 
 def _judge_due_orders(batch: MicroBatch, orders: Arrivals, lines: Arrivals) -> None:
@@ -68,7 +69,7 @@ def _judge_due_orders(batch: MicroBatch, orders: Arrivals, lines: Arrivals) -> N
     _raise_alerts(batch, due, orders.displaced, lines)
     orders.save()
     lines.save()
-    progress.replace(batch.spark.range(1).select(F.lit(batch.id).alias("batch_id"), F.lit(until).alias("judged_until")))
+    progress.replace(batch.spark.range(1).select(F.lit(batch.id), F.lit(until)).toDF(*_PROGRESS.column_names))
 
 
 def _raise_alerts(batch: MicroBatch, due: DataFrame, displaced: DataFrame, lines: Arrivals) -> None:

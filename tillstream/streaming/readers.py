@@ -1,4 +1,4 @@
-"""Feed readers with a chosen starting point, and forwarding of published topics to Kafka."""
+"""Feed readers with a chosen starting point."""
 
 import re
 from collections.abc import Mapping
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.joins import union_all
-from tillstream.sources import kafka
 from tillstream.sources.folders import Folder
 from tillstream.sources.schemas import feed_schema
 from tillstream.sources.tables import VERSIONS_PER_BATCH, TableSpec
@@ -17,7 +16,9 @@ from tillstream.streaming.runtime import Job, MicroBatch
 
 START_POLICIES = ("earliest", "latest")
 
-POSITIONS = TableSpec("positions", "shard int, resumed_after bigint, messages bigint, first_seq bigint, saved_seq bigint")
+POSITIONS = TableSpec(
+    "positions", "shard int, resumed_after bigint, messages bigint, first_seq bigint, saved_seq bigint"
+)
 
 _REPLAY = "replay"
 
@@ -26,7 +27,7 @@ _ORIGIN = TableSpec("origin", "skip_to map<int, bigint>, first_batch bigint")
 
 
 def positions_before(feed: DataFrame, moment: Column) -> dict[int, int]:
-    """For each shard that has one, the last position that arrived before ``moment``, which may depend on the shard."""
+    """Each shard's last position that arrived before ``moment``, if any. The moment may depend on the shard."""
     return dict(feed.where(F.col("arrived_at") < moment).groupBy("shard").agg(F.max("seq")).collect())
 
 
@@ -83,18 +84,13 @@ def start_reader(job: Job, feed: str, name: str, start: str = "earliest") -> Str
     return job.start(taken.name, job.source.stream(feed), lambda batch, messages: batch.table(taken).append(messages))
 
 
-def start_kafka_forwarding(job: Job, topic: str, cluster: str) -> StreamingQuery:
-    """Forward one of the job's topics to the Kafka topic of the same name, at least once."""
-    records = kafka.to_records(job.topics.declare(topic).stream(topic))
-    return job.launch(f"forward_{topic}", records.writeStream.format("kafka").options(**kafka.connection(cluster)))
-
-
 def _new_origin(job: Job, given: Mapping[int, int]) -> DataFrame:
     table = job.table(POSITIONS)
     saved = dict(table.read().select("shard", "saved_seq").collect())
     # One number is left out: its messages may have been stored without their positions.
     first_batch = table.last_version() // VERSIONS_PER_BATCH + 1 if saved else 0
-    return job.spark.range(1).select(_as_map({**given, **saved}).alias("skip_to"), F.lit(first_batch).alias("first_batch"))
+    skip_to = _as_map({**{int(shard): seq for shard, seq in given.items()}, **saved})
+    return job.spark.range(1).select(skip_to.alias("skip_to"), F.lit(first_batch).alias("first_batch"))
 
 
 def _as_map(positions: Mapping[int, int]) -> Column:

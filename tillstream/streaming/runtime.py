@@ -3,30 +3,38 @@
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.model.sales import SLOT_SECONDS
-from tillstream.session import new_workspace, session_settings
+from tillstream.session import EXECUTION_DEFAULTS, new_workspace, runs_in_one_process, session_settings
 from tillstream.sources import kafka
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import StoredTable, TableSpec, batch_version
 
-Stage = Callable[["Job"], StreamingQuery]
+# A stage starts a stream, or does a piece of batch work and returns nothing.
+Stage = Callable[["Job"], StreamingQuery | None]
 
 # Used for a stream wherever the session has no value of its own.
 _STREAM_DEFAULTS = {
+    **EXECUTION_DEFAULTS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# A mounted disk renames atomically and Hadoop checksums its files already. Spark's own way of doing both there
+# starts several shell commands for every file of a checkpoint.
+_LOCAL_STATE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 _LAUNCHING = threading.Lock()
@@ -87,7 +95,8 @@ class Job:
         try:
             for step in steps:
                 for stage in [step] if callable(step) else step:
-                    queries.append(stage(self))
+                    if query := stage(self):
+                        queries.append(query)
                 if not self.follow:
                     for query in queries:
                         query.awaitTermination()
@@ -118,20 +127,25 @@ class Job:
 
         return self.launch(stage, stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 
-    def launch(self, stage: str, writer) -> StreamingQuery:
+    def launch(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream writer with the job's trigger and the stage's checkpoint."""
         trigger = {"processingTime": f"{SLOT_SECONDS} seconds"} if self.follow else {"availableNow": True}
-        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        checkpoint = self.checkpoint(stage)
+        defaults = {
+            **_STREAM_DEFAULTS,
+            **(_LOCAL_STATE_DEFAULTS if checkpoint.is_local() else {}),
+            **self._partitions_of_one_process(),
+        }
         # A stream copies the session's settings when it starts, so the caller's session ends up unchanged.
         with _LAUNCHING:
             unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
             with session_settings(self.spark, unset):
-                return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(stage).path).start()
+                return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
     @contextmanager
     def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator["MicroBatch"]:
         """The scope of one micro-batch. A ``step`` above 0 numbers follow-up work after that batch."""
-        batch = MicroBatch(Job(spark, self.input, self.output, self.state), stage, batch_id, batch_version(batch_id) + step)
+        batch = MicroBatch(replace(self, spark=spark), stage, batch_id, batch_version(batch_id) + step)
         try:
             # Spark turns adaptive execution off for stateful streams; the batch work here needs its skew handling.
             with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
@@ -139,6 +153,11 @@ class Job:
         finally:
             batch.release()
 
+    def _partitions_of_one_process(self) -> dict[str, str]:
+        """Each partition has a state store of its own, so one machine should have no more of them than cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.shuffle.partitions": str(cores)} if runs_in_one_process(self.spark) else {}
+
     def _claim_output(self, stage: str, takes_over: bool) -> None:
         """Refuse old output with new state: batch numbers would start again, and their writes be skipped."""
         claim, checkpoint = Folder(self.spark, f"{self.output}/_stages/{stage}"), self.checkpoint(stage)
@@ -167,11 +186,11 @@ class MicroBatch:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """An output table. The batch may write to it once."""
-        return spec.at(self.spark, self._job.output, self.version)
+        return StoredTable(spec, self.spark, self._job.output, self.version, self.keep)
 
     def state(self, spec: TableSpec) -> StoredTable:
         """A working table of the stage. The batch may write to it once."""
-        return spec.at(self.spark, f"{self._job.state}/{self._stage}", self.version)
+        return StoredTable(spec, self.spark, f"{self._job.state}/{self._stage}", self.version, self.keep)
 
     def publish(self, messages: DataFrame, in_order: Sequence[str] = ()) -> None:
         """Send messages to the topics that they name."""
