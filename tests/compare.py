@@ -2,21 +2,31 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.definitions import definition_of, with_shared_views
+from tillstream.sources.schemas import struct_of
 
 JSON_COLUMNS = ("message", "image")
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string"}
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of hand-made rows. It goes through Arrow, so no Python worker has to start."""
+    schema = struct_of(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def connect(location) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each feed at ``location``."""
     connection = duckdb.connect()

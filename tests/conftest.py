@@ -8,6 +8,7 @@ import pytest
 from tests.awkward_shop import awkward_feeds
 from tests.feed_files import write_feeds
 from tillstream.session import MAX_BROADCAST_KEYS, MAX_GROUP_ROWS, build_session
+from tillstream.streaming.runtime import Job
 
 
 # The tests run thousands of tiny jobs, whose time goes into compiling and describing plans rather than into rows.
@@ -45,6 +46,12 @@ def tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def job(spark, tmp_path) -> Job:
+    """A job with new locations, whose input feeds are all empty."""
+    return Job(spark, write_feeds(tmp_path / "input"), f"{tmp_path}/output", f"{tmp_path}/state")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     """The location of the awkward shop's feeds."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.json_values import typed_columns
 from tillstream.operators.json_bodies import with_document
@@ -24,9 +25,11 @@ def typed_records(messages: DataFrame, feed: str) -> DataFrame:
     return records.where(F.col(key_of(feed)).isNotNull()) if feed in SHOP_TABLES else records
 
 
-def unpack(messages: DataFrame, columns: str) -> DataFrame:
-    """Replace bodies that one of these jobs published, and that need no checks, by their declared ``columns``."""
-    return messages.select(*_envelope(messages), F.inline(F.array(F.from_json("body", struct_of(columns)))))
+def unpack(messages: DataFrame, *layouts: str) -> DataFrame:
+    """Replace bodies that one of these jobs published, and that need no checks, by the columns of their layouts."""
+    fields = {field.name: field for columns in layouts for field in struct_of(columns)}
+    parsed = F.from_json("body", StructType(list(fields.values())))
+    return messages.select(*_envelope(messages), F.inline(F.array(parsed)))
 
 
 def _envelope(messages: DataFrame) -> list[str]:

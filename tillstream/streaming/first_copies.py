@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.joins import attach, matching, without
+from tillstream.operators.joins import attach
 from tillstream.operators.versions import first_copy
 from tillstream.sources.tables import StoredTable
 from tillstream.streaming.runtime import Job, MicroBatch
@@ -40,15 +40,20 @@ def start_first_copies(
     key: Sequence[str],
     handle: Callable[[MicroBatch, FirstCopies], None],
     order: str = "seq",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a stage that passes ``handle`` each key's row with the lowest ``order``, once.
 
     ``order`` tells a key's rows apart. Only key and ``order`` go through the state store; the rows travel around it.
+    ``prepare`` may change the columns of the chosen rows before they are cached.
     """
 
     def handle_first_copies(batch: MicroBatch, rows_and_verdicts: DataFrame) -> None:
-        rows = batch.keep(_judged_rows(rows_and_verdicts, key, order))
+        rows = batch.keep(prepare(_judged_rows(rows_and_verdicts, key, order)))
         row_count, replacements = rows.agg(F.count("*"), F.count_if(REPLACES)).first()
+        if not replacements:
+            # As a constant, the column lets the optimizer drop everything that deals with replaced copies.
+            rows = rows.withColumn(REPLACES, F.lit(False))
         if row_count:
             handle(batch, FirstCopies(rows, row_count, replacements))
 

@@ -13,6 +13,7 @@ from tillstream.session import EXECUTION_DEFAULTS, new_workspace, runs_in_one_pr
 from tillstream.sources import kafka
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.folders import Folder
+from tillstream.sources.schemas import no_rows
 from tillstream.sources.tables import StoredTable, TableSpec, batch_version
 
 # A stage starts a stream, or does a piece of batch work and returns nothing.
@@ -186,11 +187,11 @@ class MicroBatch:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """An output table. The batch may write to it once."""
-        return StoredTable(spec, self.spark, self._job.output, self.version, self.keep)
+        return StoredTable(spec, self.spark, self._job.output, self.version, self.settle)
 
     def state(self, spec: TableSpec) -> StoredTable:
         """A working table of the stage. The batch may write to it once."""
-        return StoredTable(spec, self.spark, f"{self._job.state}/{self._stage}", self.version, self.keep)
+        return StoredTable(spec, self.spark, f"{self._job.state}/{self._stage}", self.version, self.settle)
 
     def publish(self, messages: DataFrame, in_order: Sequence[str] = ()) -> None:
         """Send messages to the topics that they name."""
@@ -205,6 +206,10 @@ class MicroBatch:
         self._kept.append(rows.persist())
         return rows
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`keep`, for rows that are often absent. If so, every later plan loses the branches for them."""
+        return rows if self.keep(rows).count() else no_rows(self.spark, rows.schema)
+
     def release(self) -> None:
         """Drop what the batch has cached."""
         while self._kept:
