@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.definitions import definition_of, with_shared_views
@@ -41,6 +42,12 @@ def sql_rows(location, select: str) -> list[tuple]:
     return connect(location).execute(with_shared_views(select)).fetchall()
 
 
+def unpack(messages: DataFrame, columns: str) -> DataFrame:
+    """Published messages as a consumer outside sees them: with each JSON body parsed into columns."""
+    parsed = messages.withColumn("body", F.from_json("body", struct_of(columns)))
+    return parsed.select(*messages.drop("body").columns, "body.*")
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows in a fixed order, with timestamps as UTC without a zone."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

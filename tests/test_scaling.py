@@ -73,11 +73,15 @@ def test_a_hot_key_is_split_even_against_a_freshly_deduplicated_side(large_data,
     assert "skew=true" in plan_of(joined)
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
+def session_with_shared_folder(spark, folder: str):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set(sessions.CHECKPOINT_DIR, str(tmp_path))
-    sessions.materialize(session.range(3))
+    session.conf.set(sessions.CHECKPOINT_DIR, folder)
+    return session
+
+
+def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    sessions.materialize(session_with_shared_folder(spark, str(tmp_path)).range(3))
     assert list(Path(tmp_path).rglob("*.parquet"))
 
 
@@ -85,4 +89,4 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=sessions.CHECKPOINT_DIR):
-        sessions.shared_folder(spark)
+        sessions.shared_folder(session_with_shared_folder(spark, ""))

@@ -8,11 +8,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import rows_of
+from tests.compare import rows_of, unpack
 from tests.feed_files import message, write_feeds
 from tillstream.model.dimensions import DIMENSIONS
 from tillstream.model.facts import ORDER_FACT, ORDER_TOPIC
-from tillstream.sources.records import unpack
 from tillstream.sources.tables import StoredTable
 from tillstream.streaming.boards.trademark_report import publish_sales_history, start_trademark_report
 from tillstream.streaming.dimensions.sync import DIMENSION_SYNCS

@@ -9,6 +9,7 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
 _CENT = Decimal("0.01")
+_ABOVE_ANY_CENTS = 10**18
 
 
 def or_zero(number: Column | str) -> Column:
@@ -34,24 +35,16 @@ def ratio(part: Column, whole: Column) -> Column:
 def proportional_share(part: Column, whole: Column, amount: Column) -> Column:
     """``amount × part / whole`` to the nearest cent, halves upward; 0 if ``whole`` is 0.
 
-    The rounding is done by integer division, so a result just beside a half cent is never misjudged. It runs on
-    bigint cents, and on the much slower decimals only where those would overflow.
+    The rounding is done by integer division, so a result just beside a half cent is never misjudged. The usual
+    case, with positive amounts of everyday size, divides bigints; only the rest needs the much slower decimals.
     """
-    part_cents, whole_cents, amount_cents = (_cents(value) for value in (part, whole, amount))
-    share_cents = F.coalesce(
-        _nearest_quotient(F.try_multiply(part_cents, amount_cents), whole_cents),
-        _nearest_quotient(part * amount * 100, whole),
-    )
-    return (F.when(whole != 0, share_cents).otherwise(0) * _CENT).cast(MONEY)
+    dividend, divisor = _cents(part) * _cents(amount) * 2 + _cents(whole), _cents(whole) * 2
+    usual = F.call_function("div", dividend.try_cast("bigint"), divisor.cast("bigint"))
+    # Division cuts toward zero, so the quotient is lifted above zero for it.
+    general = F.call_function("div", dividend + divisor * _ABOVE_ANY_CENTS, divisor) - _ABOVE_ANY_CENTS
+    cents = F.coalesce(F.when((part >= 0) & (amount >= 0) & (whole > 0), usual), F.when(whole != 0, general), F.lit(0))
+    return (cents * _CENT).cast(MONEY)
 
 
 def _cents(amount: Column) -> Column:
-    return (amount * 100).try_cast("bigint")
-
-
-def _nearest_quotient(dividend: Column, divisor: Column) -> Column:
-    """``floor(dividend / divisor + 1/2)``, exactly; null if a step overflows."""
-    above = F.try_add(F.try_multiply(dividend, F.lit(2)), divisor)
-    below = F.try_multiply(divisor, F.lit(2))
-    overshoots = ((above < 0) != (below < 0)) & (above % below != 0)
-    return F.call_function("div", above, below) - overshoots.cast("int")
+    return (amount * 100).cast("decimal(38,0)")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import MONEY_TOTAL, line_gross
 from tillstream.functions.times import MICROS_PER_SECOND, slot_start, utc_day
 from tillstream.operators.amount_split import SplitRule, split_payment
-from tillstream.operators.group_sizes import GroupSizes, group_sizes
-from tillstream.operators.joins import attach
-from tillstream.operators.scan import with_place
-from tillstream.sources.feeds import json_body
+from tillstream.operators.hot_groups import HotGroups
+from tillstream.operators.joins import attach, broadcast_if_few, union_all
+from tillstream.operators.scan import segments_for, with_place
+from tillstream.sources.feeds import message_of
 from tillstream.sources.schemas import ADD, struct_of
 from tillstream.sources.tables import TableSpec
 
@@ -61,31 +61,34 @@ def as_lines(order_detail: DataFrame) -> DataFrame:
     return renamed.withColumn("gross", line_gross())
 
 
-def pair(lines: DataFrame, orders: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
-    """Each line that has an order, with the order's columns and ``known_at``, the later of their arrivals.
-
-    If ``sizes`` shows that no order is huge, a plain join is used. That leaves the sales partitioned by order, so
-    later steps by order need no shuffle of their own.
-    """
-    lines = lines.where(F.col("order_id").isNotNull())
-    if sizes and not sizes.has_hot_group:
-        sales = lines.join(orders, "order_id")
-    else:
-        sales = attach(lines, orders, "order_id", "inner")
-    return sales.withColumn("known_at", F.greatest("arrived_at", "order_arrived_at"))
+def pair(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line that has an order, with the order's columns and ``known_at``, the later of their arrivals."""
+    return _with_known_at(attach(lines.where(F.col("order_id").isNotNull()), orders, "order_id", "inner"))
 
 
-def order_sizes(lines: DataFrame) -> GroupSizes:
-    """Count the lines of each order."""
-    return group_sizes(lines.where(F.col("order_id").isNotNull()), ["order_id"])
+def huge_orders(lines: DataFrame) -> HotGroups:
+    """Count the lines of each order, to find those with too many for one task."""
+    return HotGroups(lines.where(F.col("order_id").isNotNull()), ["order_id"])
 
 
 def split_sales(
-    lines: DataFrame, orders: DataFrame, rule: SplitRule, sizes: GroupSizes, window: int | None = None
+    lines: DataFrame, orders: DataFrame, rule: SplitRule, huge: HotGroups, window: int | None = None
 ) -> DataFrame:
-    """Lines paired with their orders, at most ``window`` seconds apart if given, with their shares of the payment."""
-    sales = pair(lines, orders, sizes)
-    return split_payment(sales.where(arrived_together(window)) if window else sales, rule, sizes)
+    """Lines paired with their orders, at most ``window`` seconds apart if given, with their shares of the payment.
+
+    For ordinary orders, join and split share one shuffle. The ``huge`` ones are few, so they are sent to their
+    lines instead, which are then split in segments.
+    """
+
+    def split(joined: DataFrame, segments: int) -> DataFrame:
+        sales = _with_known_at(joined.where(arrived_together(window)) if window else joined)
+        return split_payment(sales, rule, segments)
+
+    ordinary = split(huge.others(lines).join(orders, "order_id"), segments=1)
+    if not huge.count:
+        return ordinary
+    of_huge_orders = lines.join(broadcast_if_few(huge.only(orders), huge.count), "order_id")
+    return union_all(ordinary, split(of_huge_orders, segments_for(lines.sparkSession, huge.hot_rows)))
 
 
 def gap_micros() -> Column:
@@ -100,14 +103,8 @@ def arrived_together(seconds: int = JOIN_WINDOW_SECONDS) -> Column:
 
 def sale_messages(sales: DataFrame, action: str = ADD) -> DataFrame:
     """Sales as messages to the wide topic, each holding the columns of a wide row that ``sales`` has."""
-    return sales.select(
-        "seq",
-        F.col("known_at").alias("arrived_at"),
-        F.lit(WIDE_TOPIC).alias("topic"),
-        F.col("order_id").cast("string").alias("key"),
-        F.lit(action).alias("action"),
-        json_body([name for name in struct_of(WIDE_ROW).names if name in sales.columns]),
-    )
+    message = message_of(WIDE_TOPIC, "order_id", [name for name in struct_of(WIDE_ROW).names if name in sales.columns])
+    return sales.select("seq", F.col("known_at").alias("arrived_at"), F.lit(action).alias("action"), *message)
 
 
 def trademark_slots(sales: DataFrame, sign: Column | int = 1) -> DataFrame:
@@ -138,3 +135,7 @@ def rank_trademarks(report: DataFrame) -> DataFrame:
     """The totals of each trademark and name in rows of the report, with its ``place`` by amount."""
     totals = report.groupBy("tm_id", "tm_name").agg(*report_sums())
     return with_place(totals, "amount").orderBy("place", "tm_id", "tm_name")
+
+
+def _with_known_at(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("known_at", F.greatest("arrived_at", "order_arrived_at"))

@@ -12,12 +12,12 @@ from tillstream.model.sales import (
     arrived_together,
     as_lines,
     as_orders,
-    order_sizes,
+    huge_orders,
     pair,
     split_sales,
 )
 from tillstream.operators.amount_split import SplitRule
-from tillstream.operators.group_sizes import GroupSizes
+from tillstream.operators.hot_groups import HotGroups
 from tillstream.operators.joins import attach
 from tillstream.operators.versions import first_copies_where, first_copy, latest_version
 from tillstream.sources.feeds import Feeds
@@ -69,15 +69,15 @@ class Shop:
         """The sales that the live join catches."""
         return self.sales().where(arrived_together())
 
-    def order_sizes(self) -> GroupSizes:
-        """Bounds on the number of lines per order, from one column of the raw feed."""
-        return order_sizes(self.feeds.read("order_detail"))
+    def huge_orders(self) -> HotGroups:
+        """The orders that may have too many lines for one task, judged from one column of the raw feed."""
+        return huge_orders(self.feeds.read("order_detail"))
 
     def shares(self, rule: SplitRule, window: int | None = None) -> DataFrame:
         """Each sale's share of its order's payment. With a ``window``, only lines that came that close count."""
         lines = self.lines().select("order_detail_id", "order_id", "sku_id", "seq", "arrived_at", "gross")
         orders = self.orders().select("order_id", "order_arrived_at", "original_total_amount", "final_total_amount")
-        return split_sales(lines, orders, rule, self.order_sizes(), window)
+        return split_sales(lines, orders, rule, self.huge_orders(), window)
 
     def branded_live_sales(self) -> DataFrame:
         """The live sales with the share and the trademark that the streaming jobs give them."""

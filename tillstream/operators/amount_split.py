@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import MONEY, MONEY_TOTAL, or_zero, proportional_share
-from tillstream.operators.group_sizes import GroupSizes
 from tillstream.operators.scan import GroupScan, highest, total
 
 # An order whose first lines were split before continues from these: their gross, and their shares.
@@ -24,13 +23,13 @@ class SplitRule(Enum):
     BALANCED = "original_total_amount"
 
 
-def split_payment(sales: DataFrame, rule: SplitRule, sizes: GroupSizes | None = None) -> DataFrame:
+def split_payment(sales: DataFrame, rule: SplitRule, segments: int | None = None) -> DataFrame:
     """Add each line's ``final_detail_amount``, ``running_gross`` and ``took_remainder``.
 
     ``sales`` has each line's ``order_id``, ``seq`` and ``gross`` beside its order's ``original_total_amount`` and
     ``final_total_amount``, and may have the ``CARRIED_SUMS``. Lines are taken in ``seq`` order. A line gets its
     proportional share of the payment, unless the running gross reaches the rule's total with it: then it gets
-    whatever is left.
+    whatever is left. ``segments`` is passed on to :class:`GroupScan`.
 
     Each share seems to depend on all earlier ones, but two scans suffice. After a remainder line exactly
     the payment has been handed out, so such a line's share follows from the proportional shares and the
@@ -40,7 +39,7 @@ def split_payment(sales: DataFrame, rule: SplitRule, sizes: GroupSizes | None =
     gross_carried, paid_carried = (or_zero(name) if name in kept else F.lit(0) for name in CARRIED_SUMS)
     sales = sales.withColumn("share", proportional_share(F.col("gross"), or_zero("original_total_amount"), payment))
 
-    scan = GroupScan(sales, ["order_id"], ["seq"], sizes)
+    scan = GroupScan(sales, ["order_id"], ["seq"], segments)
     running_gross = (gross_carried + F.col("gross_before") + F.col("gross")).cast(MONEY_TOTAL)
     lines = scan.earlier(scan.rows, gross_before=total("gross"), shares_before=total("share")).withColumns(
         {

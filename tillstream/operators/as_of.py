@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.group_sizes import GroupSizes, group_sizes
+from tillstream.operators.hot_groups import HotGroups
 from tillstream.operators.joins import union_all
 from tillstream.operators.scan import GroupScan, highest
+from tillstream.session import max_group_rows
 
 # A join compares each row with every version of its key, which is the cheapest way up to about this many.
 MAX_PROBED_VERSIONS = 256
@@ -13,44 +14,51 @@ MAX_PROBED_VERSIONS = 256
 
 def histories_are_short(*keys: DataFrame) -> bool:
     """Whether no key has many versions, given the key column of each of several histories. One job measures all."""
-    tagged = [history.toDF("key").dropna().withColumn("history", F.lit(index)) for index, history in enumerate(keys)]
-    sizes = group_sizes(union_all(*tagged), ["history", "key"])
-    return sizes.largest <= min(MAX_PROBED_VERSIONS, sizes.limit)
+    tagged = [history.toDF("key").withColumn("history", F.lit(index)) for index, history in enumerate(keys)]
+    return not _long_histories(union_all(*tagged)).count
 
 
 def as_known_on_arrival(rows: DataFrame, history: DataFrame, on: str, known_short: bool = False) -> DataFrame:
     """Add the columns of the highest-``seq`` version of ``on`` that arrived no later than each row.
 
     Both frames have ``on``, ``seq`` and ``arrived_at``; the other columns of ``history`` are added, as nulls
-    if no version was known yet. The history is measured first, unless it is ``known_short``. A short one becomes
+    if no version was known yet. Histories are measured first, unless they are ``known_short``. Short ones become
     validity intervals for a plain join, which needs no sort of ``rows``. A long one would be probed whole for
-    every row of its key, so then rows and versions are merged along time instead.
+    every row of its key, so the rows and versions of such keys are merged along time instead.
     """
     added = [name for name in history.columns if name not in (on, "seq", "arrived_at")]
     versions = history.where(F.col(on).isNotNull()).select(on, "arrived_at", F.struct("seq", *added).alias("version"))
-    if known_short or histories_are_short(history.select(on)):
-        joined = _join_intervals(rows, versions, on, "arrived_at")
+    busy = None if known_short else _long_histories(history.select(on))
+    if busy and busy.count:
+        joined = union_all(
+            _join_intervals(busy.others(rows), busy.others(versions), on, "arrived_at"),
+            merge_along_time(busy.only(rows), busy.only(versions), on, "arrived_at", row_id="seq"),
+        )
     else:
-        joined = merge_along_time(rows, versions, on, "arrived_at", row_id="seq")
+        joined = _join_intervals(rows, versions, on, "arrived_at")
     return joined.select(*rows.columns, *[F.col("version")[name].alias(name) for name in added])
 
 
 def merge_along_time(
-    rows: DataFrame, versions: DataFrame, on: str, time: str, row_id: str, sizes: GroupSizes | None = None
+    rows: DataFrame, versions: DataFrame, on: str, time: str, row_id: str, segments: int | None = None
 ) -> DataFrame:
     """Add ``version``: the largest such struct among the key's ``versions`` whose ``time`` is not later.
 
     The work is linear in both inputs, whatever they hold under one key. ``version`` has a ``seq`` field,
-    and ``row_id`` names a column that tells rows apart. ``sizes`` may bound the keys' rows and versions together.
+    and ``row_id`` names a column that tells rows apart. ``segments`` is passed on to :class:`GroupScan`.
     """
     timeline = rows.withColumns({"_is_row": F.lit(True), "_tie": F.col(row_id)}).unionByName(
         versions.withColumns({"_is_row": F.lit(False), "_tie": F.col("version.seq")}), allowMissingColumns=True
     )
-    scan = GroupScan(timeline, [on], [time, "_is_row", "_tie"], sizes)
+    scan = GroupScan(timeline, [on], [time, "_is_row", "_tie"], segments)
     merged = scan.earlier(scan.rows, _in_force=highest("version"))
     return merged.where("_is_row").select(*rows.columns, F.col("_in_force").alias("version"))
 
 
+def _long_histories(keys: DataFrame) -> HotGroups:
+    return HotGroups(keys.dropna(), keys.columns, min(MAX_PROBED_VERSIONS, max_group_rows(keys.sparkSession)))
+
+
 def _join_intervals(rows: DataFrame, versions: DataFrame, on: str, time: str) -> DataFrame:
     history = Window.partitionBy(on).orderBy(time, "version.seq")
     intervals = versions.select(
@@ -60,4 +68,4 @@ def _join_intervals(rows: DataFrame, versions: DataFrame, on: str, time: str) ->
         F.max("version").over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("version"),
     )
     in_force = (F.col("_from") <= F.col(time)) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    return rows.join(intervals, F.col(on).eqNullSafe(F.col("_key")) & in_force, "left")
+    return rows.join(intervals, F.col(on).eqNullSafe(F.col("_key")) & in_force, "left").select(*rows.columns, "version")

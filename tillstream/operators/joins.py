@@ -27,15 +27,18 @@ def matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], key_coun
 
     If the caller has counted the keys and they are few, they are broadcast and ``rows`` is not shuffled.
     """
-    wanted = keys.select(*_names(on)).distinct()
-    if key_count is not None and key_count <= max_broadcast_keys(rows.sparkSession):
-        wanted = F.broadcast(wanted)
-    return attach(rows, wanted, on, "left_semi")
+    return attach(rows, broadcast_if_few(keys.select(*_names(on)).distinct(), key_count), on, "left_semi")
 
 
-def without(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose ``on`` columns don't occur in ``keys``."""
-    return attach(rows, keys.select(*_names(on)).distinct(), on, "left_anti")
+def without(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], key_count: int | None = None) -> DataFrame:
+    """The rows whose ``on`` columns don't occur in ``keys``. ``key_count`` is as for :func:`matching`."""
+    return attach(rows, broadcast_if_few(keys.select(*_names(on)).distinct(), key_count), on, "left_anti")
+
+
+def broadcast_if_few(rows: DataFrame, row_count: int | None) -> DataFrame:
+    """Mark a frame for broadcast if it has been counted and is within ``spark.tillstream.maxBroadcastKeys``."""
+    are_few = row_count is not None and row_count <= max_broadcast_keys(rows.sparkSession)
+    return F.broadcast(rows) if are_few else rows
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero
-from tillstream.operators.group_sizes import GroupSizes, group_sizes
+from tillstream.operators.hot_groups import HotGroups
 from tillstream.operators.joins import attach
-from tillstream.session import checkpoint
+from tillstream.session import checkpoint, max_group_rows
 
 MAX_SEGMENTS = 20_000
 
@@ -50,20 +50,19 @@ class GroupScan:
     segments along (group, order). Each segment is scanned by itself, and a group that spans several gets
     the totals of its other segments added.
 
-    ``order`` is ascending and should tell a group's rows apart, since ties can't be cut. ``sizes`` may come
-    from a cheaper frame whose groups are at least as large as those of ``rows``. Pass :attr:`rows`, or a frame
-    derived from it, to the methods, and select the wanted columns at the end.
+    ``order`` is ascending and should tell a group's rows apart, since ties can't be cut. A caller who knows the
+    groups' sizes can give the number of ``segments``. Pass :attr:`rows`, or a frame derived from it, to the
+    methods, and select the wanted columns at the end.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], sizes: GroupSizes | None = None):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], segments: int | None = None):
         self._by, self._order = list(by), list(order)
-        sizes = sizes or group_sizes(rows, by)
-        self.is_segmented = sizes.has_hot_group
+        segments = segments or segments_needed(rows, by)
+        self.is_segmented = segments > 1
         if self.is_segmented:
-            segment_count = min(math.ceil(sizes.row_count / sizes.limit), MAX_SEGMENTS)
-            segments = rows.repartitionByRange(segment_count, *by, *order)
+            ranges = rows.repartitionByRange(segments, *by, *order)
             # The cuts come from a sample; the checkpoint makes every later step see the same ones.
-            rows = checkpoint(segments.withColumn(_SEGMENT, F.spark_partition_id()))
+            rows = checkpoint(ranges.withColumn(_SEGMENT, F.spark_partition_id()))
         self.rows = rows
 
     def earlier(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -100,14 +99,25 @@ class GroupScan:
         return pieces.select(*self._by, _SEGMENT, continues, *so_far).where("_continues").drop("_continues")
 
 
+def segments_needed(rows: DataFrame, by: Sequence[str]) -> int:
+    """Count the groups of ``rows``, and tell into how many segments a scan must cut them: 1 if none is hot."""
+    hot = HotGroups(rows, by)
+    return segments_for(rows.sparkSession, hot.all_rows) if hot.count else 1
+
+
+def segments_for(spark: SparkSession, row_count: int) -> int:
+    """The number of segments that gives each task a fitting share of this many rows."""
+    return min(math.ceil(row_count / max_group_rows(spark)), MAX_SEGMENTS)
+
+
 def with_place(rows: DataFrame, amount: str) -> DataFrame:
     """Add ``place``: 1 plus the number of rows with a larger ``amount``."""
     rows = checkpoint(rows)
-    sizes = group_sizes(rows, by=[])
-    if not sizes.has_hot_group:
+    segments = segments_needed(rows, by=[])
+    if segments == 1:
         return rows.withColumn("place", F.rank().over(Window.orderBy(F.desc(amount))))
     levels = rows.groupBy(amount).agg(F.count("*").alias("ties")).withColumn("falling", -F.col(amount))
-    scan = GroupScan(levels, [], ["falling"], sizes)
+    scan = GroupScan(levels, [], ["falling"], segments)
     places = scan.earlier(scan.rows, larger=total("ties"))
     return attach(rows, places.select(amount, (F.col("larger") + 1).cast("int").alias("place")), amount)
 

@@ -36,7 +36,7 @@ def order_wide_backfill(spark: SparkSession, location: str, output: str | None =
         orders = attach(orders, latest_version(history, [key]).drop("seq", "arrived_at"), key)
     skus = with_current_names(shop.skus().select("sku_id", *SKU_LINKS), shop.feeds)
     lines = shop.lines().withColumnRenamed("order_price", "sku_price").drop("line_create_time")
-    sales = split_sales(lines, orders, SplitRule.BALANCED, shop.order_sizes())
+    sales = split_sales(lines, orders, SplitRule.BALANCED, shop.huge_orders())
     wide = ORDER_WIDE.at(spark, output or new_workspace(spark, "wide")).replace(attach(sales, skus, "sku_id"))
     return wide.read().drop("seq", "known_at")
 

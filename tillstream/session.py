@@ -14,6 +14,7 @@ MAX_BROADCAST_KEYS = "spark.tillstream.maxBroadcastKeys"
 # Tuning that streams also apply by themselves, wherever the session has no value of its own.
 EXECUTION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # JSON compresses well and is costly to parse, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -2,12 +2,16 @@
 
 The feed ``name`` at a location is the file or folder ``<location>/<name>.parquet``. Jobs publish by
 adding one subfolder per micro-batch, so a feed is never seen half written and a repeated batch adds nothing.
+
+A message that a job makes from a row holds it twice: as a JSON ``body`` for consumers outside Spark, and as a typed
+``record``, from which later stages read just the columns they need without parsing anything.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.sources.folders import Folder
 from tillstream.sources.schemas import ADD, MESSAGE, feed_schema, no_rows, struct_of
@@ -22,20 +26,20 @@ class Feeds:
         self.spark, self.batch_limit = spark, batch_limit
         self.root = Folder(spark, location)
 
-    def read(self, name: str) -> DataFrame:
-        """All messages that a feed holds now."""
-        return self._reader(feed_schema(name)).parquet(self._folder(name).path)
+    def read(self, name: str, record: str | None = None) -> DataFrame:
+        """All messages that a feed holds now, with a ``record`` of the given columns if asked for."""
+        return self._reader(feed_schema(name, record)).parquet(self._folder(name).path)
 
     def read_topics(self, prefix: str) -> DataFrame:
         """All messages of the published topics whose names start with ``prefix``."""
         paths = [f"{self.root.path}/{name}" for name in self.root.names() if name.startswith(prefix)]
         return self._reader(MESSAGE).parquet(*paths) if paths else no_rows(self.spark, struct_of(MESSAGE))
 
-    def stream(self, name: str) -> DataFrame:
-        """A feed's messages as a stream, from its beginning."""
+    def stream(self, name: str, record: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but as a stream from the feed's beginning."""
         if not self._folder(name).exists():
             raise FileNotFoundError(f"no feed {name} at {self.root.path}")
-        reader = self.spark.readStream.schema(feed_schema(name)).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(feed_schema(name, record)).option("recursiveFileLookup", True)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         # Written as a pattern, the path may be a single file as well as a folder.
@@ -59,7 +63,8 @@ class Feeds:
         """
         envelope, defaults = struct_of(MESSAGE), {"action": ADD, "revision": revision}
         missing = {name: F.lit(defaults.get(name)) for name in envelope.names if name not in messages.columns}
-        addressed = messages.withColumns(missing).to(envelope).withColumn("feed", folder_name(F.col("topic")))
+        layout = StructType([*envelope, *[field for field in messages.schema if field.name == "record"]])
+        addressed = messages.withColumns(missing).to(layout).withColumn("feed", folder_name(F.col("topic")))
         with self.root.draft() as draft:
             addressed.write.partitionBy("feed").parquet(draft.path)
             written = [name.removeprefix("feed=") for name in draft.names() if name.startswith("feed=")]
@@ -79,9 +84,11 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"^\w{1,100}\z"), name).otherwise(hashed)
 
 
-def json_body(columns: Sequence[str]) -> Column:
-    """A message body that holds the given columns as one JSON object."""
-    return F.to_json(F.struct(*columns)).alias("body")
+def message_of(topic: str, key: str, columns: Sequence[str]) -> list[Column]:
+    """The ``topic``, ``key``, ``body`` and ``record`` of a message that carries the given columns of a row."""
+    record = F.struct(*columns)
+    address = [F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key")]
+    return [*address, F.to_json(record).alias("body"), record.alias("record")]
 
 
 def _entry(revision: int) -> str:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstream.functions.json_values import typed_columns
 from tillstream.operators.json_bodies import with_document
@@ -16,21 +15,10 @@ def typed_bodies(messages: DataFrame, columns: str) -> DataFrame:
     """
     document = F.col("document")
     objects = with_document(messages).where(document.isNotNull())
-    return objects.select(*_envelope(messages), *typed_columns(document, struct_of(columns)))
+    return objects.select(*messages.drop("body").columns, *typed_columns(document, struct_of(columns)))
 
 
 def typed_records(messages: DataFrame, feed: str) -> DataFrame:
     """Messages from outside as records of the typed feed ``feed``. Table rows without a readable key are left out."""
     records = typed_bodies(messages.select("seq", "arrived_at", "body"), RECORD_FEEDS[feed])
     return records.where(F.col(key_of(feed)).isNotNull()) if feed in SHOP_TABLES else records
-
-
-def unpack(messages: DataFrame, *layouts: str) -> DataFrame:
-    """Replace bodies that one of these jobs published, and that need no checks, by the columns of their layouts."""
-    fields = {field.name: field for columns in layouts for field in struct_of(columns)}
-    parsed = F.from_json("body", StructType(list(fields.values())))
-    return messages.select(*_envelope(messages), F.inline(F.array(parsed)))
-
-
-def _envelope(messages: DataFrame) -> list[str]:
-    return [name for name in messages.columns if name != "body"]

@@ -40,11 +40,13 @@ MESSAGE = f"{RAW_MESSAGE}, pos int, topic string, key string, action string, rev
 ADD, REVISE, RETRACT = "add", "revise", "retract"
 
 
-def feed_schema(name: str) -> str:
-    """The schema of a feed. Any name that is not one of the shop's inputs is a published topic."""
+def feed_schema(name: str, record: str | None = None) -> str:
+    """The schema of a feed. Any name that is no input of the shop is a published topic, which may have a ``record``."""
     if name in RECORD_FEEDS:
         return f"{ENVELOPE}, {RECORD_FEEDS[name]}"
-    return RAW_MESSAGE if name in RAW_FEEDS else MESSAGE
+    if name in RAW_FEEDS:
+        return RAW_MESSAGE
+    return f"{MESSAGE}, record struct<{record}>" if record else MESSAGE
 
 
 def key_of(table: str) -> str:

@@ -8,7 +8,7 @@ from tillstream.functions.money import MONEY_TOTAL, money_sum, or_zero
 from tillstream.functions.times import MICROS_PER_SECOND, add_seconds
 from tillstream.model.sales import JOIN_WINDOW_SECONDS
 from tillstream.operators.joins import attach, union_all, without
-from tillstream.sources.feeds import json_body
+from tillstream.sources.feeds import message_of
 from tillstream.sources.schemas import ADD, RETRACT
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.orders.arrivals import Arrivals, no_order_amounts, order_ids, start_order_amounts
@@ -83,15 +83,8 @@ def _raise_alerts(batch: MicroBatch, due: DataFrame, displaced: DataFrame, lines
         without(alerts, raised, columns).withColumn("action", F.lit(ADD)),
         without(raised, alerts, columns).withColumn("action", F.lit(RETRACT)),
     )
-    batch.publish(
-        news.select(
-            F.col("deadline").alias("arrived_at"),
-            F.lit(ALERT_TOPIC).alias("topic"),
-            F.col("order_id").cast("string").alias("key"),
-            "action",
-            json_body(columns),
-        )
-    )
+    message = message_of(ALERT_TOPIC, "order_id", columns)
+    batch.publish(news.select(F.col("deadline").alias("arrived_at"), "action", *message))
     table.revise(raised, alerts)
 
 
