@@ -82,7 +82,7 @@ class StoredTable:
     """A table at a location.
 
     Opened with a ``version``, it writes under that version and, until then, reads only what came before.
-    That gives a repeated micro-batch the same view as its first attempt. ``keep`` may cache what lookups find.
+    That gives a repeated micro-batch the same view as its first attempt. ``keep`` readies what lookups find for reuse.
     """
 
     def __init__(
@@ -103,18 +103,22 @@ class StoredTable:
         parts = self._live_parts()
         return self._current(self._scan(parts), parts)
 
-    def lookup(self, keys: DataFrame, on: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+    def lookup(
+        self, keys: DataFrame, on: Sequence[str] | None = None, where: Column | None = None, used_once: bool = False
+    ) -> DataFrame:
         """The rows that agree with a row of ``keys`` in the columns ``on``, by default the whole key.
 
         The days and value ranges of ``keys`` are pushed into the scan, so recent keys read recent files only.
-        ``where`` narrows the scan further. Both may use only columns that never change under one key.
+        ``where`` narrows the scan further. Both may use only columns that never change under one key. The rows
+        are kept for reuse, unless they are ``used_once``.
         """
         on, parts = on or self.spec.key, self._live_parts()
         key_count, bounds = key_bounds(keys.select(*on)) if parts else (0, None)
         if not key_count:
             return no_rows(self.spark, self.schema)
         candidates = self._scan(parts).where(bounds if where is None else bounds & where)
-        return self._keep(self._current(matching(candidates, keys, on, key_count), parts))
+        found = self._current(matching(candidates, keys, on, key_count), parts)
+        return found if used_once else self._keep(found)
 
     def append(self, rows: DataFrame) -> "StoredTable":
         """Add rows to a table without a key."""

@@ -8,6 +8,7 @@ from tillstream.functions.money import money_sum, or_zero
 from tillstream.functions.times import parse_time, slot_start, utc_day
 from tillstream.model.sales import JOIN_WINDOW_SECONDS, SLOT_SECONDS
 from tillstream.operators.joins import attach
+from tillstream.operators.key_bounds import key_bounds
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.rollup import Additions, Rollup, start_additions
 from tillstream.streaming.runtime import Job, MicroBatch
@@ -136,12 +137,14 @@ def _first_minute() -> list[Column]:
 def _update_day_totals(batch: MicroBatch, orders: Additions) -> None:
     """A buyer counts from their first minute of the day on, which makes the distinct count a running sum."""
     minute_sums, first_minutes = batch.state(_MINUTE_SUMS), batch.state(_FIRST_MINUTES)
-    days = Rollup(_MINUTE_SUMS, _minute_rows, _order_sums).update(batch, minute_sums, orders)
+    touched = Rollup(_MINUTE_SUMS, _minute_rows, _order_sums).update(batch, minute_sums, orders)
     Rollup(_FIRST_MINUTES, _minute_rows, _first_minute).update(batch, first_minutes, orders)
+    _, on_these_days = key_bounds(touched.select("dt"))
 
-    newcomers = first_minutes.lookup(days, on=["dt"]).groupBy("minute_start").agg(F.count("user_id").alias("buyers"))
-    minutes = attach(minute_sums.lookup(days, on=["dt"]), newcomers, "minute_start")
+    buyers = first_minutes.read().where(on_these_days)
+    newcomers = buyers.groupBy("minute_start").agg(F.count("user_id").alias("buyers"))
+    minutes = attach(minute_sums.read().where(on_these_days), newcomers, "minute_start")
     since_midnight = Window.partitionBy("dt").orderBy("minute_start")
     running = {name: F.sum(or_zero(name)).over(since_midnight) for name in ("order_count", "buyers", "amount")}
     table = batch.table(DAY_TOTALS)
-    table.revise(table.lookup(days, on=["dt"]), batch.keep(minutes.withColumns(running)))
+    table.revise(table.read().where(on_these_days), batch.keep(minutes.withColumns(running)))

@@ -61,11 +61,11 @@ def _refresh_board(batch: MicroBatch, lines: Additions) -> None:
     brands = batch.keep(skus.select(F.col("id").alias("sku_id"), "tm_id"))
     moved = without(brands, brands_used.read(), ["sku_id", "tm_id"])
 
-    hours_of_moved = sku_hours.lookup(moved, on=["sku_id"]).drop("gross")
+    hours_of_moved = sku_hours.lookup(moved, on=["sku_id"], used_once=True).drop("gross")
     hours_of_lines = Rollup(_SKU_HOURS, _sku_hour_rows, _gross_sum).update(batch, sku_hours, lines)
     hours = batch.keep(union_all(hours_of_lines, hours_of_moved).select("dt", "hour_start").distinct())
 
-    sales = attach(sku_hours.lookup(hours, on=hours.columns), brands.dropna(), "sku_id", "inner")
+    sales = attach(sku_hours.lookup(hours, on=hours.columns, used_once=True), brands.dropna(), "sku_id", "inner")
     place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("gross"), "tm_id"))
     ranked = sales.groupBy("hour_start", "tm_id").agg(*_gross_sum()).withColumn("place", place)
 

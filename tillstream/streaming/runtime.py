@@ -2,10 +2,11 @@
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.model.sales import SLOT_SECONDS
@@ -146,13 +147,9 @@ class Job:
     @contextmanager
     def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator["MicroBatch"]:
         """The scope of one micro-batch. A ``step`` above 0 numbers follow-up work after that batch."""
-        batch = MicroBatch(replace(self, spark=spark), stage, batch_id, batch_version(batch_id) + step)
-        try:
-            # Spark turns adaptive execution off for stateful streams; the batch work here needs its skew handling.
-            with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                yield batch
-        finally:
-            batch.release()
+        # Spark turns adaptive execution off for stateful streams; the batch work here needs its skew handling.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), ExitStack() as cleanup:
+            yield MicroBatch(replace(self, spark=spark), stage, batch_id, batch_version(batch_id) + step, cleanup)
 
     def _partitions_of_one_process(self) -> dict[str, str]:
         """Each partition has a state store of its own, so one machine should have no more of them than cores."""
@@ -175,10 +172,9 @@ class MicroBatch:
     is repeated after a failure, it computes the same rows and completes only the writes that are missing.
     """
 
-    def __init__(self, job: Job, stage: str, batch_id: int, version: int):
+    def __init__(self, job: Job, stage: str, batch_id: int, version: int, cleanup: ExitStack):
         self.spark, self.id, self.version = job.spark, batch_id, version
-        self._job, self._stage = job, stage
-        self._kept: list[DataFrame] = []
+        self._job, self._stage, self._cleanup = job, stage, cleanup
 
     @property
     def source(self) -> Feeds | kafka.KafkaFeeds:
@@ -203,14 +199,18 @@ class MicroBatch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used several times, until the batch ends."""
-        self._kept.append(rows.persist())
-        return rows
+        self._cleanup.callback(rows.unpersist)
+        return rows.persist()
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`keep`, for rows that are often absent. If so, every later plan loses the branches for them."""
-        return rows if self.keep(rows).count() else no_rows(self.spark, rows.schema)
+        """Compute rows now, into a scratch table that lasts until the batch ends.
 
-    def release(self) -> None:
-        """Drop what the batch has cached."""
-        while self._kept:
-            self._kept.pop().unpersist()
+        Unlike a cache this cuts their lineage, so plans built on several lookups stay small. If there are no rows,
+        later plans lose the branches for them altogether.
+        """
+        scratch = self._cleanup.enter_context(Folder(self.spark, f"{self._job.state}/{self._stage}").draft())
+        # A partitioned write of no rows makes no file, which saves counting them.
+        rows.withColumn("present", F.lit(True)).write.partitionBy("present").parquet(scratch.path)
+        if not scratch.has_data():
+            return no_rows(self.spark, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(f"{scratch.path}/present=true")
