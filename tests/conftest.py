@@ -11,7 +11,7 @@ from tillstream.session import MAX_BROADCAST_KEYS, MAX_GROUP_ROWS, build_session
 from tillstream.streaming.runtime import Job
 
 
-# The tests run thousands of tiny jobs, whose time goes into compiling and describing plans rather than into rows.
+# The tests run thousands of tiny jobs, whose time goes into plans, compilers and marker files rather than into rows.
 _SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
@@ -19,6 +19,8 @@ _SMALL_DATA_SETTINGS = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 

@@ -18,9 +18,9 @@ from tillstream.plans.learning.segments import MEASURES, SEGMENT_CENTRES, buyer_
 BUYER_ORDERS = "first_orders WHERE user_id IS NOT NULL AND dt IS NOT NULL"
 
 
-@pytest.fixture(scope="module")
-def large(tables) -> str:
-    return str(tables / "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample(request, tables) -> str:
+    return str(tables / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +59,8 @@ def checked_lists(recommendations, bought: dict[int, set[int]]) -> dict[int, lis
     return {user: [sku for _, sku, _ in rows] for user, rows in offers.items()}
 
 
-def test_segments_are_tight_and_their_saved_centres_reproduce_them(spark, large, tmp_path):
-    buyers = buyer_segments(spark, large, output=str(tmp_path)).toArrow().to_pandas()
+def test_segments_are_tight_and_their_saved_centres_reproduce_them(spark, sample, tmp_path):
+    buyers = buyer_segments(spark, sample, output=str(tmp_path)).toArrow().to_pandas()
     logs = np.log1p(buyers[list(MEASURES)].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(buyers.segment).mean()
@@ -86,8 +86,8 @@ def test_equal_buyers_share_one_segment(spark, tmp_path):
     assert {row.segment for row in buyer_segments(spark, write_feeds(tmp_path, order_info=orders)).collect()} == {0}
 
 
-def test_repeat_scores_rank_buyers_and_match_the_rate_of_the_next_week(spark, large):
-    buyers = repeat_purchase_score(spark, large).toArrow().to_pandas()
+def test_repeat_scores_rank_buyers_and_match_the_rate_of_the_next_week(spark, sample):
+    buyers = repeat_purchase_score(spark, sample).toArrow().to_pandas()
     assert buyers.score.between(0, 1).all()
     assert area_under_curve(buyers.score, buyers.bought) >= area_under_curve(buyers.prior_orders, buyers.bought) - 0.02
     assert buyers.score.mean() == pytest.approx(buyers.bought.mean(), abs=0.15)
@@ -102,9 +102,10 @@ def test_repeat_scores_ignore_the_future(spark, awkward, other_future):
     assert [row[3] for row in rescored] == pytest.approx([row[3] for row in scored])
 
 
-def test_recommendations_hit_more_buyers_than_the_best_sellers(spark, large):
-    before, after = purchases(large, "<"), purchases(large, ">=")
-    learned = checked_lists(sku_recommendations(spark, large), before)
+def test_recommendations_hit_more_buyers_than_the_best_sellers(spark, tables):
+    sample = str(tables / "sf0.1")
+    before, after = purchases(sample, "<"), purchases(sample, ">=")
+    learned = checked_lists(sku_recommendations(spark, sample), before)
     buyers = Counter(sku for skus in before.values() for sku in skus)
     best_sellers = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
     popular = {user: list(islice((sku for sku in best_sellers if sku not in own), 10)) for user, own in before.items()}
@@ -121,11 +122,11 @@ def test_recommendations_are_complete_for_hoarders_and_ignore_the_future(spark,
     assert checked_lists(sku_recommendations(spark, other_future), bought) == lists
 
 
-def test_the_forecast_beats_last_week_and_the_mean(spark, large):
-    hours = hourly_order_forecast(spark, large).toArrow().to_pandas()
+def test_the_forecast_beats_last_week_and_the_mean(spark, sample):
+    hours = hourly_order_forecast(spark, sample).toArrow().to_pandas()
     select = """SELECT province_id, count(*) FILTER (dt BETWEEN '2024-02-12' AND '2024-03-03') / (21 * 24)
         FROM first_orders GROUP BY province_id"""
-    mean = hours.province_id.map(dict(sql_rows(large, select)))
+    mean = hours.province_id.map(dict(sql_rows(sample, select)))
 
     def error(guess: pd.Series) -> float:
         return ((guess - hours.actual) ** 2).sum()

@@ -1,6 +1,6 @@
 """Dimension tables, and the labels and names that are stored with users and skus."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.people import age_band, age_on, gender_label
 from tillstream.functions.times import utc_day
-from tillstream.operators.as_of import as_known_on_arrival, histories_are_short
+from tillstream.operators.as_of import with_all_known_on_arrival
 from tillstream.operators.joins import attach
 from tillstream.operators.versions import latest_version
 from tillstream.sources.feeds import Feeds
@@ -49,13 +49,22 @@ DIMENSIONS = {
 }
 
 
-def dimension_rows(feed: str, changes: DataFrame, feeds: Feeds) -> DataFrame:
+# Given a history, some rows and their common key column, returns at least the versions that those rows refer to.
+Narrowing = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+
+def whole_history(history: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """The narrowing for batch jobs, whose rows refer to most keys anyway."""
+    return history
+
+
+def dimension_rows(feed: str, changes: DataFrame, feeds: Feeds, narrow: Narrowing = whole_history) -> DataFrame:
     """The rows that ``changes`` of a dimension feed leave in its table."""
     newest = latest_version(changes, DIMENSIONS[feed].key)
     if feed == "user_info":
         return with_user_labels(newest)
     if feed == "sku_info":
-        return with_names_on_arrival(newest, feeds)
+        return with_all_known_on_arrival(newest, name_histories(changes, feeds, narrow=narrow))
     return newest
 
 
@@ -71,19 +80,15 @@ def with_user_labels(users: DataFrame) -> DataFrame:
     return users.withColumns({"age_group": age_band(age), "gender_name": gender_label(F.col("gender"))})
 
 
-def name_keys(feeds: Feeds, names: Collection[str] = SKU_NAMES) -> list[DataFrame]:
-    """The key column of each name's history, to measure it by."""
-    return [_name_history(feeds, name).select(SKU_NAMES[name].link) for name in names]
-
-
-def with_names_on_arrival(
-    skus: DataFrame, feeds: Feeds, names: Collection[str] = SKU_NAMES, known_short: bool = False
-) -> DataFrame:
-    """Add the category, family and trademark names that were known when each sku row arrived."""
-    known_short = known_short or histories_are_short(*name_keys(feeds, names))
-    for name in names:
-        skus = as_known_on_arrival(skus, _name_history(feeds, name), SKU_NAMES[name].link, known_short)
-    return skus
+def name_histories(
+    skus: DataFrame, feeds: Feeds, names: Collection[str] = SKU_NAMES, narrow: Narrowing = whole_history
+) -> dict[str, DataFrame]:
+    """The histories of the names that ``skus`` need, by the column that links to each."""
+    histories = {SKU_NAMES[name].link: _name_history(feeds, name) for name in names}
+    # Only product families grow with the shop. Categories and trademarks are too few to be worth narrowing.
+    if "spu_id" in histories:
+        histories["spu_id"] = narrow(histories["spu_id"], skus, "spu_id")
+    return histories
 
 
 def with_current_names(rows: DataFrame, feeds: Feeds, names: Collection[str] = SKU_NAMES) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import parse_time, slot_start, utc_day, utc_hour
-from tillstream.model.dimensions import SKU_LINKS, SKU_NAMES, name_keys, with_names_on_arrival, with_user_labels
+from tillstream.model.dimensions import SKU_LINKS, SKU_NAMES, Narrowing, name_histories, whole_history, with_user_labels
 from tillstream.model.sales import SLOT_SECONDS
-from tillstream.operators.as_of import as_known_on_arrival, histories_are_short
-from tillstream.operators.joins import matching
-from tillstream.session import max_broadcast_keys
+from tillstream.operators.as_of import as_known_on_arrival, histories_are_short, with_all_known_on_arrival
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.schemas import ENVELOPE, SHOP_TABLES, struct_of
 from tillstream.sources.tables import TableSpec
@@ -64,29 +62,20 @@ def buyer_history(feeds: Feeds) -> DataFrame:
     return with_user_labels(feeds.read("user_info")).select("seq", "arrived_at", *renamed).withColumnsRenamed(renamed)
 
 
-def enrich_orders(orders: DataFrame, feeds: Feeds, row_count: int | None = None) -> DataFrame:
-    """Add the day and hour of creation, the province and the buyer's labels to ``order_info`` messages.
-
-    Given a small ``row_count``, only the history of the users concerned is worked through.
-    """
+def enrich_orders(orders: DataFrame, feeds: Feeds, narrow: Narrowing = whole_history) -> DataFrame:
+    """Add the day and hour of creation, the province and the buyer's labels to ``order_info`` messages."""
     created_at = parse_time(F.col("create_time"))
     dated = orders.withColumns({"create_date": utc_day(created_at), "create_hour": utc_hour(created_at)})
-    provinces, buyers = province_history(feeds), _narrowed(buyer_history(feeds), orders, "user_id", row_count)
-    are_short = histories_are_short(provinces.select("province_id"), buyers.select("user_id"))
-    located = as_known_on_arrival(dated, provinces, "province_id", are_short)
-    return as_known_on_arrival(located, buyers, "user_id", are_short)
+    histories = {"province_id": province_history(feeds), "user_id": narrow(buyer_history(feeds), orders, "user_id")}
+    return with_all_known_on_arrival(dated, histories)
 
 
 def enrich_lines(
-    lines: DataFrame, feeds: Feeds, row_count: int | None = None, names: Collection[str] = SKU_NAMES
+    lines: DataFrame, feeds: Feeds, narrow: Narrowing = whole_history, names: Collection[str] = SKU_NAMES
 ) -> DataFrame:
     """Add the family, trademark and category of each line's sku, with the ``names`` stored with that sku version."""
-    skus = feeds.read("sku_info").select("seq", "arrived_at", F.col("id").alias("sku_id"), *SKU_LINKS)
-    skus = _narrowed(skus, lines, "sku_id", row_count)
-    are_short = histories_are_short(skus.select("sku_id"), *name_keys(feeds, names))
-    return as_known_on_arrival(lines, with_names_on_arrival(skus, feeds, names, are_short), "sku_id", are_short)
-
-
-def _narrowed(history: DataFrame, rows: DataFrame, on: str, row_count: int | None) -> DataFrame:
-    is_small = row_count is not None and row_count <= max_broadcast_keys(rows.sparkSession)
-    return matching(history, rows, on, row_count) if is_small else history
+    all_skus = feeds.read("sku_info").select("seq", "arrived_at", F.col("id").alias("sku_id"), *SKU_LINKS)
+    skus = narrow(all_skus, lines, "sku_id")
+    histories = name_histories(skus, feeds, names, narrow)
+    are_short = histories_are_short({"sku_id": skus, **histories})
+    return as_known_on_arrival(lines, with_all_known_on_arrival(skus, histories, are_short), "sku_id", are_short)

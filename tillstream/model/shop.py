@@ -23,6 +23,9 @@ from tillstream.operators.versions import first_copies_where, first_copy, latest
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.schemas import key_of
 
+_LINE_AMOUNTS = ("order_detail_id", "order_id", "seq", "arrived_at", "gross")
+_ORDER_AMOUNTS = ("order_id", "order_arrived_at", "original_total_amount", "final_total_amount")
+
 
 class Shop:
     """Clean views of the feeds at one location.
@@ -73,15 +76,16 @@ class Shop:
         """The orders that may have too many lines for one task, judged from one column of the raw feed."""
         return huge_orders(self.feeds.read("order_detail"))
 
-    def shares(self, rule: SplitRule, window: int | None = None) -> DataFrame:
-        """Each sale's share of its order's payment. With a ``window``, only lines that came that close count."""
-        lines = self.lines().select("order_detail_id", "order_id", "sku_id", "seq", "arrived_at", "gross")
-        orders = self.orders().select("order_id", "order_arrived_at", "original_total_amount", "final_total_amount")
-        return split_sales(lines, orders, rule, self.huge_orders(), window)
+    def shares(self, rule: SplitRule) -> DataFrame:
+        """Each sale's share of its order's payment, however far apart line and order arrived."""
+        lines = self.lines().select(*_LINE_AMOUNTS)
+        return split_sales(lines, self.orders().select(*_ORDER_AMOUNTS), rule, self.huge_orders())
 
     def branded_live_sales(self) -> DataFrame:
         """The live sales with the share and the trademark that the streaming jobs give them."""
-        return enrich_lines(self.shares(SplitRule.LIVE, JOIN_WINDOW_SECONDS), self.feeds, names=["tm_name"])
+        branded = enrich_lines(self.lines().select(*_LINE_AMOUNTS, "sku_id"), self.feeds, names=["tm_name"])
+        lines, orders = branded.select(*_LINE_AMOUNTS, "tm_id", "tm_name"), self.orders().select(*_ORDER_AMOUNTS)
+        return split_sales(lines, orders, SplitRule.LIVE, self.huge_orders(), JOIN_WINDOW_SECONDS)
 
     def users(self) -> DataFrame:
         """The current users by ``user_id``."""

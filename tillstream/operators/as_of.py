@@ -1,5 +1,7 @@
 """Point-in-time lookups: each row meets the version of its key that was in force at its own time."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,20 @@ from tillstream.session import max_group_rows
 MAX_PROBED_VERSIONS = 256
 
 
-def histories_are_short(*keys: DataFrame) -> bool:
-    """Whether no key has many versions, given the key column of each of several histories. One job measures all."""
-    tagged = [history.toDF("key").withColumn("history", F.lit(index)) for index, history in enumerate(keys)]
-    return not _long_histories(union_all(*tagged)).count
+def histories_are_short(histories: Mapping[str, DataFrame]) -> bool:
+    """Whether no key has many versions in any of several histories, given by key column. One job measures all."""
+    keys = [history.select(F.lit(on).alias("history"), F.col(on).alias("key")) for on, history in histories.items()]
+    return not _long_histories(union_all(*keys)).count
+
+
+def with_all_known_on_arrival(
+    rows: DataFrame, histories: Mapping[str, DataFrame], known_short: bool = False
+) -> DataFrame:
+    """Apply :func:`as_known_on_arrival` for each of several histories, given by key column."""
+    known_short = known_short or histories_are_short(histories)
+    for on, history in histories.items():
+        rows = as_known_on_arrival(rows, history, on, known_short)
+    return rows
 
 
 def as_known_on_arrival(rows: DataFrame, history: DataFrame, on: str, known_short: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ WITH deliveries AS (
     UNION ALL BY NAME SELECT 'sku_info' AS feed, * FROM sku_info
 ),
 judged AS (
-    SELECT feed, make_timestamp(epoch_us(arrived_at))::DATE AS dt, seq = min(seq) OVER (PARTITION BY feed, id) AS is_first,
+    SELECT feed, make_timestamp(epoch_us(arrived_at))::DATE AS dt,
+        seq = min(seq) OVER (PARTITION BY feed, id) AS is_first,
         seq > min(seq) OVER (PARTITION BY content) AS is_repeat
     FROM (SELECT *, json_array(*COLUMNS(* EXCLUDE (seq, arrived_at))) AS content FROM deliveries)
 )

@@ -1,4 +1,5 @@
-SELECT CASE WHEN o.id IS NULL THEN 'no_order' WHEN l.arrived_at > o.arrived_at THEN 'line_late' ELSE 'order_late' END AS reason,
+SELECT CASE WHEN o.id IS NULL THEN 'no_order' WHEN l.arrived_at > o.arrived_at THEN 'line_late' ELSE 'order_late' END
+    AS reason,
     l.id, l.order_id, l.gross AS amount, (epoch_us(l.arrived_at) - epoch_us(o.arrived_at)) / 1000000 AS gap_seconds
 FROM first_lines l LEFT JOIN first_orders o ON o.id = l.order_id
 WHERE o.id IS NULL OR abs(gap_seconds) > 100

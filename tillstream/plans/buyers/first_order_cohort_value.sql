@@ -1,5 +1,6 @@
 WITH weekly AS (
-    SELECT user_id, final_total_amount, date_trunc('week', dt)::DATE AS week, min(week) OVER (PARTITION BY user_id) AS cohort_week
+    SELECT user_id, final_total_amount, date_trunc('week', dt)::DATE AS week,
+        min(week) OVER (PARTITION BY user_id) AS cohort_week
     FROM first_orders WHERE dt IS NOT NULL AND user_id IS NOT NULL
 ),
 sizes AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM weekly GROUP BY cohort_week)

@@ -6,7 +6,8 @@ WITH hits AS (
 facets AS (
     SELECT dt, 'gender' AS facet, gender_name AS name FROM hits
     UNION ALL
-    SELECT dt, 'age', CASE WHEN years < 20 THEN '20岁以下' WHEN years <= 30 THEN '20-30岁' WHEN years > 30 THEN '30岁以上' END
+    SELECT dt, 'age', CASE WHEN years < 20 THEN '20岁以下' WHEN years <= 30 THEN '20-30岁'
+        WHEN years > 30 THEN '30岁以上' END
     FROM hits
 )
 SELECT dt, facet, name, count(*) AS value, count(*) / sum(count(*)) OVER (PARTITION BY dt, facet) AS share

@@ -1,4 +1,6 @@
-WITH RECURSIVE links AS (SELECT DISTINCT common.mid, common.uid FROM start_log WHERE common.mid <> '' AND common.uid <> ''),
+WITH RECURSIVE links AS (
+    SELECT DISTINCT common.mid, common.uid FROM start_log WHERE common.mid <> '' AND common.uid <> ''
+),
 shared AS (FROM links QUALIFY count(*) OVER (PARTITION BY mid) <= 20),
 reach (uid, other) AS (
     SELECT uid, uid FROM links

@@ -26,7 +26,7 @@ def buyer_segments(spark: SparkSession, location: str, segments: int = 5, output
 
     The measures are taken as standardised logarithms, so a wholesale account doesn't claim a segment for itself.
     """
-    buyers = checkpoint(_buyer_measures(Shop(spark, location).buyer_orders()))
+    buyers = _buyer_measures(Shop(spark, location).buyer_orders())
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = [F.array(*map(aggregate, logs)) for aggregate in (F.avg, F.stddev_pop)]
     buyer_count, means, spreads = buyers.agg(F.count("*"), *moments).first()
@@ -43,11 +43,10 @@ def buyer_segments(spark: SparkSession, location: str, segments: int = 5, output
 
 
 def _buyer_measures(orders: DataFrame) -> DataFrame:
-    totals = orders.groupBy("user_id").agg(
-        F.max("dt").alias("last_dt"), F.count("*").alias("order_count"), money_sum("final_total_amount").alias("amount")
-    )
-    last_day = orders.agg(F.max("dt")).scalar()
-    return totals.withColumn("recency_days", F.datediff(last_day, "last_dt")).select("user_id", *MEASURES)
+    sums = [F.count("*").alias("order_count"), money_sum("final_total_amount").alias("amount")]
+    totals = checkpoint(orders.groupBy("user_id").agg(F.max("dt").alias("last_dt"), *sums))
+    last_day = totals.agg(F.max("last_dt")).first()[0]
+    return totals.withColumn("recency_days", F.datediff(F.lit(last_day), "last_dt")).select("user_id", *MEASURES)
 
 
 def _standardised(value: Column, mean: float, spread: float) -> Column:

@@ -59,7 +59,7 @@ def page_transitions(spark: SparkSession, location: str) -> DataFrame:
     steps = scan.earlier(scan.rows, previous=highest(F.struct("ts", "page"))).select(
         F.when(follows, F.col("previous.page")).alias("from_page"),
         F.col("page").alias("to_page"),
-        F.when(follows, paused / 1000).alias("seconds"),
+        F.when(follows, paused).alias("millis"),
     )
     moves = steps.groupBy("from_page", "to_page")
-    return moves.agg(F.count("*").alias("views"), F.avg("seconds").alias("mean_seconds"))
+    return moves.agg(F.count("*").alias("views"), (F.avg("millis") / 1000).alias("mean_seconds"))

@@ -7,7 +7,9 @@ fields AS (
     SELECT *, json_type(image, '/' || replace(replace(field, '~', '~0'), '/', '~1')) AS kind
     FROM (SELECT *, unnest(json_keys(image)) AS field FROM counted)
 )
-SELECT table_name, field, count(*) AS present, messages - count(*) AS absent, count(*) FILTER (kind = 'NULL') AS null_values,
-    count(*) FILTER (kind = 'VARCHAR') AS string_values, count(*) FILTER (kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS number_values,
+SELECT table_name, field, count(*) AS present, messages - count(*) AS absent,
+    count(*) FILTER (kind = 'NULL') AS null_values,
+    count(*) FILTER (kind = 'VARCHAR') AS string_values,
+    count(*) FILTER (kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS number_values,
     min(arrived) AS first_seen, max(arrived) AS last_seen
 FROM fields GROUP BY table_name, field, messages

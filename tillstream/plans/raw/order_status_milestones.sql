@@ -1,7 +1,8 @@
 WITH updates AS (
     SELECT row_id AS order_id, image ->> 'order_status' AS status, kind, epoch_ms(ts * 1000) AS moment, seq
     FROM changes
-    WHERE feed = 'object' AND tbl = 'order_info' AND kind IN ('insert', 'update') AND ts IS NOT NULL AND row_id IS NOT NULL
+    WHERE feed = 'object' AND tbl = 'order_info' AND kind IN ('insert', 'update') AND ts IS NOT NULL
+        AND row_id IS NOT NULL
 )
 SELECT order_id, last(status ORDER BY moment, seq) AS order_status, min(moment) FILTER (kind = 'insert') AS created_at,
     min(moment) FILTER (status = 'PAID') AS paid_at, min(moment) FILTER (status = 'SHIPPED') AS shipped_at,

@@ -7,5 +7,5 @@ steps AS (
     FROM page_views WINDOW device AS (PARTITION BY mid ORDER BY ts, page)
 )
 SELECT CASE WHEN paused <= 1800000 THEN previous END AS from_page, page AS to_page, count(*) AS views,
-    avg(paused / 1000) FILTER (paused <= 1800000) AS mean_seconds
+    avg(paused) FILTER (paused <= 1800000) / 1000 AS mean_seconds
 FROM steps GROUP BY ALL

@@ -11,7 +11,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.tillstream.maxGroupRows"
 MAX_BROADCAST_KEYS = "spark.tillstream.maxBroadcastKeys"
 
-# Tuning that streams also apply by themselves, wherever the session has no value of its own.
+# Tuning for new sessions and for all streams, used wherever the session has no value of its own.
 EXECUTION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
@@ -21,8 +21,7 @@ EXECUTION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_SESSION_DEFAULTS = {
-    **EXECUTION_DEFAULTS,
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,8 +37,16 @@ def build_session(
     app_name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session tuned for these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in still_unset(spark, EXECUTION_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -25,7 +25,8 @@ sales AS (
 user_versions AS (
     SELECT *, CASE WHEN gender = 'M' THEN '男' ELSE '女' END AS gender_name,
         floor((make_timestamp(epoch_us(arrived_at))::DATE - born) / 365) AS age,
-        CASE WHEN age < 20 THEN '20岁及以下' WHEN age <= 30 THEN '21岁到30岁' WHEN age > 30 THEN '30岁以上' END AS age_group
+        CASE WHEN age < 20 THEN '20岁及以下' WHEN age <= 30 THEN '21岁到30岁' WHEN age > 30 THEN '30岁以上' END
+            AS age_group
     FROM (
         SELECT *, CASE WHEN regexp_full_match(birthday, '\d{4}-\d\d-\d\d') THEN try_cast(birthday AS DATE) END AS born
         FROM user_info
@@ -82,7 +83,7 @@ split_steps AS (
 ),
 shares AS (
     SELECT split, order_id, id, gross, running_gross, took_remainder,
-        (CASE WHEN took_remainder THEN payment - paid_before ELSE proportional END::DECIMAL(20, 0) * 0.01)::DECIMAL(18, 2)
+        (if(took_remainder, payment - paid_before, proportional)::DECIMAL(20, 0) * 0.01)::DECIMAL(18, 2)
             AS final_detail_amount
     FROM (
         SELECT *, coalesce(list_reduce(
@@ -95,10 +96,10 @@ shares AS (
 ),
 live_wide AS (
     SELECT s.id AS order_detail_id, s.order_id, s.order_status, s.create_time, s.user_id, s.sku_id,
-        s.order_price AS sku_price, s.sku_num, s.sku_name, s.benefit_reduce_amount, s.original_total_amount, s.feight_fee,
-        s.final_total_amount, h.final_detail_amount, o.if_first_order, o.province_name, o.province_area_code,
-        o.user_age_group, o.user_gender, s.dt, l.spu_id, l.tm_id, l.category3_id, l.spu_name, l.tm_name,
-        l.category3_name, s.known_at
+        s.order_price AS sku_price, s.sku_num, s.sku_name, s.benefit_reduce_amount, s.original_total_amount,
+        s.feight_fee, s.final_total_amount, h.final_detail_amount, o.if_first_order, o.province_name,
+        o.province_area_code, o.user_age_group, o.user_gender, s.dt, l.spu_id, l.tm_id, l.category3_id, l.spu_name,
+        l.tm_name, l.category3_name, s.known_at
     FROM sales s
     JOIN shares h ON h.id = s.id AND h.split = 'live'
     JOIN order_facts o ON o.id = s.order_id
@@ -145,7 +146,8 @@ images AS (
 routed_images AS (
     FROM images
     WHERE feed = 'object' AND is_filled AND kind IS DISTINCT FROM 'delete' AND (
-        tbl IN ('order_detail', 'base_province', 'user_info', 'base_category3', 'base_trademark', 'spu_info', 'sku_info')
+        tbl IN ('order_detail', 'base_province', 'user_info', 'base_category3', 'base_trademark',
+            'spu_info', 'sku_info')
         OR (tbl = 'order_info' AND kind = 'insert')
     )
 ),

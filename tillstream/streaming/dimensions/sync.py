@@ -16,7 +16,7 @@ def start_dimension_sync(job: Job, feed: str) -> StreamingQuery:
     """Keep the table of one dimension feed current. Skus look their names up afresh in every micro-batch."""
 
     def upsert(batch: MicroBatch, changes: DataFrame) -> None:
-        batch.table(DIMENSIONS[feed]).upsert(dimension_rows(feed, changes, batch.source))
+        batch.table(DIMENSIONS[feed]).upsert(dimension_rows(feed, changes, batch.source, batch.narrow))
 
     return job.start(DIMENSIONS[feed].name, job.source.stream(feed), upsert)
 

@@ -29,7 +29,6 @@ class FirstCopies(NamedTuple):
     """The first copies that one micro-batch brought. ``rows`` has the stream's columns and ``REPLACES``."""
 
     rows: DataFrame
-    row_count: int
     replacements: int
 
 
@@ -53,7 +52,7 @@ def start_first_copies(
             # As a constant, the column lets the optimizer drop everything that deals with replaced copies.
             rows = rows.withColumn(REPLACES, F.lit(False))
         if row_count:
-            handle(batch, FirstCopies(rows, row_count, replacements))
+            handle(batch, FirstCopies(rows, replacements))
 
     rows_and_verdicts = _verdicts(stream, key, order).unionByName(stream, allowMissingColumns=True)
     return job.start(stage, rows_and_verdicts, handle_first_copies, output_mode="update")
@@ -65,7 +64,9 @@ def store_first_copies(batch: MicroBatch, table: StoredTable, rows: DataFrame, o
     Returns the rows that the table lacked or that beat the stored one, with ``REPLACES``.
     """
     key = table.spec.key
-    candidates = batch.keep(first_copy(rows, key, order))
+    candidates = first_copy(rows, key, order)
+    if table.last_version():
+        batch.keep(candidates)
     stored = table.lookup(candidates).select(*key, F.col(order).alias("_stored"))
     compared = attach(candidates, stored, key).withColumn(REPLACES, F.col("_stored").isNotNull())
     firsts = compared.where(~F.col(REPLACES) | (F.col(order) < F.col("_stored"))).drop("_stored")

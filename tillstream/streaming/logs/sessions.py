@@ -48,7 +48,7 @@ def device_sessions_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _extend_sessions(batch: MicroBatch, logs: DataFrame) -> None:
-    events = store_first_copies(batch, batch.state(_EVENTS), logs, order="is_view")
+    events = store_first_copies(batch, batch.state(_EVENTS), batch.keep(logs), order="is_view")
     # A replacement is a known event that has now turned out to be a start.
     spans = events.select(
         "mid",

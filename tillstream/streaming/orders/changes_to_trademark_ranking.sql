@@ -20,7 +20,8 @@ WITH parsed AS MATERIALIZED (
     FROM routed_images
 ),
 order_info AS (
-    SELECT seq, arrived_at, id, user_id, final_total_amount, original_total_amount, create_time, NULL::BIGINT AS province_id,
+    SELECT seq, arrived_at, id, user_id, final_total_amount, original_total_amount, create_time,
+        NULL::BIGINT AS province_id,
         unused AS order_status, unused AS benefit_reduce_amount, unused AS feight_fee
     FROM parsed WHERE tbl = 'order_info' AND id IS NOT NULL
 ),

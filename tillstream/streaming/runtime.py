@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.model.sales import SLOT_SECONDS
-from tillstream.session import EXECUTION_DEFAULTS, new_workspace, runs_in_one_process, session_settings
+from tillstream.operators.joins import matching
+from tillstream.operators.key_bounds import key_bounds
+from tillstream.session import EXECUTION_DEFAULTS, new_workspace, runs_in_one_process, session_settings, still_unset
 from tillstream.sources import kafka
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.folders import Folder
@@ -139,10 +141,8 @@ class Job:
             **self._partitions_of_one_process(),
         }
         # A stream copies the session's settings when it starts, so the caller's session ends up unchanged.
-        with _LAUNCHING:
-            unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-            with session_settings(self.spark, unset):
-                return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
+        with _LAUNCHING, session_settings(self.spark, still_unset(self.spark, defaults)):
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
     @contextmanager
     def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator["MicroBatch"]:
@@ -176,6 +176,11 @@ class MicroBatch:
         self.spark, self.id, self.version = job.spark, batch_id, version
         self._job, self._stage, self._cleanup = job, stage, cleanup
 
+    @property
+    def is_first(self) -> bool:
+        """Whether nothing came before this batch, which then usually holds the feed's whole history."""
+        return self.id == 0
+
     @property
     def source(self) -> Feeds | kafka.KafkaFeeds:
         """The input feeds as they are now, for dimension lookups."""
@@ -197,6 +202,13 @@ class MicroBatch:
         """Add typed records to a feed beside the topics."""
         self._job.topics.append(feed, records, self.version)
 
+    def narrow(self, history: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+        """The versions in a dimension's history that ``rows`` refer to. The rest is at most scanned, and once only."""
+        if self.is_first:
+            return history
+        key_count, bounds = key_bounds(rows.select(on))
+        return self.settle(matching(history.where(bounds), rows, on, key_count))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used several times, until the batch ends."""
         self._cleanup.callback(rows.unpersist)
