@@ -8,6 +8,7 @@ import pytest
 from tests.feed_files import at, message, write_feeds
 from tillstream.catalog import JOBS, QUERIES, TABLES
 from tillstream.cli import main
+from tillstream.sources.feeds import Feeds
 
 DAY = 86_400
 
@@ -84,7 +85,7 @@ def test_map_and_search(ask):
 
 def test_a_job_takes_parameters(spark, shop):
     main(["run", "replay", *locations(shop), "--set=feed=app_log", '--set=positions={"0": 1}'])
-    assert [row.seq for row in spark.read.parquet(f"{shop}/output/feeds/app_log.parquet/revision-*").collect()] == [2]
+    assert [row.seq for row in Feeds(spark, f"{shop}/output/feeds").read("app_log").collect()] == [2]
 
 
 def test_a_query_can_write_its_whole_result(spark, shop, tmp_path):
@@ -119,3 +120,9 @@ def test_a_mistake_ends_with_a_message(ask, capsys, parameters, complaint):
     with pytest.raises(SystemExit, match="2"):
         ask("totals", **parameters)
     assert complaint in capsys.readouterr().err
+
+
+def test_a_mistyped_folder_is_not_answered_with_zeros(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["ask", "totals", f"--tables={tmp_path}/mistyped", "--set=day=2024-03-01"])
+    assert "no tables at" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """What single streaming jobs do from one delivery to the next."""
 
+import json
 import time
 from dataclasses import replace
 from decimal import Decimal
@@ -12,9 +13,13 @@ from tests.compare import rows_of, unpack
 from tests.feed_files import message, write_feeds
 from tillstream.model.dimensions import DIMENSIONS
 from tillstream.model.facts import ORDER_FACT, ORDER_TOPIC
+from tillstream.model.logs import DAILY_ACTIVE
 from tillstream.sources.tables import StoredTable
 from tillstream.streaming.boards.trademark_report import publish_sales_history, start_trademark_report
+from tillstream.streaming.changes.routing import start_array_fanout, start_object_routing
 from tillstream.streaming.dimensions.sync import DIMENSION_SYNCS
+from tillstream.streaming.logs.daily_active import start_daily_active
+from tillstream.streaming.logs.sessions import SESSIONS, start_device_sessions
 from tillstream.streaming.orders.alerts import ALERTS, close_order_alerts, start_order_alerts
 from tillstream.streaming.orders.order_facts import start_order_facts
 from tillstream.streaming.readers import POSITIONS, reader_table, start_reader, start_replay
@@ -56,6 +61,34 @@ def test_old_output_with_new_state_is_refused(job, tmp_path):
         replace(job, state=f"{tmp_path}/other").run(sync_spus)
 
 
+def test_two_stages_can_publish_to_the_same_topic(job):
+    change = '{"table": "spu_info", "type": "insert", "data": %s}'
+    single, multiple = ([message(1, body=change % data)] for data in ('{"id": 1}', '[{"id": "2"}]'))
+    write_feeds(job.input, cdc_object_feed=single, cdc_array_feed=multiple)
+    job.run(start_object_routing, start_array_fanout)
+    assert rows_of(job.topics.read("ODS_SPU_INFO").select("key")) == [("1",), ("2",)]
+
+
+def test_a_late_log_joins_two_sessions_whatever_the_clock_says(job):
+    half_hour, clocks = 30 * 60 * 1000, (-(2**63), -1, 1_709_337_000_000, 2**63 - 1 - 60 * 60 * 1000)
+    for offsets in ((0, 2 * half_hour), (half_hour,)):
+        bodies = [json.dumps({"common": {"mid": "d"}, "ts": clock + offset}) for clock in clocks for offset in offsets]
+        write_feeds(job.input, app_log=[message(len(offsets) * 10 + n, body=body) for n, body in enumerate(bodies)])
+        job.run(start_device_sessions)
+    sessions = job.table(SESSIONS).read().select("first_ts", "last_ts", "event_count")
+    assert rows_of(sessions) == [(clock, clock + 2 * half_hour, 3) for clock in clocks]
+
+
+def test_starts_with_absurd_clocks_are_stored_under_their_day_once(job):
+    days = (-800_000, -141_430, -1, 3_000_000)
+    for delivery in range(2):
+        starts = [message(delivery * 10 + n, common={"mid": "d"}, ts=day * 86_400_000) for n, day in enumerate(days)]
+        write_feeds(job.input, start_log=starts)
+        job.run(start_daily_active)
+    stored = job.table(DAILY_ACTIVE).read().selectExpr("seq", "unix_date(dt)")
+    assert rows_of(stored) == list(enumerate(days))
+
+
 def test_a_job_leaves_the_settings_of_its_session_alone(job):
     session = job.spark.newSession()
     before = session.conf.getAll

@@ -16,6 +16,7 @@ from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT
 from tillstream.operators.paging import page_of
 from tillstream.plans.dashboard.headline import actives_by_hour, amount_by_hour, day_totals
 from tillstream.plans.dashboard.ranking import trademark_ranking
+from tillstream.sources.folders import Folder
 from tillstream.sources.tables import TableSpec
 
 REQUESTS = ("totals", "hourly", "trademarks", "provinces", "search")
@@ -28,6 +29,10 @@ class Dashboard:
     spark: SparkSession
     tables: str
 
+    def __post_init__(self):
+        if not Folder(self.spark, self.tables).exists():
+            raise FileNotFoundError(f"no tables at {self.tables}")
+
     def totals(self, day: str) -> DataFrame:
         """A day's active devices, new devices and order amount."""
         return day_totals(self._read(DAILY_ACTIVE), self._read(ORDER_WIDE), day)

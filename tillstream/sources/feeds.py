@@ -20,10 +20,13 @@ _SUFFIX = ".parquet"
 
 
 class Feeds:
-    """The feeds at one location. ``batch_limit`` is the most files a stream takes per micro-batch."""
+    """The feeds at one location. ``batch_limit`` is the most files a stream takes per micro-batch.
 
-    def __init__(self, spark: SparkSession, location: str, batch_limit: int | None = None):
-        self.spark, self.batch_limit = spark, batch_limit
+    Each ``writer`` has its own revisions, so several can add to the same feed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, batch_limit: int | None = None, writer: str = "load"):
+        self.spark, self.batch_limit, self.writer = spark, batch_limit, writer
         self.root = Folder(spark, location)
 
     def read(self, name: str, record: str | None = None) -> DataFrame:
@@ -54,7 +57,7 @@ class Feeds:
     def append(self, name: str, rows: DataFrame, revision: int) -> None:
         """Add rows to one feed, unless this revision was added before."""
         rows = rows.to(struct_of(feed_schema(name)))
-        self._folder(name).write_once(_entry(revision), rows.write.parquet)
+        self._folder(name).write_once(self._entry(revision), rows.write.parquet)
 
     def publish(self, messages: DataFrame, revision: int, in_order: Sequence[str] = ()) -> None:
         """Send each message to the feed that its ``topic`` column names, in one pass over the data.
@@ -69,7 +72,10 @@ class Feeds:
             addressed.write.partitionBy("feed").parquet(draft.path)
             written = [name.removeprefix("feed=") for name in draft.names() if name.startswith("feed=")]
             for name in sorted(written, key=lambda topic: in_order.index(topic) if topic in in_order else -1):
-                self._folder(name).adopt(draft / f"feed={name}", _entry(revision))
+                self._folder(name).adopt(draft / f"feed={name}", self._entry(revision))
+
+    def _entry(self, revision: int) -> str:
+        return f"{self.writer}-{revision:016d}"
 
     def _folder(self, name: str) -> Folder:
         return self.root / f"{name}{_SUFFIX}"
@@ -89,7 +95,3 @@ def message_of(topic: str, key: str, columns: Sequence[str]) -> list[Column]:
     record = F.struct(*columns)
     address = [F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key")]
     return [*address, F.to_json(record).alias("body"), record.alias("record")]
-
-
-def _entry(revision: int) -> str:
-    return f"revision-{revision:016d}"

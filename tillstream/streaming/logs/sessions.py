@@ -75,5 +75,11 @@ def _within_reach(events: DataFrame) -> Column:
     days = ranges.take(_MAX_PUSHED_DAYS + 1)
     condition = F.lit(len(days) > _MAX_PUSHED_DAYS)
     for day in days:
-        condition |= (F.col("last_ts") >= day.start) & (F.col("first_ts") <= day.end)
+        ends_late_enough = (F.col("last_ts") >= day.start) & _is_not_before(F.col("last_dt"), day.start)
+        condition |= ends_late_enough & (F.col("first_ts") <= day.end)
     return condition
+
+
+def _is_not_before(day: Column, millis: int) -> Column:
+    """Lets the scan skip earlier partitions. A clock beyond the calendar has no day, and rules nothing out."""
+    return F.coalesce(day >= day_of_millis(F.lit(millis)), F.lit(True))

@@ -73,10 +73,15 @@ class Job:
         feeds = kafka.KafkaFeeds if self.input.startswith(kafka.SCHEME) else Feeds
         return feeds(self.spark, self.input, self.batch_limit)
 
+    @property
+    def topics_location(self) -> str:
+        """The folder of the feeds that the job's stages publish."""
+        return f"{self.output}/feeds"
+
     @property
     def topics(self) -> Feeds:
         """The feeds that the job's stages publish."""
-        return Feeds(self.spark, f"{self.output}/feeds", self.batch_limit)
+        return Feeds(self.spark, self.topics_location, self.batch_limit)
 
     def table(self, spec: TableSpec) -> StoredTable:
         """One of the job's output tables."""
@@ -175,6 +180,7 @@ class MicroBatch:
     def __init__(self, job: Job, stage: str, batch_id: int, version: int, cleanup: ExitStack):
         self.spark, self.id, self.version = job.spark, batch_id, version
         self._job, self._stage, self._cleanup = job, stage, cleanup
+        self._topics = Feeds(job.spark, job.topics_location, writer=stage)
 
     @property
     def is_first(self) -> bool:
@@ -196,11 +202,11 @@ class MicroBatch:
 
     def publish(self, messages: DataFrame, in_order: Sequence[str] = ()) -> None:
         """Send messages to the topics that they name."""
-        self._job.topics.publish(messages, self.version, in_order)
+        self._topics.publish(messages, self.version, in_order)
 
     def append(self, feed: str, records: DataFrame) -> None:
         """Add typed records to a feed beside the topics."""
-        self._job.topics.append(feed, records, self.version)
+        self._topics.append(feed, records, self.version)
 
     def narrow(self, history: DataFrame, rows: DataFrame, on: str) -> DataFrame:
         """The versions in a dimension's history that ``rows`` refer to. The rest is at most scanned, and once only."""
