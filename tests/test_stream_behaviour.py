@@ -9,12 +9,15 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import rows_of, unpack
+from tests.awkward_shop import awkward_feeds
+from tests.compare import assert_as_defined, rows_of, unpack
 from tests.feed_files import message, write_feeds
 from tillstream.model.dimensions import DIMENSIONS
 from tillstream.model.facts import ORDER_FACT, ORDER_TOPIC
 from tillstream.model.logs import DAILY_ACTIVE
+from tillstream.sources.folders import Folder
 from tillstream.sources.tables import StoredTable
+from tillstream.streaming.boards.order_totals import BUYER_STATE, buyer_state_stream, start_buyer_state
 from tillstream.streaming.boards.trademark_report import publish_sales_history, start_trademark_report
 from tillstream.streaming.changes.routing import start_array_fanout, start_object_routing
 from tillstream.streaming.dimensions.sync import DIMENSION_SYNCS
@@ -61,6 +64,21 @@ def test_old_output_with_new_state_is_refused(job, tmp_path):
         replace(job, state=f"{tmp_path}/other").run(sync_spus)
 
 
+def test_a_batch_survives_losing_its_cached_rows_and_running_its_state_again(job, awkward, monkeypatch):
+    """As after the loss of an executor, the stateful step is computed anew within the same micro-batch."""
+    adopt, feeds = Folder.adopt, awkward_feeds()
+
+    def adopt_and_lose_the_cache(*arguments) -> None:
+        adopt(*arguments)
+        job.spark.catalog.clearCache()
+
+    monkeypatch.setattr(Folder, "adopt", adopt_and_lose_the_cache)
+    for half in range(2):
+        write_feeds(job.input, order_info=feeds["order_info"][half::2])
+        job.run(start_buyer_state)
+    assert_as_defined(job.table(BUYER_STATE).read().drop("first_seq", "last_seq"), awkward, buyer_state_stream)
+
+
 def test_two_stages_can_publish_to_the_same_topic(job):
     change = '{"table": "spu_info", "type": "insert", "data": %s}'
     single, multiple = ([message(1, body=change % data)] for data in ('{"id": 1}', '[{"id": "2"}]'))

@@ -42,15 +42,6 @@ def _take_in(batch: MicroBatch, messages: DataFrame) -> None:
     receipts = batch.state(_RECEIPTS)
     repeated = receipts.lookup(messages.withColumn("log_date", utc_day("arrived_at")), on=["log_date", "seq"])
     logs = batch.keep(route_logs(without(messages, repeated, "seq")))
-    batch.table(LOG_ARCHIVE).append(archive_lines(logs))
-    batch.publish(
-        logs.select(
-            "seq",
-            "arrived_at",
-            "shard",
-            F.concat(F.lit(LOG_TOPIC_PREFIX), "route").alias("topic"),
-            F.col("mid").alias("key"),
-            "body",
-        )
-    )
-    receipts.append(logs)
+    topic = F.concat(F.lit(LOG_TOPIC_PREFIX), "route").alias("topic")
+    batch.publish(logs.select("seq", "arrived_at", "shard", topic, F.col("mid").alias("key"), "body"))
+    batch.together(lambda: batch.table(LOG_ARCHIVE).append(archive_lines(logs)), lambda: receipts.append(logs))

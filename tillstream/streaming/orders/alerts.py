@@ -67,8 +67,7 @@ def _judge_due_orders(batch: MicroBatch, orders: Arrivals, lines: Arrivals) -> N
         orders.earlier(order_ids(lines.new, lines.displaced), (-_DISTANT, before)),
     )
     _raise_alerts(batch, due, orders.displaced, lines)
-    orders.save()
-    lines.save()
+    batch.together(orders.save, lines.save)
     progress.replace(batch.spark.range(1).select(F.lit(batch.id), F.lit(until)).toDF(*_PROGRESS.column_names))
 
 

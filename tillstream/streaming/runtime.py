@@ -2,9 +2,11 @@
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -208,6 +210,13 @@ class MicroBatch:
         """Add typed records to a feed beside the topics."""
         self._topics.append(feed, records, self.version)
 
+    def together(self, *writes: Callable[[], object]) -> None:
+        """Do writes that don't depend on each other at the same time, since small ones mostly wait for storage."""
+        with ThreadPoolExecutor(len(writes)) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+        for write in started:
+            write.result()
+
     def narrow(self, history: DataFrame, rows: DataFrame, on: str) -> DataFrame:
         """The versions in a dimension's history that ``rows`` refer to. The rest is at most scanned, and once only."""
         if self.is_first:
