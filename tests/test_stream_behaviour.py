@@ -10,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_feeds
-from tests.compare import assert_as_defined, rows_of, unpack
-from tests.feed_files import message, write_feeds
+from tests.compare import assert_as_defined, frame, rows_of, unpack
+from tests.feed_files import at, message, write_feeds
 from tillstream.model.dimensions import DIMENSIONS
-from tillstream.model.facts import ORDER_FACT, ORDER_TOPIC
+from tillstream.model.facts import LINE_TOPIC, ORDER_FACT, ORDER_TOPIC
 from tillstream.model.logs import DAILY_ACTIVE
+from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT, sale_messages
+from tillstream.sources.feeds import message_of
 from tillstream.sources.folders import Folder
+from tillstream.sources.schemas import ADD, ENVELOPE, RETRACT
 from tillstream.sources.tables import StoredTable
 from tillstream.streaming.boards.order_totals import BUYER_STATE, buyer_state_stream, start_buyer_state
 from tillstream.streaming.boards.trademark_report import publish_sales_history, start_trademark_report
@@ -25,6 +28,7 @@ from tillstream.streaming.logs.daily_active import start_daily_active
 from tillstream.streaming.logs.sessions import SESSIONS, start_device_sessions
 from tillstream.streaming.orders.alerts import ALERTS, close_order_alerts, start_order_alerts
 from tillstream.streaming.orders.order_facts import start_order_facts
+from tillstream.streaming.orders.wide import start_order_wide
 from tillstream.streaming.readers import POSITIONS, reader_table, start_reader, start_replay
 
 FEED = "cdc_object_feed"
@@ -124,6 +128,18 @@ def test_an_earlier_order_of_the_same_slot_takes_the_flag_and_the_loser_is_revis
     assert rows_of(published) == [(1, "add", "1"), (1, "revise", "0"), (2, "add", "1"), (3, "add", "0")]
 
 
+def test_a_line_from_outside_the_join_window_leaves_its_orders_wide_rows_alone(job):
+    def publish(revision: int, topic: str, columns: str, row: tuple) -> None:
+        fact = frame(job.spark, f"{ENVELOPE}, id bigint, {columns}", [row])
+        job.topics.publish(fact.select("seq", "arrived_at", *message_of(topic, "id", fact.columns[2:])), revision)
+
+    publish(1, ORDER_TOPIC, "user_id bigint", (1, at(0), 1, 7))
+    joined, far_earlier, its_first_copy = (10, at(0), 1, 1), (5, at(-1000), 2, 1), (4, at(-2000), 2, 1)
+    for revision, line in enumerate((joined, far_earlier, its_first_copy)):
+        publish(revision, LINE_TOPIC, "order_id bigint", line)
+        assert rows_of(job.run(start_order_wide).table(ORDER_WIDE).read().select("order_detail_id")) == [(1,)]
+
+
 def test_an_alert_waits_for_the_deadline_and_survives_a_late_line(job):
     def alerts_after(*stages, **feeds) -> list[tuple]:
         write_feeds(job.input, **feeds)
@@ -146,6 +162,15 @@ def test_the_report_can_print_a_preview_of_its_input(job, capsys):
     assert "|7.75" in capsys.readouterr().out
 
 
+def test_the_report_takes_a_retraction_before_the_sale_that_it_retracts(job):
+    columns = "seq bigint, order_id bigint, known_at timestamp, final_detail_amount decimal(18,2)"
+    for revision, (action, amount) in enumerate(((RETRACT, 5), (ADD, 3), (ADD, 5))):
+        sale = frame(job.spark, columns, [(amount, 1, at(0), Decimal(amount))])
+        job.topics.publish(sale_messages(sale, action), revision)
+        job.run(start_trademark_report)
+    assert rows_of(job.table(TRADEMARK_REPORT).read().select("line_count", "amount")) == [(1, 3)]
+
+
 def test_a_replay_starts_after_given_positions_and_then_prefers_saved_ones(job, tmp_path):
     deliver(job, 10, 11, 12, 20, 21)
     job.run(partial(start_replay, feed=FEED, positions={0: 10, 2: 12}))

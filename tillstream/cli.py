@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -72,6 +73,8 @@ def _run(options: argparse.Namespace) -> None:
         steps = (_with_parameters(steps[0], options.parameters, supplied=1),)
     elif options.parameters:
         raise ValueError(f"{options.name} takes no parameters")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     spark = build_session(options.name)
     Job(spark, options.input, options.output, options.state, options.follow, options.batch_limit).run(*steps)
 
@@ -89,7 +92,7 @@ def _ask(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the parts of a stopped job's table, and print the folders that new readers no longer need."""
+    """Merge a table's parts once its job has caught up and stopped, and print the folders no longer needed."""
     table = TABLES[options.name].at(build_session("compact"), options.tables)
     for folder in table.compact().superseded():
         print(folder)

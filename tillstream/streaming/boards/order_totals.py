@@ -10,8 +10,9 @@ from tillstream.model.sales import JOIN_WINDOW_SECONDS, SLOT_SECONDS
 from tillstream.operators.joins import attach
 from tillstream.operators.key_bounds import key_bounds
 from tillstream.sources.tables import TableSpec
+from tillstream.streaming.micro_batch import MicroBatch
 from tillstream.streaming.rollup import Additions, Rollup, start_additions
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.runtime import Job
 
 BUYER_STATE = TableSpec(
     "buyer_state",

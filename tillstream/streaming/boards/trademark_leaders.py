@@ -10,8 +10,9 @@ from tillstream.model.dimensions import with_current_names
 from tillstream.operators.joins import attach, union_all, without
 from tillstream.operators.versions import latest_version
 from tillstream.sources.tables import TableSpec
+from tillstream.streaming.micro_batch import MicroBatch
 from tillstream.streaming.rollup import Additions, Rollup, start_additions
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.runtime import Job
 
 BOARD_PLACES = 5
 

@@ -1,6 +1,7 @@
 """Routing of captured database changes to one topic per source table."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from tillstream.model.changes import (
     table_topic,
     warehouse_changes,
 )
+from tillstream.model.dimensions import DIMENSIONS
 from tillstream.operators.joins import union_all
 from tillstream.sources.records import typed_records
 from tillstream.sources.schemas import SHOP_TABLES
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.micro_batch import MicroBatch
+from tillstream.streaming.runtime import Job
 
 # Dimensions are written before facts and listed after them, so a fact never overtakes what describes it.
 _TOPICS_IN_ORDER = [table_topic(table) for table in SHOP_TABLES]
@@ -63,6 +66,10 @@ def _forward(batch: MicroBatch, messages: DataFrame) -> None:
 
 def _parse_records(batch: MicroBatch, messages: DataFrame) -> None:
     present = batch.keep(messages).agg(F.collect_set("topic")).first()[0]
-    for table in SHOP_TABLES:
-        if table_topic(table) in present:
-            batch.append(table, typed_records(messages.where(F.col("topic") == table_topic(table)), table))
+    tables = [table for table in SHOP_TABLES if table_topic(table) in present]
+
+    def parse(table: str) -> None:
+        batch.append(table, typed_records(messages.where(F.col("topic") == table_topic(table)), table))
+
+    batch.together(*[partial(parse, table) for table in tables if table in DIMENSIONS])
+    batch.together(*[partial(parse, table) for table in tables if table not in DIMENSIONS])

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.joins import attach
 from tillstream.operators.versions import first_copy
 from tillstream.sources.tables import StoredTable
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.micro_batch import MicroBatch
+from tillstream.streaming.runtime import Job
 
 # True for a row that beats a copy from an earlier batch, as when a feed is read out of order. The job must then
 # undo what that copy did.

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.model.logs import DAILY_ACTIVE, START_TOPIC, device_starts, parse_starts
 from tillstream.streaming.first_copies import store_first_copies
 from tillstream.streaming.logs.intake import start_log_intake
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.micro_batch import MicroBatch
+from tillstream.streaming.runtime import Job
 
 
 def start_daily_active(job: Job) -> StreamingQuery:

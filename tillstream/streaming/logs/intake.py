@@ -8,7 +8,8 @@ from tillstream.functions.times import utc_day
 from tillstream.model.logs import LOG_ARCHIVE, LOG_TOPIC_PREFIX, REJECTED, archive_lines, route_logs
 from tillstream.operators.joins import without
 from tillstream.sources.tables import TableSpec
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.micro_batch import MicroBatch
+from tillstream.streaming.runtime import Job
 
 # Copies of a log share its day and seq, so checking for them reads next to nothing, and needs no state store.
 _RECEIPTS = TableSpec("receipts", "seq bigint, log_date date", partition_by="log_date")

@@ -11,7 +11,8 @@ from tillstream.operators.json_bodies import with_document
 from tillstream.operators.sessions import merge_sessions
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.first_copies import REPLACES, store_first_copies
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.micro_batch import MicroBatch
+from tillstream.streaming.runtime import Job
 
 SESSIONS = TableSpec(
     "device_sessions",

@@ -11,8 +11,9 @@ from tillstream.operators.joins import attach, union_all, without
 from tillstream.sources.feeds import message_of
 from tillstream.sources.schemas import ADD, RETRACT
 from tillstream.sources.tables import TableSpec
+from tillstream.streaming.micro_batch import MicroBatch
 from tillstream.streaming.orders.arrivals import Arrivals, no_order_amounts, order_ids, start_order_amounts
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.runtime import Job
 
 ALERT_TOPIC = "ALERT_INCOMPLETE_ORDER"
 

@@ -12,7 +12,8 @@ from tillstream.operators.joins import union_all
 from tillstream.sources.folders import Folder
 from tillstream.sources.schemas import feed_schema
 from tillstream.sources.tables import VERSIONS_PER_BATCH, TableSpec
-from tillstream.streaming.runtime import Job, MicroBatch
+from tillstream.streaming.micro_batch import MicroBatch
+from tillstream.streaming.runtime import Job
 
 START_POLICIES = ("earliest", "latest")
 

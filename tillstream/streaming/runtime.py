@@ -1,25 +1,23 @@
 """What every streaming job needs: its locations, its checkpoint, and repeatable micro-batches."""
 
+import logging
 import threading
+import time
+import zlib
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.model.sales import SLOT_SECONDS
-from tillstream.operators.joins import matching
-from tillstream.operators.key_bounds import key_bounds
 from tillstream.session import EXECUTION_DEFAULTS, new_workspace, runs_in_one_process, session_settings, still_unset
 from tillstream.sources import kafka
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.folders import Folder
-from tillstream.sources.schemas import no_rows
 from tillstream.sources.tables import StoredTable, TableSpec, batch_version
+from tillstream.streaming.micro_batch import MicroBatch
 
 # A stage starts a stream, or does a piece of batch work and returns nothing.
 Stage = Callable[["Job"], StreamingQuery | None]
@@ -45,6 +43,8 @@ _LOCAL_STATE_DEFAULTS = {
 
 _LAUNCHING = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Job:
@@ -122,7 +122,7 @@ class Job:
         self,
         stage: str,
         stream: DataFrame,
-        handle: Callable[["MicroBatch", DataFrame], None],
+        handle: Callable[[MicroBatch, DataFrame], None],
         output_mode: str = "append",
         first_batch: int = 0,
     ) -> StreamingQuery:
@@ -133,8 +133,10 @@ class Job:
         self._claim_output(stage, takes_over=first_batch > 0)
 
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
             with self.micro_batch(stage, first_batch + batch_id, rows.sparkSession) as batch:
                 handle(batch, rows)
+            _log.info("%s finished micro-batch %d in %.1f s", stage, batch.id, time.monotonic() - started)
 
         return self.launch(stage, stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 
@@ -147,16 +149,27 @@ class Job:
             **(_LOCAL_STATE_DEFAULTS if checkpoint.is_local() else {}),
             **self._partitions_of_one_process(),
         }
+        # The name shows in Spark's logs and metrics. The suffix tells apart the same stage of several jobs.
+        named = writer.queryName(f"{stage}_{zlib.crc32(self.state.encode()):08x}")
         # A stream copies the session's settings when it starts, so the caller's session ends up unchanged.
         with _LAUNCHING, session_settings(self.spark, still_unset(self.spark, defaults)):
-            return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
+            return named.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
     @contextmanager
-    def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator["MicroBatch"]:
+    def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator[MicroBatch]:
         """The scope of one micro-batch. A ``step`` above 0 numbers follow-up work after that batch."""
         # Spark turns adaptive execution off for stateful streams; the batch work here needs its skew handling.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), ExitStack() as cleanup:
-            yield MicroBatch(replace(self, spark=spark), stage, batch_id, batch_version(batch_id) + step, cleanup)
+            yield MicroBatch(
+                spark,
+                batch_id,
+                version=batch_version(batch_id) + step,
+                source=replace(self, spark=spark).source,
+                topics=Feeds(spark, self.topics_location, writer=stage),
+                tables_location=self.output,
+                state_location=f"{self.state}/{stage}",
+                cleanup=cleanup,
+            )
 
     def _partitions_of_one_process(self) -> dict[str, str]:
         """Each partition has a state store of its own, so one machine should have no more of them than cores."""
@@ -170,74 +183,3 @@ class Job:
             raise ValueError(f"{stage} wrote to {self.output} with another state location than {self.state}")
         checkpoint.create()
         claim.create()
-
-
-class MicroBatch:
-    """One micro-batch's access to tables and feeds.
-
-    Tables show their content from before the batch, and each write is tied to the batch's number. If the batch
-    is repeated after a failure, it computes the same rows and completes only the writes that are missing.
-    """
-
-    def __init__(self, job: Job, stage: str, batch_id: int, version: int, cleanup: ExitStack):
-        self.spark, self.id, self.version = job.spark, batch_id, version
-        self._job, self._stage, self._cleanup = job, stage, cleanup
-        self._topics = Feeds(job.spark, job.topics_location, writer=stage)
-
-    @property
-    def is_first(self) -> bool:
-        """Whether nothing came before this batch, which then usually holds the feed's whole history."""
-        return self.id == 0
-
-    @property
-    def source(self) -> Feeds | kafka.KafkaFeeds:
-        """The input feeds as they are now, for dimension lookups."""
-        return self._job.source
-
-    def table(self, spec: TableSpec) -> StoredTable:
-        """An output table. The batch may write to it once."""
-        return StoredTable(spec, self.spark, self._job.output, self.version, self.settle)
-
-    def state(self, spec: TableSpec) -> StoredTable:
-        """A working table of the stage. The batch may write to it once."""
-        return StoredTable(spec, self.spark, f"{self._job.state}/{self._stage}", self.version, self.settle)
-
-    def publish(self, messages: DataFrame, in_order: Sequence[str] = ()) -> None:
-        """Send messages to the topics that they name."""
-        self._topics.publish(messages, self.version, in_order)
-
-    def append(self, feed: str, records: DataFrame) -> None:
-        """Add typed records to a feed beside the topics."""
-        self._topics.append(feed, records, self.version)
-
-    def together(self, *writes: Callable[[], object]) -> None:
-        """Do writes that don't depend on each other at the same time, since small ones mostly wait for storage."""
-        with ThreadPoolExecutor(len(writes)) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
-        for write in started:
-            write.result()
-
-    def narrow(self, history: DataFrame, rows: DataFrame, on: str) -> DataFrame:
-        """The versions in a dimension's history that ``rows`` refer to. The rest is at most scanned, and once only."""
-        if self.is_first:
-            return history
-        key_count, bounds = key_bounds(rows.select(on))
-        return self.settle(matching(history.where(bounds), rows, on, key_count))
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that are used several times, until the batch ends."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
-
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Compute rows now, into a scratch table that lasts until the batch ends.
-
-        Unlike a cache this cuts their lineage, so plans built on several lookups stay small. If there are no rows,
-        later plans lose the branches for them altogether.
-        """
-        scratch = self._cleanup.enter_context(Folder(self.spark, f"{self._job.state}/{self._stage}").draft())
-        # A partitioned write of no rows makes no file, which saves counting them.
-        rows.withColumn("present", F.lit(True)).write.partitionBy("present").parquet(scratch.path)
-        if not scratch.has_data():
-            return no_rows(self.spark, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(f"{scratch.path}/present=true")
