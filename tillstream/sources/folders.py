@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that the session fills in."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def is_local(self) -> bool:
         """Whether the path is on a mounted disk rather than in HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
