@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.llm.ragged import run_offsets
+from tillstream.operators.joins import broadcast_if_few
 from tillstream.session import materialize, session_settings
 
 Columns = Mapping[str, Any]
@@ -79,6 +80,11 @@ def look_up(rows: DataFrame, other: DataFrame, keys: Mapping[str, Column], into:
     return rows.join(other.select(F.struct("*").alias(into)), same_key, how)
 
 
+def without_rows(rows: DataFrame, stored: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """The rows for which :func:`look_up` finds nothing in a stored table. If that is small, they are not shuffled."""
+    return look_up(rows, broadcast_if_few(stored.select(*keys), stored.count()), keys, unused_name(), "left_anti")
+
+
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_column{uuid.uuid4().int}"
@@ -90,10 +96,10 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def bounded_sample(rows: DataFrame, key: Column, size: int, row_count: int) -> DataFrame:
-    """At most ``size`` of about ``row_count`` rows, chosen by a hash of ``key`` and so the same on every run."""
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52))
-    return rows.where(draw < min(1.0, 2 * size / max(row_count, 1)) * (1 << 52)).orderBy(draw).limit(size)
+def sample_texts(docs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct texts, chosen by their hashes and so the same on every run."""
+    draw, share = F.pmod(F.xxhash64("text"), F.lit(1 << 52)), 2 * size / max(docs.count(), 1)
+    return docs.select(whole_text().alias("text")).where(draw < share * (1 << 52)).distinct().orderBy(draw).limit(size)
 
 
 def arrow_schema_of(schema: str) -> pa.Schema:

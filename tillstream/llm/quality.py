@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.frames import Columns, annotate, store
 from tillstream.llm.ragged import Ragged
-from tillstream.llm.words import GOLDEN, Vocabulary, Words, byte_class, fingerprints, windows
+from tillstream.llm.words import GOLDEN, UTF8_CONTINUATION, Vocabulary, Words, byte_class, fingerprints, windows
 
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _LINE_END = byte_class(rb"\n")
-_UTF8_CONTINUATION = byte_class(rb"[\x80-\xBF]")
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{name} long" for name in _COUNTS) + ", n_bytes long, ratio double, chunk_ratios array<float>"
@@ -108,7 +107,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> Columns:
     word_bytes = words.per_text(words.ends - words.starts).sums()
     return {
         "n_words": words.counts(),
-        "word_chars": word_bytes - words.places_of(_UTF8_CONTINUATION).sizes(),
+        "word_chars": word_bytes - words.places_of(UTF8_CONTINUATION).sizes(),
         "n_symbols": words.places_of(_SYMBOLS).sizes(),
         "n_dup_lines": _repeated_lines(words),
         "n_repeat_words": _repeated_words(words.hashes(), rules.repeat_window),

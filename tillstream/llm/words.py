@@ -23,6 +23,7 @@ def byte_class(pattern: bytes) -> bytes:
 
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+UTF8_CONTINUATION = byte_class(rb"[\x80-\xBF]")
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,13 @@ class Words:
         offsets = np.searchsorted(places, self.text_offsets)
         return Ragged(places[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def code_points(self, places: np.ndarray) -> np.ndarray:
+        """For places in ``data``, how many code points of their text come before them."""
+        continuations = self.places_of(UTF8_CONTINUATION)
+        texts = np.searchsorted(self.text_offsets, places, side="right") - 1
+        skipped = np.searchsorted(continuations.values, places) - continuations.offsets[texts]
+        return places - self.text_offsets[texts] - skipped
+
 
 class Vocabulary:
     """Numbers a set of fingerprints from 1. Any other fingerprint has the number 0."""
@@ -134,3 +142,13 @@ def windows(hashes: np.ndarray, width: int, given_width: int = 1) -> np.ndarray:
 def ordered_terms(hashes: Ragged) -> Ragged:
     """Terms whose sum over the first words of a text is a fingerprint of those words in their order."""
     return hashes.with_values(mix(hashes.values + hashes.positions() * GOLDEN))
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    """The fingerprints of each text's distinct shingles, sorted."""
+    hashes = Words.of(texts, lower=True).hashes()
+    shingles, is_whole = windows(hashes.values, width).copy(), hashes.remaining() >= width
+    short = np.flatnonzero((hashes.sizes() > 0) & (hashes.sizes() < width))
+    shingles[hashes.offsets[short]] = ordered_terms(hashes.take(short)).sums()
+    is_whole[hashes.offsets[short]] = True
+    return hashes.with_values(shingles).where(is_whole).distinct()
