@@ -1,0 +1,41 @@
+"""A Bloom filter of bounded size that Spark builds and tasks consult."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# 32 MB. Beyond some millions of keys the filter lets more through; it never loses one.
+_MAX_CELLS = 1 << 22
+_MIN_CELLS = 1 << 16
+# A key sets one bit of its cell for each of these six-bit fields.
+_FIELDS = (34, 40, 46, 52, 58)
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """Keys are 64-bit fingerprints. All bits of a key lie in one cell, so that a test costs one memory access."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "BloomFilter":
+        """The filter of a frame's only column."""
+        size = min(max(1 << keys.count().bit_length(), _MIN_CELLS), _MAX_CELLS)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _FIELDS))
+        by_cell = keys.toDF("key").groupBy(F.col("key").bitwiseAND(size - 1).alias("cell"))
+        filled = by_cell.agg(F.bit_or(bits).alias("bits")).toArrow()
+        cells = np.zeros(size, np.int64)
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """True for every key of the filter, and for few others."""
+        cells = self.cells[keys & len(self.cells) - 1]
+        likely = np.flatnonzero(cells)
+        for field in _FIELDS:
+            likely = likely[cells[likely] >> (keys[likely] >> field & 63) & 1 == 1]
+        held = np.zeros(len(keys), bool)
+        held[likely] = True
+        return held
