@@ -7,9 +7,19 @@ and ``pages`` (page_id, url, html).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.decontamination.leaks import flag_contaminated
 from tillstream.llm.language import identify_languages, learn_profiles
 from tillstream.llm.licenses.scan import scan_licenses
+from tillstream.llm.mixing import mix_sources
+from tillstream.llm.near_duplicates import Likeness, group_near_duplicates
+from tillstream.llm.pii.detection import find_personal_data, fit_tagger
+from tillstream.llm.pii.patterns import FORMATTED_KINDS
 from tillstream.llm.quality import assess_quality
+from tillstream.llm.substrings.removal import remove_repeats
+from tillstream.llm.toxicity.classifier import fit_toxicity, score_toxicity
+from tillstream.llm.warc.reader import index_archive
+from tillstream.llm.warc.writer import write_archive
+from tillstream.session import new_workspace
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -22,6 +32,34 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group of those linked by a similarity of 0.85, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, location, "documents"), Likeness(threshold=0.85))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
+    return flag_contaminated(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document has personal data, with counts and a digest of the kinds that have a fixed format."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(docs, fit_tagger(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORMATTED_KINDS],
+        F.sha2(listed(of_kinds(*FORMATTED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_licenses(spark: SparkSession, location: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return scan_licenses(read_table(spark, location, "documents").select("doc_id", "text")).drop("text")
@@ -37,3 +75,29 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
     return assess_quality(read_table(spark, location, "documents"))
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's probability of being toxic, by the labels of the documents that are not held out."""
+    docs = read_table(spark, location, "documents")
+    model = fit_toxicity(docs, read_table(spark, location, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """How many words each document loses to passages of 50 words that an earlier one has, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, location, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, location: str) -> DataFrame:
+    """Which documents a mixture as large as the corpus reads, how often and when, once its sources are evened out."""
+    return mix_sources(read_table(spark, location, "documents").select("doc_id", "source", "text")).drop("text")
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write the pages to a new archive in the shared folder, and list them as read back from it."""
+    archive = new_workspace(spark, "archive")
+    write_archive(read_table(spark, location, "pages"), archive)
+    return index_archive(spark, archive)
