@@ -4,6 +4,9 @@ Entities in Information Extraction", 2004).
 Besides the chain of neighbouring tokens, distant mentions of the same token are joined by edges that share one table of
 potentials. The graph then has cycles, so its marginals come from loopy belief propagation. A name that is plain in one
 place thereby lends its label to the places where nothing else gives it away.
+
+The edges run from a token's most telling mention, its hub, to each of the others. The messages back to the hub are
+averaged, so that thirty mentions without a cue don't outvote the one that has it.
 """
 
 from dataclasses import dataclass, replace
@@ -12,11 +15,12 @@ import numpy as np
 
 from tillstream.llm.pii.tokens import TokenGraph
 
-# A fixed schedule makes a text's labels independent of the texts beside it. Skip edges are few, so they get more steps.
-_SWEEPS = 5
-_SKIP_STEPS = 8
+# A fixed schedule makes a text's labels independent of the texts beside it.
+_SWEEPS = 4
 
-_LEARNING_RATE = 0.3
+# In training, the true labels must win by this much, which leaves room for contexts that no example has.
+_MARGIN = 2
+_LEARNING_RATE = 0.4
 _MOMENTUM_DECAY = 0.7
 _SCALE_DECAY = 0.8
 _SMALLEST_SCALE = 0.1
@@ -32,19 +36,19 @@ class Weights:
 
 
 class Beliefs:
-    """The messages into every token after propagation, as arrays of labels by tokens."""
+    """The messages into every token after propagation, as arrays of labels by tokens, like ``handicap``."""
 
-    def __init__(self, graph: TokenGraph, weights: Weights):
+    def __init__(self, graph: TokenGraph, weights: Weights, handicap: np.ndarray | float = 0):
         self._graph, self._chain, self._skip = graph, np.exp(weights.chain), np.exp(weights.skip)
         scores = np.ascontiguousarray(sum(weights.unary.take(feature, axis=0) for feature in graph.features).T)
+        scores -= handicap
         self._unary = np.exp(np.maximum(scores - scores.max(axis=0), -30))
         self._from_left, self._from_right = np.ones_like(self._unary), np.ones_like(self._unary)
 
-        # Messages on skip edges are kept only for the tokens that have one.
-        self._mentions, ends = np.unique([graph.earlier, graph.later], return_inverse=True)
-        self._earlier, self._later = ends.reshape(2, -1)
-        self._from_earlier, self._from_later = np.ones((2, len(self._unary), len(self._mentions)), self._unary.dtype)
-        self._with_skips = self._unary.copy()
+        mentions, self._with_skips = graph.mentions, self._unary.copy()
+        doubt = _normalised(self._unary[:, mentions.values])[0]
+        mentions = mentions.with_values(mentions.values[np.lexsort((doubt, mentions.owners()))])
+        self._hubs, self._spokes = mentions.values[mentions.offsets[:-1]], mentions.where(mentions.positions() > 0)
         for _ in range(_SWEEPS):
             self._pass_along_chain()
             self._pass_along_skips()
@@ -54,53 +58,49 @@ class Beliefs:
         """The probability of each label at each token."""
         return _normalised(self._with_skips * self._from_left * self._from_right)
 
-    def expected_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each pair of labels is expected on the chain's edges and on the skip edges."""
-        left = chain_edges(self._graph)
+    def pair_errors(self, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more often ``truth`` has each pair of labels than is expected, on chain edges and on skip edges."""
+        right, hubs, spokes = np.flatnonzero(~self._graph.opens), self._spokes.spread(self._hubs), self._spokes.values
         rightward, leftward = self._with_skips * self._from_left, self._with_skips * self._from_right
-        onward, backward = self._local() * self._from_earlier, self._local() * self._from_later
-        return (
-            _pair_counts(rightward[:, left], self._chain, leftward[:, left + 1]),
-            _pair_counts(onward[:, self._earlier], self._skip, backward[:, self._later]),
-        )
+        on_chain = _pair_counts(rightward[:, right - 1], self._chain, leftward[:, right])
+        on_skips = _pair_counts(self._outward, self._skip, self._local(spokes))
+        return truth[:, right - 1] @ truth[:, right].T - on_chain, truth[:, hubs] @ truth[:, spokes].T - on_skips
 
     def _pass_along_chain(self) -> None:
         self._from_left[:, 1:] = _normalised(self._chain.T @ (self._with_skips * self._from_left))[:, :-1]
         self._from_right[:, :-1] = _normalised(self._chain @ (self._with_skips * self._from_right))[:, 1:]
-        self._from_left[:, self._graph.firsts] = self._from_right[:, self._graph.firsts - 1] = 1
+        openings = np.flatnonzero(self._graph.opens)
+        self._from_left[:, openings] = self._from_right[:, openings - 1] = 1
 
     def _pass_along_skips(self) -> None:
-        local, earlier, later = self._local(), self._earlier, self._later
-        for _ in range(_SKIP_STEPS):
-            self._from_earlier[:, later] = _normalised(self._skip.T @ (local * self._from_earlier)[:, earlier])
-            self._from_later[:, earlier] = _normalised(self._skip @ (local * self._from_later)[:, later])
-        self._with_skips[:, self._mentions] = self._unary[:, self._mentions] * self._from_earlier * self._from_later
-
-    def _local(self) -> np.ndarray:
-        """What each mention knows without its skip edges."""
-        mentions = self._mentions
-        return self._unary[:, mentions] * self._from_left[:, mentions] * self._from_right[:, mentions]
-
+        hubs, spokes, hub_of = self._hubs, self._spokes.values, self._spokes.owners()
+        inward = np.log(_normalised(self._skip @ self._local(spokes))) / self._spokes.sizes()[hub_of]
+        gathered = np.add.reduceat(inward, self._spokes.offsets[:-1], axis=1)
+        self._outward = self._local(hubs)[:, hub_of] * np.exp(gathered[:, hub_of] - inward)
+        self._with_skips[:, hubs] = self._unary[:, hubs] * np.exp(gathered)
+        self._with_skips[:, spokes] = self._unary[:, spokes] * _normalised(self._skip.T @ self._outward)
 
-def chain_edges(graph: TokenGraph) -> np.ndarray:
-    """The tokens that have a next one in their text."""
-    return np.delete(np.arange(len(graph.gaps)), graph.firsts - 1)
+    def _local(self, tokens: np.ndarray) -> np.ndarray:
+        """What tokens know without their skip edges."""
+        return self._unary[:, tokens] * self._from_left[:, tokens] * self._from_right[:, tokens]
 
 
-def train(graph: TokenGraph, labels: np.ndarray, label_count: int, epochs: int = 60, penalty: float = 0.1) -> Weights:
+def train(graph: TokenGraph, labels: np.ndarray, label_count: int, epochs: int = 50, penalty: float = 0.03) -> Weights:
     """Maximise the likelihood of ``labels`` less an L2 ``penalty`` by Adam, with expectations from propagation."""
     seen, numbers = np.unique(graph.features, return_inverse=True)
     compact = replace(graph, features=list(numbers.reshape(len(graph.features), -1)), feature_count=len(seen))
-    truth, left = np.eye(label_count)[labels].T, chain_edges(graph)
-    pairs = truth[:, left] @ truth[:, left + 1].T, truth[:, graph.earlier] @ truth[:, graph.later].T
+    truth = np.eye(label_count)[labels].T
 
     values, momentum, scale = np.zeros((3, len(seen) + 2 * label_count, label_count), np.float32)
     weights = Weights(*np.split(values, [len(seen), len(seen) + label_count]))
     for step in range(1, epochs + 1):
-        beliefs = Beliefs(compact, weights)
+        beliefs = Beliefs(compact, weights, _MARGIN * truth)
         errors = np.tile(truth - beliefs.marginals(), len(graph.features))
         unary = np.column_stack([np.bincount(numbers.reshape(-1), error, len(seen)) for error in errors])
-        gradient = np.concatenate([unary, *np.subtract(pairs, beliefs.expected_pairs())]) - penalty * values
+        on_chain, on_skips = beliefs.pair_errors(truth)
+        # Skip edges only punish disagreement. If they rewarded a label, being mentioned twice would be evidence for it.
+        np.fill_diagonal(on_skips, 0)
+        gradient = np.concatenate([unary, on_chain, on_skips]) - penalty * values
         momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
         rate = _LEARNING_RATE * (1 - step / (epochs + 1)) / (1 - _MOMENTUM_DECAY**step)

@@ -14,7 +14,7 @@ from tillstream.llm.frames import Columns, annotate, sample_texts
 from tillstream.llm.pii.crf import Beliefs, Weights, train
 from tillstream.llm.pii.examples import KINDS, Example, planted_examples
 from tillstream.llm.pii.patterns import TELLTALE, Span, formatted_spans
-from tillstream.llm.pii.tokens import LINE_BREAK, TokenGraph
+from tillstream.llm.pii.tokens import TokenGraph
 from tillstream.llm.words import ALPHANUMERIC, Vocabulary, Words
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long>>"
@@ -46,7 +46,7 @@ class Tagger:
         return cls(kinds, vocabulary, train(TokenGraph.of(tokens, vocabulary), labels.values, len(kinds) + 1))
 
     def spans(self, texts: pa.Array, min_probability: float) -> list[list[Span]]:
-        """For each text, the runs of tokens on one line whose likeliest label is one kind, and once likely enough."""
+        """For each text, the chained tokens with the same likeliest kind, if one of them is likely enough."""
         found, tokens = [[] for _ in range(len(texts))], Words.of(texts, ALPHANUMERIC)
         if not len(tokens.starts):
             return found
@@ -54,7 +54,7 @@ class Tagger:
         marginals = Beliefs(graph, self.weights).marginals()
         tagged = np.flatnonzero(marginals[0] < 0.5)
         labels = marginals[1:, tagged].argmax(axis=0)
-        is_apart = (np.diff(tagged, prepend=-2) > 1) | (graph.gaps[tagged] == LINE_BREAK)
+        is_apart = (np.diff(tagged, prepend=-2) > 1) | graph.opens[tagged]
         firsts = np.flatnonzero(is_apart | (np.diff(labels, prepend=-1) != 0))
         lasts = np.append(firsts, len(tagged))[1:] - 1
         likely = np.maximum.reduceat(marginals[labels + 1, tagged], firsts) >= min_probability
@@ -73,7 +73,8 @@ def fit_tagger(docs: DataFrame, sample_lines: int = 1200) -> Tagger:
     texts = sample_texts(docs, sample_lines)
     lines = F.regexp_extract_all("text", F.lit(rf"\S{{1,40}}(?: \S{{1,40}}){{0,{_LINE_WORDS - 1}}}"), 0)
     line = F.get(lines, F.try_mod(F.crc32("text"), F.size(lines)).cast("int"))
-    return Tagger.trained_on(planted_examples(sorted({row[0] for row in texts.select(line.alias("line")).dropna().collect()})))
+    harmless = texts.select(line.alias("line")).where(~F.col("line").rlike(TELLTALE))
+    return Tagger.trained_on(planted_examples(sorted({row.line for row in harmless.collect()})))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, min_probability: float = 0.8) -> DataFrame:

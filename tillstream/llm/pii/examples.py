@@ -5,6 +5,7 @@ one, and so are things that are nobody, which is how the field learns what its s
 """
 
 import random
+import re
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,12 +23,12 @@ class Example(NamedTuple):
 
 
 # Phrases that introduce personal data, in English, German, French and Spanish.
-_NAME_CUES = """Mr {last} agreed.|Mr. {name} came by.|Mrs {last} said so.|Mrs. {name} wrote back.|Ms {name} called.
-    |Ask Ms. {last} first.|We saw Dr {last} today.|Dr. {name} signed it.|Prof. {name} spoke.|My name is {name}.
-    |Her name is {first}.|Name: {name}|Dear {first},|Dear {name},|Kind regards, {name}|Yours sincerely, {name}
+_NAME_CUES = """Mr {name} agreed.|Mr. {name} came by.|Mrs {name} said so.|Mrs. {name} wrote back.|Ms {name} called.
+    |Ask Ms. {name} first.|We saw Dr {name} today.|Dr. {name} signed it.|Prof. {name} spoke.|My name is {name}.
+    |Her name is {name}.|Name: {name}|Dear {name},|Kind regards, {name}|Yours sincerely, {name}
     |Please contact {name} for details.|The patient {name} was seen.|Signed: {name}|Herr {name} war da.
-    |Frau {last} schrieb.|Mein Name ist {name}.|Monsieur {name} est venu.|Madame {last} a signé.|Je m'appelle {name}.
-    |El señor {name} llegó.|La señora {last} firmó.|Me llamo {name}."""
+    |Frau {name} schrieb.|Mein Name ist {name}.|Monsieur {name} est venu.|Madame {name} a signé.|Je m'appelle {name}.
+    |El señor {name} llegó.|La señora {name} firmó.|Me llamo {name}."""
 _OTHER_CUES = """She lives at {address}.|Address: {address}|Send it to {address} by Friday.|They moved to {address} in May.
     |Call {phone} after six.|Call me at {phone}.|Phone: {phone}|Tel. {phone}|My number is {phone}.|SSN: {social}
     |His social security number is {social}.|Account number {digits} was closed.|Passport no. {digits}
@@ -39,13 +40,16 @@ _HARMLESS = """It was built in {year}.|About {count} people came.|See page {coun
     |The date is {year}-{count}-{count}.|Order {digits} has shipped.|Released as version {count}.{count}.
     |The checksum is {hash}.|Fixed in commit {hash}.|Model {model} is new.|The name of the game is patience.
     |Choose a password that is long.|It was a token of thanks.|Please contact the office.|The road was closed.
-    |The {thing} Public Library is open.|It is under the {thing} License.|They call it a secret.|The street is quiet."""
+    |The {thing} Public Library is open.|It is under the {thing} License.|They call it a secret.|The street is quiet.
+    |The capital is {thing}.|Die Stadt ist {thing}.|La ville de {thing}.|Es la ciudad de {thing}.|It is. {thing} was."""
 _MENTIONS = """Then {it} was in the news.|{it} is well known.|We talked about {it} all day.|Nobody had heard of {it}.
-    |Later {it} came up again.|That is a picture of {it}.|{it} was there too.|They like {it} a lot."""
+    |Later {it} came up again.|That is a picture of {it}.|{it} was there too.|They like {it} a lot.
+    |The {word} {word} {it} {word} the {word}.|{it} {word} {word}.|{it} {word}.|It {word} {it}.|{it}.|And {it}'s {word}.
+    |A {word} {word}, {it} and the {word}.|The {word} {it} for the {word}.|{it} and {word}.|It {word} to {it}, {word}."""
 
 _STREET_KINDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard")
 _KIND_OF = {
-    **dict.fromkeys(("name", "first", "last"), "name"),
+    "name": "name",
     "address": "address",
     **dict.fromkeys(("phone", "social", "digits"), "number"),
     **dict.fromkeys(("password", "key", "access_id"), "secret"),
@@ -69,23 +73,20 @@ class _Author:
     def example(self, lines: Sequence[str]) -> Example:
         chance, values = self._chance, self._values()
         phrases = [self._phrase(_OTHER_CUES, values, _KIND_OF), self._phrase(_HARMLESS, self._values(), {})]
-        if chance.random() < 0.6:
-            introduction = self._phrase(_NAME_CUES, values, _KIND_OF)
-            name = next(text for text, kind in introduction if kind)
-            phrases += [introduction, *self._mentions(name, "name", chance.choice((0, 1, 1, 2, 3, 6)))]
+        if chance.random() < 0.8:
+            phrases.append(self._phrase(_NAME_CUES, values, _KIND_OF))
+            phrases += self._mentions(values["name"], "name", chance.choice((0, 1, 2, 3)))
         thing = " ".join(self._word() for _ in range(chance.choice((1, 1, 2, 3))))
-        phrases += self._mentions(thing, None, chance.choice((1, 2, 3, 4, 12)))
-        for line in lines:
-            words = line.split(" ")
-            cut = chance.randrange(len(words))
-            inside = phrases.pop(chance.randrange(len(phrases))) if phrases and chance.random() < 0.3 else []
-            phrases.append([(" ".join([*words[:cut], ""]), None), *inside, (" ".join(["", *words[cut:]]), None)])
+        phrases += self._mentions(thing, None, chance.choice((1, 1, 2, 3, 6)))
+        if chance.random() < 0.1:
+            stammered = chance.choice((self._word(), *" ".join(lines).split()[:1])).title()
+            phrases.append([(" ".join([stammered] * chance.randint(2, 20)), None)])
+        phrases += [[(f"\n{line}\n", None)] for line in lines]
         chance.shuffle(phrases)
 
         text, spans = "", []
         for phrase in phrases:
             for piece, kind in phrase:
-                piece = piece.lstrip(" ") if text[-1:] in " \n" else piece
                 spans += [Span(kind, len(text), len(text) + len(piece))] if kind else []
                 text += piece
             text += " " if text.endswith(".") and chance.random() < 0.6 else "\n"
@@ -94,27 +95,34 @@ class _Author:
     def _mentions(self, name: str, kind: str | None, count: int) -> list[_Phrase]:
         forms = [name, *name.split()]
         forms = forms if self._chance.random() < 0.5 else [self._chance.choice(forms)]
-        return [self._phrase(_MENTIONS, {"it": self._chance.choice(forms)}, {"it": kind}) for _ in range(count)]
+        values = ({"it": self._chance.choice(forms), "word": self._word().lower()} for _ in range(count))
+        return [self._phrase(_MENTIONS, mention, {"it": kind}) for mention in values]
 
     def _phrase(self, choices: str, values: dict[str, str], kinds: dict[str, str | None]) -> _Phrase:
-        parts = string.Formatter().parse(self._chance.choice(choices.split("|")).strip())
+        """Unknown words often go before a phrase and after its last slot, so that no cue depends on its setting."""
+        phrase = self._chance.choice(choices.split("|")).strip()
+        unknown = f"{self._word()} {self._word()}".lower()
+        if self._chance.random() < 0.5:
+            phrase = re.sub(r'(}"?)[^}]*$', rf"\1 {unknown}.", phrase)
+        if self._chance.random() < 0.4:
+            phrase = f"{unknown.capitalize()} {phrase}"
+        parts = string.Formatter().parse(phrase)
         return [piece for text, slot, _, _ in parts for piece in ((text, None), (values.get(slot, ""), kinds.get(slot)))]
 
     def _values(self) -> dict[str, str]:
         chance, first, last = self._chance, self._word(), self._word()
-        hexadecimal, mixed = string.hexdigits[:16], string.ascii_letters + string.digits
+        hexadecimal = string.hexdigits[:16]
+        alphabet = chance.choice((hexadecimal, string.ascii_letters + string.digits))
         phone = chance.choice(("###-###-####", "(###) ###-####", "###-####", "0### ### ####", "0## #######"))
         return {
-            "first": first,
-            "last": last,
-            "name": f"{first} {last}",
+            "name": chance.choice((last, f"{first} {last}", f"{first} {last}")),
             "thing": self._word(),
             "address": f"{chance.randint(1, 10 ** chance.randint(1, 4))} {self._word()} {chance.choice(_STREET_KINDS)}",
             "phone": self._digits(phone),
             "social": self._digits("###-##-####"),
             "digits": self._code(string.digits, 8, 12),
-            "password": chance.choice((self._word() + self._digits("##"), self._code(mixed, 8, 20), self._code(hexadecimal, 8, 20))),
-            "key": self._code(chance.choice((hexadecimal, mixed)), 20, 48),
+            "password": chance.choice((self._word() + self._digits("##"), self._code(alphabet, 8, 20))),
+            "key": self._code(alphabet, 20, 48),
             "access_id": self._code(string.ascii_uppercase + string.digits, 18, 22),
             "hash": self._code(hexadecimal, 7, 40),
             "model": self._code(string.ascii_uppercase, 1, 3) + self._code(string.digits, 1, 4),
@@ -123,7 +131,7 @@ class _Author:
         }
 
     def _word(self) -> str:
-        syllables = range(self._chance.randint(2, 4))
+        syllables = range(self._chance.randint(3, 4))
         return "".join(self._chance.choice("bdfgklmnprstvz") + self._chance.choice("aeiou") for _ in syllables).title()
 
     def _digits(self, form: str) -> str:

@@ -1,9 +1,10 @@
-"""What the random field sees of a text: features of its tokens, and the skip edges between similar tokens."""
+"""What the random field sees of a text: features of its tokens, and which of them are alike."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from tillstream.llm.ragged import Ragged, run_offsets
 from tillstream.llm.words import GOLDEN, Vocabulary, Words, byte_class, fingerprints
 
 _NO_TOKEN, _LOWER, _TITLE, _UPPER, _DIGITS, _LOWER_MIXED, _MIXED = range(7)
@@ -15,7 +16,7 @@ _SHAPES = _CASES * (len(_LENGTH_STEPS) + 1)
 # What can stand between two tokens, told by its first mark. Class 0 is any other mark.
 _MARKS = (b" ", b"\n\r", b".!?", b",;", b"-", b":", b"=", b"'\"", b"()", b"_/")
 _GAPS = len(_MARKS) + 1
-_SPACE, LINE_BREAK = 1, 2
+_SPACE, _LINE_BREAK, _FULL_STOP, _COMMA = 1, 2, 3, 4
 _GAP_CLASS = np.array([sum(n for n, marks in enumerate(_MARKS, 1) if byte in marks) for byte in range(256)])
 
 _HAS_LOWER, _HAS_UPPER, _HAS_DIGIT = 1, 2, 4
@@ -24,9 +25,6 @@ _BYTE_FLAGS = bytes(
     for lower, upper, digit in zip(byte_class(b"[a-z]"), byte_class(b"[A-Z]"), byte_class(b"[0-9]"))
 )
 
-# Closer repeats are stammers and lists rather than separate mentions.
-_MIN_SKIP = 3
-
 
 def _capital_openings() -> np.ndarray:
     """Whether a token's first two bytes begin with a capital, for the scripts that UTF-8 writes in one or two."""
@@ -43,49 +41,55 @@ _IS_CAPITAL = _capital_openings()
 class TokenGraph:
     """The tokens of some texts in one row.
 
-    ``features`` has an array per kind of feature, with a number below ``feature_count`` for each token. ``firsts`` are
-    the tokens that open a text. A skip edge joins each of ``earlier`` to the token's next mention in ``later``.
+    ``features`` has an array per kind of feature, with a number below ``feature_count`` for each token. A token is
+    chained to the one before it unless it ``opens`` a line or a clause. Each list of ``mentions`` has the tokens of one
+    text that are the same rare name or code.
     """
 
     features: list[np.ndarray]
     feature_count: int
-    gaps: np.ndarray
-    firsts: np.ndarray
-    earlier: np.ndarray
-    later: np.ndarray
+    opens: np.ndarray
+    mentions: Ragged
 
     @classmethod
     def of(cls, tokens: Words, vocabulary: Vocabulary) -> "TokenGraph":
         """``vocabulary`` has the common words in lower case. All others are known only by their shape."""
-        lowered = tokens.data.lower()
-        firsts, lasts = tokens.offsets[:-1][tokens.counts() > 0], tokens.offsets[1:][tokens.counts() > 0] - 1
+        case, gap_after = _cases(tokens), _gaps_after(tokens)
+        gap = np.roll(gap_after, 1)
+        has_previous, has_next = gap != _LINE_BREAK, gap_after != _LINE_BREAK
 
-        def shifted(values: np.ndarray, step: int, outside: int = 0) -> np.ndarray:
-            moved = np.roll(values, step)
-            moved[firsts if step > 0 else lasts] = outside
-            return moved
+        def previous(values: np.ndarray) -> np.ndarray:
+            return np.roll(values, 1) * has_previous
 
-        word, words = vocabulary.numbers(fingerprints(lowered, tokens.starts, tokens.ends)), len(vocabulary)
-        case, gap_after = _cases(tokens), _gaps_after(tokens)
-        gap_after[lasts] = LINE_BREAK
-        gap = shifted(gap_after, 1, LINE_BREAK)
-        shape = _LENGTH_CLASS[np.minimum(tokens.ends - tokens.starts, _LENGTH_STEPS[-1])] * _CASES + case
+        def following(values: np.ndarray) -> np.ndarray:
+            return np.roll(values, -1) * has_next
+
+        lowered = tokens.data.lower()
+        hashes = fingerprints(lowered, tokens.starts, tokens.ends)
+        word, words = vocabulary.numbers(hashes), len(vocabulary)
+        is_stammered = (hashes == previous(hashes)) | (hashes == following(hashes))
         # The length of a word says nothing about it, but that of a number or a code does.
-        shape = np.where(case >= _DIGITS, shape, (word > 0) * _CASES + case)
+        length = _LENGTH_CLASS[np.minimum(tokens.ends - tokens.starts, _LENGTH_STEPS[-1])]
+        shape = np.where(case >= _DIGITS, length, word > 0) * _CASES + case
+        opens = (gap == _LINE_BREAK) | (gap == _FULL_STOP) | (gap == _COMMA)
+        # A cue reaches over the capitalised words that follow it, as in "my name is Ann Lee".
+        extends_name = (case == _TITLE) & (previous(case) == _TITLE) & (previous(word) == 0) & ~opens
+        last, before_last, stop = (
+            np.where(extends_name, previous(values), values)
+            for values in (previous(word), previous(previous(word)) * (gap != _FULL_STOP), gap == _FULL_STOP)
+        )
+        context = (last * stop, last * ~stop, before_last, following(word), following(following(word)))
         kinds = [
             (word, words),
-            (shifted(word, 1) * _CASES + case, words * _CASES),
-            (shifted(shifted(word, 1), 1) * _CASES + case, words * _CASES),
-            (shifted(word, -1) * _CASES + case, words * _CASES),
-            (shifted(shifted(word, -1), -1) * _CASES + case, words * _CASES),
-            (shape, _SHAPES),
-            ((shifted(case, 1) * _GAPS + gap) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
-            ((shifted(case, -1) * _GAPS + gap_after) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
+            *((neighbour * _CASES + case, words * _CASES) for neighbour in context),
+            (is_stammered * _SHAPES + shape, 2 * _SHAPES),
+            ((previous(case) * _GAPS + gap) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
+            ((following(case) * _GAPS + gap_after) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
         ]
         starts = np.cumsum([0, *(count for _, count in kinds)])
         features = [values + start for (values, _), start in zip(kinds, starts)]
-        mentions = np.flatnonzero((word == 0) & (case != _LOWER) & (tokens.ends - tokens.starts > 2))
-        return cls(features, int(starts[-1]), gap, firsts, *_skip_edges(tokens, lowered, mentions))
+        rare = np.flatnonzero((word == 0) & (case != _LOWER) & (tokens.ends - tokens.starts > 2) & ~is_stammered)
+        return cls(features, int(starts[-1]), opens, _similar(tokens, lowered, rare))
 
 
 def _cases(tokens: Words) -> np.ndarray:
@@ -98,15 +102,16 @@ def _cases(tokens: Words) -> np.ndarray:
 def _gaps_after(tokens: Words) -> np.ndarray:
     data = np.frombuffer(tokens.data, np.uint8)
     first, is_wide = _GAP_CLASS[data[tokens.ends]], np.roll(tokens.starts, -1) - tokens.ends > 1
-    return np.where((first == _SPACE) & is_wide, _GAP_CLASS[data[tokens.ends + 1]], first)
+    gaps = np.where((first == _SPACE) & is_wide, _GAP_CLASS[data[tokens.ends + 1]], first)
+    gaps[np.searchsorted(tokens.starts, np.flatnonzero(data == ord("\n"))) - 1] = _LINE_BREAK
+    return gaps
 
 
-def _skip_edges(tokens: Words, lowered: bytes, mentions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each mention with the next one in its text that is equal but for case and a final s."""
-    starts, ends = tokens.starts[mentions], tokens.ends[mentions]
+def _similar(tokens: Words, lowered: bytes, places: np.ndarray) -> Ragged:
+    """The groups of two or more tokens of one text that are equal but for case and a final s."""
+    starts, ends = tokens.starts[places], tokens.ends[places]
     stems = fingerprints(lowered, starts, ends - (np.frombuffer(lowered, np.uint8)[ends - 1] == ord("s")))
-    keys = stems + np.searchsorted(tokens.offsets, mentions, side="right") * GOLDEN
+    keys = stems + np.searchsorted(tokens.offsets, places, side="right") * GOLDEN
     order = np.argsort(keys, kind="stable")
-    keys, mentions = keys[order], mentions[order]
-    linked = np.flatnonzero((np.diff(keys) == 0) & (np.diff(mentions) >= _MIN_SKIP))
-    return mentions[linked], mentions[linked + 1]
+    groups = Ragged(places[order], run_offsets(keys[order]))
+    return groups.take(np.flatnonzero(groups.sizes() > 1))
