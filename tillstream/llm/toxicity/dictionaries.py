@@ -61,14 +61,18 @@ class DictionaryPair:
 
 
 def train_dictionary(counted_windows: Sequence[tuple[str, int]], size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes. Windows are shown to the trainer by the logarithm of their counts."""
+    """A dictionary of at most ``size`` bytes. Windows are shown to the trainer by the logarithm of their counts.
+
+    The trainer cuts its segments in the middle of words, and refuses a mere handful of samples. So the room that it
+    leaves is filled with the windows that it does not have whole.
+    """
     turns = range(max((count.bit_length() for _, count in counted_windows), default=0))
     samples = [window.encode() for turn in turns for window, count in counted_windows if count >> turn]
     try:
-        return zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
+        trained = zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
-        # The trainer refuses a handful of samples, which can just as well be the dictionary themselves.
-        return "".join(window for window, _ in counted_windows).encode()[:size]
+        trained = b""
+    return b"".join([trained, *(window for window in dict.fromkeys(samples) if window not in trained)])[:size]
 
 
 def _compressed_lengths(dictionary: bytes, padded: list[bytes]) -> np.ndarray:
