@@ -74,10 +74,8 @@ class TokenGraph:
         opens = (gap == _LINE_BREAK) | (gap == _FULL_STOP) | (gap == _COMMA)
         # A cue reaches over the capitalised words that follow it, as in "my name is Ann Lee".
         extends_name = (case == _TITLE) & (previous(case) == _TITLE) & (previous(word) == 0) & ~opens
-        last, before_last, stop = (
-            np.where(extends_name, previous(values), values)
-            for values in (previous(word), previous(previous(word)) * (gap != _FULL_STOP), gap == _FULL_STOP)
-        )
+        cues = previous(word), previous(previous(word) * ~opens) * (gap != _FULL_STOP), gap == _FULL_STOP
+        last, before_last, stop = (np.where(extends_name, previous(cue), cue) for cue in cues)
         context = (last * stop, last * ~stop, before_last, following(word), following(following(word)))
         kinds = [
             (word, words),
