@@ -146,3 +146,13 @@ def test_the_forecast_covers_every_hour_and_ignores_the_future(strained_spark, a
     forecast, again = (rows_of(hourly_order_forecast(strained_spark, shop)) for shop in (awkward, other_future))
     assert [row[:4] for row in forecast] == sql_rows(awkward, select)
     assert [row[4] for row in again] == pytest.approx([row[4] for row in forecast])
+
+
+def test_orders_of_any_age_move_the_forecast(spark, tmp_path):
+    def forecast_after(day: int, created: str) -> dict[int, float]:
+        orders = [message(day + n, id=day + n, province_id=1, create_time=created) for n in range(10)]
+        hours = rows_of(hourly_order_forecast(spark, write_feeds(tmp_path, order_info=orders), cut="2025-03-03"))
+        return {start.hour: forecast for _, start, _, _, forecast in hours if forecast}
+
+    assert forecast_after(100, "2024-03-04 09:00:00") == {9: 10}
+    assert forecast_after(200, "2024-01-08 20:00:00") == pytest.approx({9: 20 / 3, 20: 10 / 3})

@@ -11,20 +11,23 @@ from tillstream.session import materialize
 
 WEEK_HOURS = 7 * 24
 
-# The level and the shape of a day are learned from this many recent weeks.
-_RECENT_WEEKS = 8
-
 # A day with this multiple of its weekday's usual orders is a campaign, and says nothing about ordinary hours.
 _CAMPAIGN_FACTOR = 1.5
 
 # Orders added to both sides of a week-on-week ratio, so that tiny counts show no growth.
 _GROWTH_DAMPING = 50
 
+# Weighted medians take whole weights. The newest day has this one, and no day has less than 1.
+_FULL_WEIGHT = 1000
+
 
-def hourly_order_forecast(spark: SparkSession, location: str, cut: str = "2024-03-04") -> DataFrame:
+def hourly_order_forecast(
+    spark: SparkSession, location: str, cut: str = "2024-03-04", half_life_days: float = 56.0
+) -> DataFrame:
     """For each province and hour of the week from ``cut``: the forecast, what happened, and the week before.
 
-    The forecast is the shop's expected orders in that hour times the province's share of all orders so far.
+    The forecast is the shop's expected orders in that hour times the province's share of all orders so far. It learns
+    from all history, in which a day counts half as much as one that is ``half_life_days`` newer.
     """
     first_hour = epoch_day(day_parameter(cut)) * 24
     hour = (floor_div(F.unix_seconds("created_at"), 3600) - first_hour).alias("hour")
@@ -34,7 +37,7 @@ def hourly_order_forecast(spark: SparkSession, location: str, cut: str = "2024-0
 
     provinces = past.groupBy("province_id").agg(F.sum("orders").alias("past_orders"))
     grid = provinces.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
-    week = attach(grid, expected_orders(past), "hour")
+    week = attach(grid, expected_orders(past, half_life_days), "hour")
     for name, shift in (("actual", 0), ("week_before", WEEK_HOURS)):
         seen = counts.select("province_id", (F.col("hour") + shift).alias("hour"), F.col("orders").alias(name))
         week = attach(week, seen.where(F.col("hour").between(0, WEEK_HOURS - 1)), ["province_id", "hour"])
@@ -47,17 +50,19 @@ def hourly_order_forecast(spark: SparkSession, location: str, cut: str = "2024-0
     )
 
 
-def expected_orders(past: DataFrame) -> DataFrame:
+def expected_orders(past: DataFrame, half_life_days: float = 56.0) -> DataFrame:
     """The whole shop's ``expected`` orders for each ``hour`` from 0 to 167, from its ``orders`` in negative hours.
 
     Each weekday's level is spread over the hours as orders are on ordinary days.
     """
-    recent = past.where(F.col("hour") >= -_RECENT_WEEKS * WEEK_HOURS).withColumn("day", floor_div(F.col("hour"), 24))
-    days = _with_weekday_level(recent.groupBy("day").agg(F.sum("orders").alias("total")))
-    ordinary = recent.join(days.where(F.col("projected") <= _CAMPAIGN_FACTOR * F.col("level")), "day", "left_semi")
-
-    hour_of_day = F.pmod("hour", F.lit(24))
-    shares = [or_zero(F.sum(F.when(hour_of_day == hour, F.col("orders")))) / F.sum("orders") for hour in range(24)]
+    past = past.withColumn("day", floor_div(F.col("hour"), 24))
+    age = F.max("day").over(Window.partitionBy()) - F.col("day")
+    days = past.groupBy("day").agg(F.sum("orders").alias("total"))
+    days = _with_weekday_level(days.withColumn("weight", F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life_days))))
+    ordinary = past.join(days.where(F.col("projected") <= _CAMPAIGN_FACTOR * F.col("level")), "day")
+
+    hour_of_day, weighted = F.pmod("hour", F.lit(24)), F.col("orders") * F.col("weight")
+    shares = [or_zero(F.sum(F.when(hour_of_day == hour, weighted))) / F.sum(weighted) for hour in range(24)]
     levels = days.select("weekday", "level").distinct().withColumn("shape", ordinary.agg(F.array(*shares)).scalar())
     hours = levels.select("weekday", "level", F.posexplode("shape").alias("hour_of_day", "share"))
     return hours.select(
@@ -69,14 +74,14 @@ def expected_orders(past: DataFrame) -> DataFrame:
 def _with_weekday_level(days: DataFrame) -> DataFrame:
     """Add each day's total as ``projected`` into next week by the median weekly growth, and its weekday's ``level``.
 
-    The level is the median projection, which keeps one sale day from leaking into next week. The windows see one
-    row per recent day.
+    The level is the median projection, which keeps one sale day from leaking into next week. Medians go by the days'
+    ``weight``, and the windows see one row per day.
     """
     week_earlier = F.max("total").over(Window.orderBy("day").rangeBetween(-7, -7))
-    growth = F.coalesce(F.median("ratio").over(Window.partitionBy()), F.lit(1.0))
+    growth = F.coalesce(F.percentile("ratio", 0.5, F.col("weight")).over(Window.partitionBy()), F.lit(1.0))
     return (
         days.withColumn("ratio", (F.col("total") + _GROWTH_DAMPING) / (week_earlier + _GROWTH_DAMPING))
         .withColumn("projected", F.col("total") * F.pow(growth, -floor_div(F.col("day"), 7)))
         .withColumn("weekday", F.pmod("day", F.lit(7)))
-        .withColumn("level", F.median("projected").over(Window.partitionBy("weekday")))
+        .withColumn("level", F.percentile("projected", 0.5, F.col("weight")).over(Window.partitionBy("weekday")))
     )
