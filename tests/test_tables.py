@@ -1,5 +1,6 @@
 """Stored tables and feeds: whole writes, repeated writes, and what readers see meanwhile."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import frame, rows_of
 from tillstream.sources.feeds import Feeds
-from tillstream.sources.tables import DELETED, StoredTable, TableSpec, batch_version
+from tillstream.sources.folders import Folder
+from tillstream.sources.manifests import Manifests
+from tillstream.sources.tables import DELETED, StoredTable, TableSpec, await_merges, batch_version
 
 NAMES = TableSpec("names", "id bigint, name string", key=("id",))
 VISITS = TableSpec("visits", "dt date, id bigint", key=("dt", "id"), partition_by="dt")
@@ -54,10 +57,16 @@ def test_a_failed_replacement_leaves_the_old_content(spark, tmp_path):
     assert rows_of(table.replace(names(spark, (2, "b"))).read()) == [(2, "b")]
 
 
-def test_many_batches_leave_few_parts_and_the_rest_is_not_needed(spark, tmp_path):
-    for batch in range(17):
+def test_many_batches_leave_few_parts_and_none_waits_for_the_merge(spark, tmp_path):
+    def write(batch: int) -> None:
         StoredTable(NAMES, spark, tmp_path, batch_version(batch)).upsert(names(spark, (batch % 5, str(batch))))
+
     table = NAMES.at(spark, tmp_path)
+    for batch in range(16):
+        write(batch)
+    await_merges()
+    assert (len(table.paths()), table.superseded()) == (16, [])
+    write(16)
 
     assert len(table.paths()) == 3
     assert len(table.superseded()) == 15
@@ -65,6 +74,22 @@ def test_many_batches_leave_few_parts_and_the_rest_is_not_needed(spark, tmp_path
     assert rows_of(table.read()) == [(0, "15"), (1, "16"), (2, "12"), (3, "13"), (4, "14")]
 
 
+def test_lookups_and_writes_never_list_a_tables_history(spark, tmp_path, monkeypatch):
+    for name in "abcde":
+        NAMES.at(spark, tmp_path / "first").replace(names(spark, (1, name)))
+    table = NAMES.at(spark, shutil.copytree(tmp_path / "first", tmp_path / "as-another-process-sees-it"))
+    monkeypatch.delattr(Folder, "names")
+    assert rows_of(table.upsert(names(spark, (2, "f"))).lookup(names(spark, (1, None)))) == [(1, "e")]
+
+
+def test_a_part_that_a_failed_write_left_behind_is_never_read(spark, tmp_path, monkeypatch):
+    table = NAMES.at(spark, tmp_path).upsert(names(spark, (1, "a")))
+    with monkeypatch.context() as patch:
+        patch.setattr(Manifests, "commit", lambda *arguments: None)
+        table.replace(names(spark, (1, "lost"))).upsert(names(spark, (1, "lost too")))
+    assert rows_of(table.upsert(names(spark, (2, "b"))).compact().read()) == [(1, "a"), (2, "b")]
+
+
 def test_a_lookup_finds_null_keys_and_opens_no_file_of_other_days(spark, tmp_path):
     old, between, new = date(1970, 1, 1), date(2000, 1, 1), date(2024, 3, 1)
     wanted = [(old, 1), (new, None), (None, 1)]

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +45,18 @@ class Folder:
         """Whether the folder holds more than markers such as ``_SUCCESS``."""
         return any(not entry.getPath().getName().startswith("_") for entry in self._files.listStatus(self._path))
 
+    def read_text(self) -> str:
+        """The content of the small file at the path."""
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small new file at the path. It appears whole or not at all."""
+        draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        with closing(self._files.create(draft._path)) as file:
+            file.write(text.encode())
+        self._rename(draft)
+
     @contextmanager
     def draft(self) -> Iterator["Folder"]:
         """A new place inside this folder that Spark's readers skip. What is not adopted from it is removed."""
@@ -60,8 +72,7 @@ class Folder:
         if target.exists():
             return
         self.create()
-        if not self._files.rename(draft._path, target._path):
-            raise OSError(f"could not rename {draft.path} to {target.path}")
+        target._rename(draft)
 
     def write_once(self, name: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill the entry ``name``. It appears whole or not at all, and never twice."""
@@ -69,3 +80,7 @@ class Folder:
             with self.draft() as draft:
                 write(draft.path)
                 self.adopt(draft, name)
+
+    def _rename(self, draft: "Folder") -> None:
+        if not self._files.rename(draft._path, self._path):
+            raise OSError(f"could not rename {draft.path} to {self.path}")

@@ -25,6 +25,8 @@ SHOP_TABLES = {
         sku_name string, create_time string""",
 }
 
+FACT_TABLES = ("order_info", "order_detail")
+
 DEVICE = "struct<mid: string, uid: string, ar: string, ch: string, vc: string>"
 APP_START = f"common {DEVICE}, start struct<entry: string, load_ms: bigint>, ts bigint"
 
@@ -33,6 +35,9 @@ RECORD_FEEDS = {**SHOP_TABLES, "start_log": APP_START}
 RAW_FEEDS = ("app_log", "cdc_object_feed", "cdc_array_feed")
 RAW_MESSAGE = f"{ENVELOPE}, shard int, body string"
 
+# Where a message stands in a feed that has no order across its shards.
+SHARD_POSITION = "arrived_at timestamp, shard int, shard_offset bigint"
+
 # What jobs publish. ``revision`` grows with every publication of a job.
 MESSAGE = f"{RAW_MESSAGE}, pos int, topic string, key string, action string, revision bigint"
 
@@ -63,3 +68,9 @@ def struct_of(columns: str) -> StructType:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the optimizer can tell that a frame has no rows, without running anything."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0

@@ -1,19 +1,18 @@
 """Upserts and exactly-once writes on plain Parquet: a log of changes, read as the newest row of each key.
 
-Every write adds one folder, ``part=<first>_<last>``, named for the versions it holds, and makes it visible
-with a single rename. Readers thus see whole writes only. A micro-batch writes under a version that follows
-from its number, so repeating it after a failure adds nothing. A part that covers other parts' versions takes
-their place; those are left on disk, for readers that are still using them, and :meth:`StoredTable.superseded`
-lists them for a retention policy.
+Every write adds one folder, ``part=<first>_<last>``, named for the versions it holds, and then a manifest of the live
+parts. Readers thus see whole writes only. A micro-batch writes under a version that follows from its number, so
+repeating it after a failure adds nothing. A part that covers other parts' versions takes their place; those are left on
+disk, for readers that are still using them, and :meth:`StoredTable.superseded` lists them for a retention policy.
 
 A table has one writer at a time and needs a file system with atomic renames, as Spark's checkpoints do.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from itertools import groupby
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from tillstream.operators.joins import matching, without
 from tillstream.operators.key_bounds import key_bounds
 from tillstream.operators.versions import latest_version
 from tillstream.sources.folders import Folder
-from tillstream.sources.schemas import no_rows, struct_of
+from tillstream.sources.manifests import Manifests, Part
+from tillstream.sources.schemas import is_known_empty, no_rows, struct_of
 
 DELETED = "_deleted"
 
@@ -34,6 +34,10 @@ MERGE_SPANS = (4096, 256, 16)
 
 _VERSION = "_version"
 
+# Merges run beside the streams, so that no micro-batch waits for hours of data to be rewritten.
+_MERGER = ThreadPoolExecutor(2, "table-merge")
+_merges: dict[tuple, Future] = {}
+
 
 def batch_version(batch_id: int) -> int:
     """The version under which a micro-batch writes."""
@@ -69,15 +73,6 @@ class TableSpec:
         return StoredTable(self, spark, location)
 
 
-class _Part(NamedTuple):
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        return f"part={self.first:016d}_{self.last:016d}"
-
-
 class StoredTable:
     """A table at a location.
 
@@ -96,7 +91,8 @@ class StoredTable:
         self.spec, self.spark, self.folder = spec, spark, Folder(spark, f"{location}/{spec.name}")
         self.schema = struct_of(spec.columns)
         self._version, self._keep = version, keep
-        self._visible_up_to = None if version is None else version - 1
+        self._manifests = Manifests(self.folder)
+        self._seen_by_batch = [] if version is None else self._manifests.parts(up_to=version - 1)
 
     def read(self) -> DataFrame:
         """The table's rows. The frame keeps showing this state, whatever is written later."""
@@ -113,7 +109,7 @@ class StoredTable:
         are kept for reuse, unless they are ``used_once``.
         """
         on, parts = on or self.spec.key, self._live_parts()
-        key_count, bounds = key_bounds(keys.select(*on)) if parts else (0, None)
+        key_count, bounds = key_bounds(keys.select(*on)) if parts and not is_known_empty(keys) else (0, None)
         if not key_count:
             return no_rows(self.spark, self.schema)
         candidates = self._scan(parts).where(bounds if where is None else bounds & where)
@@ -136,6 +132,13 @@ class StoredTable:
         """Turn the stored rows ``old`` into ``new``, writing only what differs."""
         return self.upsert(without(new, old, self.schema.names), deletes=without(old, new, self.spec.key))
 
+    def store_news(self, rows: DataFrame) -> DataFrame:
+        """Upsert those of the rows that differ from the stored ones, and return them."""
+        rows = rows.select(*self.schema.names)
+        news = self._keep(without(rows, self.lookup(rows, used_once=True), rows.columns))
+        self.upsert(news)
+        return news
+
     def apply(self, changes: DataFrame) -> "StoredTable":
         """Store one change per key; those with ``DELETED`` set remove theirs."""
         return self._write(changes.to(struct_of(f"{self.spec.columns}, {DELETED} boolean")))
@@ -147,7 +150,8 @@ class StoredTable:
 
     def compact(self) -> "StoredTable":
         """Merge all parts into one, after which reading needs no shuffle."""
-        self._merge(self._live_parts())
+        if len(parts := self._live_parts()) > 1:
+            self._manifests.commit([self._merge(parts)])
         return self
 
     def last_version(self) -> int:
@@ -160,53 +164,54 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need."""
-        return self._paths(sorted(set(self._visible_parts()) - set(self._live_parts())))
-
-    def _visible_parts(self) -> list[_Part]:
-        found = (re.fullmatch(r"part=(\d+)_(\d+)", name) for name in self.folder.names())
-        parts = [_Part(int(match[1]), int(match[2])) for match in found if match]
-        return [part for part in parts if self._visible_up_to is None or part.last <= self._visible_up_to]
+        live, found = self._live_parts(), (re.fullmatch(r"part=(\d+)_(\d+)", name) for name in self.folder.names())
+        stored = [Part(int(match[1]), int(match[2])) for match in found if match]
+        return self._paths([part for part in stored if any(other.replaces(part) for other in live)])
 
-    def _live_parts(self) -> list[_Part]:
-        live: list[_Part] = []
-        for part in sorted(self._visible_parts(), key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
+    def _live_parts(self) -> list[Part]:
+        return self._manifests.parts() if self._version is None else self._seen_by_batch
 
-    def _paths(self, parts: Sequence[_Part]) -> list[str]:
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
         return [f"{self.folder.path}/{part.name}" for part in parts]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         markers = f", {DELETED} boolean, {_VERSION} bigint" if self.spec.key else ""
         stored = struct_of(self.spec.columns + markers)
-        if not any((self.folder / part.name).has_data() for part in parts):
+        if not (parts := [part for part in parts if part.has_data]):
             return no_rows(self.spark, stored)
         reader = self.spark.read.format(self.spec.file_format).schema(stored).option("basePath", self.folder.path)
         return reader.load(self._paths(parts)).select(*stored.names)
 
-    def _newest(self, changes: DataFrame, parts: Sequence[_Part]) -> DataFrame:
-        if not self.spec.key or len(parts) < 2:
+    def _newest(self, changes: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        if not self.spec.key or sum(part.has_data for part in parts) < 2:
             return changes
         order = F.struct(*self.spec.newest_by, _VERSION) if self.spec.newest_by else _VERSION
         return latest_version(changes, self.spec.key, order)
 
-    def _current(self, changes: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+    def _current(self, changes: DataFrame, parts: Sequence[Part]) -> DataFrame:
         if not self.spec.key:
             return changes
         return self._newest(changes, parts).where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
     def _write(self, rows: DataFrame, replaces_all: bool = False) -> "StoredTable":
-        version = self._version or self.last_version() + 1
-        if self._version and not replaces_all:
-            self._merge_closed_spans(version)
+        version = self._version or self._unused_version()
+        earlier = [] if replaces_all else self._live_parts()
+        if self._version:
+            earlier = self._with_closed_spans_merged(earlier)
         if self.spec.key:
             rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        self._add_part(rows, _Part(0 if replaces_all else version, version))
-        self._visible_up_to = self._version
+        self._seen_by_batch = [*earlier, self._add_part(rows, Part(0 if replaces_all else version, version))]
+        self._manifests.commit(self._seen_by_batch)
         return self
 
-    def _add_part(self, rows: DataFrame, part: _Part) -> None:
+    def _unused_version(self) -> int:
+        """The next version under which no failed write has left a part."""
+        version = self.last_version() + 1
+        while any((self.folder / Part(first, version).name).exists() for first in (0, version)):
+            version += 1
+        return version
+
+    def _add_part(self, rows: DataFrame, part: Part) -> Part:
         partition = [self.spec.partition_by] if self.spec.partition_by else []
         if partition:
             # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
@@ -214,19 +219,39 @@ class StoredTable:
         if self.spec.key:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*partition, *self.spec.key]))
         self.folder.write_once(part.name, rows.write.format(self.spec.file_format).partitionBy(*partition).save)
+        return part._replace(has_data=(self.folder / part.name).has_data())
+
+    def _merge(self, parts: Sequence[Part]) -> Part:
+        return self._add_part(self._newest(self._scan(parts), parts), Part(parts[0].first, parts[-1].last))
 
-    def _merge(self, parts: Sequence[_Part]) -> None:
-        if len(parts) > 1:
-            self._add_part(self._newest(self._scan(parts), parts), _Part(parts[0].first, parts[-1].last))
+    def _with_closed_spans_merged(self, live: Sequence[Part]) -> list[Part]:
+        """The live parts with those merges in their place that are finished. The others are begun, but not awaited."""
 
-    def _merge_closed_spans(self, version: int) -> None:
-        def widest_closed_span(part: _Part) -> tuple[int, int]:
+        def widest_closed_span(part: Part) -> tuple[int, int]:
             widths = (span * VERSIONS_PER_BATCH for span in MERGE_SPANS)
-            width = next((width for width in widths if part.last // width < version // width), 1)
+            width = next((width for width in widths if part.last // width < self._version // width), 1)
             return width, part.last // width
 
-        for _, parts in groupby(self._live_parts(), widest_closed_span):
-            self._merge(list(parts))
+        def merged_if_ready(parts: tuple[Part, ...]) -> Sequence[Part]:
+            merged = Part(parts[0].first, parts[-1].last)
+            target = self.folder / merged.name
+            if target.exists():
+                _merges.pop(target.path, None)
+                return [merged._replace(has_data=target.has_data())]
+            if target.path not in _merges:
+                _merges[target.path] = _MERGER.submit(self._merge, parts)
+            elif _merges[target.path].done():
+                # A merge that has failed fails this batch, and is begun anew when the batch is repeated.
+                _merges.pop(target.path).result()
+            return parts
+
+        spans = [tuple(parts) for _, parts in groupby(live, widest_closed_span)]
+        return [part for parts in spans for part in (merged_if_ready(parts) if len(parts) > 1 else parts)]
+
+
+def await_merges() -> None:
+    """Wait for the merges that micro-batches have begun. Each table's next batch puts them to use."""
+    wait(_merges.copy().values())
 
 
 def columns_of(rows: DataFrame) -> str:
