@@ -10,7 +10,6 @@ from tests.feed_files import write_feeds
 from tillstream.session import MAX_BROADCAST_KEYS, MAX_GROUP_ROWS, build_session
 from tillstream.streaming.runtime import Job
 
-
 # The tests run thousands of tiny jobs, whose time goes into plans, compilers and marker files rather than into rows.
 _SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -45,6 +44,8 @@ def strained_spark(spark):
 @pytest.fixture(scope="session")
 def tables() -> Path:
     """The folder that holds the given tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,9 +6,9 @@ a missing member from an empty object. ``path`` is a member name, or several joi
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, StructType, TimestampType
 
-from tillstream.functions.times import parse_time
+from tillstream.functions.times import parse_day, parse_time
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT_OBJECT = rf'\{{(?:[^{{}}"]++|{_JSON_STRING})*+\}}'
@@ -34,6 +34,15 @@ def whole_number(numeral: Column) -> Column:
     return F.when(numeral.rlike(r"^-?[0-9]+\z"), numeral.try_cast("bigint"))
 
 
+def integer(document: Column, path: str) -> Column:
+    """A member written as plain digits, bare or quoted, as a bigint; else null.
+
+    Parsing turns a bare ``5.0`` into the decimal 5, so the member's type is asked for as well as its text.
+    """
+    number = whole_number(text(document, path))
+    return F.when(F.schema_of_variant(member(document, path)).isin("BIGINT", "STRING"), number)
+
+
 def members(value: Column) -> Column:
     """An object's members as a map; null for other kinds of value."""
     return F.try_variant_get(value, "$", "map<string,variant>")
@@ -51,7 +60,9 @@ def typed_value(document: Column, path: str, data_type: DataType) -> Column:
         case StringType():
             return value
         case LongType():
-            return whole_number(value)
+            return integer(document, path)
+        case DateType():
+            return parse_day(value)
         case TimestampType():
             return parse_time(value)
         case DecimalType(scale=scale):

@@ -125,4 +125,4 @@ def _match_within_baskets(items: DataFrame, partners: DataFrame) -> DataFrame:
     sliced = items.withColumn("slice", F.pmod(F.xxhash64("item"), slices))
     used = sliced.select("basket", "slice").distinct()
     copies = attach(partners.drop("size"), used, "basket", "inner")
-    return sliced.join(copies.hint("shuffle_hash"), ["basket", "slice"])
+    return sliced.join(copies, ["basket", "slice"])

@@ -25,20 +25,19 @@ def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
 def matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], key_count: int | None = None) -> DataFrame:
     """The rows whose ``on`` columns occur in ``keys``.
 
-    If the caller has counted the keys and they are few, they are broadcast and ``rows`` is not shuffled.
+    If the caller has counted the rows of ``keys`` and they are few, they are broadcast and ``rows`` is not shuffled.
     """
-    return attach(rows, broadcast_if_few(keys.select(*_names(on)).distinct(), key_count), on, "left_semi")
+    return attach(rows, _key_set(keys, on, key_count), on, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], key_count: int | None = None) -> DataFrame:
     """The rows whose ``on`` columns don't occur in ``keys``. ``key_count`` is as for :func:`matching`."""
-    return attach(rows, broadcast_if_few(keys.select(*_names(on)).distinct(), key_count), on, "left_anti")
+    return attach(rows, _key_set(keys, on, key_count), on, "left_anti")
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int | None) -> DataFrame:
     """Mark a frame for broadcast if it has been counted and is within ``spark.tillstream.maxBroadcastKeys``."""
-    are_few = row_count is not None and row_count <= max_broadcast_keys(rows.sparkSession)
-    return F.broadcast(rows) if are_few else rows
+    return F.broadcast(rows) if _are_few(rows, row_count) else rows
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -46,5 +45,15 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def _are_few(rows: DataFrame, row_count: int | None) -> bool:
+    return row_count is not None and row_count <= max_broadcast_keys(rows.sparkSession)
+
+
+def _key_set(keys: DataFrame, on: str | Sequence[str], key_count: int | None) -> DataFrame:
+    """Few keys are broadcast as they are. Many lose their repeats first, which would pile up in one task."""
+    keys = keys.select(*_names(on))
+    return F.broadcast(keys) if _are_few(keys, key_count) else keys.distinct()
+
+
 def _names(on: str | Sequence[str]) -> Sequence[str]:
     return [on] if isinstance(on, str) else on

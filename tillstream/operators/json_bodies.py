@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import REPEATED_JSON_MEMBERS
+
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``: the parsed ``body`` if its whole text is one JSON object, else null.
 
     Spark's parser stops after the first value and would accept ``{} junk``. The body is therefore parsed
     as the first element of an array whose second element, the body's own hash, must come back intact.
-    A member name may repeat, as JSON allows, and the last value counts. Spark offers that only as a setting of
-    the session, which is therefore turned on.
+
+    A member name may repeat, as JSON allows, and the last value counts. Spark offers that only as a setting that is
+    read when the query runs. Streams and the library's own sessions have it. In any other session that has no value for
+    it, a batch query turns it on for good.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if not messages.isStreaming and messages.sparkSession.conf.get(REPEATED_JSON_MEMBERS, None) is None:
+        messages.sparkSession.conf.set(REPEATED_JSON_MEMBERS, "true")
     body, seal = F.col("body"), F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     is_object = body.rlike(r"^\s*\{") & (F.try_variant_get("sealed", "$[1]", "bigint") == seal)

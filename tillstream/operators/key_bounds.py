@@ -1,6 +1,6 @@
 """Conditions that let a scan skip the partitions and files that can't hold any wanted key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampType
 
@@ -31,3 +31,16 @@ def key_bounds(keys: DataFrame) -> tuple[int, Column]:
     for name, test in tests.items():
         condition &= (test | F.isnull(name)) if found[f"_null_{name}"] else test
     return found["_rows"], condition
+
+
+def covering_ranges(rows: DataFrame, number: Column, day: Column, count: int = 64) -> list[tuple[int, int]]:
+    """At most ``count`` ranges that together hold every ``number``, which rises with the ``day``.
+
+    Each day has its own. If there are more days, those with the smallest gaps between them share one.
+    """
+    days = rows.groupBy(day).agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    in_order = Window.orderBy("first")
+    days = days.withColumn("gap", F.col("first").cast("double") - F.lag("last").over(in_order))
+    days = days.withColumn("opens", F.row_number().over(Window.orderBy(F.desc_nulls_first("gap"), "first")) <= count)
+    ranges = days.withColumn("range", F.count_if("opens").over(in_order)).groupBy("range")
+    return [(first, last) for _, first, last in ranges.agg(F.min("first"), F.max("last")).collect()]

@@ -23,7 +23,7 @@ def app_release_health(spark: SparkSession, location: str) -> DataFrame:
         json_values.text(document, "common.vc").alias("vc"),
         json_values.string(document, "common.mid").alias("mid"),
         is_start(document).alias("is_start"),
-        json_values.whole_number(json_values.text(document, "start.load_ms")).alias("load_ms"),
+        json_values.integer(document, "start.load_ms").alias("load_ms"),
         json_values.text(document, "err").isNotNull().alias("has_error"),
     ).distinct()
     devices = facts.groupBy("log_date", "vc", "mid").agg(
@@ -50,7 +50,7 @@ def page_transitions(spark: SparkSession, location: str) -> DataFrame:
     document = F.col("document")
     views = with_document(Feeds(spark, location).read("app_log")).select(
         json_values.string(document, "common.mid").alias("mid"),
-        json_values.whole_number(json_values.text(document, "ts")).alias("ts"),
+        json_values.integer(document, "ts").alias("ts"),
         json_values.text(document, "page.name").alias("page"),
     )
     scan = GroupScan(materialize(views.dropna().distinct()), ["mid"], ["ts", "page"])

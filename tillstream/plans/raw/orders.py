@@ -85,7 +85,7 @@ def _status_updates(feeds: Feeds) -> DataFrame:
     """The inserts and updates of orders that have a readable id and time."""
     image, images = F.col("image"), object_images(feeds.read("cdc_object_feed"))
     updates = images.where((F.col("table") == "order_info") & F.col("type").isin("insert", "update")).select(
-        json_values.whole_number(json_values.text(image, "id")).alias("order_id"),
+        json_values.integer(image, "id").alias("order_id"),
         json_values.text(image, "order_status").alias("status"),
         *json_values.typed_columns(image, struct_of("create_time timestamp, final_total_amount decimal(18,2)")),
         "type",

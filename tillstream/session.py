@@ -1,5 +1,6 @@
 """Spark sessions, the library's own settings, and the shared folder for intermediate data."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.tillstream.maxGroupRows"
 MAX_BROADCAST_KEYS = "spark.tillstream.maxBroadcastKeys"
+REPEATED_JSON_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 # Tuning for new sessions and for all streams, used wherever the session has no value of its own.
 EXECUTION_DEFAULTS = {
@@ -19,6 +21,7 @@ EXECUTION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    REPEATED_JSON_MEMBERS: "true",
 }
 
 _STARTUP_SETTINGS = {
@@ -84,14 +87,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave the setting out; it then gets a temporary folder.
+    Only a single-process session may leave the setting out; it then gets a temporary folder until the process ends.
     """
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tillstream-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -8,6 +8,7 @@ from tillstream.functions import json_values
 from tillstream.functions.times import day_of_millis
 from tillstream.model.logs import SESSION_GAP_MILLIS, is_start
 from tillstream.operators.json_bodies import with_document
+from tillstream.operators.key_bounds import covering_ranges
 from tillstream.operators.sessions import merge_sessions
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.first_copies import REPLACES, store_first_copies
@@ -26,8 +27,6 @@ _EVENTS = TableSpec(
     "events", "dt date, ts bigint, mid string, is_view boolean", key=("dt", "ts", "mid"), partition_by="dt"
 )
 
-_MAX_PUSHED_DAYS = 64
-
 
 def start_device_sessions(job: Job) -> StreamingQuery:
     """Keep each device's sessions: runs of logs with no pause of more than 30 minutes.
@@ -37,7 +36,7 @@ def start_device_sessions(job: Job) -> StreamingQuery:
     document = F.col("document")
     logs = with_document(job.source.stream("app_log")).select(
         json_values.string(document, "common.mid").alias("mid"),
-        json_values.whole_number(json_values.text(document, "ts")).alias("ts"),
+        json_values.integer(document, "ts").alias("ts"),
         (~is_start(document)).alias("is_view"),
     )
     return job.start("device_sessions", logs.dropna().withColumn("dt", day_of_millis(F.col("ts"))), _extend_sessions)
@@ -67,17 +66,13 @@ def _extend_sessions(batch: MicroBatch, logs: DataFrame) -> None:
 def _within_reach(events: DataFrame) -> Column:
     """A condition met by every session that the events can touch.
 
-    It has one time range per day, so that a single reset clock doesn't stretch it over all history.
+    It has several time ranges, so that a single reset clock doesn't stretch it over all history.
     """
-    ranges = events.groupBy(day_of_millis(F.col("ts"))).agg(
-        F.coalesce(F.try_subtract(F.min("ts"), F.lit(SESSION_GAP_MILLIS)), F.min("ts")).alias("start"),
-        F.coalesce(F.try_add(F.max("ts"), F.lit(SESSION_GAP_MILLIS)), F.max("ts")).alias("end"),
-    )
-    days = ranges.take(_MAX_PUSHED_DAYS + 1)
-    condition = F.lit(len(days) > _MAX_PUSHED_DAYS)
-    for day in days:
-        ends_late_enough = (F.col("last_ts") >= day.start) & _is_not_before(F.col("last_dt"), day.start)
-        condition |= ends_late_enough & (F.col("first_ts") <= day.end)
+    condition = F.lit(False)
+    for first, last in covering_ranges(events, F.col("ts"), day_of_millis(F.col("ts"))):
+        start, end = max(first - SESSION_GAP_MILLIS, -(2**63)), min(last + SESSION_GAP_MILLIS, 2**63 - 1)
+        ends_late_enough = (F.col("last_ts") >= start) & _is_not_before(F.col("last_dt"), start)
+        condition |= ends_late_enough & (F.col("first_ts") <= end)
     return condition
 
 
