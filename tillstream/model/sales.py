@@ -10,7 +10,7 @@ from tillstream.operators.hot_groups import HotGroups
 from tillstream.operators.joins import attach, broadcast_if_few, union_all
 from tillstream.operators.scan import segments_for, with_place
 from tillstream.sources.feeds import message_of
-from tillstream.sources.schemas import ADD, struct_of
+from tillstream.sources.schemas import ADD, RETRACT, struct_of
 from tillstream.sources.tables import TableSpec
 
 # The live jobs work in slots of five seconds, and pair an order and a line that arrive within 100 seconds.
@@ -102,23 +102,29 @@ def arrived_together(seconds: int = JOIN_WINDOW_SECONDS) -> Column:
 
 
 def sale_messages(sales: DataFrame, action: str = ADD) -> DataFrame:
-    """Sales as messages to the wide topic, each holding the columns of a wide row that ``sales`` has."""
-    message = message_of(WIDE_TOPIC, "order_id", [name for name in struct_of(WIDE_ROW).names if name in sales.columns])
-    return sales.select("seq", F.col("known_at").alias("arrived_at"), F.lit(action).alias("action"), *message)
+    """Sales as messages to the wide topic, each holding the columns of a wide row that ``sales`` has.
+
+    A retraction has the negative of its share, so that even a consumer who just adds up bodies gets the right amount.
+    """
+    if action == RETRACT and "final_detail_amount" in sales.columns:
+        sales = sales.withColumn("final_detail_amount", -F.col("final_detail_amount"))
+    columns = [name for name in struct_of(WIDE_ROW).names if name in sales.columns]
+    message = message_of(WIDE_TOPIC, "order_id", columns, action)
+    return sales.select("seq", F.col("known_at").alias("arrived_at"), *message)
 
 
-def trademark_slots(sales: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """Each sale as its contribution to the trademark report. A ``sign`` of -1 takes it back.
+def trademark_slots(sales: DataFrame, lines: Column | int = 1) -> DataFrame:
+    """Each sale as its contribution to the trademark report. A retraction stands for -1 ``lines``.
 
     A sale that comes without the first-order flag leaves ``first_order_amount`` null.
     """
-    amount = F.col("final_detail_amount") * sign
+    amount = F.col("final_detail_amount")
     is_first = F.col("if_first_order") == "1" if "if_first_order" in sales.columns else F.lit(None)
     return sales.select(
         slot_start("known_at", SLOT_SECONDS).alias("stat_time"),
         "tm_id",
         "tm_name",
-        F.lit(sign).alias("line_count"),
+        F.lit(lines).alias("line_count"),
         amount.alias("amount"),
         (amount * is_first.cast("tinyint")).alias("first_order_amount"),
         utc_day("known_at").alias("stat_date"),

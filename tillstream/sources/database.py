@@ -1,13 +1,16 @@
 """Tables in a relational database, reached over JDBC."""
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import without
-from tillstream.session import checkpoint
+from tillstream.session import checkpoint, runs_in_one_process
+
+DATABASE_URL = "spark.tillstream.databaseUrl"
 
 # Inserts go in batches of this many rows, over at most this many connections at once.
 BATCH_ROWS = 100
@@ -28,16 +31,32 @@ class DatabaseTable:
     key: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create_like(self, rows: DataFrame) -> "DatabaseTable":
+        """Create the table with the columns of ``rows``, unless it exists."""
+        self._insert(rows.limit(0))
+        return self
+
     def append_new(self, rows: DataFrame) -> "DatabaseTable":
         """Insert the rows whose key is not in the table yet, which is created if need be."""
         rows = checkpoint(rows)
-        self._insert(rows.limit(0))
+        self.create_like(rows)
         low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
         if low is not None:
             present = self._scan(low, high).where(F.col(self.key).between(low, high))
             self._insert(without(rows, present, self.key).repartition(MAX_CONNECTIONS, self.key))
         return self
 
+    def remove(self, keys: DataFrame) -> "DatabaseTable":
+        """Delete the rows with these keys. The keys go to a table beside this one, for the database to join."""
+        request, removals = uuid.uuid4().int >> 65, replace(self, name=f"{self.name}_removals")
+        removals._insert(keys.select(self.key, F.lit(request).alias("request")))
+        key, wanted = self._quoted(self.key), f"{self._quoted('request')} = {request}"
+        statement = f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {removals.name} WHERE {wanted})"
+        # Spark has no delete of its own, but runs this statement on the connection before it reads.
+        reader = self._reader(query=self._key_range_query(), sessionInitStatement=statement)
+        reader.option("fetchsize", 0).load().first()
+        return self
+
     def read(self) -> DataFrame:
         """The table's rows, read in parallel. Filters and the choice of columns are passed to the database."""
         low, high = self._reader(query=self._key_range_query()).load().first()
@@ -45,10 +64,13 @@ class DatabaseTable:
 
     def _key_range_query(self) -> str:
         """SQL that has the database find the lowest and highest key. Spark would fetch every key into one task."""
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        key = f"{quote}{self.key}{quote}"
+        key = self._quoted(self.key)
         return f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self.name}"
 
+    def _quoted(self, column: str) -> str:
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return f"{quote}{column}{quote}"
+
     def _reader(self, **options: str | int) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **options).options(**self.options)
 
@@ -59,3 +81,11 @@ class DatabaseTable:
     def _insert(self, rows: DataFrame) -> None:
         target = {"url": self.url, "dbtable": self.name, "batchsize": BATCH_ROWS, "numPartitions": MAX_CONNECTIONS}
         rows.write.format("jdbc").options(**target).options(**self.options).mode("append").save()
+
+
+def default_url(spark: SparkSession) -> str:
+    """The address in ``spark.tillstream.databaseUrl``. Without it, a single process gets a database of its own."""
+    configured = spark.conf.get(DATABASE_URL, None)
+    if not configured and not runs_in_one_process(spark):
+        raise ValueError(f"executors can't see an in-process database; pass a url or set {DATABASE_URL}")
+    return configured or f"jdbc:derby:memory:sales_{uuid.uuid4().hex};create=true"

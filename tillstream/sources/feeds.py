@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.sources.folders import Folder
-from tillstream.sources.schemas import ADD, MESSAGE, feed_schema, no_rows, struct_of
+from tillstream.sources.schemas import ADD, MESSAGE, SHARD_POSITION, feed_schema, no_rows, struct_of
 
 _SUFFIX = ".parquet"
 
@@ -40,13 +40,11 @@ class Feeds:
 
     def stream(self, name: str, record: str | None = None) -> DataFrame:
         """Like :meth:`read`, but as a stream from the feed's beginning."""
-        if not self._folder(name).exists():
-            raise FileNotFoundError(f"no feed {name} at {self.root.path}")
-        reader = self.spark.readStream.schema(feed_schema(name, record)).option("recursiveFileLookup", True)
-        if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self.root.path}/{{{name}{_SUFFIX}}}")
+        return self._stream(name, feed_schema(name, record))
+
+    def stream_shards(self, name: str) -> DataFrame:
+        """A stream of bodies that have a position in their shard instead of a ``seq``."""
+        return self._stream(name, f"{SHARD_POSITION}, body string")
 
     def declare(self, *names: str) -> "Feeds":
         """Make sure that feeds exist, so that they can be read before their first message."""
@@ -74,6 +72,15 @@ class Feeds:
             for name in sorted(written, key=lambda topic: in_order.index(topic) if topic in in_order else -1):
                 self._folder(name).adopt(draft / f"feed={name}", self._entry(revision))
 
+    def _stream(self, name: str, schema: str) -> DataFrame:
+        if not self._folder(name).exists():
+            raise FileNotFoundError(f"no feed {name} at {self.root.path}")
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if self.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        # Written as a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(f"{self.root.path}/{{{name}{_SUFFIX}}}")
+
     def _entry(self, revision: int) -> str:
         return f"{self.writer}-{revision:016d}"
 
@@ -90,8 +97,12 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"^\w{1,100}\z"), name).otherwise(hashed)
 
 
-def message_of(topic: str, key: str, columns: Sequence[str]) -> list[Column]:
-    """The ``topic``, ``key``, ``body`` and ``record`` of a message that carries the given columns of a row."""
-    record = F.struct(*columns)
+def message_of(topic: str, key: str, columns: Sequence[str], action: Column | str = ADD) -> list[Column]:
+    """The ``topic``, ``key``, ``action``, ``body`` and ``record`` of a message that carries some columns of a row.
+
+    Any action but an addition is also a member of the body, for consumers that see nothing else.
+    """
+    action = F.lit(action)
+    body = F.to_json(F.struct(*columns, F.nullif(action, F.lit(ADD)).alias("action")), {"ignoreNullFields": "true"})
     address = [F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key")]
-    return [*address, F.to_json(record).alias("body"), record.alias("record")]
+    return [*address, action.alias("action"), body.alias("body"), F.struct(*columns).alias("record")]

@@ -2,17 +2,21 @@
 
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources.records import typed_records
-from tillstream.sources.schemas import RECORD_FEEDS
+from tillstream.sources.schemas import FACT_TABLES, RECORD_FEEDS, SHOP_TABLES
 
 SCHEME = "kafka://"
 
 # A record's seq is offset × MAX_PARTITIONS + partition: unique in its topic and rising within its partition.
 MAX_PARTITIONS = 4096
 
+# A dimension row without a key may land in any partition. Its seq is its millisecond times this, plus the
+# remainder of its offset.
+_OFFSETS_PER_MILLI = 1 << 20
+
 _HEADERS = ("seq", "action", "revision")
 
 
@@ -20,8 +24,8 @@ class KafkaFeeds:
     """The topics of the cluster ``kafka://host:port,...``, each named like the feed it carries.
 
     Options of Spark's Kafka source may follow as a query string, such as ``?startingOffsets=latest`` or
-    ``?groupIdPrefix=orders``. ``batch_limit`` is the most records a stream takes per micro-batch. Topics should
-    be keyed by row id or device, because only the order within a partition is defined.
+    ``?groupIdPrefix=orders``. ``batch_limit`` is the most records a stream takes per micro-batch. Only the order
+    within a partition is defined, so the versions of a dimension row go by their records' times unless they have a key.
     """
 
     def __init__(self, spark: SparkSession, location: str, batch_limit: int | None = None):
@@ -34,13 +38,20 @@ class KafkaFeeds:
 
     def stream(self, name: str) -> DataFrame:
         """A topic as a stream."""
-        return from_records(self.spark.readStream.format("kafka").options(**self.stream_options(name)).load(), name)
+        return from_records(self._records(name), name)
+
+    def stream_shards(self, name: str) -> DataFrame:
+        """A topic as a stream of bodies with their positions in their partitions."""
+        return shard_messages(self._records(name))
 
     def stream_options(self, name: str) -> dict[str, str]:
         """The options of a topic's stream. Starting offsets count on the first run only; then the checkpoint does."""
         limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
         return {"startingOffsets": "earliest", **connection(self.location), "subscribe": name, **limit}
 
+    def _records(self, name: str) -> DataFrame:
+        return self.spark.readStream.format("kafka").options(**self.stream_options(name)).load()
+
 
 def connection(location: str) -> dict[str, str]:
     """The connector options that ``kafka://host:port,...?option=value&...`` stands for."""
@@ -53,13 +64,23 @@ def from_records(records: DataFrame, name: str) -> DataFrame:
     partition = F.when(F.col("partition") < MAX_PARTITIONS, F.col("partition")).otherwise(
         F.raise_error(f"topics may have at most {MAX_PARTITIONS} partitions")
     )
-    messages = records.select(
-        (F.col("offset") * MAX_PARTITIONS + partition).alias("seq"),
+    seq = F.col("offset") * MAX_PARTITIONS + partition
+    if name in SHOP_TABLES and name not in FACT_TABLES:
+        by_time = F.unix_millis("timestamp") * _OFFSETS_PER_MILLI + F.col("offset") % _OFFSETS_PER_MILLI
+        seq = F.nvl2("key", seq, by_time)
+    messages = shard_messages(records, seq.alias("seq")).drop("shard_offset")
+    return typed_records(messages, name) if name in RECORD_FEEDS else messages
+
+
+def shard_messages(records: DataFrame, *leading: Column) -> DataFrame:
+    """Kafka records as ``arrived_at``, ``shard``, ``shard_offset`` and ``body``, after any ``leading`` columns."""
+    return records.select(
+        *leading,
         F.col("timestamp").alias("arrived_at"),
         F.col("partition").alias("shard"),
+        F.col("offset").alias("shard_offset"),
         F.col("value").cast("string").alias("body"),
     )
-    return typed_records(messages, name) if name in RECORD_FEEDS else messages
 
 
 def to_records(messages: DataFrame) -> DataFrame:

@@ -6,18 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.money import line_gross, money_sum
 from tillstream.functions.times import parse_time, slot_start, utc_day
-from tillstream.model.dimensions import with_current_names
-from tillstream.operators.joins import attach, union_all, without
-from tillstream.operators.versions import latest_version
+from tillstream.operators.joins import attach, union_all
+from tillstream.sources.schemas import key_of
 from tillstream.sources.tables import TableSpec
+from tillstream.streaming.first_copies import REPLACES, FirstCopies, start_first_copies
 from tillstream.streaming.micro_batch import MicroBatch
-from tillstream.streaming.rollup import Additions, Rollup, start_additions
+from tillstream.streaming.rollup import Rollup, record
 from tillstream.streaming.runtime import Job
 
 BOARD_PLACES = 5
 
 LEADER_BOARD = TableSpec(
-    "trademark_leaders", "hour_start timestamp, place int, tm_id bigint, tm_name string, gross decimal(38,2)"
+    "trademark_leaders",
+    "hour_start timestamp, place int, tm_id bigint, tm_name string, gross decimal(38,2), dt date",
+    key=("dt", "hour_start", "tm_id"),
+    partition_by="dt",
 )
 
 # Sales are kept per sku, not per trademark, so that they can follow a sku to another trademark.
@@ -29,23 +32,31 @@ _SKU_HOURS = TableSpec(
 )
 
 _SKU_BRANDS = TableSpec("sku_brands", "sku_id bigint, tm_id bigint", key=("sku_id",))
+_BRAND_NAMES = TableSpec("brand_names", "tm_id bigint, tm_name string", key=("tm_id",))
 
 
 def start_trademark_leaders(job: Job) -> StreamingQuery:
     """Keep each hour's five trademarks with the highest gross, by the skus' current trademarks.
 
-    A micro-batch ranks anew the hours of its lines and the hours in which a sku sold that has changed trademark.
+    Skus and trademarks are streamed along with the lines. A micro-batch ranks anew the hours of its lines, those in
+    which a sku sold that has changed trademark, and those that show a renamed one. It writes no other hours.
     """
-    hour = slot_start(parse_time(F.col("create_time")), 3600)
-    lines = job.source.stream("order_detail").select(
-        "id", "seq", "sku_id", hour.alias("hour_start"), line_gross().alias("gross")
-    )
-    return start_additions(job, LEADER_BOARD.name, lines, _refresh_board)
+
+    def messages(feed: str, precedence: Column, *columns: Column | str) -> DataFrame:
+        key = [F.lit(feed).alias("feed"), F.col(key_of(feed)).alias("id")]
+        return job.source.stream(feed).select(*key, precedence.alias("precedence"), *columns)
+
+    hour, seq = slot_start(parse_time(F.col("create_time")), 3600), F.col("seq")
+    # A line's first copy takes precedence, and a dimension row's latest version.
+    stream = messages("order_detail", seq, "sku_id", hour.alias("hour_start"), line_gross().alias("gross"))
+    for versions in (messages("sku_info", -seq, "tm_id"), messages("base_trademark", -seq, "tm_name")):
+        stream = stream.unionByName(versions, allowMissingColumns=True)
+    return start_first_copies(job, LEADER_BOARD.name, stream, ["feed", "id"], _refresh_board, order="precedence")
 
 
 def hourly_trademark_leaders(spark: SparkSession, location: str) -> DataFrame:
     """Stream all lines and return the board."""
-    return Job.one_off(spark, location).run(start_trademark_leaders).table(LEADER_BOARD).read()
+    return Job.one_off(spark, location).run(start_trademark_leaders).table(LEADER_BOARD).read().drop("dt")
 
 
 def _sku_hour_rows(lines: DataFrame) -> DataFrame:
@@ -56,22 +67,25 @@ def _gross_sum() -> list[Column]:
     return [money_sum("gross").alias("gross")]
 
 
-def _refresh_board(batch: MicroBatch, lines: Additions) -> None:
-    sku_hours, brands_used = batch.state(_SKU_HOURS), batch.state(_SKU_BRANDS)
-    skus = latest_version(batch.source.read("sku_info"), ["id"])
-    brands = batch.keep(skus.select(F.col("id").alias("sku_id"), "tm_id"))
-    moved = without(brands, brands_used.read(), ["sku_id", "tm_id"])
+def _refresh_board(batch: MicroBatch, changes: FirstCopies) -> None:
+    def changed(feed: str, key: str, *columns: str) -> DataFrame:
+        return changes.rows.where(F.col("feed") == feed).select(F.col("id").alias(key), *columns)
 
-    hours_of_moved = sku_hours.lookup(moved, on=["sku_id"], used_once=True).drop("gross")
-    hours_of_lines = Rollup(_SKU_HOURS, _sku_hour_rows, _gross_sum).update(batch, sku_hours, lines)
-    hours = batch.keep(union_all(hours_of_lines, hours_of_moved).select("dt", "hour_start").distinct())
+    board, sku_hours = batch.table(LEADER_BOARD), batch.state(_SKU_HOURS)
+    brands, names = batch.state(_SKU_BRANDS), batch.state(_BRAND_NAMES)
+    new_lines = changes._replace(rows=changed("order_detail", "id", "sku_id", "hour_start", "gross", REPLACES))
+    lines, of_moved, of_renamed = batch.together(
+        lambda: record(batch, new_lines),
+        lambda: sku_hours.lookup(brands.store_news(changed("sku_info", "sku_id", "tm_id")), on=["sku_id"]),
+        lambda: board.lookup(names.store_news(changed("base_trademark", "tm_id", "tm_name")), on=["tm_id"]),
+    )
+    of_lines = Rollup(_SKU_HOURS, _sku_hour_rows, _gross_sum).update(batch, sku_hours, lines)
+    hours = union_all(*[rows.select("dt", "hour_start") for rows in (of_lines, of_moved, of_renamed)])
+    hours = batch.keep(hours.distinct())
 
-    sales = attach(sku_hours.lookup(hours, on=hours.columns, used_once=True), brands.dropna(), "sku_id", "inner")
+    sales = sku_hours.lookup(hours, on=hours.columns)
+    sales = attach(sales, brands.lookup(sales, used_once=True).dropna(), "sku_id", "inner")
     place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("gross"), "tm_id"))
-    ranked = sales.groupBy("hour_start", "tm_id").agg(*_gross_sum()).withColumn("place", place)
-
-    board = batch.table(LEADER_BOARD)
-    other_hours = without(board.read().drop("tm_name"), hours, "hour_start")
-    leaders = union_all(ranked.where(F.col("place") <= BOARD_PLACES), other_hours)
-    board.replace(with_current_names(leaders, batch.source, ["tm_name"]))
-    brands_used.upsert(moved)
+    ranked = sales.groupBy("dt", "hour_start", "tm_id").agg(*_gross_sum()).withColumn("place", place)
+    leaders = attach(ranked.where(F.col("place") <= BOARD_PLACES), names.read(), "tm_id")
+    board.revise(board.lookup(hours, on=hours.columns), batch.keep(leaders))

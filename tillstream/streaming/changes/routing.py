@@ -19,12 +19,15 @@ from tillstream.model.dimensions import DIMENSIONS
 from tillstream.operators.joins import union_all
 from tillstream.sources.records import typed_records
 from tillstream.sources.schemas import SHOP_TABLES
+from tillstream.streaming.holding import passed_rows
 from tillstream.streaming.micro_batch import MicroBatch
-from tillstream.streaming.runtime import Job
+from tillstream.streaming.runtime import ENDS, Job
 
 # Dimensions are written before facts and listed after them, so a fact never overtakes what describes it.
 _TOPICS_IN_ORDER = [table_topic(table) for table in SHOP_TABLES]
 
+_PARSING = "record_parsing"
+
 
 def start_object_routing(job: Job) -> StreamingQuery:
     """Forward the single-row changes that the warehouse follows to the topics of their tables."""
@@ -38,10 +41,15 @@ def start_array_fanout(job: Job) -> StreamingQuery:
 
 
 def start_record_parsing(job: Job) -> StreamingQuery:
-    """Parse the topics of the shop's tables into typed feeds beside them, which later stages take as input."""
+    """Parse the topics of the shop's tables into typed feeds beside them, which later stages take as input.
+
+    A fact is described by dimension rows of its own instant, even those behind it in the feed. So the messages of the
+    newest instant wait until the feed has passed it, or has ended.
+    """
     topics = replace(job, batch_limit=None).topics.declare(*_TOPICS_IN_ORDER, *SHOP_TABLES)
     messages = union_all(*[topics.stream(topic) for topic in reversed(_TOPICS_IN_ORDER)])
-    return job.start("record_parsing", messages.select("seq", "arrived_at", "topic", "body"), _parse_records)
+    messages = messages.select("seq", "arrived_at", "topic", "body")
+    return job.start(_PARSING, messages.unionByName(job.ends(_PARSING), allowMissingColumns=True), _parse_records)
 
 
 def routed_rows(job: Job) -> DataFrame:
@@ -65,7 +73,9 @@ def _forward(batch: MicroBatch, messages: DataFrame) -> None:
 
 
 def _parse_records(batch: MicroBatch, messages: DataFrame) -> None:
-    present = batch.keep(messages).agg(F.collect_set("topic")).first()[0]
+    ends = not batch.keep(messages).where(ENDS).isEmpty()
+    messages = passed_rows(batch, messages.where(F.isnull(ENDS)).drop(ENDS), F.col("arrived_at"), ends)
+    present = messages.agg(F.collect_set("topic")).first()[0]
     tables = [table for table in SHOP_TABLES if table_topic(table) in present]
 
     def parse(table: str) -> None:

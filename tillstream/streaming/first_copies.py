@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.joins import attach
 from tillstream.operators.versions import first_copy
+from tillstream.sources.schemas import no_rows
 from tillstream.sources.tables import StoredTable
 from tillstream.streaming.micro_batch import MicroBatch
-from tillstream.streaming.runtime import Job
+from tillstream.streaming.runtime import ENDS, Job
 
 # True for a row that beats a copy from an earlier batch, as when a feed is read out of order. The job must then
 # undo what that copy did.
@@ -27,10 +28,18 @@ REPLACES = "replaces"
 
 
 class FirstCopies(NamedTuple):
-    """The first copies that one micro-batch brought. ``rows`` has the stream's columns and ``REPLACES``."""
+    """The first copies that one micro-batch brought. ``rows`` has the stream's columns and ``REPLACES``.
+
+    ``ends`` tells a stage that awaits it that the input has ended.
+    """
 
     rows: DataFrame
     replacements: int
+    ends: bool
+
+    def displaced_in(self, table: StoredTable, on: Sequence[str]) -> DataFrame:
+        """The stored rows that some of these replace. Usually there are none, and the table is not read."""
+        return table.lookup(self.rows.where(REPLACES), on) if self.replacements else no_rows(table.spark, table.schema)
 
 
 def start_first_copies(
@@ -40,6 +49,7 @@ def start_first_copies(
     key: Sequence[str],
     handle: Callable[[MicroBatch, FirstCopies], None],
     order: str = "seq",
+    awaits_end: bool = False,
 ) -> StreamingQuery:
     """Start a stage that passes ``handle`` each key's row with the lowest ``order``, once.
 
@@ -47,15 +57,19 @@ def start_first_copies(
     """
 
     def handle_first_copies(batch: MicroBatch, rows_and_verdicts: DataFrame) -> None:
-        rows = batch.keep(_judged_rows(rows_and_verdicts, key, order))
-        row_count, replacements = rows.agg(F.count("*"), F.count_if(REPLACES)).first()
+        judged = batch.keep(_judged_rows(rows_and_verdicts, [*key, ENDS], order))
+        row_count, replacements, ends = judged.agg(F.count(order), F.count_if(REPLACES), F.count(ENDS) > 0).first()
+        rows = judged.where(F.isnull(ENDS) if row_count else F.lit(False)).drop(ENDS)
         if not replacements:
             # As a constant, the column lets the optimizer drop everything that deals with replaced copies.
             rows = rows.withColumn(REPLACES, F.lit(False))
-        if row_count:
-            handle(batch, FirstCopies(rows, replacements))
+        if row_count or ends:
+            handle(batch, FirstCopies(rows, replacements, ends))
 
-    rows_and_verdicts = _verdicts(stream, key, order).unionByName(stream, allowMissingColumns=True)
+    verdicts = _verdicts(stream, key, order).withColumn(ENDS, F.lit(None).cast("boolean"))
+    if awaits_end:
+        verdicts = verdicts.unionByName(job.ends(stage).withColumn(REPLACES, F.lit(False)), allowMissingColumns=True)
+    rows_and_verdicts = verdicts.unionByName(stream, allowMissingColumns=True)
     return job.start(stage, rows_and_verdicts, handle_first_copies, output_mode="update")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,11 @@ class MicroBatch:
         """Add typed records to a feed beside the topics."""
         self.topics.append(feed, records, self.version)
 
-    def together(self, *writes: Callable[[], object]) -> None:
-        """Do writes that don't depend on each other at the same time, since small ones mostly wait for storage."""
+    def together(self, *steps: Callable[[], Any]) -> list[Any]:
+        """The results of steps that don't depend on each other, done at the same time since small ones mostly wait."""
         with ThreadPoolExecutor() as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
-        for write in started:
-            write.result()
+            started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+        return [step.result() for step in started]
 
     def narrow(self, history: DataFrame, rows: DataFrame, on: str) -> DataFrame:
         """The versions in a dimension's history that ``rows`` refer to. The rest is at most scanned, and once only."""

@@ -1,5 +1,8 @@
 """Alerts for orders whose lines are not complete 100 seconds after the order arrived."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +12,10 @@ from tillstream.functions.times import MICROS_PER_SECOND, add_seconds
 from tillstream.model.sales import JOIN_WINDOW_SECONDS
 from tillstream.operators.joins import attach, union_all, without
 from tillstream.sources.feeds import message_of
-from tillstream.sources.schemas import ADD, RETRACT
+from tillstream.sources.schemas import ADD, RETRACT, is_known_empty
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.micro_batch import MicroBatch
-from tillstream.streaming.orders.arrivals import Arrivals, no_order_amounts, order_ids, start_order_amounts
+from tillstream.streaming.orders.arrivals import Arrivals, order_ids, start_order_amounts
 from tillstream.streaming.runtime import Job
 
 ALERT_TOPIC = "ALERT_INCOMPLETE_ORDER"
@@ -23,53 +26,49 @@ ALERTS = TableSpec(
     key=("order_id",),
 )
 
-_STAGE = "order_alerts"
-
-# After each micro-batch: the arrival, in epoch microseconds, up to which all orders have been judged.
-_PROGRESS = TableSpec("progress", "batch_id bigint, judged_until bigint")
+# After each micro-batch: the arrival, in epoch microseconds, up to which the clock has let orders be judged, and
+# whether the end of input has done so for the rest.
+_PROGRESS = TableSpec("progress", "judged_until bigint, ended boolean")
 
 _DISTANT = 2**62
+_WINDOW_MICROS = JOIN_WINDOW_SECONDS * MICROS_PER_SECOND
 
 
-def start_order_alerts(job: Job) -> StreamingQuery:
-    """Judge each order once the line feed has moved past its deadline, and publish those found incomplete.
+def start_order_alerts(job: Job, stall_seconds: int = 100) -> StreamingQuery:
+    """Judge each order once the feeds have moved past its deadline, and publish those found incomplete.
 
-    The feed's own arrival times are the clock, so a job that is catching up raises no false alarms.
+    Arrival times are the clock, and each micro-batch takes everything that waits, so a job that is catching up raises
+    no false alarms. Once orders are ``stall_seconds`` ahead of the lines, they move the clock: a stalled line feed is
+    just what the alerts are for. At the end of input all deadlines count as passed.
     """
-    return start_order_amounts(job, _STAGE, _judge_due_orders)
-
-
-def close_order_alerts(job: Job) -> None:
-    """At the end of input, judge the orders that are still waiting. Run it after the stage has caught up."""
-    if job.follow:
-        raise ValueError("a feed that is being followed has no end")
-    progress = job.state_table(_STAGE, _PROGRESS).read().first()
-    if progress:
-        with job.micro_batch(_STAGE, progress.batch_id, job.spark, step=1) as batch:
-            orders, lines = no_order_amounts(batch)
-            _raise_alerts(batch, orders.earlier_during((progress.judged_until + 1, _DISTANT)), orders.displaced, lines)
+    judge = partial(_judge_due_orders, stall_seconds * MICROS_PER_SECOND)
+    return start_order_amounts(replace(job, batch_limit=None), "order_alerts", judge, awaits_end=True)
 
 
 def incomplete_order_alerts(spark: SparkSession, location: str) -> DataFrame:
     """Stream all orders and lines, let the last deadlines pass, and return the alerts."""
-    return Job.one_off(spark, location).run(start_order_alerts, close_order_alerts).table(ALERTS).read()
+    return Job.one_off(spark, location).run(start_order_alerts).table(ALERTS).read()
 
 
-def _judge_due_orders(batch: MicroBatch, orders: Arrivals, lines: Arrivals) -> None:
+def _judge_due_orders(stall_micros: int, batch: MicroBatch, orders: Arrivals, lines: Arrivals) -> None:
     progress = batch.state(_PROGRESS)
-    before = progress.read().first().judged_until if progress.last_version() else -_DISTANT
-    passed = F.max(F.unix_micros("arrived_at")) - JOIN_WINDOW_SECONDS * MICROS_PER_SECOND - 1
-    until = lines.new.agg(F.greatest(passed, F.lit(before))).first()[0]
-
-    # An order that was judged before is looked at again if its lines change, in case they were read out of order.
-    due = union_all(
-        orders.new.where(F.unix_micros("order_arrived_at") <= until),
-        orders.earlier_during((before + 1, until)),
-        orders.earlier(order_ids(lines.new, lines.displaced), (-_DISTANT, before)),
-    )
-    _raise_alerts(batch, due, orders.displaced, lines)
-    batch.together(orders.save, lines.save)
-    progress.replace(batch.spark.range(1).select(F.lit(batch.id), F.lit(until)).toDF(*_PROGRESS.column_names))
+    before, ended = progress.read().first() or (-_DISTANT, False)
+    if ended and is_known_empty(order_ids(orders.new, lines.new)):
+        return
+    line = F.unix_micros("arrived_at").alias("line")
+    arrivals = union_all(lines.new.select(line), lines.displaced.select(line))
+    arrivals = arrivals.unionByName(orders.new.select("order_arrived_at"), allowMissingColumns=True)
+    clock = F.greatest(F.max("line"), F.max(F.unix_micros("order_arrived_at")) - stall_micros)
+    first_line, passed = arrivals.agg(F.min("line"), F.greatest(clock - _WINDOW_MICROS - 1, F.lit(before))).first()
+
+    until = _DISTANT if orders.ends else passed
+    due = [orders.new.where(F.unix_micros("order_arrived_at") <= until), orders.earlier_during((before + 1, until))]
+    if first_line is not None and first_line - _WINDOW_MICROS <= before:
+        # A line that was delivered out of order may have been in time for an order that has been judged.
+        due.append(orders.earlier(order_ids(lines.new, lines.displaced), (first_line - _WINDOW_MICROS, before)))
+    _raise_alerts(batch, union_all(*due), orders.displaced, lines)
+    judged = batch.spark.range(1).select(F.lit(passed), F.lit(orders.ends)).toDF(*_PROGRESS.column_names)
+    batch.together(orders.save, lines.save, lambda: progress.replace(judged))
 
 
 def _raise_alerts(batch: MicroBatch, due: DataFrame, displaced: DataFrame, lines: Arrivals) -> None:
@@ -83,8 +82,8 @@ def _raise_alerts(batch: MicroBatch, due: DataFrame, displaced: DataFrame, lines
         without(alerts, raised, columns).withColumn("action", F.lit(ADD)),
         without(raised, alerts, columns).withColumn("action", F.lit(RETRACT)),
     )
-    message = message_of(ALERT_TOPIC, "order_id", columns)
-    batch.publish(news.select(F.col("deadline").alias("arrived_at"), "action", *message))
+    message = message_of(ALERT_TOPIC, "order_id", columns, F.col("action"))
+    batch.publish(news.select(F.col("deadline").alias("arrived_at"), *message))
     table.revise(raised, alerts)
 
 

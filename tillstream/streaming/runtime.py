@@ -3,12 +3,14 @@
 import logging
 import threading
 import time
+import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.model.sales import SLOT_SECONDS
@@ -22,6 +24,8 @@ from tillstream.streaming.micro_batch import MicroBatch
 # A stage starts a stream, or does a piece of batch work and returns nothing.
 Stage = Callable[["Job"], StreamingQuery | None]
 
+ENDS = "ends"
+
 # Used for a stream wherever the session has no value of its own.
 _STREAM_DEFAULTS = {
     **EXECUTION_DEFAULTS,
@@ -54,6 +58,9 @@ class Job:
     ``output/feeds``. ``state`` holds each stage's checkpoint and working tables; running again with the same
     locations resumes. With ``follow`` the stages poll every five seconds; otherwise they stop when they have
     caught up. ``batch_limit`` is the most files, or Kafka records, that one micro-batch takes from a feed.
+
+    Some stages hold back the newest rows, which the next message could still change. A ``final`` run declares that the
+    input has ended, and releases them.
     """
 
     spark: SparkSession
@@ -62,12 +69,17 @@ class Job:
     state: str
     follow: bool = False
     batch_limit: int | None = None
+    final: bool = False
+
+    def __post_init__(self):
+        if self.follow and self.final:
+            raise ValueError("a feed that is being followed has no end")
 
     @classmethod
     def one_off(cls, spark: SparkSession, location: str) -> "Job":
-        """A job over the feeds at ``location`` whose output and state go to a new place in the shared folder."""
+        """A final job over the feeds at ``location`` whose output and state go to a new place in the shared folder."""
         workspace = new_workspace(spark, "stream")
-        return cls(spark, location, f"{workspace}/output", f"{workspace}/state")
+        return cls(spark, location, f"{workspace}/output", f"{workspace}/state", final=True)
 
     @property
     def source(self) -> Feeds | kafka.KafkaFeeds:
@@ -97,11 +109,25 @@ class Job:
         """The folder in which Spark keeps a stage's read positions and state."""
         return Folder(self.spark, f"{self.state}/{stage}/checkpoint")
 
+    def ends(self, stage: str) -> DataFrame:
+        """A stream that gets a row, with ``ENDS`` set, for each final run of a stage.
+
+        The end of input is thus read like any message: once, and again if its batch is repeated.
+        """
+        markers = Folder(self.spark, f"{self.state}/{stage}/ends")
+        markers.create()
+        if self.final:
+            (markers / uuid.uuid4().hex).write_text("end of input")
+        return self.spark.readStream.text(markers.path).select(F.lit(True).alias(ENDS))
+
     def run(self, *steps: Stage | Sequence[Stage]) -> "Job":
         """Run stages, upstream ones first. Those given together in a list run side by side.
 
         When following, all of them run until one stops or fails.
         """
+        if self.final and self.batch_limit:
+            # The end of input must not be read before the batches that lead up to it.
+            replace(self, final=False).run(*steps)
         queries: list[StreamingQuery] = []
         try:
             for step in steps:
@@ -134,7 +160,7 @@ class Job:
 
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             started = time.monotonic()
-            with self.micro_batch(stage, first_batch + batch_id, rows.sparkSession) as batch:
+            with self._micro_batch(stage, first_batch + batch_id, rows.sparkSession) as batch:
                 handle(batch, rows)
             _log.info("%s finished micro-batch %d in %.1f s", stage, batch.id, time.monotonic() - started)
 
@@ -156,14 +182,13 @@ class Job:
             return named.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
     @contextmanager
-    def micro_batch(self, stage: str, batch_id: int, spark: SparkSession, step: int = 0) -> Iterator[MicroBatch]:
-        """The scope of one micro-batch. A ``step`` above 0 numbers follow-up work after that batch."""
+    def _micro_batch(self, stage: str, batch_id: int, spark: SparkSession) -> Iterator[MicroBatch]:
         # Spark turns adaptive execution off for stateful streams; the batch work here needs its skew handling.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), ExitStack() as cleanup:
             yield MicroBatch(
                 spark,
                 batch_id,
-                version=batch_version(batch_id) + step,
+                version=batch_version(batch_id),
                 source=replace(self, spark=spark).source,
                 topics=Feeds(spark, self.topics_location, writer=stage),
                 tables_location=self.output,
