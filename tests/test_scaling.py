@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstream import session as sessions
-from tillstream.model.sales import TRADEMARK_REPORT, trademark_slots
+from tillstream.model.logs import DAILY_ACTIVE, NEW_DEVICES, daily_active, first_days
+from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT, trademark_slots
 from tillstream.model.shop import Shop
 from tillstream.operators.joins import attach
 from tillstream.operators.versions import first_copy
 from tillstream.plans.audits.orders import split_drift_audit
 from tillstream.plans.dashboard.headline import hourly_actives_vs_yesterday, hourly_amount_vs_yesterday
+from tillstream.plans.dashboard.live import Dashboard
 from tillstream.plans.dashboard.sales_map import province_sales_map
+from tillstream.plans.dashboard.search import sale_search_by_relevance
 
 
 @pytest.fixture
@@ -60,6 +63,27 @@ def test_a_day_is_pruned_below_the_merge_of_a_tables_parts(spark, awkward, tmp_p
     assert "Exchange" not in plan_of(report.compact().read())
 
 
+def test_the_headline_totals_read_one_day_and_group_nothing(spark, awkward, tmp_path, plan_of):
+    shop = Shop(spark, awkward)
+    actives = DAILY_ACTIVE.at(spark, tmp_path).replace(daily_active(shop.feeds.read("start_log"))).read()
+    NEW_DEVICES.at(spark, tmp_path).replace(first_days(actives))
+    ORDER_WIDE.at(spark, tmp_path).replace(shop.live_sales().select(*ORDER_WIDE.key, "final_total_amount"))
+    plan = plan_of(Dashboard(spark, str(tmp_path)).totals("2024-03-01"))
+    assert len(re.findall(r"PartitionFilters: \[[^]]* = 2024-03-01", plan)) == plan.count("FileScan") == 3
+    assert "hashpartitioning" not in plan
+
+
+def test_a_search_stores_nothing_but_its_hits(large_data, awkward, tmp_path):
+    large_data.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    large_data.conf.set(sessions.CHECKPOINT_DIR, str(tmp_path))
+    hits = sale_search_by_relevance(large_data, awkward, "lamp").collect()
+    assert large_data.read.parquet(f"{tmp_path}/*").count() == len(hits)
+    page = sale_search_by_relevance(large_data, awkward, "lamp", page=2, size=3)
+    assert page.drop("total").collect() == hits[3:6]
+    of_day = sale_search_by_relevance(large_data, awkward, "lamp", day="2024-03-01").collect()
+    assert {hit.order_detail_id for hit in of_day} == {hit[0] for hit in hits if str(hit.dt) == "2024-03-01"}
+
+
 def test_a_hot_key_is_split_even_against_a_freshly_deduplicated_side(large_data, plan_of):
     for threshold in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         large_data.conf.set(f"spark.sql.adaptive.{threshold}", "1k")

@@ -28,6 +28,9 @@ DAILY_ACTIVE = TableSpec(
     partition_by="dt",
 )
 
+# Each device under the first day on which it was active.
+NEW_DEVICES = TableSpec("new_devices", "dt date, mid string", key=("dt", "mid"), partition_by="dt")
+
 
 def is_start(document: Column) -> Column:
     """Whether a parsed log is an app start: one with a non-null top-level ``start``."""
@@ -85,3 +88,8 @@ def daily_active(start_log: DataFrame) -> DataFrame:
 def active_days(start_log: DataFrame) -> DataFrame:
     """The distinct pairs of device ``mid`` and active day ``dt``."""
     return device_starts(start_log).select("mid", "dt").distinct()
+
+
+def first_days(actives: DataFrame) -> DataFrame:
+    """Each device ``mid`` with the earliest of its days ``dt``."""
+    return actives.groupBy("mid").agg(F.min("dt").alias("dt"))

@@ -1,11 +1,11 @@
 """One page out of an ordered result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def page_of(rows: DataFrame, order: str, page: int, size: int) -> DataFrame:
-    """Page number ``page``, counted from 1, of the rows by the unique column ``order``, with their ``total`` number.
+def page_of(rows: DataFrame, order: str | list[Column], page: int, size: int) -> DataFrame:
+    """Page number ``page``, counted from 1, of the rows in an ``order`` without ties, with their ``total`` number.
 
     Nothing is sorted as a whole: each task keeps only its own first rows up to the end of the page.
     """

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.search_terms import split_terms, term_count, token_count
-from tillstream.session import materialize
 
 # The usual constants: how fast repeats of a term stop counting, and how much a long text is held back.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
@@ -20,13 +19,14 @@ def score_by_relevance(rows: DataFrame, text: str, words: str, word_list: Sequen
     """The rows whose column ``text`` holds a term of ``words``, with their ``matched_terms`` and ``score``.
 
     Rare terms weigh more than common ones, and a short text more than a long one. A word of ``word_list`` is one
-    term, so that it is not found in texts that merely share one of its characters.
+    term, so that it is not found in texts that merely share one of its characters. One aggregation takes the
+    statistics, and nothing is stored.
     """
     terms = rows.sparkSession.range(1).select(F.array_distinct(split_terms(F.lit(words), word_list))).first()[0]
     if not terms:
         raise ValueError(f"nothing to search for in {words!r}")
     counters = {f"_count{index}": term_count(F.lower(text), term) for index, term in enumerate(terms)}
-    measured = materialize(rows.dropna(subset=[text]).withColumns({**counters, "_length": token_count(F.col(text))}))
+    measured = rows.dropna(subset=[text]).withColumns({**counters, "_length": token_count(F.col(text))})
 
     occurs = [F.col(name) > 0 for name in counters]
     texts, mean_length, *holders = measured.agg(F.count("*"), F.avg("_length"), *map(F.count_if, occurs)).first()

@@ -23,14 +23,15 @@ from tillstream.sources.tables import store
 CAPTIONS = {"dau": "新增日活", "new_mid": "新增设备", "order_amount": "新增交易额"}
 
 
-def day_totals(daily_active: DataFrame, wide: DataFrame, day: str) -> DataFrame:
-    """Three rows for a day: active devices, devices never seen before, and order amount."""
-    today = day_parameter(day)
-    so_far = daily_active.where(F.col("dt") <= today)
-    devices = so_far.groupBy("mid").agg((F.max("dt") == today).alias("active"), (F.min("dt") == today).alias("new"))
-    counts = devices.agg(F.count_if("active").alias("dau"), F.count_if("new").alias("new_mid"))
-    amount = wide.where(F.col("dt") == today).agg(money_sum("final_total_amount").alias("order_amount"))
-    figures = union_all(*[row.unpivot([], row.columns, "id", "value") for row in (counts, amount)])
+def day_totals(daily_active: DataFrame, new_devices: DataFrame, wide: DataFrame, day: str) -> DataFrame:
+    """Three rows for a day: active devices, devices never seen before, and order amount. Only that day is read."""
+    is_today = F.col("dt") == day_parameter(day)
+    totals = (
+        daily_active.where(is_today).agg(F.count("*").alias("dau")),
+        new_devices.where(is_today).agg(F.count("*").alias("new_mid")),
+        wide.where(is_today).agg(money_sum("final_total_amount").alias("order_amount")),
+    )
+    figures = union_all(*[row.unpivot([], row.columns, "id", "value") for row in totals])
     captions = F.create_map(*[F.lit(text) for entry in CAPTIONS.items() for text in entry])
     return figures.select("id", captions[F.col("id")].alias("name"), F.col("value").cast(MONEY_TOTAL))
 
@@ -59,12 +60,14 @@ def amount_by_hour(wide: DataFrame, day: str) -> DataFrame:
 
 
 def dashboard_totals(spark: SparkSession, location: str, day: str = "2024-03-01") -> DataFrame:
-    """Store daily actives and live sales by day, and answer a day's headline figures from those tables."""
+    """Store active and new devices and live sales by day, and answer a day's headline figures from those tables."""
     day_parameter(day)
     shop, workspace = Shop(spark, location), new_workspace(spark, "dashboard")
     daily_active = logs.DAILY_ACTIVE.at(spark, workspace).replace(logs.daily_active(shop.feeds.read("start_log")))
     sales = shop.live_sales().select("order_detail_id", "order_id", "final_total_amount", "dt")
-    return day_totals(daily_active.read(), store(sales, workspace, "order_wide", partition_by="dt"), day)
+    new_devices = logs.NEW_DEVICES.at(spark, workspace).replace(logs.first_days(daily_active.read()))
+    wide = store(sales, workspace, "order_wide", partition_by="dt")
+    return day_totals(daily_active.read(), new_devices.read(), wide, day)
 
 
 def hourly_actives_vs_yesterday(spark: SparkSession, location: str, day: str = "2024-03-01") -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import money_sum, or_zero
 from tillstream.functions.search_terms import contains_keyword
 from tillstream.functions.times import day_parameter
-from tillstream.model.logs import DAILY_ACTIVE
+from tillstream.model.logs import DAILY_ACTIVE, NEW_DEVICES
 from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT
 from tillstream.operators.paging import page_of
 from tillstream.plans.dashboard.headline import actives_by_hour, amount_by_hour, day_totals
 from tillstream.plans.dashboard.ranking import trademark_ranking
+from tillstream.plans.dashboard.search import buyer_shares
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import TableSpec
 
-REQUESTS = ("totals", "hourly", "trademarks", "provinces", "search")
+REQUESTS = ("totals", "hourly", "trademarks", "provinces", "search", "buyers")
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Dashboard:
 
     def totals(self, day: str) -> DataFrame:
         """A day's active devices, new devices and order amount."""
-        return day_totals(self._read(DAILY_ACTIVE), self._read(ORDER_WIDE), day)
+        return day_totals(self._read(DAILY_ACTIVE), self._read(NEW_DEVICES), self._read(ORDER_WIDE), day)
 
     def hourly(self, figure: str, day: str) -> DataFrame:
         """One row with the curves of dau or order_amount for a day and the day before, as maps by hour."""
@@ -63,8 +64,15 @@ class Dashboard:
 
     def search(self, day: str, keyword: str = "", page: int = 1, size: int = 10) -> DataFrame:
         """One page of a day's wide rows whose product name holds the keyword, with the hit count."""
-        hits = self._sales_of(day).where(contains_keyword(F.col("sku_name"), keyword))
-        return page_of(hits.drop("seq", "known_at"), "order_detail_id", page, size)
+        return page_of(self._hits(day, keyword).drop("seq", "known_at"), "order_detail_id", page, size)
+
+    def buyers(self, day: str, keyword: str = "") -> DataFrame:
+        """How a day's wide rows whose product name holds the keyword divide by their buyers' gender and age band."""
+        facets = {"user_gender": "gender", "user_age_group": "age"}
+        return buyer_shares(self._hits(day, keyword).withColumnsRenamed(facets))
+
+    def _hits(self, day: str, keyword: str) -> DataFrame:
+        return self._sales_of(day).where(contains_keyword(F.col("sku_name"), keyword))
 
     def _sales_of(self, day: str) -> DataFrame:
         return self._read(ORDER_WIDE).where(F.col("dt") == day_parameter(day))

@@ -13,10 +13,10 @@ from tillstream.model.shop import Shop
 from tillstream.operators.joins import attach, matching
 from tillstream.operators.paging import page_of
 from tillstream.operators.relevance import score_by_relevance
-from tillstream.session import checkpoint
+from tillstream.session import checkpoint, materialize
 
-# Chinese words that a search keeps whole: one catchphrase, and the shop's common product and colour words.
-WORD_LIST = ("蓝瘦香菇", "手机", "台灯", "水壶", "金色", "蓝色")
+# Chinese words that a search keeps whole: the shop's common product and colour words.
+WORD_LIST = ("手机", "台灯", "水壶", "金色", "蓝色")
 
 
 def sale_search_page(
@@ -55,17 +55,35 @@ def sale_search_buyer_shares(spark: SparkSession, location: str, keyword: str =
     users = shop.users().select("user_id", "birthday", gender_label(F.col("gender")).alias("gender"))
     hits = attach(pair(_lines_with(shop, keyword), shop.dated_orders()), users, "user_id")
     banded = hits.withColumn("age", age_band(age_on(F.col("birthday"), F.col("dt")), SEARCH_PAGE_AGE_BANDS))
-    facets = banded.unpivot("dt", ["gender", "age"], "facet", "name")
+    return buyer_shares(banded)
+
+
+def buyer_shares(sales: DataFrame) -> DataFrame:
+    """The number and share of each day's sales for every value of ``gender`` and of ``age``."""
+    facets = sales.unpivot("dt", ["gender", "age"], "facet", "name")
     counts = facets.groupBy("dt", "facet", "name").agg(F.count("*").alias("value"))
     return counts.withColumn("share", F.col("value") / F.sum("value").over(Window.partitionBy("dt", "facet")))
 
 
 def sale_search_by_relevance(
-    spark: SparkSession, location: str, words: str = "金色台灯 desk lamp", word_list: Sequence[str] = WORD_LIST
+    spark: SparkSession,
+    location: str,
+    words: str = "金色台灯 desk lamp",
+    word_list: Sequence[str] = WORD_LIST,
+    day: str | None = None,
+    page: int | None = None,
+    size: int = 10,
 ) -> DataFrame:
-    """All sold lines whose name holds any of the words, best match first."""
-    sold = Shop(spark, location).sales().select("order_detail_id", "order_id", "dt", "sku_id", "sku_name")
-    return score_by_relevance(sold, "sku_name", words, word_list).orderBy(F.desc("score"), "order_detail_id")
+    """The sold lines whose name holds any of the words, best match first.
+
+    A ``day`` narrows the search to its sales. A ``page``, counted from 1, is found without sorting all hits.
+    """
+    shop = Shop(spark, location)
+    sold = shop.sales() if day is None else pair(shop.lines(), shop.orders_of_days(*[day_parameter(day)] * 2))
+    sold = sold.select("order_detail_id", "order_id", "dt", "sku_id", "sku_name")
+    hits = materialize(score_by_relevance(sold, "sku_name", words, word_list))
+    order = [F.desc("score"), F.asc("order_detail_id")]
+    return hits.orderBy(order) if page is None else page_of(hits, order, page, size)
 
 
 def _lines_with(shop: Shop, keyword: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The daily-active table: each device's first app start of each day."""
+"""The daily-active table with each device's first app start of each day, and the table of each day's new devices."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.model.logs import DAILY_ACTIVE, START_TOPIC, device_starts, parse_starts
-from tillstream.streaming.first_copies import store_first_copies
+from tillstream.model.logs import DAILY_ACTIVE, NEW_DEVICES, START_TOPIC, device_starts, parse_starts
+from tillstream.operators.joins import without
+from tillstream.streaming.first_copies import REPLACES, FirstCopies, start_first_copies, store_first_copies
 from tillstream.streaming.logs.intake import start_log_intake
 from tillstream.streaming.micro_batch import MicroBatch
 from tillstream.streaming.runtime import Job
@@ -18,10 +19,20 @@ def start_daily_active(job: Job) -> StreamingQuery:
 
 def start_daily_active_from_logs(job: Job) -> StreamingQuery:
     """Keep the daily-active table from the collector's start topic."""
-    return _keep_daily_active(job, parse_starts(job.topics.declare(START_TOPIC).stream(START_TOPIC)))
+    return _keep_daily_active(job, _logged_starts(job))
 
 
-LOG_PATH = (start_log_intake, start_daily_active_from_logs)
+def start_new_devices(job: Job) -> StreamingQuery:
+    """File each device under its first day, from typed start records. A late upload can move it to an earlier one."""
+    return _keep_new_devices(job, job.source.stream("start_log"))
+
+
+def start_new_devices_from_logs(job: Job) -> StreamingQuery:
+    """File each device under its first day, from the collector's start topic."""
+    return _keep_new_devices(job, _logged_starts(job))
+
+
+LOG_PATH = (start_log_intake, [start_daily_active_from_logs, start_new_devices_from_logs])
 
 
 def hourly_actives(daily_active: DataFrame) -> DataFrame:
@@ -37,7 +48,12 @@ def daily_active_stream(spark: SparkSession, location: str) -> DataFrame:
 
 def logs_to_hourly_actives(spark: SparkSession, location: str) -> DataFrame:
     """Stream raw logs through the collector into the daily-active table, and count its devices per hour."""
-    return hourly_actives(Job.one_off(spark, location).run(*LOG_PATH).table(DAILY_ACTIVE).read())
+    job = Job.one_off(spark, location).run(start_log_intake, start_daily_active_from_logs)
+    return hourly_actives(job.table(DAILY_ACTIVE).read())
+
+
+def _logged_starts(job: Job) -> DataFrame:
+    return parse_starts(job.topics.declare(START_TOPIC).stream(START_TOPIC))
 
 
 def _keep_daily_active(job: Job, start_log: DataFrame) -> StreamingQuery:
@@ -45,3 +61,15 @@ def _keep_daily_active(job: Job, start_log: DataFrame) -> StreamingQuery:
         store_first_copies(batch, batch.table(DAILY_ACTIVE), starts)
 
     return job.start("daily_active", device_starts(start_log).drop("arrived_at"), store)
+
+
+def _keep_new_devices(job: Job, start_log: DataFrame) -> StreamingQuery:
+    def store(batch: MicroBatch, firsts: FirstCopies) -> None:
+        table = batch.table(NEW_DEVICES)
+        earlier = firsts.rows.where(REPLACES).select("dt", "mid")
+        # Most earlier starts fall on the day that the device already has. Only the others need a search of all days.
+        moved = without(earlier, table.lookup(earlier), "mid")
+        table.upsert(firsts.rows, deletes=table.lookup(moved, on=["mid"]))
+
+    starts = device_starts(start_log).select("mid", "dt", "ts").dropna()
+    return start_first_copies(job, NEW_DEVICES.name, starts, ["mid"], store, order="ts")
