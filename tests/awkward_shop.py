@@ -70,12 +70,14 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
     tables = {**_dimensions(dice), **_trade(dice)}
     starts = dice.numbered([_start(dice) for _ in range(300)])
     logs = dice.numbered([_log(dice, start) for start in starts for _ in range(dice.randint(1, 2))])
+    buyers = {order["id"]: order["user_id"] for order in tables["order_info"]}
+    carts = [{**line, "user_id": buyers.get(line["order_id"])} for line in tables["order_detail"][::4]]
     return {
         **{name: dice.numbered(rows) for name, rows in tables.items()},
         "start_log": starts + dice.choices(starts, k=40),
         "app_log": logs + dice.choices(logs, k=40),
         "cdc_object_feed": dice.numbered(
-            [_single_change(dice, name, row) for name, rows in tables.items() for row in rows]
+            [_single_change(dice, name, row) for name, rows in {**tables, "cart_entry": carts}.items() for row in rows]
         ),
         "cdc_array_feed": dice.numbered(
             [_multi_change(dice, name, rows) for name, rows in tables.items() for _ in rows[::2]]
@@ -176,7 +178,7 @@ def _start(dice: _Dice) -> dict:
 
 
 def _log(dice: _Dice, start: dict) -> dict:
-    view = {"page": {"start": 1, "name": ("home", "cart", "")[start["seq"] % 3]}}
+    view = {"page": {"start": 1, "name": ("product", "cart", "")[start["seq"] % 3]}}
     odd_starts = ({"start": {}, "err": {"code": 1}}, {"start": None, "err": None, **view}, {"start": 0})
     kind = dice.choice(({"start": start["start"]},) * 3 + (*odd_starts, view))
     record = {

@@ -1,5 +1,6 @@
 """Writing of hand-made feeds."""
 
+import json
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -25,6 +26,11 @@ def message(seq: int, seconds: float | None = None, **columns) -> dict:
     return {"seq": seq, "arrived_at": at(seq if seconds is None else seconds), "shard": 0, **columns}
 
 
+def change(seq: int, table: str, kind: str = "insert", **row) -> dict:
+    """A single-row database change, made and delivered at ``at(seq)``."""
+    return message(seq, body=json.dumps({"table": table, "type": kind, "ts": int(at(seq).timestamp()), "data": row}))
+
+
 def write_feeds(location: Path, **feeds: list[dict]) -> str:
     """Add one file to each given feed. Feeds that are neither given nor there yet are made empty."""
     for name in ALL_FEEDS:

@@ -25,18 +25,19 @@ def shop(spark, tmp_path_factory):
     write_feeds(
         root / "input",
         start_log=[start(1, "old", -DAY), start(2, "old", 0), start(3, "new", 3600)],
+        user_info=[message(1, id=1, gender="M", birthday="2010-01-01")],
         base_province=[message(1, id=1, name="North")],
         base_trademark=[message(1, tm_id=1, tm_name="a:b")],
         sku_info=[message(2, id=1, tm_id=1)],
-        order_info=[message(3, id=1, province_id=1, create_time="2024-03-01 12:00:00", **totals)],
+        order_info=[message(3, id=1, province_id=1, user_id=1, create_time="2024-03-01 12:00:00", **totals)],
         order_detail=[
             message(4, id=1, order_id=1, sku_id=1, sku_name="Desk Lamp", sku_num=3, order_price=Decimal(8)),
             message(5, id=2, order_id=1, sku_id=2, sku_name="Kettle", sku_num=1, order_price=Decimal(16)),
         ],
         app_log=[message(1), message(2)],
     )
-    for name in ("daily_active", "wide_path", "trademark_report"):
-        main(["run", name, *locations(root)])
+    for name in ("daily_active", "new_devices", "wide_path", "trademark_report"):
+        main(["run", name, *locations(root), "--final"])
     return root
 
 
@@ -83,6 +84,19 @@ def test_map_and_search(ask):
     assert (line["sku_name"], line["total"]) == ("Kettle", 2)
 
 
+def test_buyer_shares(ask):
+    shares = {row["name"]: (row["value"], row["share"]) for row in ask("buyers", day="2024-03-01", keyword="kettle")}
+    assert shares == {"男": (1, 1), "20岁及以下": (1, 1)}
+
+
+def test_a_long_answer_is_printed_whole_unless_a_cut_is_asked_for(spark, tmp_path, capsys):
+    feeds = write_feeds(tmp_path, start_log=[start(day, "device", day * DAY) for day in range(150)])
+    for options, rows, warning in (([], 150, False), (["--rows=150"], 150, False), (["--rows=20"], 20, True)):
+        main(["query", "active_and_new_devices", f"--input={feeds}", *options])
+        printed = capsys.readouterr()
+        assert (len(printed.out.splitlines()), "more than" in printed.err) == (rows, warning)
+
+
 def test_a_job_takes_parameters(spark, shop):
     main(["run", "replay", *locations(shop), "--set=feed=app_log", '--set=positions={"0": 1}'])
     assert [row.seq for row in Feeds(spark, f"{shop}/output/feeds").read("app_log").collect()] == [2]

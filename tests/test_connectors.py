@@ -5,17 +5,20 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import frame, rows_of
 from tests.feed_files import at, message, write_feeds
 from tillstream.model.sales import sale_messages
+from tillstream.operators.versions import latest_version
 from tillstream.plans.upkeep.export import sales_database_export
 from tillstream.sources import kafka
 from tillstream.sources.database import DatabaseTable
 from tillstream.sources.schemas import MESSAGE, RETRACT, feed_schema, struct_of
-from tillstream.streaming.bridges import start_landing, start_wide_export
+from tillstream.streaming.bridges import start_kafka_forwarding, start_landing, start_wide_export
+from tillstream.streaming.dimensions.unkeyed import start_unkeyed_sync, unkeyed_table
 
-KAFKA_RECORD = "partition int, offset bigint, timestamp timestamp, value binary"
+KAFKA_RECORD = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
 @pytest.fixture
@@ -37,7 +40,7 @@ def test_a_kafka_location_carries_servers_and_source_options(spark):
 
 def test_kafka_records_become_raw_or_typed_messages_in_order(spark):
     bodies = [b'{"id": "7", "spu_name": "old"}', b'{"id": 7, "spu_name": "new"}', b'{"id": "n/a"}', b"{", None]
-    records = frame(spark, KAFKA_RECORD, [(3, offset, at(0), body) for offset, body in enumerate(bodies)])
+    records = frame(spark, KAFKA_RECORD, [(3, offset, at(0), b"7", body) for offset, body in enumerate(bodies)])
     raw, typed = (kafka.from_records(records, feed) for feed in ("app_log", "spu_info"))
 
     assert [row.body for row in raw.orderBy("seq").collect()] == [body and body.decode() for body in bodies]
@@ -46,6 +49,37 @@ def test_kafka_records_become_raw_or_typed_messages_in_order(spark):
         assert messages.schema.simpleString() == struct_of(feed_schema(feed)).simpleString()
 
 
+def test_the_newer_of_two_unkeyed_versions_wins_whatever_its_offset(job):
+    versions = [
+        (1, 2, at(9), None, b'{"id": 7, "spu_name": null}'),
+        (0, 900, at(5), None, b'{"id": 7, "spu_name": "old"}'),
+    ]
+    rows = kafka.from_records(frame(job.spark, KAFKA_RECORD, versions), "spu_info")
+    assert rows_of(latest_version(rows, ["id"]).select("id", "spu_name")) == [(7, None)]
+
+    for version in versions:
+        shard = kafka.shard_messages(frame(job.spark, KAFKA_RECORD, [version]))
+        shard.write.parquet(f"{job.input}/families.parquet/{version[0]}")
+        job.run(partial(start_unkeyed_sync, feed="families", table="spu_info"))
+    assert rows_of(job.table(unkeyed_table("spu_info")).read().drop("arrived_at")) == [(7, None, 1, 2)]
+
+
+def test_forwarding_hands_each_message_to_the_connector_once(job, monkeypatch):
+    """A function that collects the records stands in for the connector."""
+    sent, formats = [], []
+
+    def stand_in(writer: DataStreamWriter, name: str) -> DataStreamWriter:
+        formats.append(name)
+        return writer.foreachBatch(lambda records, _: sent.extend(record[:3] for record in records.collect()))
+
+    monkeypatch.setattr(DataStreamWriter, "format", stand_in)
+    for revision in (1, 2):
+        messages = frame(job.spark, "topic string, key string, body string", [("T", "k", str(revision))])
+        job.topics.publish(messages, revision)
+        job.run(partial(start_kafka_forwarding, topic="T", cluster="kafka://one:9092"))
+    assert (sent, set(formats)) == ([("T", "k", "1"), ("T", "k", "2")], {"kafka"})
+
+
 def test_published_messages_become_keyed_kafka_records(spark):
     (record,) = kafka.to_records(frame(spark, MESSAGE, [(5, at(0), 0, "{}", 0, "ORDERS", "7", "add", 2)])).collect()
     assert record[:3] == ("ORDERS", "7", "{}")
@@ -75,13 +109,15 @@ def test_a_repeated_export_doubles_nothing(spark, awkward, database):
     assert spark.read.jdbc(database, "sold_lines").count() == sum(line_count for _, line_count, *_ in first)
 
 
-def test_the_wide_export_appends_each_sale_once(job, database):
-    def sales(*ids: int):
-        columns = "order_detail_id bigint, order_id bigint, seq bigint, known_at timestamp"
-        return frame(job.spark, columns, [(line, 1, line, at(0)) for line in ids])
+def test_the_wide_export_appends_each_sale_once_and_follows_retractions(job, database):
+    def sales(flag: str, *ids: int):
+        columns = "order_detail_id bigint, order_id bigint, if_first_order string, seq bigint, known_at timestamp"
+        return frame(job.spark, columns, [(line, 1, flag, line, at(0)) for line in ids])
 
-    export = partial(start_wide_export, url=database)
-    job.topics.publish(sale_messages(sales(1, 2)), revision=1)
-    job.run(export).topics.publish(sale_messages(sales(2), RETRACT).union(sale_messages(sales(2, 3))), revision=2)
+    export = partial(start_wide_export, url=database, isolation_level="NONE")
+    job.topics.publish(sale_messages(sales("1", 1, 2, 3)), revision=1)
+    corrections = sale_messages(sales("1", 2, 3), RETRACT).union(sale_messages(sales("0", 2, 4)))
+    job.run(export).topics.publish(corrections, revision=2)
     job.run(export)
-    assert rows_of(job.spark.read.jdbc(database, "order_wide").select("order_detail_id")) == [(1,), (2,), (3,)]
+    stored = job.spark.read.jdbc(database, "order_wide").select("order_detail_id", "if_first_order")
+    assert rows_of(stored) == [(1, "1"), (2, "0"), (4, "0")]

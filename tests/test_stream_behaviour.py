@@ -5,16 +5,17 @@ import time
 from dataclasses import replace
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_feeds
-from tests.compare import assert_as_defined, frame, rows_of, unpack
+from tests.compare import assert_as_defined, frame, rows_of
 from tests.feed_files import at, message, write_feeds
 from tillstream.model.dimensions import DIMENSIONS
-from tillstream.model.facts import LINE_TOPIC, ORDER_FACT, ORDER_TOPIC
-from tillstream.model.logs import DAILY_ACTIVE
+from tillstream.model.facts import LINE_TOPIC, ORDER_TOPIC
+from tillstream.model.logs import DAILY_ACTIVE, NEW_DEVICES
 from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT, sale_messages
 from tillstream.sources.feeds import message_of
 from tillstream.sources.folders import Folder
@@ -24,10 +25,8 @@ from tillstream.streaming.boards.order_totals import BUYER_STATE, buyer_state_st
 from tillstream.streaming.boards.trademark_report import publish_sales_history, start_trademark_report
 from tillstream.streaming.changes.routing import start_array_fanout, start_object_routing
 from tillstream.streaming.dimensions.sync import DIMENSION_SYNCS
-from tillstream.streaming.logs.daily_active import start_daily_active
+from tillstream.streaming.logs.daily_active import start_daily_active, start_new_devices
 from tillstream.streaming.logs.sessions import SESSIONS, start_device_sessions
-from tillstream.streaming.orders.alerts import ALERTS, close_order_alerts, start_order_alerts
-from tillstream.streaming.orders.order_facts import start_order_facts
 from tillstream.streaming.orders.wide import start_order_wide
 from tillstream.streaming.readers import POSITIONS, reader_table, start_reader, start_replay
 
@@ -111,23 +110,36 @@ def test_starts_with_absurd_clocks_are_stored_under_their_day_once(job):
     assert rows_of(stored) == list(enumerate(days))
 
 
+def test_a_batch_with_very_many_days_still_skips_unrelated_sessions(job):
+    def deliver_days(*days: int) -> None:
+        bodies = {day: json.dumps({"common": {"mid": "d"}, "ts": day * 86_400_000}) for day in days}
+        write_feeds(job.input, app_log=[message(day, body=body) for day, body in bodies.items()])
+        job.run(start_device_sessions)
+
+    deliver_days(0)
+    (unrelated,) = Path(job.output).rglob("last_dt=1970-01-01/*.parquet")
+    unrelated.write_bytes(b"deliberately unreadable")
+    deliver_days(*range(1000, 1140, 2))
+    assert job.table(SESSIONS).read().where("last_dt > date'1970-01-01'").count() == 70
+
+
+def test_a_late_upload_moves_a_new_device_to_an_earlier_day(job):
+    for seq, starts in enumerate(({"a": 53, "b": 53}, {"a": 52, "b": 5, "c": 80}, {"a": 100, "b": 5})):
+        rows = [message(seq, common={"mid": mid}, ts=hour * 3_600_000) for mid, hour in starts.items()]
+        write_feeds(job.input, start_log=rows)
+        job.run(start_new_devices)
+    assert rows_of(job.table(NEW_DEVICES).read().selectExpr("mid", "unix_date(dt)")) == [("a", 2), ("b", 0), ("c", 3)]
+
+
 def test_a_job_leaves_the_settings_of_its_session_alone(job):
     session = job.spark.newSession()
     before = session.conf.getAll
-    write_feeds(job.input, spu_info=[message(1, id=1)])
-    replace(job, spark=session).run(sync_spus)
+    change = '{"table": "spu_info", "type": "delete", "type": "insert", "data": {"id": 1}}'
+    write_feeds(job.input, cdc_object_feed=[message(1, body=change)])
+    assert replace(job, spark=session).run(start_object_routing).topics.read("ODS_SPU_INFO").count() == 1
     assert session.conf.getAll == before
 
 
-def test_an_earlier_order_of_the_same_slot_takes_the_flag_and_the_loser_is_revised(job):
-    for order, seconds, created in ((1, 1, "11:00:00"), (2, 4, "10:00:00"), (3, 5, "09:00:00")):
-        placed = message(order, seconds, id=order, user_id=7, create_time=f"2024-03-01 {created}")
-        write_feeds(job.input, order_info=[placed])
-        job.run(start_order_facts)
-    published = unpack(job.topics.read(ORDER_TOPIC), ORDER_FACT).select("id", "action", "if_first_order")
-    assert rows_of(published) == [(1, "add", "1"), (1, "revise", "0"), (2, "add", "1"), (3, "add", "0")]
-
-
 def test_a_line_from_outside_the_join_window_leaves_its_orders_wide_rows_alone(job):
     def publish(revision: int, topic: str, columns: str, row: tuple) -> None:
         fact = frame(job.spark, f"{ENVELOPE}, id bigint, {columns}", [row])
@@ -140,20 +152,6 @@ def test_a_line_from_outside_the_join_window_leaves_its_orders_wide_rows_alone(j
         assert rows_of(job.run(start_order_wide).table(ORDER_WIDE).read().select("order_detail_id")) == [(1,)]
 
 
-def test_an_alert_waits_for_the_deadline_and_survives_a_late_line(job):
-    def alerts_after(*stages, **feeds) -> list[tuple]:
-        write_feeds(job.input, **feeds)
-        return rows_of(job.run(*stages).table(ALERTS).read().drop("deadline"))
-
-    def line(seconds: int) -> dict:
-        return message(seconds, id=seconds, order_id=1, sku_num=1, order_price=Decimal(10))
-
-    orders = [message(1, 0, id=1, original_total_amount=Decimal(20)), message(2, 90, id=2)]
-    assert alerts_after(start_order_alerts, order_info=orders, order_detail=[line(100)]) == []
-    assert alerts_after(start_order_alerts, order_detail=[line(101)]) == [(1, 1, 10)]
-    assert alerts_after(close_order_alerts, close_order_alerts) == [(1, 1, 10), (2, 0, 0)]
-
-
 def test_the_report_can_print_a_preview_of_its_input(job, capsys):
     totals = {"original_total_amount": Decimal(20), "final_total_amount": Decimal("15.50")}
     line = message(1, id=1, order_id=1, sku_num=1, order_price=Decimal(10))

@@ -8,16 +8,16 @@ from tillstream.plans.dashboard import headline, ranking, sales_map, search
 from tillstream.plans.devices import activity, households, lifecycle
 from tillstream.plans.learning import forecast, recommendations, repeat_purchase, segments
 from tillstream.plans.products import baskets, skus, trademarks
-from tillstream.plans.raw import app_usage, changes, log_archive
+from tillstream.plans.raw import app_usage, changes, conversion, log_archive
 from tillstream.plans.raw import orders as raw_orders
 from tillstream.plans.upkeep import export
 from tillstream.plans.upkeep import sales as sales_upkeep
 from tillstream.plans.upkeep import skus as sku_upkeep
 from tillstream.plans.upkeep import users as user_upkeep
 from tillstream.streaming import bridges, readers
-from tillstream.streaming.boards import order_totals, trademark_leaders, trademark_report
+from tillstream.streaming.boards import net_sales, order_totals, trademark_leaders, trademark_report
 from tillstream.streaming.changes import mirrors, routing
-from tillstream.streaming.dimensions import sync
+from tillstream.streaming.dimensions import sync, unkeyed
 from tillstream.streaming.logs import daily_active, intake, sessions
 from tillstream.streaming.orders import alerts, allocation, line_facts, order_facts, warehouse, wide
 
@@ -25,6 +25,7 @@ from tillstream.streaming.orders import alerts, allocation, line_facts, order_fa
 JOBS = {
     "log_intake": (intake.start_log_intake,),
     "daily_active": (daily_active.start_daily_active,),
+    "new_devices": (daily_active.start_new_devices,),
     "log_path": daily_active.LOG_PATH,
     "device_sessions": (sessions.start_device_sessions,),
     "object_routing": (routing.start_object_routing,),
@@ -34,16 +35,20 @@ JOBS = {
     "line_mirror": (mirrors.start_line_mirror,),
     **{f"sync_{feed}": (stage,) for feed, stage in sync.DIMENSION_SYNCS.items()},
     "dimensions": (list(sync.DIMENSION_SYNCS.values()),),
+    "unkeyed_sync": (unkeyed.start_unkeyed_sync,),
     "order_facts": (order_facts.start_order_facts,),
     "line_facts": (line_facts.start_line_facts,),
     "line_dedup": (line_facts.start_line_dedup,),
     "order_wide": (wide.start_order_wide,),
+    "order_wide_from_json": (wide.start_order_wide_from_json,),
     "wide_path": wide.WIDE_PATH,
     "amount_split": (allocation.start_amount_split,),
     "order_alerts": (alerts.start_order_alerts,),
-    "order_alerts_to_end": (alerts.start_order_alerts, alerts.close_order_alerts),
     "trademark_report": (trademark_report.start_trademark_report,),
     "trademark_report_from_history": (trademark_report.publish_sales_history, trademark_report.start_trademark_report),
+    "trademark_report_from_json": (trademark_report.start_trademark_report_from_json,),
+    "report_from_json_facts": warehouse.REPORT_FROM_JSON,
+    "net_sales": (net_sales.start_net_sales,),
     "trademark_leaders": (trademark_leaders.start_trademark_leaders,),
     "buyer_state": (order_totals.start_buyer_state,),
     "order_windows": (order_totals.start_order_windows,),
@@ -59,6 +64,7 @@ JOBS = {
 _TABLES = (
     logs.LOG_ARCHIVE,
     logs.DAILY_ACTIVE,
+    logs.NEW_DEVICES,
     sessions.SESSIONS,
     mirrors.TABLE_MIRROR,
     mirrors.LINE_MIRROR,
@@ -72,6 +78,7 @@ _TABLES = (
     alerts.ALERTS,
     sales.TRADEMARK_REPORT,
     trademark_leaders.LEADER_BOARD,
+    net_sales.NET_SALES,
     order_totals.BUYER_STATE,
     order_totals.ORDER_WINDOWS,
     order_totals.DAY_TOTALS,
@@ -98,11 +105,13 @@ _QUERIES = (
     line_facts.order_line_fact_stream,
     line_facts.order_line_dedup_stream,
     wide.order_wide_stream,
+    bridges.wide_database_stream,
     allocation.amount_split_state_stream,
     alerts.incomplete_order_alerts,
     warehouse.changes_to_trademark_ranking,
     trademark_report.trademark_amount_stream,
     trademark_leaders.hourly_trademark_leaders,
+    net_sales.net_sales_stream,
     order_totals.buyer_state_stream,
     order_totals.sliding_order_window,
     order_totals.running_day_totals,
@@ -149,6 +158,8 @@ _QUERIES = (
     log_archive.log_archive_reload,
     app_usage.app_release_health,
     app_usage.page_transitions,
+    conversion.cart_conversion,
+    conversion.purchase_funnel,
     order_audits.join_loss_audit,
     order_audits.join_window_coverage,
     order_audits.first_order_flag_audit,

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="the folder for tables and published topics")
     run.add_argument("--state", required=True, help="the folder for checkpoints; use it again to resume")
     run.add_argument("--follow", action="store_true", help="keep polling instead of stopping when caught up")
+    run.add_argument("--final", action="store_true", help="declare that the input has ended, so that nothing waits")
     run.add_argument("--batch-limit", type=int, help="the most files, or Kafka records, per feed and micro-batch")
     query.add_argument("--input", required=True, help="a folder of feeds")
     for subparser in (ask, compact):
@@ -53,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", dest="parameters")
     for subparser in (query, ask):
         subparser.add_argument("--to", help="write the whole result as Parquet to this new folder")
-        subparser.add_argument("--rows", type=int, default=100, help="without --to, print this many rows as JSON")
+        subparser.add_argument("--rows", type=int, help="without --to, print only this many rows instead of all")
     return parser
 
 
@@ -76,7 +78,8 @@ def _run(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     spark = build_session(options.name)
-    Job(spark, options.input, options.output, options.state, options.follow, options.batch_limit).run(*steps)
+    locations = options.input, options.output, options.state
+    Job(spark, *locations, options.follow, options.batch_limit, options.final).run(*steps)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -121,8 +124,12 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.write.parquet(options.to)
         return
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    for (line,) in result.select(as_json).take(options.rows):
-        print(line)
+    shown = result if options.rows is None else result.limit(options.rows + 1)
+    for printed, (line,) in enumerate(shown.select(as_json).toLocalIterator()):
+        if printed == options.rows:
+            print(f"There are more than the {options.rows} rows shown.", file=sys.stderr)
+        else:
+            print(line)
 
 
 def _summary(function: Callable) -> str:
