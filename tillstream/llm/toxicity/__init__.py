@@ -1 +1 @@
-"""Toxicity by compression distance: text is toxic where a toxic dictionary compresses it better than an ordinary one."""
+"""Toxicity by compression distance: toxic text compresses better with a toxic dictionary than an ordinary one."""

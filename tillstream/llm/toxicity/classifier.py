@@ -4,8 +4,8 @@ A toxic document is mostly ordinary text, so a dictionary of whole toxic documen
 The toxic dictionary is therefore trained on the windows that toxic documents have far more often than others.
 
 Calibration has two steps, both on every labelled text, each measured with a dictionary that did not see it. The first
-gives each pair of compressed lengths its log-likelihood ratio. The second maps a text's total of these, and that of its
-worst stretch, to the probability that the text is toxic.
+finds thresholds for the bytes that a window gains, and the log-likelihood ratio from each on. The second maps a text's
+total of these, and that of its worst stretch, to the probability that the text is toxic.
 """
 
 from collections.abc import Sequence
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.frames import Columns, annotate, expand, store, whole_text
 from tillstream.llm.ragged import Ragged, running_total
-from tillstream.llm.toxicity.dictionaries import OUTCOMES, DictionaryPair, TextWindows, train_dictionary
+from tillstream.llm.toxicity.dictionaries import GAINS, OUTCOMES, DictionaryPair, TextWindows, train_dictionary
 from tillstream.llm.words import shingle_sets
-from tillstream.operators.joins import attach, broadcast_if_few
+from tillstream.operators.joins import attach, broadcast_if_few, matching
 
 # Inflected forms share their evidence through their first four to six letters, which follow a space.
 _STEM_LENGTHS = (5, 6, 7)
 _FAMILY_SHINGLE_WORDS = 8
-# Each outcome starts with this many windows that favour neither class.
+# Each step between two thresholds starts with this many windows that favour neither class.
 _PRIOR_WINDOWS = 2
 _RIDGE = 0.1
 
@@ -102,11 +102,11 @@ def _examples(docs: DataFrame, labels: DataFrame, folds: int) -> DataFrame:
 def _dictionaries(examples: DataFrame, training: Training) -> list[DictionaryPair]:
     """A pair made without each of the folds, and last the pair made from all."""
     counted = expand(examples, partial(_count_windows, training), "window string, label int, fold int, texts long")
-    is_toxic, variants = F.col("label") == 1, range(training.folds + 1)
+    label, variants = F.col("label"), range(training.folds + 1)
 
     def texts_without(fold: int) -> Column:
         texts = F.when(F.col("fold") != fold, F.col("texts")).otherwise(0)
-        sums = [F.sum(texts * kind.cast("int")).alias(name) for name, kind in (("toxic", is_toxic), ("other", ~is_toxic))]
+        sums = F.sum(texts * label).alias("toxic"), F.sum(texts * (1 - label)).alias("other")
         return F.struct(F.lit(fold).alias("variant"), *sums)
 
     counts = store(counted.groupBy("window").agg(F.array(*map(texts_without, variants)).alias("counts")))
@@ -144,7 +144,7 @@ def _toxic_windows(counts: DataFrame, training: Training) -> DataFrame:
     stands_out = has_lift(training.min_lift) & (term(toxic, share) + term(other, 1 - share) >= training.min_evidence)
     outstanding = by_stem.groupBy("variant", "stem").agg(*sums).where(stands_out)
     members = by_stem.where((toxic > 0) & has_lift(training.min_lift / 4))
-    return attach(members, outstanding.select("variant", "stem"), ["variant", "stem"], "left_semi").drop("stem").distinct()
+    return matching(members, outstanding, ["variant", "stem"]).drop("stem").distinct()
 
 
 def _count_windows(training: Training, chunk: pa.RecordBatch) -> Columns:
@@ -174,8 +174,21 @@ def _outcome_evidence(examples: DataFrame, pairs: Sequence[DictionaryPair]) -> n
     for cell, windows in expand(examples, count, "cell long, windows long").groupBy("cell").sum("windows").collect():
         counts.flat[cell] = windows
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    ordinary, toxic = np.log(counts / shares + _PRIOR_WINDOWS)
-    return toxic - ordinary
+    # Without a gain it doesn't matter how short a window is, and both rows of steps start from there.
+    counts[:, ::GAINS] = counts[:, ::GAINS].sum(axis=1, keepdims=True)
+    return np.concatenate([_rising_steps(*by_gain) for by_gain in np.split(counts / shares, OUTCOMES // GAINS, axis=1)])
+
+
+def _rising_steps(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The log ratio of two counts by gain. Neighbours are pooled until it rises from each threshold to the next."""
+    steps = []
+    for step in np.column_stack([ordinary, toxic, np.ones(len(toxic))]):
+        while steps and step[1] * steps[-1][0] <= steps[-1][1] * step[0]:
+            step = step + steps.pop()
+        steps.append(step)
+    ordinary, toxic, widths = np.transpose(steps)
+    ratios = np.log(toxic + _PRIOR_WINDOWS) - np.log(ordinary + _PRIOR_WINDOWS)
+    return np.repeat(np.maximum.accumulate(ratios), widths.astype(int))
 
 
 def _logistic_weights(examples: DataFrame, pairs: Sequence[DictionaryPair], evidence: np.ndarray) -> np.ndarray:

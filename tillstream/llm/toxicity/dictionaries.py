@@ -11,10 +11,11 @@ import zstandard
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.words import ALPHANUMERIC, Words, windows
 
-# A window's outcome is its length under the toxic dictionary, and how much longer it is under the ordinary one.
-_LENGTHS = 12
-_MAX_GAIN = 10
-OUTCOMES = _LENGTHS * (2 * _MAX_GAIN + 1)
+# A window's outcome has two parts: whether the toxic dictionary shrinks it to the bytes of a single match, and its gain,
+# the bytes that it takes more under the ordinary dictionary.
+_MATCH_BYTES = 3
+GAINS = 9
+OUTCOMES = 2 * GAINS
 
 # zstandard stores a block as it is unless it saves several bytes. After this run, every saved byte shows.
 _FILLER = bytes(24)
@@ -55,8 +56,7 @@ class DictionaryPair:
         found = TextWindows.of(texts, self.window_words)
         padded = [window + _FILLER for window in found.distinct]
         toxic, ordinary = _compressed_lengths(self.toxic, padded), _compressed_lengths(self.ordinary, padded)
-        gain = np.clip(ordinary - toxic, -_MAX_GAIN, _MAX_GAIN) + _MAX_GAIN
-        outcomes = gain * _LENGTHS + np.clip(toxic, 0, _LENGTHS - 1)
+        outcomes = (toxic <= _MATCH_BYTES) * GAINS + np.clip(ordinary - toxic, 0, GAINS - 1)
         return found.numbers.with_values(outcomes[found.numbers.values])
 
 
