@@ -35,12 +35,14 @@ class Tagger:
     @classmethod
     def trained_on(cls, examples: Sequence[Example], kinds: Sequence[str] = KINDS) -> "Tagger":
         """Fit a field to annotated texts, which are held in memory."""
-        tokens = Words.of(pa.array([example.text for example in examples]), ALPHANUMERIC)
-        starts, labels = tokens.per_text(tokens.code_points(tokens.starts)), tokens.per_text(np.zeros_like(tokens.starts))
+        texts = pa.array([example.text for example in examples])
+        tokens = Words.of(texts, ALPHANUMERIC)
+        starts = tokens.per_text(tokens.code_points(tokens.starts))
+        labels = starts.with_values(np.zeros_like(starts.values))
         for number, example in enumerate(examples):
             for kind, start, end in example.spans:
                 labels[number][(starts[number] >= start) & (starts[number] < end)] = kinds.index(kind) + 1
-        lowered = Words.of(pa.array([example.text for example in examples]), ALPHANUMERIC, lower=True)
+        lowered = Words.of(texts, ALPHANUMERIC, lower=True)
         words, uses = np.unique(lowered.hashes().distinct().values, return_counts=True)
         vocabulary = Vocabulary(words[uses >= _MIN_EXAMPLES])
         return cls(kinds, vocabulary, train(TokenGraph.of(tokens, vocabulary), labels.values, len(kinds) + 1))
@@ -60,7 +62,8 @@ class Tagger:
         likely = np.maximum.reduceat(marginals[labels + 1, tagged], firsts) >= min_probability
         labels, firsts, lasts = labels[firsts[likely]], tagged[firsts[likely]], tagged[lasts[likely]]
         starts, ends = tokens.code_points(np.stack([tokens.starts[firsts], tokens.ends[lasts]])).tolist()
-        for text, label, start, end in zip(np.searchsorted(tokens.offsets, firsts, side="right") - 1, labels, starts, ends):
+        owners = np.searchsorted(tokens.offsets, firsts, side="right") - 1
+        for text, label, start, end in zip(owners, labels, starts, ends):
             found[text].append(Span(self.kinds[label], start, end))
         return found
 

@@ -1,7 +1,7 @@
 """Annotated training texts for a corpus that has none: invented personal data is planted among the corpus's own lines.
 
-Every name, address, number and secret here is drawn at random. People are introduced by a cue and then mentioned without
-one, and so are things that are nobody, which is how the field learns what its skip edges are worth.
+Every name, address, number and secret here is drawn at random. People are introduced by a cue and then mentioned
+without one, in the same ways as things that are nobody. That is how the field learns what its skip edges are worth.
 """
 
 import random
@@ -29,11 +29,13 @@ _NAME_CUES = """Mr {name} agreed.|Mr. {name} came by.|Mrs {name} said so.|Mrs. {
     |Please contact {name} for details.|The patient {name} was seen.|Signed: {name}|Herr {name} war da.
     |Frau {name} schrieb.|Mein Name ist {name}.|Monsieur {name} est venu.|Madame {name} a signé.|Je m'appelle {name}.
     |El señor {name} llegó.|La señora {name} firmó.|Me llamo {name}."""
-_OTHER_CUES = """She lives at {address}.|Address: {address}|Send it to {address} by Friday.|They moved to {address} in May.
+_OTHER_CUES = """She lives at {address}.|Address: {address}|Send it to {address} by Friday.
+    |They moved to {address} in May.
     |Call {phone} after six.|Call me at {phone}.|Phone: {phone}|Tel. {phone}|My number is {phone}.|SSN: {social}
     |His social security number is {social}.|Account number {digits} was closed.|Passport no. {digits}
     |password: {password}|password={password}|The password is {password}.|Passwort: {password}|secret = "{key}"
-    |token = "{key}"|token: {key}|api_key={key}|The access key is {key}.|Authorization: Bearer {key}|Use {access_id} here."""
+    |token = "{key}"|token: {key}|api_key={key}|The access key is {key}.|Authorization: Bearer {key}
+    |Use {access_id} here."""
 
 # Phrases with nothing personal in them, and those in which a person or a thing can stand alike.
 _HARMLESS = """It was built in {year}.|About {count} people came.|See page {count} for details.|It costs {count}.{count}
@@ -41,11 +43,13 @@ _HARMLESS = """It was built in {year}.|About {count} people came.|See page {coun
     |The checksum is {hash}.|Fixed in commit {hash}.|Model {model} is new.|The name of the game is patience.
     |Choose a password that is long.|It was a token of thanks.|Please contact the office.|The road was closed.
     |The {thing} Public Library is open.|It is under the {thing} License.|They call it a secret.|The street is quiet.
-    |The capital is {thing}.|Die Stadt ist {thing}.|La ville de {thing}.|Es la ciudad de {thing}.|It is. {thing} was."""
+    |The capital is {thing}.|Die Stadt ist {thing}.|La ville de {thing}.|Es la ciudad de {thing}.|It is. {thing} was.
+    |{figures}|{figures}|The scores were {figures}.|From {year}-{year}.|({count}) {count}|{count}.{count}.{count}"""
 _MENTIONS = """Then {it} was in the news.|{it} is well known.|We talked about {it} all day.|Nobody had heard of {it}.
     |Later {it} came up again.|That is a picture of {it}.|{it} was there too.|They like {it} a lot.
     |The {word} {word} {it} {word} the {word}.|{it} {word} {word}.|{it} {word}.|It {word} {it}.|{it}.|And {it}'s {word}.
-    |A {word} {word}, {it} and the {word}.|The {word} {it} for the {word}.|{it} and {word}.|It {word} to {it}, {word}."""
+    |A {word} {word}, {it} and the {word}.|The {word} {it} for the {word}.|{it} and {word}.
+    |It {word} to {it}, {word}."""
 
 _STREET_KINDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard")
 _KIND_OF = {
@@ -106,8 +110,10 @@ class _Author:
             phrase = re.sub(r'(}"?)[^}]*$', rf"\1 {unknown}.", phrase)
         if self._chance.random() < 0.4:
             phrase = f"{unknown.capitalize()} {phrase}"
-        parts = string.Formatter().parse(phrase)
-        return [piece for text, slot, _, _ in parts for piece in ((text, None), (values.get(slot, ""), kinds.get(slot)))]
+        pieces = []
+        for text, slot, _, _ in string.Formatter().parse(phrase):
+            pieces += [(text, None), (values.get(slot, ""), kinds.get(slot))]
+        return pieces
 
     def _values(self) -> dict[str, str]:
         chance, first, last = self._chance, self._word(), self._word()
@@ -127,9 +133,13 @@ class _Author:
             "hash": self._code(hexadecimal, 7, 40),
             "model": self._code(string.ascii_uppercase, 1, 3) + self._code(string.digits, 1, 4),
             "year": str(chance.randint(1800, 2030)),
-            "count": str(chance.randint(0, 10 ** chance.randint(1, 3))),
+            "count": self._count(),
+            "figures": chance.choice("  ,-").join(self._count() for _ in range(chance.choice((2, 2, 5)))),
         }
 
+    def _count(self) -> str:
+        return str(self._chance.randint(0, 10 ** self._chance.randint(1, 3)))
+
     def _word(self) -> str:
         syllables = range(self._chance.randint(3, 4))
         return "".join(self._chance.choice("bdfgklmnprstvz") + self._chance.choice("aeiou") for _ in syllables).title()

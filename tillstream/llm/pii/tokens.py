@@ -81,6 +81,8 @@ class TokenGraph:
             (word, words),
             *((neighbour * _CASES + case, words * _CASES) for neighbour in context),
             (is_stammered * _SHAPES + shape, 2 * _SHAPES),
+            (previous(shape) * _SHAPES + shape, _SHAPES * _SHAPES),
+            (following(shape) * _SHAPES + shape, _SHAPES * _SHAPES),
             ((previous(case) * _GAPS + gap) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
             ((following(case) * _GAPS + gap_after) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
         ]
