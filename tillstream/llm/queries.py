@@ -100,4 +100,4 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Write the pages to a new archive in the shared folder, and list them as read back from it."""
     archive = new_workspace(spark, "archive")
     write_archive(read_table(spark, location, "pages"), archive)
-    return index_archive(spark, archive)
+    return index_archive(spark, archive).drop("file", "offset", "length")

@@ -46,8 +46,9 @@ def index_archive(spark: SparkSession, location: str) -> DataFrame:
     measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     records = store(read_archive(spark, location).withColumns(measures).drop("payload"))
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
-    stored = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *measures)
-    pages = responses.unionByName(attach(revisits.drop(*measures), stored, "refers_to_record"), allowMissingColumns=True)
+    stored = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *measures).distinct()
+    resolved = attach(revisits.drop(*measures), stored, "refers_to_record")
+    pages = responses.unionByName(resolved, allowMissingColumns=True)
     return pages.select("page_id", *measures, "record_type", "refers_to", "file", "offset", "length")
 
 

@@ -49,8 +49,8 @@ def write_archive(pages: DataFrame, location: str, layout: Layout = Layout()) ->
     """Write a record for each row of ``page_id``, ``url`` and ``html``, in order of address, and return the manifest.
 
     Of pages with the same payload of ``min_revisit_bytes`` or more, that with the largest id is the response and the
-    others are revisits of it. A null ``html`` is an empty payload, a null or empty ``url`` is ``urn:unknown``, and a null
-    id is the smallest. Rows that tie for the largest id are all responses, and repeated rows give repeated records.
+    others are revisits of it. A null ``html`` is an empty payload, a null or empty ``url`` is ``urn:unknown``, and a
+    null id is the smallest. Rows that tie for the largest id are all responses, and repeated rows give equal records.
     A record larger than a file gets one of its own. Other columns are ignored, and no rows give an empty manifest.
 
     ``location`` must not hold an archive yet, and must be on a file system that both Spark and Arrow can open.
@@ -74,7 +74,8 @@ def write_archive(pages: DataFrame, location: str, layout: Layout = Layout()) ->
 
 def _keyed(pages: DataFrame) -> DataFrame:
     """The pages with their payload as ``text``, its ``digest`` and ``size``, and a ``key`` that orders them fully."""
-    pages = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").alias("text"))
+    texts = whole_text("url").alias("url"), whole_text("html").alias("text")
+    pages = pages.select(F.col("page_id").cast("long"), *texts)
     pages = pages.withColumns({"digest": F.sha1("text"), "size": F.octet_length("text")})
     number = F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, " ")
     return pages.withColumn("key", F.concat_ws("\0", "url", number, "digest"))
@@ -114,7 +115,7 @@ def _compress(layout: Layout, boundaries: Sequence[str], chunk: pa.RecordBatch)
 def _write_shards(
     folder_uri: str, layout: Layout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), map(pa.BinaryScalar.as_py, batch["record"])))
+    rows = ((shard.as_py(), record.as_py()) for batch in batches for shard, record in zip(*batch.columns))
     for shard, shard_rows in groupby(rows, itemgetter(0)):
         for part, part_rows in groupby(_rolled(layout, shard, map(itemgetter(1), shard_rows)), itemgetter(0)):
             name = _file_name(layout, shard, part)
