@@ -39,7 +39,7 @@ def text_key() -> Column:
 def annotate(docs: DataFrame, describe: Callable[..., Columns], schema: str, *arguments: Column) -> DataFrame:
     """Add the columns of ``schema`` to every row, in place of any that have their names.
 
-    ``describe`` gets a chunk's texts and further ``arguments`` as Arrow arrays, and returns one value per text and column.
+    ``describe`` gets a chunk's texts and further ``arguments`` as Arrow arrays, and returns the new columns.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)

@@ -51,7 +51,9 @@ def phrase_places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 class NoticeIndex:
     """Finds notices in texts. ``slack`` is how many words a variant may add or drop between two rare words."""
 
-    def __init__(self, notices: Sequence[Notice], vocabulary: Vocabulary, idf: np.ndarray, min_score: float, slack: int):
+    def __init__(
+        self, notices: Sequence[Notice], vocabulary: Vocabulary, idf: np.ndarray, min_score: float, slack: int
+    ):
         self._labels = [notice.label for notice in notices]
         self._words = numbered_words(vocabulary, [notice.text for notice in notices])
         self._key_phrases = [numbered_words(vocabulary, notice.key_phrases) for notice in notices]

@@ -14,7 +14,8 @@ from tillstream.llm.licenses.notices import FAMILY_PHRASES, NOTICES, Notice
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.words import Vocabulary
 
-_FINDINGS = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+_FINDINGS = """n_words long, n_base long, first_word long, last_word long, base_labels string,
+    labels string, score double"""
 
 
 def scan_licenses(

@@ -62,7 +62,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     measured = store(measured.drop("text"))
 
     factors = _band_factors(measured.where(~F.col("base_failed")))
-    typical, typical_chunk = _typical_ratio(F.col("n_bytes"), factors), _typical_ratio(F.lit(rules.chunk_bytes), factors)
+    typical = _typical_ratio(F.col("n_bytes"), factors)
+    typical_chunk = _typical_ratio(F.lit(rules.chunk_bytes), factors)
     allowed_chunks = rules.max_odd_chunk_share * F.size("chunk_ratios")
     low_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ratio < rules.lowest * typical_chunk))
     high_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ratio > rules.highest * typical_chunk))
