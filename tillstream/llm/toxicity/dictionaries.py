@@ -17,9 +17,12 @@ _MATCH_BYTES = 3
 GAINS = 9
 OUTCOMES = 2 * GAINS
 
-# zstandard stores a block as it is unless it saves several bytes. After this run, every saved byte shows.
-_FILLER = bytes(24)
-_SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 5, "search_log": 5, "hash_log": 14, "chain_log": 14}
+# zstandard stores a block as it is unless it saves several bytes. After this run, every saved byte shows. Its byte
+# occurs in no UTF-8 text, so no dictionary changes what the run costs.
+_FILLER = b"\xfe" * 24
+# This mark before every window makes a match at the start of a word worth more than one in the middle of another.
+_OPENING = b"[{"
+_SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 6, "search_log": 5, "hash_log": 14, "chain_log": 14}
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class DictionaryPair:
     def outcomes(self, texts: pa.Array) -> Ragged:
         """For each window of each text, a number below ``OUTCOMES`` that stands for its two compressed lengths."""
         found = TextWindows.of(texts, self.window_words)
-        padded = [window + _FILLER for window in found.distinct]
+        padded = [_OPENING + window + _FILLER for window in found.distinct]
         toxic, ordinary = _compressed_lengths(self.toxic, padded), _compressed_lengths(self.ordinary, padded)
         outcomes = (toxic <= _MATCH_BYTES) * GAINS + np.clip(ordinary - toxic, 0, GAINS - 1)
         return found.numbers.with_values(outcomes[found.numbers.values])
@@ -67,7 +70,7 @@ def train_dictionary(counted_windows: Sequence[tuple[str, int]], size: int) -> b
     leaves is filled with the windows that it does not have whole.
     """
     turns = range(max((count.bit_length() for _, count in counted_windows), default=0))
-    samples = [window.encode() for turn in turns for window, count in counted_windows if count >> turn]
+    samples = [_OPENING + window.encode() for turn in turns for window, count in counted_windows if count >> turn]
     try:
         trained = zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
