@@ -19,6 +19,11 @@ class BloomFilter:
 
     cells: np.ndarray
 
+    @classmethod
+    def empty(cls) -> "BloomFilter":
+        """The filter that holds nothing."""
+        return cls(np.zeros(1, np.int64))
+
     @classmethod
     def of(cls, keys: DataFrame) -> "BloomFilter":
         """The filter of a frame's only column."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.decontamination.bloom import BloomFilter
+from tillstream.llm.bloom import BloomFilter
 from tillstream.llm.decontamination.templates import LITERAL, Canonicaliser, Spellings, Templates
 from tillstream.llm.frames import Columns, expand, look_up, store, text_key, without_rows
 from tillstream.llm.ragged import Ragged

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstream.llm.decontamination.bloom import BloomFilter
+from tillstream.llm.bloom import BloomFilter
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.words import ALPHANUMERIC, Vocabulary, Words, ordered_terms
 
