@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import REPEATED_JSON_MEMBERS
+from tillstream.session import REPEATED_JSON_MEMBERS, borrowed_defaults
 
 
 def with_document(messages: DataFrame) -> DataFrame:
@@ -12,15 +12,17 @@ def with_document(messages: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and would accept ``{} junk``. The body is therefore parsed
     as the first element of an array whose second element, the body's own hash, must come back intact.
 
-    A member name may repeat, as JSON allows, and the last value counts. Spark offers that only as a setting that is
-    read when the query runs. Streams and the library's own sessions have it. In any other session that has no value for
-    it, a batch query turns it on for good.
+    A member name may repeat, as JSON allows, and the last value counts. Spark offers that only as a session setting,
+    which it reads whenever it analyses the plan anew. Streams borrow it and the library's own sessions have it. In any
+    other session that has no value for it, a batch query turns it on for good.
     """
-    if not messages.isStreaming and messages.sparkSession.conf.get(REPEATED_JSON_MEMBERS, None) is None:
-        messages.sparkSession.conf.set(REPEATED_JSON_MEMBERS, "true")
-    body, seal = F.col("body"), F.xxhash64("body")
+    spark, body, seal = messages.sparkSession, F.col("body"), F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    with borrowed_defaults(spark, {REPEATED_JSON_MEMBERS: "true"}):
+        parsed = messages.withColumn("sealed", sealed)
+    if not messages.isStreaming and spark.conf.get(REPEATED_JSON_MEMBERS, None) is None:
+        spark.conf.set(REPEATED_JSON_MEMBERS, "true")
     is_object = body.rlike(r"^\s*\{") & (F.try_variant_get("sealed", "$[1]", "bigint") == seal)
     document = F.when(is_object, F.try_variant_get("sealed", "$[0]", "variant"))
     # Filters can't move below an explode, where each of them would parse the body again.
-    return messages.withColumn("sealed", sealed).withColumn("document", F.explode(F.array(document))).drop("sealed")
+    return parsed.withColumn("document", F.explode(F.array(document))).drop("sealed")

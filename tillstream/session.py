@@ -2,6 +2,7 @@
 
 import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -35,6 +36,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_BORROWING = threading.Lock()
+
 
 def build_session(
     app_name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,6 +87,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def borrowed_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that a session lacks for the length of a short block, one thread at a time."""
+    with _BORROWING, session_settings(spark, still_unset(spark, defaults)):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

@@ -1,7 +1,6 @@
 """What every streaming job needs: its locations, its checkpoint, and repeatable micro-batches."""
 
 import logging
-import threading
 import time
 import uuid
 import zlib
@@ -14,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.model.sales import SLOT_SECONDS
-from tillstream.session import EXECUTION_DEFAULTS, new_workspace, runs_in_one_process, session_settings, still_unset
+from tillstream.session import (
+    EXECUTION_DEFAULTS,
+    borrowed_defaults,
+    new_workspace,
+    runs_in_one_process,
+    session_settings,
+)
 from tillstream.sources import kafka
 from tillstream.sources.feeds import Feeds
 from tillstream.sources.folders import Folder
@@ -45,8 +50,6 @@ _LOCAL_STATE_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_LAUNCHING = threading.Lock()
-
 _log = logging.getLogger(__name__)
 
 
@@ -178,7 +181,7 @@ class Job:
         # The name shows in Spark's logs and metrics. The suffix tells apart the same stage of several jobs.
         named = writer.queryName(f"{stage}_{zlib.crc32(self.state.encode()):08x}")
         # A stream copies the session's settings when it starts, so the caller's session ends up unchanged.
-        with _LAUNCHING, session_settings(self.spark, still_unset(self.spark, defaults)):
+        with borrowed_defaults(self.spark, defaults):
             return named.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
     @contextmanager
