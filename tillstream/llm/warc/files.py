@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable
 from itertools import chain
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 
 MANIFEST = "manifest"
@@ -16,7 +17,8 @@ _BUFFER_BYTES = 1 << 20
 def write_file(folder_uri: str, name: str, opening: bytes, records: Iterable[bytes]) -> dict:
     """Write a file that appears whole or not at all, and return its line of the manifest.
 
-    Each attempt has its own temporary name, and all write the same bytes, so it doesn't matter which one renames last.
+    Each attempt has its own temporary name. If an earlier one has finished the file, it stays; if it has other bytes,
+    that is an error.
     """
     files, folder = FileSystem.from_uri(folder_uri)
     draft, digest, count, size = f"{folder}/_{name}.{uuid.uuid4().hex}.open", hashlib.sha256(), -1, 0
@@ -27,14 +29,22 @@ def write_file(folder_uri: str, name: str, opening: bytes, records: Iterable[byt
                 output.write(member)
                 digest.update(member)
                 count, size = count + 1, size + len(member)
-    except BaseException:
-        files.delete_file(draft)
-        raise
-    files.move(draft, f"{folder}/{name}")
+        if not files.get_file_info(f"{folder}/{name}").is_file:
+            files.move(draft, f"{folder}/{name}")
+        elif _sha256(folder_uri, name) != digest.digest():
+            raise FileExistsError(f"{name} is in {folder_uri} already, with other content")
+    finally:
+        if files.get_file_info(draft).is_file:
+            files.delete_file(draft)
     return {"file": name, "records": count, "bytes": size, "sha256": digest.hexdigest()}
 
 
-def open_file(folder_uri: str, name: str):
+def open_file(folder_uri: str, name: str) -> NativeFile:
     """A stream of a file's bytes as they are stored."""
     files, folder = FileSystem.from_uri(folder_uri)
     return files.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=_BUFFER_BYTES)
+
+
+def _sha256(folder_uri: str, name: str) -> bytes:
+    with open_file(folder_uri, name) as file:
+        return hashlib.file_digest(file, "sha256").digest()
