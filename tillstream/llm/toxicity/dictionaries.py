@@ -11,8 +11,8 @@ import zstandard
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.words import ALPHANUMERIC, Words, windows
 
-# A window's outcome has two parts: whether the toxic dictionary shrinks it to the bytes of a single match, and its gain,
-# the bytes that it takes more under the ordinary dictionary.
+# A window's outcome has two parts: whether the toxic dictionary shrinks it to the bytes of a single match, and its
+# gain, the bytes that it takes more under the ordinary dictionary.
 _MATCH_BYTES = 3
 GAINS = 9
 OUTCOMES = 2 * GAINS
