@@ -1,7 +1,9 @@
 """The Spark side that the operators share: running array code over texts, storing steps, and bounded samples."""
 
+import ctypes
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import pairwise
 from typing import Any
 
@@ -44,12 +46,13 @@ def annotate(docs: DataFrame, describe: Callable[..., Columns], schema: str, *ar
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def describe_batch(*columns: pa.Array) -> pa.Array:
-        described = [describe(*(column[start:end] for column in columns)) for start, end in _chunks(columns[0])]
-        return pa.concat_arrays([record_batch(part, arrow_schema).to_struct_array() for part in described])
+    def describe_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in _in_chunks(map(pa.RecordBatch.from_struct_array, batches)):
+            yield record_batch(describe(*chunk.columns), arrow_schema).to_struct_array()
 
+    described = F.arrow_udf(describe_all, fields)(F.struct(whole_text().alias("text"), *arguments))
     # A generator keeps the optimizer from copying the function into later filters, where it would run a second time.
-    return with_fields(docs, F.explode(F.array(F.arrow_udf(describe_batch, fields)(whole_text(), *arguments))))
+    return with_fields(docs, F.explode(F.array(described)))
 
 
 def expand(rows: DataFrame, produce: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -57,9 +60,7 @@ def expand(rows: DataFrame, produce: Callable[[pa.RecordBatch], Columns], schema
     arrow_schema = arrow_schema_of(schema)
 
     def produce_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in _chunks(batch["text"]):
-                yield record_batch(produce(batch[start:end]), arrow_schema)
+        return (record_batch(produce(chunk), arrow_schema) for chunk in _in_chunks(batches))
 
     return rows.withColumn("text", whole_text()).mapInArrow(produce_all, schema)
 
@@ -112,6 +113,20 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(dict(columns), schema)
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    return pairwise(run_offsets(ends // _CHUNK_BYTES).tolist())
+def chunks_of(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Consecutive rows, each time with about as much ``text`` as array code should take on at once."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, dtype=np.int64)
+    return [batch[start:end] for start, end in pairwise(run_offsets(ends // _CHUNK_BYTES).tolist())]
+
+
+def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _release_memory()
+        yield from chunks_of(batch)
+
+
+def _release_memory() -> None:
+    """Workers serve one operator after another, and their allocators would keep the peaks of them all."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import Columns, annotate, store, whole_text, without_rows
+from tillstream.llm.frames import Columns, annotate, chunks_of, store, whole_text, without_rows
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.superminhash import Banding
 from tillstream.llm.words import mix, shingle_sets
@@ -185,7 +185,8 @@ class _Sets:
 def _unite(likeness: Likeness, block: pa.Table) -> pa.Table:
     """Union-find over a block's candidates, each confirmed on full sets. Rows with equal ``known`` start out united."""
     rows = block.sort_by("doc_id").combine_chunks().to_batches()[0]
-    shingles = _Sets(shingle_sets(rows["text"], likeness.shingle_words))
+    sets = [shingle_sets(chunk["text"], likeness.shingle_words).to_arrow() for chunk in chunks_of(rows)]
+    shingles = _Sets(Ragged.from_arrow(pa.concat_arrays(sets)))
     buckets = _Sets(Ragged.from_arrow(rows["buckets"]))
     least = Fraction(likeness.threshold).limit_denominator(10_000)
     group, order = rows["known"].to_numpy().copy(), shingles.most_typical_first()
