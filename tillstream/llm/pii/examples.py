@@ -37,6 +37,9 @@ _OTHER_CUES = """She lives at {address}.|Address: {address}|Send it to {address}
     |token = "{key}"|token: {key}|api_key={key}|The access key is {key}.|Authorization: Bearer {key}
     |Use {access_id} here."""
 
+# These look just like a sentence of one word before another, so they need the most decoys.
+_ABBREVIATED_CUES = "Dr. {name}.|Dr. {name} is here.|Dr. {name}, of course."
+
 # Phrases with nothing personal in them, and those in which a person or a thing can stand alike.
 _HARMLESS = """It was built in {year}.|About {count} people came.|See page {count} for details.|It costs {count}.{count}
     |The date is {year}-{count}-{count}.|Order {digits} has shipped.|Released as version {count}.{count}.
@@ -82,9 +85,10 @@ class _Author:
             phrases += self._mentions(values["name"], "name", chance.choice((0, 1, 2, 3)))
         thing = " ".join(self._word() for _ in range(chance.choice((1, 1, 2, 3))))
         phrases += self._mentions(thing, None, chance.choice((1, 1, 2, 3, 6)))
+        plain_words = re.findall(r"\w+", " ".join([self._word(), "the", "so", *lines]).lower())
+        phrases += [self._decoy(cues, plain_words) for cues in (_NAME_CUES, _ABBREVIATED_CUES, _ABBREVIATED_CUES)]
         if chance.random() < 0.1:
-            stammered = chance.choice((self._word(), *" ".join(lines).split()[:1])).title()
-            phrases.append([(" ".join([stammered] * chance.randint(2, 20)), None)])
+            phrases.append([(" ".join([chance.choice(plain_words).title()] * chance.randint(2, 20)), None)])
         phrases += [[(f"\n{line}\n", None)] for line in lines]
         chance.shuffle(phrases)
 
@@ -96,6 +100,16 @@ class _Author:
             text += " " if text.endswith(".") and chance.random() < 0.6 else "\n"
         return Example(text, spans)
 
+    def _decoy(self, cues: str, words: Sequence[str]) -> _Phrase:
+        """An introduction with other words in place of its cue, so that the look of one is not taken for one."""
+
+        def other_word(word: re.Match) -> str:
+            other = self._chance.choice(words) if self._chance.random() < 0.8 else self._word().lower()
+            return other.title() if word[0].istitle() else other
+
+        introduction = self._phrase(cues, self._values(), _KIND_OF)
+        return [(piece if kind else re.sub(r"\w+", other_word, piece), None) for piece, kind in introduction]
+
     def _mentions(self, name: str, kind: str | None, count: int) -> list[_Phrase]:
         forms = [name, *name.split()]
         forms = forms if self._chance.random() < 0.5 else [self._chance.choice(forms)]

@@ -71,6 +71,7 @@ class TokenGraph:
         # The length of a word says nothing about it, but that of a number or a code does.
         length = _LENGTH_CLASS[np.minimum(tokens.ends - tokens.starts, _LENGTH_STEPS[-1])]
         shape = np.where(case >= _DIGITS, length, word > 0) * _CASES + case
+        code_shape = shape * (case >= _DIGITS)
         opens = (gap == _LINE_BREAK) | (gap == _FULL_STOP) | (gap == _COMMA)
         # A cue reaches over the capitalised words that follow it, as in "my name is Ann Lee".
         extends_name = (case == _TITLE) & (previous(case) == _TITLE) & (previous(word) == 0) & ~opens
@@ -81,8 +82,8 @@ class TokenGraph:
             (word, words),
             *((neighbour * _CASES + case, words * _CASES) for neighbour in context),
             (is_stammered * _SHAPES + shape, 2 * _SHAPES),
-            (previous(shape) * _SHAPES + shape, _SHAPES * _SHAPES),
-            (following(shape) * _SHAPES + shape, _SHAPES * _SHAPES),
+            (previous(code_shape) * _SHAPES + shape, _SHAPES * _SHAPES),
+            (following(code_shape) * _SHAPES + shape, _SHAPES * _SHAPES),
             ((previous(case) * _GAPS + gap) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
             ((following(case) * _GAPS + gap_after) * _SHAPES + shape, _CASES * _GAPS * _SHAPES),
         ]
