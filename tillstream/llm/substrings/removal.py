@@ -8,6 +8,7 @@ Words and windows are compared by 64-bit fingerprints.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tillstream.llm.substrings.tree import repeats_in_subtrees
 from tillstream.llm.words import Words
 from tillstream.operators.joins import attach, broadcast_if_few
 
-_SUFFIX = "doc_id long, text_key int, start int, prefixes array<int>, head long, tail binary"
+_SUFFIX = "doc_id long, text_key int, start int, prefixes array<int>, is_hot boolean, head long, tail binary"
 _REPEAT = "doc_id long, text_key int, start int, words int, source long"
 _REMOVAL = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -54,34 +55,31 @@ def find_repeats(docs: DataFrame, window_words: int = 50, group_size: int = 10_0
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     marked = attach(docs, _shared_anchors(docs, window_words, group_size), "doc_id", "inner")
     suffixes = store(expand(marked.withColumn("text_key", text_key()), partial(suffixes_of, window_words), _SUFFIX))
-    grouped = group_by_prefix(suffixes, len(prefix_lengths(window_words)), group_size)
-
-    leaves = grouped.where(F.col("source").isNull()).drop("prefixes", "source")
-    subtrees = leaves.repartition("prefix").sortWithinPartitions("prefix", "head", "tail").drop("prefix")
-    repeats = subtrees.mapInArrow(partial(repeats_in_subtrees, window_words), _REPEAT)
-    # A whole window with too many copies is one leaf, whose smallest document the counting has already found.
-    crowded = grouped.where(F.col("source") < F.col("doc_id")).withColumn("words", F.lit(window_words))
-    return repeats.union(crowded.select(*repeats.columns))
+    grouped = group_by_prefix(suffixes, len(prefix_lengths(window_words)), group_size).drop("prefixes", "is_hot")
+    subtrees = grouped.repartition("group").sortWithinPartitions("group", "head", "tail").drop("group")
+    return subtrees.mapInArrow(partial(repeats_in_subtrees, window_words), _REPEAT)
 
 
 def group_by_prefix(suffixes: DataFrame, levels: int, group_size: int) -> DataFrame:
-    """Add ``prefix``: the key of each suffix's shortest prefix that at most ``group_size`` suffixes have.
+    """Add ``group``: the key of each suffix's shortest prefix that at most ``group_size`` suffixes have.
 
-    Where even the head has more, ``source`` is the smallest ``doc_id`` among them. Otherwise it is null.
+    No prefix can tell the copies of a hot leaf apart. They are dealt out by document instead, and each is told the
+    smallest ``doc_id`` among them as its ``source``.
     """
     keys = [*(F.xxhash64(F.lit(level), F.col("prefixes")[level]) for level in range(levels)), F.col("head")]
-    grouped, unplaced = suffixes.withColumn("prefix", keys[0]), suffixes
-    for key, longer_key in zip(keys, [*keys[1:], keys[-1]]):
-        unplaced = unplaced.withColumn("prefix", key)
-        sizes = unplaced.groupBy("prefix").agg(F.count("*").alias("size"), F.min("doc_id").alias("source"))
-        crowded = store(sizes.where(F.col("size") > group_size).drop("size"))
+    ordinary = unplaced = suffixes.where(~F.col("is_hot"))
+    grouped = suffixes.withColumn("group", keys[0])
+    for key, longer_key in pairwise(keys):
+        crowded = store(unplaced.groupBy(key.alias("group")).count().where(F.col("count") > group_size))
         if not (count := crowded.count()):
-            return grouped.withColumn("source", F.lit(None).cast("long"))
+            break
         crowded = broadcast_if_few(crowded, count)
-        unplaced = attach(suffixes.withColumn("prefix", key), crowded, "prefix", "left_semi")
-        grouped = attach(grouped.drop("source"), crowded, "prefix")
-        grouped = grouped.withColumn("prefix", F.nvl2("source", longer_key, "prefix"))
-    return grouped
+        unplaced = attach(ordinary.withColumn("group", key), crowded, "group", "left_semi")
+        grouped = attach(grouped, crowded, "group")
+        grouped = grouped.withColumn("group", F.nvl2("count", longer_key, "group")).drop("count")
+    sources = store(suffixes.where("is_hot").groupBy("head").agg(F.min("doc_id").alias("source")))
+    grouped = attach(grouped, broadcast_if_few(sources, sources.count()), "head")
+    return grouped.withColumn("group", F.nvl2("source", F.xxhash64("doc_id"), "group"))
 
 
 def _shared_anchors(docs: DataFrame, window_words: int, group_size: int) -> DataFrame:

@@ -45,7 +45,7 @@ def suffixes_of(window_words: int, chunk: pa.RecordBatch) -> Columns:
     """The suffixes of texts that come with their ``shared`` anchors, and with those that are ``varied`` or ``hot``.
 
     A suffix has fingerprints of its ``prefixes``, one of its first window, the ``head``, and one of each further word
-    in its ``tail``. A window with a hot anchor is a suffix with no tail, so that all its copies are one leaf.
+    in its ``tail``. A window whose anchor ``is_hot`` has no tail, so that all its copies are one leaf.
     """
     hashes = Words.of(chunk["text"]).hashes()
     phrases, places = _anchors(hashes, window_words)
@@ -74,6 +74,7 @@ def suffixes_of(window_words: int, chunk: pa.RecordBatch) -> Columns:
         "text_key": chunk["text_key"].take(owners[taken]),
         "start": places.positions()[taken],
         "prefixes": Ragged.of_sizes(prefixes, np.full(len(taken), len(levels) - 1)).to_arrow(),
+        "is_hot": hot[taken],
         "head": levels[-1][starts[taken]],
         "tail": pa.Array.from_buffers(pa.large_binary(), len(taken), tail_buffers),
     }

@@ -39,7 +39,9 @@ def deepest_repeats(documents: Sequence[int], depths: Sequence[int]) -> Iterator
                 node.leaves += leaves
                 leaves = node.leaves
                 continue
-            later, leaves, first = (leaves, node.leaves, node.first) if node.first < first else (node.leaves, leaves, first)
+            later = node.leaves
+            if node.first < first:
+                later, leaves, first = leaves, node.leaves, node.first
             yield from ((repeated, node.depth, first) for repeated in later)
         if depth:
             path.append(_Node(depth, first, leaves))
@@ -48,24 +50,31 @@ def deepest_repeats(documents: Sequence[int], depths: Sequence[int]) -> Iterator
 def repeats_in_subtrees(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For suffixes sorted by group, head and tail: ``doc_id``, ``text_key``, ``start``, ``words`` and ``source``.
 
-    The leaves below one node of a window's depth are handled together, whichever batches they come in.
+    The leaves below one node of a window's depth are handled together, whichever batches they come in. Those that come
+    with their ``source`` have nothing below that node, and need not meet.
     """
     waiting = []
     for batch in batches:
-        leaves = pa.concat_batches([*waiting, batch])
-        last_node = run_offsets(leaves["head"].to_numpy())[-2]
-        waiting = [leaves[last_node:]]
-        yield _repeats(window_words, leaves[:last_node])
+        settled = batch.filter(pc.less(batch["source"], batch["doc_id"]))
+        yield _passages(settled, np.full(len(settled), window_words), settled["source"])
+        if leaves := pa.concat_batches([*waiting, batch.filter(batch["source"].is_null())]):
+            last_node = run_offsets(leaves["head"].to_numpy())[-2]
+            waiting = [leaves[last_node:]]
+            yield _repeats(window_words, leaves[:last_node])
     yield from (_repeats(window_words, leaves) for leaves in waiting)
 
 
+def _passages(leaves: pa.RecordBatch, words: np.ndarray, sources: pa.Array) -> pa.RecordBatch:
+    places = leaves.select(["doc_id", "text_key", "start"])
+    return places.append_column("words", pa.array(words, pa.int32())).append_column("source", sources)
+
+
 def _repeats(window_words: int, leaves: pa.RecordBatch) -> pa.RecordBatch:
     depths = _parting_depths(window_words, leaves)
     deep = np.flatnonzero(depths + np.roll(depths, 1))
     found = deepest_repeats(leaves["doc_id"].to_numpy()[deep].tolist(), depths[deep].tolist())
     leaf, words, source = np.array(list(found), np.int64).reshape(-1, 3).T
-    repeated = leaves.select(["doc_id", "text_key", "start"]).take(deep[leaf])
-    return repeated.append_column("words", pa.array(words, pa.int32())).append_column("source", pa.array(source))
+    return _passages(leaves.take(deep[leaf]), words, pa.array(source))
 
 
 def _parting_depths(window_words: int, leaves: pa.RecordBatch) -> np.ndarray:
