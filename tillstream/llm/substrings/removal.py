@@ -8,7 +8,6 @@ Words and windows are compared by 64-bit fingerprints.
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.frames import Columns, annotate, expand, look_up, store, text_key, unused_name, whole_text
 from tillstream.llm.ragged import Ragged, run_offsets
+from tillstream.llm.substrings.prefixes import group_by_prefix
 from tillstream.llm.substrings.suffixes import anchors_of, prefix_lengths, suffixes_of
 from tillstream.llm.substrings.tree import repeats_in_subtrees
 from tillstream.llm.words import Words
-from tillstream.operators.joins import attach, broadcast_if_few
+from tillstream.operators.joins import attach
 
 _SUFFIX = "doc_id long, text_key int, start int, prefixes array<int>, is_hot boolean, head long, tail binary"
 _REPEAT = "doc_id long, text_key int, start int, words int, source long"
@@ -60,28 +60,6 @@ def find_repeats(docs: DataFrame, window_words: int = 50, group_size: int = 10_0
     return subtrees.mapInArrow(partial(repeats_in_subtrees, window_words), _REPEAT)
 
 
-def group_by_prefix(suffixes: DataFrame, levels: int, group_size: int) -> DataFrame:
-    """Add ``group``: the key of each suffix's shortest prefix that at most ``group_size`` suffixes have.
-
-    No prefix can tell the copies of a hot leaf apart. They are dealt out by document instead, and each is told the
-    smallest ``doc_id`` among them as its ``source``.
-    """
-    keys = [*(F.xxhash64(F.lit(level), F.col("prefixes")[level]) for level in range(levels)), F.col("head")]
-    ordinary = unplaced = suffixes.where(~F.col("is_hot"))
-    grouped = suffixes.withColumn("group", keys[0])
-    for key, longer_key in pairwise(keys):
-        crowded = store(unplaced.groupBy(key.alias("group")).count().where(F.col("count") > group_size))
-        if not (count := crowded.count()):
-            break
-        crowded = broadcast_if_few(crowded, count)
-        unplaced = attach(ordinary.withColumn("group", key), crowded, "group", "left_semi")
-        grouped = attach(grouped, crowded, "group")
-        grouped = grouped.withColumn("group", F.nvl2("count", longer_key, "group")).drop("count")
-    sources = store(suffixes.where("is_hot").groupBy("head").agg(F.min("doc_id").alias("source")))
-    grouped = attach(grouped, broadcast_if_few(sources, sources.count()), "head")
-    return grouped.withColumn("group", F.nvl2("source", F.xxhash64("doc_id"), "group"))
-
-
 def _shared_anchors(docs: DataFrame, window_words: int, group_size: int) -> DataFrame:
     """Per ``doc_id``: its anchors that are ``shared`` with others, and of these the ``varied`` and the ``hot`` ones."""
 
