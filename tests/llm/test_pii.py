@@ -43,7 +43,7 @@ def test_long_runs_take_no_quadratic_time():
     assert [span.kind for span in formatted_spans(text)] == ["email", "ip"]
 
 
-def test_propagation_is_exact_where_the_graph_has_no_cycle():
+def test_undamped_propagation_is_exact_where_the_graph_has_no_cycle():
     unary, chain, skip = np.split(np.random.default_rng(1).normal(size=(10, 3)), [4, 7])
     skip = skip + skip.T
     graph = TokenGraph([np.arange(4)], 4, np.array([1, 0, 1, 0], bool), Ragged(np.array([1, 3]), np.array([0, 2])))
@@ -51,13 +51,13 @@ def test_propagation_is_exact_where_the_graph_has_no_cycle():
     for labels in product(range(3), repeat=4):
         edges = chain[labels[:2]] + chain[labels[2:]] + skip[labels[1::2]]
         expected[labels, range(4)] += np.exp(unary[range(4), labels].sum() + edges)
-    assert Beliefs(graph, Weights(unary, chain, skip)).marginals() == pytest.approx(expected / expected.sum(axis=0))
+    marginals = Beliefs(graph, Weights(unary, chain, skip, inward=1)).marginals()
+    assert marginals == pytest.approx(expected / expected.sum(axis=0))
 
 
 def test_one_cue_labels_distant_mentions_and_only_through_the_skip_edges(tagger):
     cued = f"Yesterday Mr Okafor arrived. {UNCUED}"
-    assert tagged(tagger, cued)[:2] == [("name", "Okafor"), ("name", "Okafor")]
-    assert "Lisbon" not in dict(map(reversed, tagged(tagger, cued)))
+    assert tagged(tagger, cued) == [("name", "Okafor"), ("name", "Okafor"), ("name", "OKAFOR")]
     assert tagged(tagger, UNCUED) == []
     plain_chain = replace(tagger, weights=replace(tagger.weights, skip=np.zeros_like(tagger.weights.skip)))
     assert tagged(plain_chain, cued) == [("name", "Okafor")]

@@ -6,7 +6,7 @@ potentials. The graph then has cycles, so its marginals come from loopy belief p
 place thereby lends its label to the places where nothing else gives it away.
 
 The edges run from a token's most telling mention, its hub, to each of the others. The messages back to the hub are
-averaged, so that thirty mentions without a cue don't outvote the one that has it.
+averaged and damped, so that mentions without a cue neither outvote the one that has it nor make a name by their number.
 """
 
 from dataclasses import dataclass, replace
@@ -19,7 +19,9 @@ from tillstream.llm.pii.tokens import TokenGraph
 _SWEEPS = 4
 
 # In training, the true labels must win by this much, which leaves room for contexts that no example has.
-_MARGIN = 2
+_MARGIN = 3
+# Mentions start out tied firmly. Otherwise the examples are fitted before the ties are strong enough for other texts.
+_FIRST_DISAGREEMENT = -12
 _LEARNING_RATE = 0.4
 _MOMENTUM_DECAY = 0.7
 _SCALE_DECAY = 0.8
@@ -28,11 +30,15 @@ _SMALLEST_SCALE = 0.1
 
 @dataclass(frozen=True)
 class Weights:
-    """Log-potentials: ``unary[feature, label]``, and ``chain`` and ``skip`` by earlier and later label."""
+    """Log-potentials: ``unary[feature, label]``, ``chain[earlier, later]`` and ``skip[hub, other]`` by labels.
+
+    ``inward`` is the power to which the messages into a hub are raised.
+    """
 
     unary: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    inward: float = 0.25
 
 
 class Beliefs:
@@ -40,6 +46,7 @@ class Beliefs:
 
     def __init__(self, graph: TokenGraph, weights: Weights, handicap: np.ndarray | float = 0):
         self._graph, self._chain, self._skip = graph, np.exp(weights.chain), np.exp(weights.skip)
+        self._inward = weights.inward
         scores = np.ascontiguousarray(sum(weights.unary.take(feature, axis=0) for feature in graph.features).T)
         scores -= handicap
         self._unary = np.exp(np.maximum(scores - scores.max(axis=0), -30))
@@ -74,7 +81,7 @@ class Beliefs:
 
     def _pass_along_skips(self) -> None:
         hubs, spokes, hub_of = self._hubs, self._spokes.values, self._spokes.owners()
-        inward = np.log(_normalised(self._skip @ self._local(spokes))) / self._spokes.sizes()[hub_of]
+        inward = self._inward * np.log(_normalised(self._skip @ self._local(spokes))) / self._spokes.sizes()[hub_of]
         gathered = np.add.reduceat(inward, self._spokes.offsets[:-1], axis=1)
         self._outward = self._local(hubs)[:, hub_of] * np.exp(gathered[:, hub_of] - inward)
         self._with_skips[:, hubs] = self._unary[:, hubs] * np.exp(gathered)
@@ -93,14 +100,12 @@ def train(graph: TokenGraph, labels: np.ndarray, label_count: int, epochs: int =
 
     values, momentum, scale = np.zeros((3, len(seen) + 2 * label_count, label_count), np.float32)
     weights = Weights(*np.split(values, [len(seen), len(seen) + label_count]))
+    weights.skip[:] = _FIRST_DISAGREEMENT * (1 - np.eye(label_count))
     for step in range(1, epochs + 1):
         beliefs = Beliefs(compact, weights, _MARGIN * truth)
         errors = np.tile(truth - beliefs.marginals(), len(graph.features))
         unary = np.column_stack([np.bincount(numbers.reshape(-1), error, len(seen)) for error in errors])
-        on_chain, on_skips = beliefs.pair_errors(truth)
-        # Skip edges only punish disagreement. If they rewarded a label, being mentioned twice would be evidence for it.
-        np.fill_diagonal(on_skips, 0)
-        gradient = np.concatenate([unary, on_chain, on_skips]) - penalty * values
+        gradient = np.concatenate([unary, *beliefs.pair_errors(truth)]) - penalty * values
         momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
         rate = _LEARNING_RATE * (1 - step / (epochs + 1)) / (1 - _MOMENTUM_DECAY**step)
