@@ -95,8 +95,8 @@ def _examples(docs: DataFrame, labels: DataFrame, folds: int) -> DataFrame:
     texts = docs.select("doc_id", whole_text().alias("text"))
     labelled = attach(texts, broadcast_if_few(labels, labels.count()), "doc_id", "inner")
     families = annotate(labelled, family, "family long").dropna(subset="family").groupBy("family", "label")
-    examples = families.agg(F.min("text").alias("text"))
-    return store(examples.select("text", "label", F.pmod("family", F.lit(folds)).cast("int").alias("fold")))
+    examples = families.agg(F.min("text").alias("text")).withColumn("fold", F.pmod("family", F.lit(folds)).cast("int"))
+    return store(examples.drop("family").sortWithinPartitions("fold"))
 
 
 def _dictionaries(examples: DataFrame, training: Training) -> list[DictionaryPair]:
@@ -104,15 +104,14 @@ def _dictionaries(examples: DataFrame, training: Training) -> list[DictionaryPai
     counted = expand(examples, partial(_count_windows, training), "window string, label int, fold int, texts long")
     label, variants = F.col("label"), range(training.folds + 1)
 
-    def texts_without(fold: int) -> Column:
-        texts = F.when(F.col("fold") != fold, F.col("texts")).otherwise(0)
-        sums = F.sum(texts * label).alias("toxic"), F.sum(texts * (1 - label)).alias("other")
-        return F.struct(F.lit(fold).alias("variant"), *sums)
+    def texts_without(fold: int, counts: Column) -> Column:
+        return F.sum(F.when(F.col("fold") != fold, F.col("texts") * counts).otherwise(0))
 
-    counts = store(counted.groupBy("window").agg(F.array(*map(texts_without, variants)).alias("counts")))
-    counts = counts.select("window", F.inline("counts"))
+    kinds = {"toxic": label, "other": 1 - label}
+    sums = [F.array(*[texts_without(fold, kind) for fold in variants]).alias(name) for name, kind in kinds.items()]
+    counts = store(counted.groupBy("window").agg(*sums))
 
-    common = counts.where((F.col("variant") == training.folds) & (F.col("other") > F.col("toxic")))
+    common = _by_variant(counts).where((F.col("variant") == training.folds) & (F.col("other") > F.col("toxic")))
     common = common.select("window", "other").orderBy(F.desc("other"), "window").limit(training.dictionary_windows)
     ordinary = train_dictionary(common.collect(), training.dictionary_bytes)
 
@@ -126,11 +125,18 @@ def _dictionaries(examples: DataFrame, training: Training) -> list[DictionaryPai
     ]
 
 
+def _by_variant(counts: DataFrame) -> DataFrame:
+    """Rows whose ``toxic`` and ``other`` are lists of counts, as one row for each ``variant``."""
+    rows = counts.select("*", F.posexplode(F.arrays_zip("toxic", "other")).alias("variant", "both"))
+    return rows.select(*counts.drop("toxic", "other").columns, "variant", "both.*")
+
+
 def _toxic_windows(counts: DataFrame, training: Training) -> DataFrame:
     """The counted windows that stand out in toxic texts, by themselves or through a stem."""
     toxic, other = F.col("toxic"), F.col("other")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "other")]
-    all_toxic, all_other = (1 + (count or 0) for count in counts.agg(*sums).first())
+    variants = range(training.folds + 1)
+    sums = [F.array(*[F.sum(F.col(name)[variant]) for variant in variants]).alias(name) for name in ("toxic", "other")]
+    all_toxic, all_other = (1 + (count[-1] or 0) for count in counts.agg(*sums).first())
     share = all_toxic / (all_toxic + all_other)
 
     def term(count: Column, expected_share: float) -> Column:
@@ -142,8 +148,8 @@ def _toxic_windows(counts: DataFrame, training: Training) -> DataFrame:
     stems = F.array_distinct(F.array("window", *[F.substring("window", 1, length) for length in _STEM_LENGTHS]))
     by_stem = counts.withColumn("stem", F.explode(stems))
     stands_out = has_lift(training.min_lift) & (term(toxic, share) + term(other, 1 - share) >= training.min_evidence)
-    outstanding = by_stem.groupBy("variant", "stem").agg(*sums).where(stands_out)
-    members = by_stem.where((toxic > 0) & has_lift(training.min_lift / 4))
+    outstanding = store(_by_variant(by_stem.groupBy("stem").agg(*sums)).where(stands_out))
+    members = _by_variant(by_stem.where(toxic[training.folds] > 0)).where((toxic > 0) & has_lift(training.min_lift / 4))
     return matching(members, outstanding, ["variant", "stem"]).drop("stem").distinct()
 
 

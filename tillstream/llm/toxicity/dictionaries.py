@@ -1,7 +1,7 @@
 """A pair of zstandard dictionaries, and what each makes of the windows of a text."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ _MATCH_BYTES = 3
 GAINS = 9
 OUTCOMES = 2 * GAINS
 
+# A task compresses a window only once, as long as it has met no more than this many.
+_REMEMBERED_WINDOWS = 250_000
+
 # zstandard stores a block as it is unless it saves several bytes. After this run, every saved byte shows. Its byte
 # occurs in no UTF-8 text, so no dictionary changes what the run costs.
 _FILLER = b"\xfe" * 24
@@ -53,14 +56,19 @@ class DictionaryPair:
     toxic: bytes
     ordinary: bytes
     window_words: int
+    _measured: dict[bytes, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def outcomes(self, texts: pa.Array) -> Ragged:
         """For each window of each text, a number below ``OUTCOMES`` that stands for its two compressed lengths."""
-        found = TextWindows.of(texts, self.window_words)
-        padded = [_OPENING + window + _FILLER for window in found.distinct]
+        found, measured = TextWindows.of(texts, self.window_words), self._measured
+        if len(measured) > _REMEMBERED_WINDOWS:
+            measured.clear()
+        new = [window for window in found.distinct if window not in measured]
+        padded = [_OPENING + window + _FILLER for window in new]
         toxic, ordinary = _compressed_lengths(self.toxic, padded), _compressed_lengths(self.ordinary, padded)
         outcomes = (toxic <= _MATCH_BYTES) * GAINS + np.clip(ordinary - toxic, 0, GAINS - 1)
-        return found.numbers.with_values(outcomes[found.numbers.values])
+        measured.update(zip(new, outcomes.tolist()))
+        return found.numbers.with_values(np.fromiter(map(measured.get, found.distinct), np.int64)[found.numbers.values])
 
 
 def train_dictionary(counted_windows: Sequence[tuple[str, int]], size: int) -> bytes:
