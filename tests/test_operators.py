@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import frame, rows_of
 from tests.feed_files import at
+from tillstream.operators import scan as scans
 from tillstream.operators.amount_split import SplitRule, split_payment
 from tillstream.operators.as_of import as_known_on_arrival
 from tillstream.operators.baskets import frequent_pairs, neighbour_counts, page_rank
@@ -20,7 +21,7 @@ from tillstream.operators.paging import page_of
 from tillstream.operators.scan import GroupScan, highest, total, with_place
 from tillstream.operators.sessions import merge_sessions
 from tillstream.operators.versions import first_copies_where, first_copy, latest_version
-from tillstream.session import max_group_rows
+from tillstream.session import checkpoint, max_group_rows
 
 SALE = """order_id bigint, seq bigint, gross decimal(38,2), original_total_amount decimal(18,2),
     final_total_amount decimal(18,2)"""
@@ -77,6 +78,17 @@ def test_a_hot_group_is_cut_into_pieces_of_about_the_allowed_size(strained_spark
     assert pieces.agg(F.max("count")).first()[0] <= 2 * max_group_rows(strained_spark)
 
 
+def test_only_the_hot_groups_are_sorted_into_a_checkpoint(strained_spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(scans, "checkpoint", lambda rows: stored.append(rows.count()) or checkpoint(rows))
+    rows = strained_spark.range(600).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 100))
+    scan = GroupScan(rows, ["key"], ["id"])
+    numbered = scan.earlier(scan.rows, before=total(F.lit(1)))
+    assert stored == [200]
+    keys = [number % 100 if number % 3 else None for number in range(600)]
+    assert rows_of(numbered.select("id", "before")) == [(row, keys[:row].count(key)) for row, key in enumerate(keys)]
+
+
 def test_equal_amounts_share_a_place(any_spark):
     amounts = random.Random(3).choices(range(-20, 20), k=100)
     placed = with_place(frame(any_spark, "amount int", zip(amounts)), "amount")

@@ -52,17 +52,17 @@ def as_known_on_arrival(rows: DataFrame, history: DataFrame, on: str, known_shor
 
 
 def merge_along_time(
-    rows: DataFrame, versions: DataFrame, on: str, time: str, row_id: str, segments: int | None = None
+    rows: DataFrame, versions: DataFrame, on: str, time: str, row_id: str, hot: HotGroups | None = None
 ) -> DataFrame:
     """Add ``version``: the largest such struct among the key's ``versions`` whose ``time`` is not later.
 
     The work is linear in both inputs, whatever they hold under one key. ``version`` has a ``seq`` field,
-    and ``row_id`` names a column that tells rows apart. ``segments`` is passed on to :class:`GroupScan`.
+    and ``row_id`` names a column that tells rows apart. ``hot`` is passed on to :class:`GroupScan`.
     """
     timeline = rows.withColumns({"_is_row": F.lit(True), "_tie": F.col(row_id)}).unionByName(
         versions.withColumns({"_is_row": F.lit(False), "_tie": F.col("version.seq")}), allowMissingColumns=True
     )
-    scan = GroupScan(timeline, [on], [time, "_is_row", "_tie"], segments)
+    scan = GroupScan(timeline, [on], [time, "_is_row", "_tie"], hot=hot)
     merged = scan.earlier(scan.rows, _in_force=highest("version"))
     return merged.where("_is_row").select(*rows.columns, F.col("_in_force").alias("version"))
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero
 from tillstream.operators.hot_groups import HotGroups
-from tillstream.operators.joins import attach
+from tillstream.operators.joins import attach, union_all, without
 from tillstream.session import checkpoint, max_group_rows
 
 MAX_SEGMENTS = 20_000
 
 _SEGMENT = "_segment"
+_UNCUT = -1
 
 _Direction = Callable[[str], Column]
 
@@ -45,25 +46,37 @@ def lowest(value: Column | str) -> Running:
 class GroupScan:
     """Aggregates over the earlier or later rows of each row's group.
 
-    A window function sorts a whole group in one task. So the groups are counted first, and if all fit
-    ``spark.tillstream.maxGroupRows`` a plain window does the work. Otherwise the rows are cut into even
+    A window function sorts a whole group in one task. So the groups are counted first, and for those that fit
+    ``spark.tillstream.maxGroupRows`` a plain window does the work. Only the rows of the others are cut into even
     segments along (group, order). Each segment is scanned by itself, and a group that spans several gets
     the totals of its other segments added.
 
-    ``order`` is ascending and should tell a group's rows apart, since ties can't be cut. A caller who knows the
-    groups' sizes can give the number of ``segments``. Pass :attr:`rows`, or a frame derived from it, to the
-    methods, and select the wanted columns at the end.
+    ``order`` is ascending and should tell a group's rows apart, since ties can't be cut. A caller who has counted
+    already can give the ``hot`` groups, or the number of ``segments`` to cut all rows into. Pass :attr:`rows`, or a
+    frame derived from it, to the methods, and select the wanted columns at the end.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], segments: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        segments: int | None = None,
+        hot: HotGroups | None = None,
+    ):
         self._by, self._order = list(by), list(order)
-        segments = segments or segments_needed(rows, by)
+        if segments is None:
+            hot = hot or HotGroups(rows, by)
+            segments = segments_for(rows.sparkSession, hot.hot_rows)
         self.is_segmented = segments > 1
-        if self.is_segmented:
-            ranges = rows.repartitionByRange(segments, *by, *order)
-            # The cuts come from a sample; the checkpoint makes every later step see the same ones.
-            rows = checkpoint(ranges.withColumn(_SEGMENT, F.spark_partition_id()))
-        self.rows = rows
+        if not self.is_segmented:
+            self.rows = rows
+        elif hot and hot.hot_rows < hot.all_rows:
+            cut = self._cut(hot.only(rows), segments)
+            uncut = without(rows, cut.select(*by).distinct(), by, hot.count)
+            self.rows = union_all(cut, uncut.withColumn(_SEGMENT, F.lit(_UNCUT)))
+        else:
+            self.rows = self._cut(rows, segments)
 
     def earlier(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add columns that aggregate the rows before each row in its group."""
@@ -73,6 +86,11 @@ class GroupScan:
         """Add columns that aggregate the rows after each row in its group."""
         return self._scan(rows, columns, F.desc)
 
+    def _cut(self, rows: DataFrame, segments: int) -> DataFrame:
+        ranges = rows.repartitionByRange(segments, *self._by, *self._order)
+        # The cuts come from a sample; the checkpoint makes every later step see the same ones.
+        return checkpoint(ranges.withColumn(_SEGMENT, F.spark_partition_id()))
+
     def _scan(self, rows: DataFrame, columns: dict[str, Running], direction: _Direction) -> DataFrame:
         kept, piece = rows.columns, self._by
         carried = dict.fromkeys(columns, F.lit(None))
@@ -90,30 +108,23 @@ class GroupScan:
 
     def _carried_in(self, rows: DataFrame, columns: dict[str, Running], direction: _Direction) -> DataFrame:
         """For each group that continues in a segment, the aggregates of its segments so far."""
-        pieces = rows.groupBy(*self._by, _SEGMENT).agg(
-            *[column.aggregate(column.value).alias(name) for name, column in columns.items()]
-        )
+        pieces = rows.where(F.col(_SEGMENT) != _UNCUT).groupBy(*self._by, _SEGMENT)
+        pieces = pieces.agg(*[column.aggregate(column.value).alias(name) for name, column in columns.items()])
         window = _preceding(self._by, [direction(_SEGMENT)])
         so_far = [column.aggregate(name).over(window).alias(name) for name, column in columns.items()]
         continues = (F.count("*").over(window) > 0).alias("_continues")
         return pieces.select(*self._by, _SEGMENT, continues, *so_far).where("_continues").drop("_continues")
 
 
-def segments_needed(rows: DataFrame, by: Sequence[str]) -> int:
-    """Count the groups of ``rows``, and tell into how many segments a scan must cut them: 1 if none is hot."""
-    hot = HotGroups(rows, by)
-    return segments_for(rows.sparkSession, hot.all_rows) if hot.count else 1
-
-
 def segments_for(spark: SparkSession, row_count: int) -> int:
     """The number of segments that gives each task a fitting share of this many rows."""
-    return min(math.ceil(row_count / max_group_rows(spark)), MAX_SEGMENTS)
+    return min(math.ceil(row_count / max_group_rows(spark)) or 1, MAX_SEGMENTS)
 
 
 def with_place(rows: DataFrame, amount: str) -> DataFrame:
     """Add ``place``: 1 plus the number of rows with a larger ``amount``."""
     rows = checkpoint(rows)
-    segments = segments_needed(rows, by=[])
+    segments = segments_for(rows.sparkSession, rows.count())
     if segments == 1:
         return rows.withColumn("place", F.rank().over(Window.orderBy(F.desc(amount))))
     levels = rows.groupBy(amount).agg(F.count("*").alias("ties")).withColumn("falling", -F.col(amount))

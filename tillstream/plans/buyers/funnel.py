@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import MILLIS_PER_DAY, day_of_millis
 from tillstream.model.shop import Shop
 from tillstream.operators.as_of import merge_along_time
+from tillstream.operators.hot_groups import HotGroups
 from tillstream.operators.joins import union_all
-from tillstream.operators.scan import segments_needed
 
 
 def active_to_buyer_conversion(spark: SparkSession, location: str) -> DataFrame:
@@ -29,8 +29,8 @@ def order_channel_attribution(spark: SparkSession, location: str) -> DataFrame:
     shop, uid = Shop(spark, location), F.col("user_id").cast("string").alias("uid")
     orders = shop.orders().select("order_id", "final_total_amount", uid, F.unix_millis("created_at").alias("ts"))
     starts = _signed_in_starts(shop).select("uid", "ts", F.struct("ts", "seq", "mid", "ch").alias("version"))
-    segments = segments_needed(union_all(shop.feeds.read("order_info").select(uid), starts.select("uid")), ["uid"])
-    credited = merge_along_time(orders, starts.distinct(), "uid", "ts", row_id="order_id", segments=segments)
+    hot = HotGroups(union_all(shop.feeds.read("order_info").select(uid), starts.select("uid")), ["uid"])
+    credited = merge_along_time(orders, starts.distinct(), "uid", "ts", row_id="order_id", hot=hot)
     start = F.when(F.col("version.ts") >= F.col("ts") - MILLIS_PER_DAY, F.col("version"))
     return credited.select(
         "order_id",
