@@ -89,6 +89,7 @@ TABLES = {table.name: table for table in _TABLES}
 _QUERIES = (
     intake.app_log_intake,
     daily_active.daily_active_stream,
+    daily_active.new_devices_stream,
     daily_active.logs_to_hourly_actives,
     sessions.device_sessions_stream,
     routing.cdc_object_routing,

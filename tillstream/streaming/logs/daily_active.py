@@ -46,6 +46,11 @@ def daily_active_stream(spark: SparkSession, location: str) -> DataFrame:
     return Job.one_off(spark, location).run(start_daily_active).table(DAILY_ACTIVE).read().drop("seq")
 
 
+def new_devices_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream all start records and return each device with its first active day."""
+    return Job.one_off(spark, location).run(start_new_devices).table(NEW_DEVICES).read()
+
+
 def logs_to_hourly_actives(spark: SparkSession, location: str) -> DataFrame:
     """Stream raw logs through the collector into the daily-active table, and count its devices per hour."""
     job = Job.one_off(spark, location).run(start_log_intake, start_daily_active_from_logs)
