@@ -5,7 +5,7 @@ import random
 
 from tests.compare import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, by_id, documents, in_order, prose
+from tests.llm.corpus import ODD_ROWS, by_id, documents, in_order, prose, words
 from tillstream.llm.quality import assess_quality
 
 PROSE = [(100 + doc, prose(15 + doc * doc // 8, doc)) for doc in range(150)]
@@ -40,6 +40,20 @@ def test_prose_of_every_length_stays_and_junk_goes_with_its_reason(spark):
     assert found[100].lowest_ratio > found[249].highest_ratio
 
 
+def test_menus_and_symbol_litter_go_but_prose_with_some_symbols_stays(spark):
+    chance = random.Random(2)
+    junk = [" | ".join(words(count, 1)) for count in (60, 3000)]
+    junk += [" ".join(word + 3 * chance.choice("#*$%&") for word in words(count, 2)) for count in (20, 3000)]
+    clean = [
+        "The R&D budget rose by 5% to $40 million in the last year.",
+        " ".join(f"{prose(60, price)} ${price}" for price in range(30)),
+    ]
+    found = by_id(assess_quality(documents(spark, [*enumerate([*junk, *clean]), *PROSE])))
+    assert [found[doc].kept for doc in range(6)] == [False] * len(junk) + [True] * len(clean)
+    assert found[0].reason == found[1].reason == "symbol noise"
+    assert found[100].symbol_cost == 0
+
+
 def test_copies_of_one_text_do_not_move_the_limits(spark):
     copies = [(doc, noise(1000)) for doc in range(100)]
     assert rows_of(assess_quality(documents(spark, [*copies, *PROSE])).where("kept != (doc_id >= 100)")) == []

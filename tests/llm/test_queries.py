@@ -83,7 +83,10 @@ def test_document_licenses(spark, sample, texts):
 def test_document_quality(spark, sample, texts):
     found = rows_of(queries.document_quality(spark, sample))
     assert [row[:7] for row in found] == [(doc, *brute_force.quality_counts(text)) for doc, text in texts]
-    assert sum(row[7] for row in found) > 0.99 * sum(not row[6] for row in found)
+    truth = dict(column_pairs(sample, "labels", "doc_id", "quality"))
+    bad, good = ([row[7] for row in found if not row[6] and truth.get(row[0]) == quality] for quality in (0, 1))
+    assert all(good) and len(good) > 100
+    assert sum(bad) < 0.15 * len(bad)
 
 
 def test_held_out_languages(spark, sample):

@@ -4,6 +4,9 @@ Prose of a given length compresses by a predictable amount. Text that compresses
 that compresses much worse is encoded data or noise. The ratio is taken over the whole document and over chunks of a
 fixed size, which find junk that good parts would average out. Each band of lengths has its own limits, around the
 median of the corpus's texts of that length.
+
+Menus and symbol litter can stay inside the bands, since their symbols add about as much to the compressed size as to
+the plain one. So a text is also compressed without its symbols, which shows how much of its information they are.
 """
 
 from dataclasses import dataclass
@@ -19,11 +22,13 @@ from tillstream.llm.frames import Columns, annotate, store
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.words import GOLDEN, UTF8_CONTINUATION, Vocabulary, Words, byte_class, fingerprints, windows
 
-_SYMBOLS = byte_class(rb"[#*$%&|<>]")
+_SYMBOL_BYTES = b"#*$%&|<>"
+_SYMBOLS = byte_class(b"[%s]" % _SYMBOL_BYTES)
 _LINE_END = byte_class(rb"\n")
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join(f"{name} long" for name in _COUNTS) + ", n_bytes long, ratio double, chunk_ratios array<float>"
+_RATIOS = "n_bytes long, ratio double, chunk_ratios array<float>, symbol_cost long"
+_MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), _RATIOS])
 
 _BANDS_PER_DOUBLING = 2
 _BANDS = 32 * _BANDS_PER_DOUBLING
@@ -33,7 +38,11 @@ _PRIOR_TEXTS = 20
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of :func:`assess_quality`. ``lowest`` and ``highest`` are multiples of the typical ratio."""
+    """The limits of :func:`assess_quality`. ``lowest`` and ``highest`` are multiples of the typical ratio.
+
+    Symbols may take ``max_symbol_share`` of the compressed size, and ``free_symbol_bytes`` more, so that a short text
+    can name a price or two.
+    """
 
     min_words: int = 10
     repeat_window: int = 5
@@ -42,6 +51,8 @@ class QualityRules:
     highest: float = 1.3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    max_symbol_share: float = 0.04
+    free_symbol_bytes: int = 6
     level: int = 3
 
 
@@ -50,7 +61,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     ``word_chars`` counts code points in words, ``n_symbols`` characters of ``#*$%&|<>``, ``n_dup_lines`` lines with a
     word that equal an earlier line, and ``n_repeat_words`` words in windows that the text has twice or more.
-    ``base_failed`` marks too few or too many repeated words. ``reason`` is null for documents that are ``kept``.
+    ``base_failed`` marks too few or too many repeated words. ``symbol_cost`` is the bytes that the symbols add to the
+    compressed text. ``reason`` is null for documents that are ``kept``.
 
     A null text is empty, and too short. Texts of any length are measured whole. Null and repeated ids pass through,
     copies of a text count once towards the limits, other columns are ignored, and no rows give no rows.
@@ -67,6 +79,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     allowed_chunks = rules.max_odd_chunk_share * F.size("chunk_ratios")
     low_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ratio < rules.lowest * typical_chunk))
     high_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ratio > rules.highest * typical_chunk))
+    allowed_symbols = rules.free_symbol_bytes + rules.max_symbol_share * F.col("ratio") * F.col("n_bytes")
     reason = (
         F.when(too_short, "too short")
         .when(repeats_words, "repeated words")
@@ -74,10 +87,12 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .when(F.col("ratio") > F.col("highest_ratio"), "incompressible")
         .when(low_chunks > allowed_chunks, "repetitive chunks")
         .when(high_chunks > allowed_chunks, "incompressible chunks")
+        .when(F.col("symbol_cost") > allowed_symbols, "symbol noise")
     )
     judged = measured.withColumns({"lowest_ratio": rules.lowest * typical, "highest_ratio": rules.highest * typical})
     judged = judged.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
-    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "reason", "ratio", "lowest_ratio", "highest_ratio")
+    evidence = ("reason", "ratio", "lowest_ratio", "highest_ratio", "symbol_cost")
+    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", *evidence)
 
 
 def _prose_ratio(n_bytes: Column) -> Column:
@@ -143,8 +158,17 @@ def _compression_ratios(rules: QualityRules, texts: list[bytes]) -> Columns:
         starts = (min(start, len(text) - size) for start in range(0, len(text), size))
         return [len(compress(text[start : start + size])) / size for start in starts] if len(text) > size else []
 
+    def symbol_cost(text: bytes) -> int:
+        """White space is evened out on both sides, so that the gaps that symbols leave behind cost nothing."""
+        bare = text.translate(None, _SYMBOL_BYTES)
+        if len(bare) == len(text):
+            return 0
+        with_symbols, without_symbols = (len(compress(b" ".join(form.split()))) for form in (text, bare))
+        return max(with_symbols - without_symbols, 0)
+
     return {
         "n_bytes": [len(text) for text in texts],
         "ratio": [len(compress(text)) / len(text) if text else None for text in texts],
         "chunk_ratios": [chunk_ratios(text) for text in texts],
+        "symbol_cost": [symbol_cost(text) for text in texts],
     }
