@@ -1,16 +1,19 @@
 """Properties of the plans that small data would never miss: pushdown, few shuffles, and split hot keys."""
 
+import random
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import frame
 from tillstream import session as sessions
 from tillstream.model.logs import DAILY_ACTIVE, NEW_DEVICES, daily_active, first_days
 from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT, trademark_slots
 from tillstream.model.shop import Shop
 from tillstream.operators.joins import attach
+from tillstream.operators.key_bounds import key_bounds
 from tillstream.operators.versions import first_copy
 from tillstream.plans.audits.orders import split_drift_audit
 from tillstream.plans.dashboard.headline import hourly_actives_vs_yesterday, hourly_amount_vs_yesterday
@@ -63,6 +66,25 @@ def test_a_day_is_pruned_below_the_merge_of_a_tables_parts(spark, awkward, tmp_p
     assert "Exchange" not in plan_of(report.compact().read())
 
 
+def test_an_old_id_among_recent_ones_does_not_read_the_files_between_them(spark, tmp_path):
+    spark.range(400_000, numPartitions=40).write.parquet(f"{tmp_path}/ids")
+    keys = frame(spark, "id bigint", [(7,), *zip(range(399_000, 399_100)), (9 * 10**12,)])
+    found = spark.read.parquet(f"{tmp_path}/ids").where(key_bounds(keys)[1])
+    assert {row.id for row in found.collect()} >= {7, *range(399_000, 399_100)}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2 * 10_000
+
+
+@pytest.mark.parametrize("count", [0, 5, 3000])
+def test_every_key_meets_its_bounds(spark, count):
+    dice = random.Random(count)
+    ids = [dice.choice((-1, 1)) * dice.getrandbits(dice.randint(1, 63)) for _ in range(count)]
+    extremes = [0, -1, 2**53 + 1, 2**60 - 1, 2**63 - 1, -(2**63)] if count else []
+    keys = frame(spark, "id bigint", zip([*ids, *extremes, None]))
+    key_count, bounds = key_bounds(keys)
+    assert keys.where(bounds).count() == key_count == len(ids) + len(extremes) + 1
+
+
 def test_the_headline_totals_read_one_day_and_group_nothing(spark, awkward, tmp_path, plan_of):
     shop = Shop(spark, awkward)
     actives = DAILY_ACTIVE.at(spark, tmp_path).replace(daily_active(shop.feeds.read("start_log"))).read()

@@ -1,15 +1,23 @@
 """Conditions that let a scan skip the partitions and files that can't hold any wanted key."""
 
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampType
 
+# Numbers that agree in this many leading bits share a cell. All 64-bit numbers fall into fewer than 60,000 cells.
+_CELL_BITS = 10
+_RANGES = 16
+
 
 def key_bounds(keys: DataFrame) -> tuple[int, Column]:
     """The number of rows of ``keys``, and a condition that all of them meet and that a Parquet scan can use.
 
-    Numbers and timestamps are bounded by their range. Days are listed, since the calendar keeps them few and one
-    wrong clock would stretch a range over all history. Texts are left unbounded.
+    Timestamps are bounded by their range. Numbers get several, so that one old id among recent ones doesn't open all
+    files between them. Days are listed, since the calendar keeps them few. Texts are left unbounded.
     """
     days, moments, numbers = (
         [field.name for field in keys.schema if isinstance(field.dataType, kind)]
@@ -21,11 +29,12 @@ def key_bounds(keys: DataFrame) -> tuple[int, Column]:
         *[F.collect_set(F.unix_date(name)).alias(name) for name in days],
         *[F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).alias(name) for name in moments],
         *[F.array(F.min(name), F.max(name)).alias(name) for name in numbers],
+        *[F.collect_set(_cell(name)).alias(f"_cells_{name}") for name in numbers],
     ).first()
     tests = {
         **{name: F.unix_date(name).isin(found[name]) for name in days},
         **{name: F.col(name).between(*[F.timestamp_micros(F.lit(end)) for end in found[name]]) for name in moments},
-        **{name: F.col(name).between(*found[name]) for name in numbers},
+        **{name: F.col(name).between(*found[name]) & _in_cells(name, found[f"_cells_{name}"]) for name in numbers},
     }
     condition = F.lit(True)
     for name, test in tests.items():
@@ -44,3 +53,22 @@ def covering_ranges(rows: DataFrame, number: Column, day: Column, count: int = 6
     days = days.withColumn("opens", F.row_number().over(Window.orderBy(F.desc_nulls_first("gap"), "first")) <= count)
     ranges = days.withColumn("range", F.count_if("opens").over(in_order)).groupBy("range")
     return [(first, last) for _, first, last in ranges.agg(F.min("first"), F.max("last")).collect()]
+
+
+def _cell(name: str) -> Column:
+    """The first and last number with the same leading bits as a column's value; null for null."""
+    number = F.col(name).cast("long")
+    free_bits = F.greatest(F.floor(F.log2(F.abs(number.cast("double")))) + 1 - _CELL_BITS, F.lit(0))
+    mask = F.pow(F.lit(2), free_bits).cast("long") - 1
+    return F.when(number.isNotNull(), F.array(number.bitwiseAND(F.bitwise_not(mask)), number.bitwiseOR(mask)))
+
+
+def _in_cells(name: str, cells: list[list[int]]) -> Column:
+    """Whether a column lies in the ranges that are left when the cells are joined across all but their widest gaps."""
+    cells = sorted(cells)
+    firsts, lasts = [first for first, _ in cells], list(accumulate((last for _, last in cells), max))
+    gaps = sorted((firsts[place] - lasts[place - 1], place) for place in range(1, len(cells)))
+    if not (cuts := sorted(place for gap, place in gaps[1 - _RANGES :] if gap > 1)):
+        return F.lit(True)
+    pieces = pairwise([0, *cuts, len(cells)])
+    return reduce(or_, (F.col(name).between(firsts[start], lasts[end - 1]) for start, end in pieces))
