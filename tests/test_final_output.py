@@ -15,10 +15,12 @@ from tillstream.model.facts import LINE_TOPIC, ORDER_TOPIC
 from tillstream.model.sales import ORDER_WIDE, TRADEMARK_REPORT, WIDE_TOPIC
 from tillstream.sources.database import DatabaseTable
 from tillstream.sources.schemas import ENVELOPE
+from tillstream.sources.tables import StoredTable
 from tillstream.streaming.boards.net_sales import NET_SALES, start_net_sales
 from tillstream.streaming.boards.trademark_leaders import LEADER_BOARD, start_trademark_leaders
 from tillstream.streaming.bridges import start_wide_export
 from tillstream.streaming.orders.alerts import ALERT_TOPIC, start_order_alerts
+from tillstream.streaming.orders.allocation import ORDER_SUMS, start_amount_split
 from tillstream.streaming.orders.order_facts import start_order_facts
 from tillstream.streaming.orders.warehouse import REPORT_FROM_JSON, WAREHOUSE
 from tillstream.streaming.orders.wide import WIDE_PATH
@@ -45,6 +47,17 @@ def last_written(job, spec, *columns: str) -> list[tuple]:
     return rows_of(job.spark.read.parquet(job.table(spec).paths()[-1]).selectExpr(*columns))
 
 
+def test_a_late_order_finds_its_lines_without_reading_those_of_other_orders(job, monkeypatch):
+    write_feeds(job.input, order_info=[order(1, 1)], order_detail=[line(1, 1), line(2, 2)])
+    job.run(start_amount_split)
+    scanned, scan = set(), StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, parts: scanned.add(table.spec.name) or scan(table, parts))
+    write_feeds(job.input, order_info=[order(2, 900_000)])
+    job.run(start_amount_split)
+    assert "waiting_lines" in scanned and "lines" not in scanned
+    assert rows_of(job.table(ORDER_SUMS).read().select("order_id", "split_amount_sum")) == [(1, TEN), (2, TEN)]
+
+
 def test_a_stop_inside_a_slot_and_a_half_written_export_repeat_no_sale(job, monkeypatch):
     database, insert = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", DatabaseTable._insert
     stages = (*WIDE_PATH, partial(start_wide_export, url=database, isolation_level="NONE"))
